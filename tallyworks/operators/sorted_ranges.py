@@ -1,0 +1,77 @@
+"""Finding the rows at given positions of a sorted group, without sorting the group in one task.
+
+Exact quantiles and equal-count tiles both come down to this. The rows are cut into consecutive
+ranges of about one shuffle partition each. The sizes of the ranges tell which range holds each
+wanted position, and only those ranges are then sorted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyworks.session import materialize
+
+
+class SortedRanges:
+    """``rows`` cut into ranges along ``group`` and ``order``; a row takes ``weight`` positions.
+
+    ``order`` must tell all rows of a group apart, so that a cut can fall anywhere.
+    """
+
+    def __init__(self, rows: DataFrame, group: str, order: Sequence[Column], weight: Column):
+        self._group = group
+        self._order = order
+        self._weight = weight
+        # Spark picks the cuts from a sample, so they are stored to be the same for every reader.
+        self.rows = materialize(
+            rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
+        )
+
+    def locate(self, positions: Callable[[Column], Sequence[Column]]) -> DataFrame:
+        """One row per range that holds a wanted position, with the ``group_size``.
+
+        ``positions`` turns a group's size into the positions wanted from it, counted from 0.
+        """
+        # These windows see one row per range of a group, however many rows the ranges hold.
+        ranges = Window.partitionBy(self._group).orderBy("_range")
+        whole_group = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        spans = (
+            self.rows.groupBy(self._group, "_range")
+            .agg(F.sum(self._weight).alias("_size"))
+            .select(
+                self._slot(),
+                F.sum("_size").over(whole_group).alias("group_size"),
+                (F.sum("_size").over(ranges) - F.col("_size")).alias("_start"),
+                F.sum("_size").over(ranges).alias("_end"),
+            )
+        )
+        wanted = F.filter(
+            F.array_distinct(F.array(*positions(F.col("group_size")))),
+            lambda position: (position >= F.col("_start")) & (position < F.col("_end")),
+        )
+        located = spans.select("_slot", "group_size", "_start", wanted.alias("_wanted"))
+        return located.where(F.size("_wanted") > 0)
+
+    def fetch(self, located: DataFrame) -> DataFrame:
+        """The row at each position in ``located``, with its ``position`` and ``group_size``."""
+        so_far = (
+            Window.partitionBy("_slot")
+            .orderBy(*self._order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        position, end = F.col("position"), F.col("_end")
+        return (
+            self.rows.select("*", self._slot())
+            .join(located, "_slot")
+            .withColumn("_end", F.col("_start") + F.sum(self._weight).over(so_far))
+            .withColumn("position", F.explode("_wanted"))
+            .where((position >= end - self._weight) & (position < end))
+            .drop("_slot", "_range", "_start", "_end", "_wanted")
+        )
+
+    def _slot(self) -> Column:
+        """One group's part of one range. As a struct it is a valid join key for a null group."""
+        return F.struct(self._group, "_range").alias("_slot")
