@@ -1,4 +1,4 @@
-"""Checks that explain the shop's figures: where joins lose or repeat rows, and why totals differ."""
+"""Checks on the shop's figures: where joins lose or repeat rows, and why totals differ."""
 
 from __future__ import annotations
 

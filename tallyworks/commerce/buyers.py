@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.commerce.orders import PERSON, delivered, with_customer, with_paid, with_person
+from tallyworks.commerce.orders import (
+    PERSON,
+    delivered,
+    delivered_with_date,
+    with_customer,
+    with_paid,
+    with_person,
+)
 from tallyworks.functions.numeric import exact_sum, percent, round_half_away
 from tallyworks.operators.cohorts import along_months, with_cohort
 from tallyworks.operators.ranking import sort_rows, top_rows
@@ -64,6 +71,34 @@ def cohort_retention_cells(matrix: DataFrame) -> DataFrame:
     return matrix.select("cohort_month", F.inline(cells))
 
 
+def new_vs_returning_revenue(
+    orders: DataFrame, customers: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """Each month's buyers and revenue, split into that month's cohort and earlier ones.
+
+    This shows whether growth comes from winning buyers or from keeping them. Undated orders and
+    unknown buyers are left out.
+    """
+    monthly = (
+        with_person(with_paid(delivered_with_date(orders), payments, "left"), customers)
+        .groupBy(PERSON, "month")
+        .agg(exact_sum("paid").alias("paid"))
+    )
+    is_new, paid = F.col("month_index") == 0, F.col("paid")
+    new, returning = (F.zeroifnull(exact_sum(F.when(kind, paid))) for kind in (is_new, ~is_new))
+    return sort_rows(
+        with_cohort(monthly, PERSON, "month")
+        .groupBy("month")
+        .agg(
+            F.count_if(is_new).alias("new_customers"),
+            F.count_if(~is_new).alias("returning_customers"),
+            round_half_away(new, 2).alias("new_revenue"),
+            round_half_away(returning, 2).alias("returning_revenue"),
+            round_half_away(percent(returning, new + returning), 1).alias("returning_revenue_pct"),
+        )
+    )
+
+
 def top_customers_by_ltv(
     orders: DataFrame, customers: DataFrame, payments: DataFrame, *, limit: int = 20
 ) -> DataFrame:
@@ -99,11 +134,10 @@ def approx_monthly_customers(
     Each month is reduced to a HyperLogLog sketch with 2**``precision`` registers, and the running
     total merges the sketches, so buyers are never shuffled. The default errs by about 0.6%.
     """
-    dated = delivered(orders).where(F.col("order_purchase_timestamp").isNotNull())
     # A sketch skips empty text, which is an id like any other; the prefix keeps it in.
     buyers = F.hll_sketch_agg(F.concat(F.lit("#"), PERSON), precision)
     return (
-        with_customer(dated, customers)
+        with_customer(delivered_with_date(orders), customers)
         .groupBy("month")
         .agg(F.count("*").alias("order_count"), buyers.alias("buyers"))
         .withColumn("buyers_to_date", F.hll_union_agg("buyers").over(along_months()))

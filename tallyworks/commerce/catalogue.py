@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import exact_sum, round_half_away
-from tallyworks.operators.filters import optional_filters
 from tallyworks.operators.joins import join_summary
 from tallyworks.operators.ranking import sort_rows, top_rows
 
@@ -29,10 +28,11 @@ def top_categories(
     """The categories with the most revenue, with their orders, units, mean price and rating."""
     categorized = _categorized(products, translations).fillna({"category": UNKNOWN_CATEGORY})
     # Both sides come straight from a shuffle, so adaptive execution splits a best-selling product.
-    sold = items.join(categorized, "product_id")
-    mean_price = F.try_divide(_revenue(), F.sum(F.col("priced_units") * F.col("weight")))
+    baskets = _baskets(items.join(categorized, "product_id"), "category")
+    mean_price = F.try_divide(_revenue(), F.sum(F.col("priced_units") * _weight()))
     categories = (
-        _weighted_baskets(sold, reviews, "category")
+        # The largest order has no more baskets than there are categories.
+        baskets.join(reviews_per_order(reviews), "order_id", "left")
         .groupBy("category")
         .agg(
             F.count("*").alias("orders"),
@@ -58,12 +58,15 @@ def filtered_products(
 
     Without the filter, products that have no category are listed too.
     """
+    matching = _categorized(products, translations)
+    if category is not None:
+        matching = matching.where(F.col("category") == category)
+        items = join_summary(items, matching, "product_id", "left_semi")
     sales = (
-        _weighted_baskets(items, reviews, "product_id")
+        join_summary(_baskets(items, "product_id"), reviews_per_order(reviews), "order_id", "left")
         .groupBy("product_id")
         .agg(_items_sold(), round_half_away(_revenue(), 2).alias("revenue"), _mean_rating())
     )
-    matching = optional_filters(_categorized(products, translations), equal={"category": category})
     return top_rows(matching.join(sales, "product_id"), limit, F.desc("revenue"))
 
 
@@ -97,23 +100,25 @@ def _categorized(products: DataFrame, translations: DataFrame) -> DataFrame:
     return _with_category(products, translations).select("product_id", "category")
 
 
-def _weighted_baskets(items: DataFrame, reviews: DataFrame, group: str) -> DataFrame:
-    """One row per order and ``group``, with its items' totals and its order's reviews."""
-    baskets = items.groupBy("order_id", group).agg(
+def _baskets(items: DataFrame, group: str) -> DataFrame:
+    """One row per order and ``group``, with the totals of its items."""
+    return items.groupBy("order_id", group).agg(
         F.count("*").alias("units"),
         F.count("price").alias("priced_units"),
         exact_sum("price").alias("price_total"),
     )
-    reviewed = join_summary(baskets, reviews_per_order(reviews), "order_id", "left")
-    return reviewed.withColumn("weight", F.coalesce("reviews", F.lit(1)))
+
+
+def _weight() -> Column:
+    return F.coalesce("reviews", F.lit(1))
 
 
 def _items_sold() -> Column:
-    return F.sum(F.col("units") * F.col("weight")).alias("items_sold")
+    return F.sum(F.col("units") * _weight()).alias("items_sold")
 
 
 def _revenue() -> Column:
-    return exact_sum("price_total", times="weight")
+    return exact_sum("price_total", times=_weight())
 
 
 def _mean_rating() -> Column:

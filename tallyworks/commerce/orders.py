@@ -22,6 +22,11 @@ def delivered(orders: DataFrame) -> DataFrame:
     return kept.withColumn("month", month_start("order_purchase_timestamp"))
 
 
+def delivered_with_date(orders: DataFrame) -> DataFrame:
+    """Like :func:`delivered`, but only the orders that have a purchase time."""
+    return delivered(orders.where(F.col("order_purchase_timestamp").isNotNull()))
+
+
 def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The orders that have a customer, with that customer's columns.
 

@@ -72,6 +72,11 @@ def cohort_retention_matrix(
     return buyers.cohort_retention_cells(write_result(matrix, output, "cohort_retention_matrix"))
 
 
+def new_vs_returning_revenue(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each month's buyers and revenue, split into new and returning buyers."""
+    return buyers.new_vs_returning_revenue(*_read(spark, warehouse, ORDERS, CUSTOMERS, PAYMENTS))
+
+
 def top_customers_by_ltv(spark: SparkSession, warehouse: str) -> DataFrame:
     """The twenty buyers with the highest lifetime value."""
     return buyers.top_customers_by_ltv(*_read(spark, warehouse, ORDERS, CUSTOMERS, PAYMENTS))

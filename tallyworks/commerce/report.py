@@ -38,6 +38,7 @@ COMMERCE_REPORT = Report(
         "repeat_purchase_rate": Step(buyers.repeat_purchase_rate, *_BUYING),
         "monthly_cohort_retention": Step(buyers.monthly_cohort_retention, *_BUYING),
         "cohort_retention_matrix": Step(buyers.cohort_retention_matrix, "monthly_cohort_retention"),
+        "new_vs_returning_revenue": Step(buyers.new_vs_returning_revenue, *_PAYING),
         "top_customers_by_ltv": Step(buyers.top_customers_by_ltv, *_PAYING),
         "customer_value": Step(buyers.customer_value, *_PAYING),
         "top_categories": Step(catalogue.top_categories, *_SELLING),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.commerce.orders import PERSON, delivered, with_person
+from tallyworks.commerce.orders import PERSON, delivered, delivered_with_date, with_person
 from tallyworks.commerce.tables import CUSTOMERS, ORDERS, PAYMENTS
 from tallyworks.functions.dates import calendar_months
 from tallyworks.functions.numeric import exact_sum
@@ -59,8 +59,10 @@ def _order_totals(scope: str) -> list[Column]:
 
 
 def _add_revenue(monthly: DataFrame, batch: DataFrame) -> DataFrame:
-    running = (F.max(name).alias(name) for name in ("month", "all_orders", "all_payments", "all_paid"))
-    touched = batch.groupBy("order_id").agg(*running, *_order_totals("new"))
+    touched = batch.groupBy("order_id").agg(
+        *(F.max(name).alias(name) for name in ("month", "all_orders", "all_payments", "all_paid")),
+        *_order_totals("new"),
+    )
     # An order was unmatched until now if one of its sides came entirely in this batch.
     just_matched = (F.col("all_orders") == F.col("new_orders")) | (
         F.col("all_payments") == F.col("new_payments")
@@ -90,7 +92,7 @@ def start_cohort_retention(
     When an older order turns up, all of that buyer's activity moves to the earlier cohort, and
     cells that this empties are removed. Undated orders and unknown buyers are left out.
     """
-    orders = delivered(read_arrivals(spark, ORDERS, shop_orders, pace)).dropna(subset="month")
+    orders = delivered_with_date(read_arrivals(spark, ORDERS, shop_orders, pace))
     customers = spark.read.schema(CUSTOMERS.schema).parquet(shop_customers)
     # One grouping tells which of a buyer's months are new. The other, with a null month, lists all
     # their months, of which the calendar allows only so many however often they order.

@@ -18,6 +18,8 @@ _RELATIVE_SLACK = 1e-15
 # Amounts are summed as whole ten-thousandths.
 _UNITS_PER_ONE = 1e4
 
+_SMALLEST_SPREAD = 1e-14
+
 
 def round_half_away(value: ColumnOrName, places: int) -> Column:
     """Round to ``places`` decimals, with exact halves going away from zero.
@@ -57,13 +59,14 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part) * 100.0, whole)
 
 
-def spread(value: ColumnOrName) -> Column:
-    """Population standard deviation, or null if the values do not vary.
+def spread(value: ColumnOrName, where: Column | None = None) -> Column:
+    """Population standard deviation over the rows that meet ``where``; null if they do not vary.
 
-    The extremes decide that, as merging partial results can leave a constant column with a tiny
-    non-zero deviation.
+    Merging partial results can leave a constant column with a deviation of one rounding error,
+    so anything that small next to the values themselves counts as none.
     """
-    return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+    deviation = F.stddev_pop(value if where is None else F.when(where, as_column(value)))
+    return F.when(deviation > F.max(F.abs(value)) * _SMALLEST_SPREAD, deviation)
 
 
 def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
@@ -71,6 +74,4 @@ def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
 
     It is null with fewer than two such rows or a constant side, where ``corr`` would raise.
     """
-    x, y = as_column(x), as_column(y)
-    spreads = spread(F.when(y.isNotNull(), x)) * spread(F.when(x.isNotNull(), y))
-    return F.try_divide(F.covar_pop(x, y), spreads)
+    return F.try_divide(F.covar_pop(x, y), spread(x, F.isnotnull(y)) * spread(y, F.isnotnull(x)))

@@ -15,9 +15,9 @@ _BYTES_PER_FIELD = 24
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``summary`` that has one row per ``key``; a null key matches a null key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of a join come straight
-    from a shuffle, and an aggregate by ``key`` does not: it is already in place. Matching
-    null-safely gives the summary a shuffle of its own, so the split can happen.
+    Adaptive execution splits a hot key over many tasks only if the join has its shuffles to itself,
+    which it has not when an aggregate by ``key`` comes just before or after it. A null-safe join is
+    partitioned unlike any aggregate, so the split can always happen.
     """
     other_key = f"_summary_{key}"
     renamed = summary.withColumnRenamed(key, other_key)

@@ -29,8 +29,9 @@ cloudpickle.register_pickle_by_value(kmeans_tasks)
 
 _log = logging.getLogger(__name__)
 
-# Each start is seeded from a tenth of the rows, within these bounds.
-_FEWEST_SEED_ROWS = 1_000
+# Each start is seeded from this share of the rows, within bounds. Larger samples save passes.
+_SEED_SHARE = 1 / 250
+_FEWEST_SEED_ROWS = 3_000
 _MOST_SEED_ROWS = 100_000
 
 _MOST_PASSES = 300
@@ -134,7 +135,7 @@ def _seed_trials(
     Half of a row's chance to be drawn grows with its squared distance from the mean, so that a
     small, remote cluster is not missed (Bachem, Lucic and Krause, "Lightweight Coresets").
     """
-    size = min(max(scaler.row_count // 10, _FEWEST_SEED_ROWS), _MOST_SEED_ROWS)
+    size = min(max(scaler.row_count * _SEED_SHARE, _FEWEST_SEED_ROWS), _MOST_SEED_ROWS)
     point = scaler.z_scores()
     varying = max(sum(1 for deviation in scaler.deviations.values() if deviation), 1)
     remoteness = sum(z * z for z in point) / varying
@@ -146,7 +147,7 @@ def _seed_trials(
         .where(draw <= F.col("chance"))
         .withColumn("weight", 1 / F.col("chance"))
         .drop(key, "chance")
-        .repartition(starts, "start")
+        .repartitionById(starts, "start")
         .groupBy("start")
         .applyInArrow(
             lambda sample: kmeans_tasks.seed_centres(ks, seed, sample), kmeans_tasks.SEED_SCHEMA

@@ -53,9 +53,11 @@ def tally_clusters(
         lengths = (points**2).sum(axis=1)
         addends = np.column_stack([np.ones(len(points)), lengths, points])
         for trial, centres in enumerate(trials):
-            labels, distances = _nearest(points, lengths, centres)
+            membership, scores = _nearest(points, centres)
+            distances = scores + lengths
+            distances[distances <= _NOISE * lengths] = 0.0
             addends[:, 1] = distances
-            sums[trial] += _membership(labels, len(centres)) @ addends
+            sums[trial] += membership @ addends
             far = distances.argmax()
             furthest[trial] = max(furthest[trial], (float(distances[far]), points[far].tolist()))
     yield pa.RecordBatch.from_pylist(
@@ -93,10 +95,9 @@ def _spread_out(
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Move centres to the weighted means of their sample points until they stand still."""
-    lengths = (points**2).sum(axis=1)
     addends = np.column_stack([weights, points * weights[:, None]])
     for _ in range(_SEEDING_STEPS):
-        sums = _membership(_nearest(points, lengths, centres)[0], len(centres)) @ addends
+        sums = _nearest(points, centres)[0] @ addends
         means = np.divide(sums[:, 1:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
         if np.allclose(means, centres, rtol=0, atol=1e-3):
             return means
@@ -104,17 +105,18 @@ def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.
     return centres
 
 
-def _nearest(
-    points: np.ndarray, lengths: np.ndarray, centres: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre and squared distance to it, given its own squared length."""
-    scores = (-2 * centres) @ points.T + (centres**2).sum(axis=1)[:, None]
-    distances = scores.min(axis=0) + lengths
-    return scores.argmin(axis=0), np.where(distances > _NOISE * lengths, distances, 0.0)
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A centres-by-points matrix with a 1 at each point's first nearest centre, and its score.
 
-
-def _membership(labels: np.ndarray, k: int) -> np.ndarray:
-    return (labels == np.arange(k)[:, None]).astype(float)
+    The score is the squared distance less the point's own squared length.
+    """
+    scores = (-2 * centres) @ points.T
+    scores += (centres**2).sum(axis=1)[:, None]
+    best = scores.min(axis=0)
+    nearest = scores == best
+    if np.count_nonzero(nearest) > len(points):
+        nearest &= nearest.cumsum(axis=0) == 1
+    return nearest.astype(float), best
 
 
 def _matrix(columns: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import exact_sum
-from tallyworks.operators.sorted_ranges import SortedRanges
+from tallyworks.operators.sorted_blocks import SortedBlocks
 
 
 class Distribution:
@@ -29,39 +29,33 @@ class Distribution:
             .groupBy(group, value)
             .agg(F.count("*").alias("occurrences"))
         )
-        self._ranges = SortedRanges(counts, group, [F.asc(value)], F.col("occurrences"))
+        self._blocks = SortedBlocks(counts, group, [F.asc(value)], F.col("occurrences"))
 
     def counts(self) -> DataFrame:
         """One row per group and value, with its ``occurrences``."""
-        return self._ranges.rows.select(self._group, self._value, "occurrences")
+        return self._blocks.rows.select(self._group, self._value, "occurrences")
 
-    def summary(self) -> DataFrame:
-        """One row per group: ``group_size``, ``mean``, ``minimum`` and ``maximum``."""
-        size = F.sum("occurrences")
-        return self._ranges.rows.groupBy(self._group).agg(
-            size.alias("group_size"),
-            (exact_sum(self._value, "occurrences") / size).alias("mean"),
-            F.min(self._value).alias("minimum"),
-            F.max(self._value).alias("maximum"),
-        )
-
-    def quantiles(self, probabilities: Mapping[str, float], min_size: int = 1) -> DataFrame:
-        """One row per group of at least ``min_size``: ``group_size`` and each named quantile.
+    def describe(self, quantiles: Mapping[str, float], min_size: int = 1) -> DataFrame:
+        """Per group of at least ``min_size``: ``group_size``, ``mean`` and each named quantile.
 
-        The quantile for p is interpolated linearly at position p * (n - 1) of the sorted values.
+        The quantile for p is interpolated linearly at position p * (n - 1) of the sorted values,
+        so 0 and 1 give the minimum and maximum.
         """
-        if not all(0 <= p <= 1 for p in probabilities.values()):
-            raise ValueError(f"Probabilities must lie between 0 and 1, got {probabilities}.")
+        if not all(0 <= p <= 1 for p in quantiles.values()):
+            raise ValueError(f"Quantiles must lie between 0 and 1, got {quantiles}.")
 
         def neighbours(size: Column) -> list[Column]:
-            points = [(size - 1) * p for p in probabilities.values()]
+            points = [(size - 1) * float(p) for p in quantiles.values()]
             return [side(point) for point in points for side in (F.floor, F.ceil)]
 
-        located = self._ranges.locate(neighbours).where(F.col("group_size") >= min_size)
+        located = self._blocks.locate(neighbours, total=exact_sum(self._value, "occurrences"))
         return (
-            self._ranges.fetch(located)
+            self._blocks.fetch(located.where(F.col("group_size") >= min_size))
             .groupBy(self._group, "group_size")
-            .agg(*(self._interpolate(p).alias(name) for name, p in probabilities.items()))
+            .agg(
+                (F.max("total") / F.col("group_size")).alias("mean"),
+                *(self._interpolate(p).alias(name) for name, p in quantiles.items()),
+            )
         )
 
     def _interpolate(self, probability: float) -> Column:

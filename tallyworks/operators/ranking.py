@@ -56,7 +56,8 @@ def top_per_group_with_ties(rows: DataFrame, group: str, score: str, places: int
         .groupBy(group)
         .agg(F.min("_floor").alias("_floor"), F.sum("_rows").alias("_rows"))
     )
-    kept = (
+    # A sort reads its input twice, to sample it first, so the few kept rows are stored for it.
+    kept = materialize(
         join_group_stats(scored, materialize(floors), group, "_rows")
         .where(F.col(score) >= F.col("_floor"))
         .drop("_floor", "_rows")

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import spread
@@ -62,22 +62,44 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> L
     ``r2`` is measured on the same rows, and is ``None`` unless the label varies.
     """
     columns = [*features, label]
-    pairs = list(itertools.combinations(columns, 2))
-    row_count, means, spreads, covariances = (
-        rows.dropna(subset=columns)
-        .agg(
-            F.count("*"),
-            F.array(*map(F.avg, columns)),
-            F.array(*map(spread, columns)),
-            F.array(*(F.covar_pop(*pair) for pair in pairs)),
-        )
-        .first()
-    )
-    if row_count == 0:
+    return _model(features, rows.dropna(subset=columns).agg(*_moments(columns)).first())
+
+
+def with_held_out_prediction(
+    rows: DataFrame, key: str, features: Sequence[str], label: str, folds: int
+) -> DataFrame:
+    """Deal the complete rows into folds by ``key``, and predict each fold from all the others.
+
+    Adds ``fold`` and ``prediction``. The models of all folds are fitted in the same pass.
+    """
+    if folds < 2:
+        raise ValueError(f"At least two folds are needed, got {folds}.")
+    columns = [*features, label]
+    dealt = rows.dropna(subset=columns).withColumn("fold", F.pmod(F.xxhash64(key), folds))
+    trains_for = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
+    moments = dealt.withColumn("fold", trains_for).groupBy("fold").agg(*_moments(columns))
+    models = {row.fold: _model(features, row).prediction() for row in moments.collect()}
+    predictions = F.array(*(models.get(fold, _double(None)) for fold in range(folds)))
+    return dealt.withColumn("prediction", predictions[F.col("fold")])
+
+
+def _moments(columns: Sequence[str]) -> list[Column]:
+    pairs = itertools.combinations(columns, 2)
+    return [
+        F.count("*").alias("row_count"),
+        F.array(*map(F.avg, columns)).alias("means"),
+        F.array(*map(spread, columns)).alias("spreads"),
+        F.array(*(F.covar_pop(*pair) for pair in pairs)).alias("covariances"),
+    ]
+
+
+def _model(features: Sequence[str], moments: Row) -> LinearModel:
+    if moments.row_count == 0:
         return LinearModel(0, None, dict.fromkeys(features), None)
-    weights, r2 = _solve(np.array([deviation or 0.0 for deviation in spreads]), covariances)
-    intercept = means[-1] - float(weights @ means[:-1])
-    return LinearModel(row_count, intercept, dict(zip(features, weights.tolist())), r2)
+    spreads = np.array([deviation or 0.0 for deviation in moments.spreads])
+    weights, r2 = _solve(spreads, moments.covariances)
+    intercept = moments.means[-1] - float(weights @ moments.means[:-1])
+    return LinearModel(moments.row_count, intercept, dict(zip(features, weights.tolist())), r2)
 
 
 def _solve(spreads: np.ndarray, covariances: Sequence[float]) -> tuple[np.ndarray, float | None]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.ranking import total_order
-from tallyworks.operators.sorted_ranges import SortedRanges
+from tallyworks.operators.sorted_blocks import SortedBlocks
 from tallyworks.session import materialize
 
 
@@ -42,10 +42,10 @@ def with_tiles(
     stacked = rows.select(
         F.col(key).alias("key"), F.posexplode(F.array(*values.values())).alias("measure", "value")
     )
-    ranges = SortedRanges(stacked, "measure", [F.asc("value"), F.asc_nulls_last("key")], F.lit(1))
-    # There are fewer located ranges, and fetched rows, than measures times tiles.
-    located = F.broadcast(ranges.locate(lambda size: tile_starts(size, tiles)))
-    firsts = ranges.fetch(located).collect()
+    blocks = SortedBlocks(stacked, "measure", [F.asc("value"), F.asc_nulls_last("key")], F.lit(1))
+    # There are fewer located blocks, and fetched rows, than measures times tiles.
+    located = F.broadcast(blocks.locate(lambda size: tile_starts(size, tiles)))
+    firsts = blocks.fetch(located).collect()
     return rows.withColumns(
         {
             name: tile_number(

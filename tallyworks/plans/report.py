@@ -21,7 +21,16 @@ HEADLINE = "headline"
 
 
 class UnknownName(LookupError):
-    """A report has no analysis, or no parameter, of the name that was asked for."""
+    """A report has no analysis, parameter or table of the name that was asked for."""
+
+
+def keyword_parameters(function: Callable[..., Any]) -> dict[str, Any]:
+    """A function's keyword-only arguments, with their defaults."""
+    return {
+        name: parameter.default
+        for name, parameter in inspect.signature(function).parameters.items()
+        if parameter.kind is parameter.KEYWORD_ONLY
+    }
 
 
 class Step:
@@ -33,11 +42,7 @@ class Step:
     def __init__(self, function: Callable[..., Any], *inputs: str):
         self.function = function
         self.inputs = inputs
-        self.parameters = {
-            name: parameter.default
-            for name, parameter in inspect.signature(function).parameters.items()
-            if parameter.kind is parameter.KEYWORD_ONLY
-        }
+        self.parameters = keyword_parameters(function)
 
     def __call__(self, available: Mapping[str, Any], parameters: Mapping[str, Any]) -> Any:
         own = {name: value for name, value in parameters.items() if name in self.parameters}
@@ -81,15 +86,17 @@ class Report:
         run again. A parameter goes to every step that has one of its name.
         """
         wanted = list(self.analyses) if analysis is None else [analysis]
-        parameters = parameters or {}
+        sources, parameters = sources or {}, parameters or {}
+        tables = {export.table.name: export.table for export in self.exports}
         _check_names("analysis", wanted, self.analyses)
         _check_names("parameter", parameters, self.parameters(*wanted))
+        _check_names("table", sources, tables)
 
         pending = self._steps_for(wanted)
-        available = load_exports(spark, self.exports, sources or {}, warehouse)
-        unopened = {name for step in pending.values() for name in step.inputs} - set(available)
-        tables = [export.table for export in self.exports if export.table.name in unopened]
-        available |= open_tables(spark, tables, warehouse)
+        inputs = {name for step in pending.values() for name in step.inputs}
+        stored = [table for name, table in tables.items() if name in inputs - sources.keys()]
+        available = open_tables(spark, stored, warehouse)
+        available |= load_exports(spark, self.exports, sources, warehouse)
 
         def compute(name: str) -> Any:
             _log.info("Computing %s", name)
@@ -97,7 +104,7 @@ class Report:
             return write_result(result, output, name) if name in wanted else result
 
         while pending:
-            ready = [name for name, step in pending.items() if pending.keys().isdisjoint(step.inputs)]
+            ready = [name for name, step in pending.items() if not pending.keys() & step.inputs]
             available |= zip(ready, run_concurrently(spark, compute, ready))
             pending = {name: step for name, step in pending.items() if name not in ready}
         return {name: available[name] for name in wanted}

@@ -149,3 +149,14 @@ def scouting_shortlist(
     return valuation.scouting_shortlist(
         value_residuals(spark, warehouse), min_potential=min_potential, max_value=max_value
     )
+
+
+def value_cross_validation(spark: SparkSession, warehouse: str, *, folds: int = 5) -> DataFrame:
+    """The value model's accuracy on players held out of its fit; every player is held out once."""
+    return valuation.value_cross_validation(PLAYERS.read(spark, warehouse), folds=folds)
+
+
+def league_value_premium(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How far each league's prices lie above or below the value model."""
+    players = PLAYERS.read(spark, warehouse)
+    return valuation.league_value_premium(players, valuation.value_model(players))

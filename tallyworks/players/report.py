@@ -23,6 +23,8 @@ PLAYERS_REPORT = Report(
         "value_residuals": Step(valuation.value_residuals, "players", "value_model"),
         "mispriced": Step(valuation.mispriced, "value_residuals"),
         "scouting_shortlist": Step(valuation.scouting_shortlist, "value_residuals"),
+        "value_cross_validation": Step(valuation.value_cross_validation, "players"),
+        "league_value_premium": Step(valuation.league_value_premium, "players", "value_model"),
         "profile": Step(column_profile, "players"),
         "attribute_value_correlations": Step(analyses.attribute_value_correlations, "players"),
         "correlation_ranking": Step(analyses.correlation_ranking, "attribute_value_correlations"),

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import round_half_away
+from tallyworks.functions.numeric import round_half_away, spread
 from tallyworks.operators.filters import optional_filters
-from tallyworks.operators.ranking import top_per_group
-from tallyworks.operators.regression import LinearModel, fit_least_squares
+from tallyworks.operators.ranking import sort_rows, top_per_group
+from tallyworks.operators.regression import LinearModel, fit_least_squares, with_held_out_prediction
 from tallyworks.operators.reshape import stack_labelled
 
 PREDICTORS = ("overall", "potential", "age")
@@ -90,3 +90,42 @@ def scouting_shortlist(
     best = top_per_group(bargains, "team_position", limit, F.asc("residual"), F.asc("player_id"))
     shown = ("player_id", "short_name", "club_name", "potential", "value_eur", "residual")
     return best.select("team_position", "place", *shown)
+
+
+def value_cross_validation(players: DataFrame, *, folds: int = 5) -> DataFrame:
+    """How well the model values players that it was not fitted on, one row per held-out fold.
+
+    ``r2`` is comparable with the model's own; ``mean_error_pct`` is the mean miss in euros as a
+    percentage of the true value.
+    """
+    scored = with_held_out_prediction(
+        training_players(players), "player_id", PREDICTORS, "log_value", folds
+    )
+    miss = F.col("prediction") - F.col("log_value")
+    return sort_rows(
+        scored.groupBy("fold").agg(
+            F.count("*").alias("player_count"),
+            round_half_away(1 - F.avg(miss * miss) / spread("log_value") ** 2, 3).alias("r2"),
+            round_half_away(F.avg(F.abs(F.expm1(miss))) * 100, 1).alias("mean_error_pct"),
+        )
+    )
+
+
+def league_value_premium(
+    players: DataFrame, model: DataFrame, *, min_players: int = 100
+) -> DataFrame:
+    """How far above or below the model each league's players are typically priced, dearest first.
+
+    The model cannot see leagues, so this shows how much of a bargain is merely a cheap league.
+    """
+    leagues = (
+        with_valuation(training_players(players), model)
+        .where(F.col("league_name").isNotNull())
+        .groupBy("league_name")
+        .agg(
+            F.count("*").alias("player_count"),
+            round_half_away(F.expm1(F.avg("residual")) * 100, 1).alias("premium_pct"),
+        )
+        .where(F.col("player_count") >= min_players)
+    )
+    return sort_rows(leagues, F.desc("premium_pct"))

@@ -105,11 +105,12 @@ def discount_vs_rating_correlation(listings: DataFrame) -> DataFrame:
 
 def category_options(listings: DataFrame, *, min_listings: int = 20) -> DataFrame:
     """The named categories large enough to offer in :func:`filtered_products`, largest first."""
+    # As a filter of its own, the test for a name would move to the scan and parse each path twice.
     categories = (
         with_category(listings)
         .groupBy("category")
         .agg(_product_count())
-        .where((F.col("category") != "") & (F.col("product_count") >= min_listings))
+        .where(F.when(F.col("category") != "", F.col("product_count")) >= min_listings)
     )
     return sort_rows(categories, F.desc("product_count"))
 

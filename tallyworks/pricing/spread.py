@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import exact_sum, round_half_away
-from tallyworks.operators.joins import join_group_stats, join_summary
+from tallyworks.operators.joins import join_group_stats
 from tallyworks.operators.quantiles import Distribution
 from tallyworks.operators.ranking import top_rows
 from tallyworks.pricing.analyses import priced_listings
@@ -34,8 +34,7 @@ def category_price_percentiles(
     prices: Distribution, *, min_listings: int = 50, limit: int = 15
 ) -> DataFrame:
     """Mean, exact quartiles and range of the list prices in the largest categories."""
-    quartiles = prices.quantiles(QUARTILES, min_listings).drop("group_size")
-    categories = join_summary(prices.summary(), quartiles, "category").select(
+    categories = prices.describe({**QUARTILES, "minimum": 0, "maximum": 1}, min_listings).select(
         "category",
         F.col("group_size").alias("product_count"),
         round_half_away("mean", 2).alias("avg_price"),
@@ -71,9 +70,10 @@ def approx_price_percentiles(
 
 def category_medians(prices: Distribution, *, min_listings: int = 20) -> DataFrame:
     """The exact median list price of each non-null category large enough to judge outliers by."""
-    medians = prices.quantiles({"median_price": 0.5}, min_listings)
-    named = medians.where(F.col("category").isNotNull())
-    return materialize(named.withColumnRenamed("group_size", "product_count"))
+    medians = prices.describe({"median_price": 0.5}, min_listings).select(
+        "category", F.col("group_size").alias("product_count"), "median_price"
+    )
+    return materialize(medians.where(F.col("category").isNotNull()))
 
 
 def outlier_listings(

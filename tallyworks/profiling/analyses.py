@@ -46,7 +46,9 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled({name: size(table) for name, table in tables.items()}, "table_name")
 
 
-def value_share(table: DataFrame, column: str, value: Any, *, skip_nulls: bool = False) -> DataFrame:
+def value_share(
+    table: DataFrame, column: str, value: Any, *, skip_nulls: bool = False
+) -> DataFrame:
     """How many rows hold ``value``, as a share of all rows or only of those that are filled."""
     return table.agg(
         F.count_if(F.col(quoted(column)) == value).alias("match_count"),

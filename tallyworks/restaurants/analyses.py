@@ -53,6 +53,17 @@ def cost_rating_correlation(restaurants: DataFrame) -> DataFrame:
     return restaurants.where(_is_rated()).agg(*_rating_correlations())
 
 
+def cost_rating_by_currency(restaurants: DataFrame, *, min_restaurants: int = 20) -> DataFrame:
+    """:func:`cost_rating_correlation` within each currency, where costs can be compared.
+
+    Across currencies a high cost mostly means a small unit of money, which hides any real link.
+    """
+    rated = restaurants.where(_is_rated() & F.col("currency").isNotNull())
+    currencies = _scorecard(rated, "currency", _mean_cost(), *_rating_correlations())
+    large = currencies.where(F.col("restaurant_count") >= min_restaurants)
+    return sort_rows(large, F.desc("restaurant_count"))
+
+
 def rating_by_price_range(restaurants: DataFrame) -> DataFrame:
     """Count, mean rating and mean cost of each price tier, cheapest first."""
     return sort_rows(_scorecard(restaurants, "price_range", _mean_cost()))

@@ -35,6 +35,11 @@ def cost_rating_correlation(spark: SparkSession, warehouse: str) -> DataFrame:
     return analyses.cost_rating_correlation(RESTAURANTS.read(spark, warehouse))
 
 
+def cost_rating_by_currency(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How strongly the rating goes with cost and with price tier, within each currency."""
+    return analyses.cost_rating_by_currency(RESTAURANTS.read(spark, warehouse))
+
+
 def rating_by_price_range(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rating and cost across the price tiers."""
     return analyses.rating_by_price_range(RESTAURANTS.read(spark, warehouse))

@@ -15,6 +15,7 @@ RESTAURANTS_REPORT = Report(
         "top_cuisines_by_count": Step(analyses.top_cuisines_by_count, "restaurants"),
         "top_cuisines_by_rating": Step(analyses.top_cuisines_by_rating, "restaurants"),
         "cost_rating_correlation": Step(analyses.cost_rating_correlation, "restaurants"),
+        "cost_rating_by_currency": Step(analyses.cost_rating_by_currency, "restaurants"),
         "rating_by_price_range": Step(analyses.rating_by_price_range, "restaurants"),
         "rating_distribution": Step(analyses.rating_distribution, "restaurants"),
         "best_value": Step(analyses.best_value, "restaurants"),

@@ -105,17 +105,20 @@ class CsvExport:
         required = map(self.header, [*self.table.columns, *self.dropped])
         if missing := [header for header in required if header not in headers]:
             raise SourceError(f"{file} lacks the columns {', '.join(missing)}")
-        if repeated := [header for header, n in Counter(filter(None, headers)).items() if n > 1]:
+        counts = Counter(header.lower() for header in headers if header)
+        if repeated := [header for header, count in counts.items() if count > 1]:
             raise SourceError(f"{file} repeats the columns {', '.join(repeated)}")
         return _Layout(headers, line_end.decode() or "\n")
 
     def _scan(self, spark: SparkSession, layout: _Layout, paths: list[str]) -> DataFrame:
         """The wanted fields of the files, as text under their column names."""
-        fields = {header: f"_c{index}" for index, header in enumerate(layout.headers)}
+        fields = (quoted(header or f"_c{index}") for index, header in enumerate(layout.headers))
         records = spark.read.options(
             header=True,
             encoding=self.encoding,
             escape='"',
+            # Left unset this is the NUL character, which the parser then drops from quoted fields.
+            charToEscapeQuoteEscaping='"',
             multiLine=self.multi_line,
             # Left to detect the line end, the parser rewrites line breaks inside quoted fields.
             **({"lineSep": layout.line_end} if self.multi_line else {}),
@@ -123,11 +126,12 @@ class CsvExport:
             unescapedQuoteHandling="RAISE_ERROR",
             # Only a record that is split in full shows whether it has too few or too many fields.
             columnPruning=False,
-        ).csv(paths, schema=", ".join(f"_c{index} string" for index in range(len(layout.headers))))
-        return records.select(
-            *(self._text(fields[self.header(name)]).alias(name) for name in self._wanted(layout)),
-            F.col("_metadata.file_path").alias(SOURCE_FILE),
-        )
+        ).csv(paths, schema=", ".join(f"{name} string" for name in fields))
+        texts = {name: F.col(quoted(self.header(name))) for name in self._wanted(layout)}
+        if self.missing_values:
+            missing = F.lit(list(self.missing_values))
+            texts = {n: F.when(~F.array_contains(missing, text), text) for n, text in texts.items()}
+        return records.select(*texts.values(), "_metadata.file_path").toDF(*texts, SOURCE_FILE)
 
     def _wanted(self, layout: _Layout) -> list[str]:
         if not self.infer:
@@ -135,7 +139,3 @@ class CsvExport:
         names = {header: name for name, header in self.headers.items()}
         found = (names.get(header, header) for header in layout.headers if header)
         return [name for name in found if name not in self.dropped]
-
-    def _text(self, name: str) -> Column:
-        text = F.col(name)
-        return F.when(~text.isin(*self.missing_values), text) if self.missing_values else text

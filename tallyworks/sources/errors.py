@@ -1,5 +1,29 @@
 """The error for input that cannot be used."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# How a task reports a value of the wrong type, a broken CSV file, or a bad workbook.
+_TASK_COMPLAINT = re.compile(
+    r"(?:\[USER_RAISED_EXCEPTION\]|\[FAILED_READ_FILE[.\w]*\]|WorkbookError:) (.*?)( *SQLSTATE|$)",
+    re.MULTILINE,
+)
+
 
 class SourceError(Exception):
     """A file, table or column is missing or unreadable. The message names it."""
+
+
+@contextmanager
+def naming_bad_input() -> Iterator[None]:
+    """Turn a job's failure over bad input into a :class:`SourceError` with just the complaint."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if complaint := _TASK_COMPLAINT.search(str(error)):
+            raise SourceError(complaint[1]) from error
+        raise

@@ -11,10 +11,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.session import run_concurrently
+from tallyworks.session import preferred_settings, run_concurrently
 from tallyworks.sources import files
 from tallyworks.sources.csv_export import CsvExport
-from tallyworks.sources.errors import SourceError
+from tallyworks.sources.errors import SourceError, naming_bad_input
 from tallyworks.sources.tables import Table
 from tallyworks.sources.workbook_export import WorkbookExport
 
@@ -23,6 +23,10 @@ Export = CsvExport | WorkbookExport
 _UNFINISHED = "unfinished"
 _LOADED = "loaded"
 
+# Converting a wide record can generate a method too long for the JVM to compile, which then runs
+# several times slower. At this limit, the JVM's own, Spark splits the method instead.
+_LOAD_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def load_exports(
     spark: SparkSession, exports: Iterable[Export], sources: Mapping[str, str], warehouse: str
@@ -39,8 +43,9 @@ def load_exports(
         export = described.get(name) or CsvExport(Table(name, {}), infer=True)
         return export.read(spark, sources[name])
 
-    frames = run_concurrently(spark, read, sources)
-    return store_tables(spark, dict(zip(sources, frames)), warehouse)
+    with preferred_settings(spark, _LOAD_SETTINGS), naming_bad_input():
+        frames = run_concurrently(spark, read, sources)
+        return store_tables(spark, dict(zip(sources, frames)), warehouse)
 
 
 def load_export(spark: SparkSession, export: Export, path: str, warehouse: str) -> DataFrame:

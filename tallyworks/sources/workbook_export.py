@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import quoted
+from tallyworks.session import run_concurrently
 from tallyworks.sources import files, workbook_tasks
 from tallyworks.sources.conversion import SOURCE_FILE, convert
 from tallyworks.sources.errors import SourceError
@@ -39,6 +40,10 @@ class WorkbookExport:
         workbooks = list(filter(_is_workbook, files.list_files(spark, path)))
         if not workbooks:
             raise SourceError(f"No xlsx workbooks for table {self.table.name} at {path}")
+        # Spark would pass over a file of no length, as a failed upload leaves, without a word.
+        sizes = run_concurrently(spark, partial(files.size_in_bytes, spark), workbooks)
+        if 0 in sizes:
+            raise SourceError(f"{workbooks[sizes.index(0)]} is not a readable workbook")
         columns = self.table.columns
         cells = (
             spark.read.load([files.escape_glob(file) for file in workbooks], format="binaryFile")

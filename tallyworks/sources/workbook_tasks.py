@@ -18,6 +18,10 @@ import pandas as pd
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError)
 
 
+class WorkbookError(Exception):
+    """A workbook cannot be read, or lacks a header."""
+
+
 def read_workbooks(
     headers: Sequence[str], batches: Iterable[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
@@ -27,10 +31,10 @@ def read_workbooks(
             try:
                 header_row, *rows = list(_first_sheet(content)) or [{}]
             except _UNREADABLE as error:
-                raise ValueError(f"{path} is not a readable workbook: {error}") from error
+                raise WorkbookError(f"{path} is not a readable workbook: {error}") from error
             places = {header: place for place, header in header_row.items()}
             if missing := [header for header in headers if header not in places]:
-                raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+                raise WorkbookError(f"{path} lacks the columns {', '.join(missing)}")
             records = [[*(row.get(places[header]) for header in headers), path] for row in rows]
             yield pd.DataFrame(records, columns=range(len(headers) + 1), dtype=object)
 

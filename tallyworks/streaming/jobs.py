@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyworks.session import preferred_settings
 from tallyworks.sources.tables import Table
 from tallyworks.streaming.store import StoredTable
 
@@ -96,7 +96,8 @@ def _start(
             store(table, batch, batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_settings(rows.sparkSession):
+    # A query takes a copy of the session's settings as it starts.
+    with preferred_settings(rows.sparkSession, _STATE_SETTINGS):
         return (
             rows.writeStream.outputMode("update")
             .foreachBatch(handle)
@@ -104,16 +105,3 @@ def _start(
             .trigger(**trigger)
             .start()
         )
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are only needed until then."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

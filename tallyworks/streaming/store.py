@@ -65,8 +65,9 @@ class StoredTable:
         newest = changed.withColumn(_BATCH, age).where(F.col(_BATCH) == 1)
         if snapshot:
             changed_keys = changed.select(F.struct(*keys).alias("_key"))
-            kept = self._scan([snapshot]).join(changed_keys, F.struct(*keys) == F.col("_key"), "anti")
-            newest = newest.unionByName(kept)
+            is_changed = F.struct(*keys) == F.col("_key")
+            unchanged = self._scan([snapshot]).join(changed_keys, is_changed, "left_anti")
+            newest = newest.unionByName(unchanged)
         return newest.drop(_BATCH)
 
     def has_batch(self, batch_id: int) -> bool:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import calendar_months, month_start, parse_month_first_date
 from tallyworks.functions.numeric import exact_mean, percent, round_half_away
 from tallyworks.operators.filters import optional_filters
 from tallyworks.operators.ranking import sort_rows, top_rows
@@ -103,6 +104,46 @@ def market_reliability(lines: DataFrame) -> DataFrame:
     return sort_rows(markets, F.desc("on_time_pct"))
 
 
+def market_volume_consistency(lines: DataFrame) -> DataFrame:
+    """How much each market's monthly volume swings, steadiest first.
+
+    ``variation_pct`` is the standard deviation of the lines per month over their mean. All months
+    from a market's first to its last count, so a month without orders counts as 0.
+    """
+    monthly = (
+        lines.withColumn("month", month_start(parse_month_first_date("order_date")))
+        .groupBy("market", "month")
+        .agg(F.count("month").cast("double").alias("lines"))
+        .where(F.col("lines") > 0)
+    )
+    months = calendar_months(F.min("month"), F.max("month")) + 1
+    mean = F.sum("lines") / months
+    variance = F.greatest(F.sum(F.col("lines") ** 2) / months - mean**2, F.lit(0.0))
+    markets = monthly.groupBy("market").agg(
+        months.alias("months"),
+        round_half_away(mean, 1).alias("avg_monthly_orders"),
+        round_half_away(percent(F.sqrt(variance), mean), 1).alias("variation_pct"),
+    )
+    return sort_rows(markets, F.asc("variation_pct"))
+
+
+def late_flag_audit(lines: DataFrame) -> DataFrame:
+    """How often each mode's late flag contradicts its day counts, worst first.
+
+    Every late share here rests on the flag. Lines that lack either day count cannot be checked.
+    """
+    overran = F.col("days_for_shipping_real") > F.col("days_for_shipment_scheduled")
+    flagged = F.coalesce(is_late(), F.lit(False))
+    contradicted = percent(F.count_if(flagged != overran), F.count(overran))
+    modes = lines.groupBy("shipping_mode").agg(
+        F.count(overran).alias("checked_orders"),
+        F.count_if(flagged & ~overran).alias("flagged_but_on_time"),
+        F.count_if(overran & ~flagged).alias("late_but_unflagged"),
+        round_half_away(contradicted, 2).alias("contradicted_pct"),
+    )
+    return sort_rows(modes, F.desc("contradicted_pct"))
+
+
 def category_options(lines: DataFrame) -> DataFrame:
     """The categories that :func:`filtered_late_shipments` can be asked for, with null last."""
     return sort_rows(lines.select(F.col("category_name").alias("category")).distinct())

@@ -44,6 +44,16 @@ def market_reliability(spark: SparkSession, warehouse: str) -> DataFrame:
     return analyses.market_reliability(SUPPLY_ORDERS.read(spark, warehouse))
 
 
+def market_volume_consistency(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How much each market's monthly order volume swings."""
+    return analyses.market_volume_consistency(SUPPLY_ORDERS.read(spark, warehouse))
+
+
+def late_flag_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How often the late flag contradicts the day counts, per shipping mode."""
+    return analyses.late_flag_audit(SUPPLY_ORDERS.read(spark, warehouse))
+
+
 def rfm_analysis(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every customer's exact quartile scores and segment."""
     return segments.rfm_analysis(SUPPLY_ORDERS.read(spark, warehouse))

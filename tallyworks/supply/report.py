@@ -31,6 +31,8 @@ SUPPLY_REPORT = Report(
         "late_rate_matrix": Step(analyses.late_rate_matrix, "late_shipment_by_region"),
         "reorder_risk_by_product": Step(analyses.reorder_risk_by_product, "lines"),
         "market_reliability": Step(analyses.market_reliability, "lines"),
+        "market_volume_consistency": Step(analyses.market_volume_consistency, "lines"),
+        "late_flag_audit": Step(analyses.late_flag_audit, "lines"),
         "rfm_analysis": Step(segments.rfm_analysis, "lines"),
         "rfm_segment_summary": Step(segments.rfm_segment_summary, "rfm_analysis"),
         "category_options": Step(analyses.category_options, "lines"),
