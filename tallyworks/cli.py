@@ -77,9 +77,8 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    csv_options = {"infer": options.infer_types, "multi_line": not options.single_line}
     exports = [
-        replace(export, **csv_options) if isinstance(export, CsvExport) else export
+        replace(export, infer=options.infer_types) if isinstance(export, CsvExport) else export
         for export in REPORTS[options.subject].exports
     ]
     tables = load_exports(build_session(), exports, dict(options.source), options.warehouse)
@@ -144,11 +143,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--infer-types", action="store_true", help="keep every column and type it by its values"
     )
-    load.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no field holds a line break, so a large file can be read by many tasks",
-    )
 
     report = command("report", _report, "write all of a subject's analyses, or one")
     report.add_argument("subject", choices=REPORTS)

@@ -1,6 +1,7 @@
-"""Whether buyers come back, and what they are worth. Only delivered orders count.
+"""Whether buyers come back, and what they are worth.
 
-The shop mints a new ``customer_id`` for every order, so a buyer is a ``customer_unique_id``.
+``sales`` is the result of :func:`tallyworks.commerce.orders.sales`, with customers. The shop mints
+a new ``customer_id`` for every order, so a buyer is a ``customer_unique_id``.
 """
 
 from __future__ import annotations
@@ -8,23 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.commerce.orders import (
-    PERSON,
-    delivered,
-    delivered_with_date,
-    with_customer,
-    with_paid,
-    with_person,
-)
+from tallyworks.commerce.orders import PERSON, dated, to_known_buyers
 from tallyworks.functions.numeric import exact_sum, percent, round_half_away
 from tallyworks.operators.cohorts import along_months, with_cohort
 from tallyworks.operators.ranking import sort_rows, top_rows
 from tallyworks.operators.reshape import to_matrix
 
 
-def repeat_purchase_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def repeat_purchase_rate(sales: DataFrame) -> DataFrame:
     """One row: all buyers, those with several orders, and their share. Unknown buyers are one."""
-    per_buyer = with_customer(delivered(orders), customers).groupBy(PERSON).count()
+    per_buyer = sales.where(F.col("has_customer")).groupBy(PERSON).count()
     repeaters = F.sum((F.col("count") > 1).cast("bigint"))
     return per_buyer.agg(
         F.count("*").alias("total_customers"),
@@ -33,12 +27,12 @@ def repeat_purchase_rate(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def monthly_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def monthly_cohort_retention(sales: DataFrame) -> DataFrame:
     """Active buyers by the month of their first order and the months since.
 
     Cells without buyers have no row. Orders without a purchase time have a null month index.
     """
-    active_months = with_person(delivered(orders), customers).select(PERSON, "month").distinct()
+    active_months = to_known_buyers(sales).select(PERSON, "month").distinct()
     return sort_rows(
         with_cohort(active_months, PERSON, "month")
         .groupBy("cohort_month", "month_index")
@@ -71,16 +65,14 @@ def cohort_retention_cells(matrix: DataFrame) -> DataFrame:
     return matrix.select("cohort_month", F.inline(cells))
 
 
-def new_vs_returning_revenue(
-    orders: DataFrame, customers: DataFrame, payments: DataFrame
-) -> DataFrame:
+def new_vs_returning_revenue(sales: DataFrame) -> DataFrame:
     """Each month's buyers and revenue, split into that month's cohort and earlier ones.
 
     This shows whether growth comes from winning buyers or from keeping them. Undated orders and
     unknown buyers are left out.
     """
     monthly = (
-        with_person(with_paid(delivered_with_date(orders), payments, "left"), customers)
+        to_known_buyers(dated(sales))
         .groupBy(PERSON, "month")
         .agg(exact_sum("paid").alias("paid"))
     )
@@ -99,22 +91,20 @@ def new_vs_returning_revenue(
     )
 
 
-def top_customers_by_ltv(
-    orders: DataFrame, customers: DataFrame, payments: DataFrame, *, limit: int = 20
-) -> DataFrame:
+def top_customers_by_ltv(sales: DataFrame, *, limit: int = 20) -> DataFrame:
     """The buyers who have paid most. One who ordered from two states has a row for each."""
     buyers = (
-        with_customer(with_paid(delivered(orders), payments), customers)
+        sales.where(F.col("has_customer") & F.col("has_payment"))
         .groupBy(PERSON, "customer_state")
         .agg(F.count("*").alias("order_count"), _lifetime_value())
     )
     return top_rows(buyers, limit, F.desc("lifetime_value"))
 
 
-def customer_value(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+def customer_value(sales: DataFrame) -> DataFrame:
     """One row per known buyer: their orders, paid or not, their cohort, last order and value."""
     return (
-        with_person(with_paid(delivered(orders), payments, "left"), customers)
+        to_known_buyers(sales)
         .groupBy(PERSON)
         .agg(
             F.count("*").alias("order_count"),
@@ -126,9 +116,7 @@ def customer_value(orders: DataFrame, customers: DataFrame, payments: DataFrame)
     )
 
 
-def approx_monthly_customers(
-    orders: DataFrame, customers: DataFrame, *, precision: int = 15
-) -> DataFrame:
+def approx_monthly_customers(sales: DataFrame, *, precision: int = 15) -> DataFrame:
     """Estimated distinct buyers in each month, and in that month and all before it together.
 
     Each month is reduced to a HyperLogLog sketch with 2**``precision`` registers, and the running
@@ -137,7 +125,7 @@ def approx_monthly_customers(
     # A sketch skips empty text, which is an id like any other; the prefix keeps it in.
     buyers = F.hll_sketch_agg(F.concat(F.lit("#"), PERSON), precision)
     return (
-        with_customer(delivered_with_date(orders), customers)
+        dated(sales.where(F.col("has_customer")))
         .groupBy("month")
         .agg(F.count("*").alias("order_count"), buyers.alias("buyers"))
         .withColumn("buyers_to_date", F.hll_union_agg("buyers").over(along_months()))

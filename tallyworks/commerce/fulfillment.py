@@ -1,8 +1,8 @@
 """How long deliveries take, and how often they miss the date that the buyer was given.
 
-Only delivered orders with a delivery time count. Durations are in calendar days, but lateness
-compares full timestamps: noon on the estimated day is late if the estimate is its midnight. An
-order without an estimate is not late.
+``sales`` is the result of :func:`tallyworks.commerce.orders.sales`; only those with a delivery time
+count. Durations are in calendar days, but lateness compares full timestamps: noon on the estimated
+day is late if the estimate is its midnight. An order without an estimate is not late.
 """
 
 from __future__ import annotations
@@ -10,23 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.commerce.orders import delivered, with_customer
 from tallyworks.functions.dates import calendar_days
 from tallyworks.functions.numeric import percent, round_half_away
 from tallyworks.operators.ranking import sort_rows
 
 
-def order_fulfillment_summary(orders: DataFrame) -> DataFrame:
+def order_fulfillment_summary(sales: DataFrame) -> DataFrame:
     """One row: mean days to deliver, mean days to spare against the estimate, and late share."""
-    return _deliveries(orders).agg(_mean("delivery_days"), _mean("days_before_estimate"), _late())
+    return _deliveries(sales).agg(_mean("delivery_days"), _mean("days_before_estimate"), _late())
 
 
-def regional_fulfillment(
-    orders: DataFrame, customers: DataFrame, *, min_orders: int = 30
-) -> DataFrame:
+def regional_fulfillment(sales: DataFrame, *, min_orders: int = 30) -> DataFrame:
     """Mean days to deliver and late share in each state with enough orders, worst first."""
     states = (
-        with_customer(_deliveries(orders), customers)
+        _deliveries(sales.where(F.col("has_customer")))
         .groupBy(F.col("customer_state").alias("state"))
         .agg(F.count("*").alias("order_count"), _mean("delivery_days"), _late())
         .where(F.col("order_count") >= min_orders)
@@ -34,7 +31,7 @@ def regional_fulfillment(
     return sort_rows(states, F.desc("late_pct"))
 
 
-def _deliveries(orders: DataFrame) -> DataFrame:
+def _deliveries(sales: DataFrame) -> DataFrame:
     arrival = F.col("order_delivered_customer_date")
     estimate = F.col("order_estimated_delivery_date")
     figures = {
@@ -42,7 +39,7 @@ def _deliveries(orders: DataFrame) -> DataFrame:
         "days_before_estimate": calendar_days(arrival, estimate),
         "is_late": arrival > estimate,
     }
-    return delivered(orders).where(arrival.isNotNull()).withColumns(figures)
+    return sales.where(arrival.isNotNull()).withColumns(figures)
 
 
 def _mean(column: str) -> Column:

@@ -1,7 +1,8 @@
-"""The order-level steps that the shop analyses share.
+"""The table of sales that the revenue, delivery and buyer analyses share.
 
-Payments are summed per order before they meet the orders. Every frame here therefore keeps one
-row per order, no join multiplies rows, and an order with very many payments is no hot key.
+A sale is a delivered order. Payments are summed per order before they meet the orders, so there is
+always one row per sale, no join multiplies rows, and an order with very many payments is no hot
+key. The joins are outer joins; where an analysis keeps only matched rows, Spark makes them inner.
 """
 
 from __future__ import annotations
@@ -16,31 +17,30 @@ DELIVERED = "delivered"
 PERSON = "customer_unique_id"
 
 
-def delivered(orders: DataFrame) -> DataFrame:
-    """The delivered orders, each with the first day of its purchase ``month``."""
-    kept = orders.where(F.col("order_status") == DELIVERED)
-    return kept.withColumn("month", month_start("order_purchase_timestamp"))
+def sales(
+    orders: DataFrame, customers: DataFrame | None = None, payments: DataFrame | None = None
+) -> DataFrame:
+    """One row per delivered order, with the first day of its purchase ``month``.
 
-
-def delivered_with_date(orders: DataFrame) -> DataFrame:
-    """Like :func:`delivered`, but only the orders that have a purchase time."""
-    return delivered(orders.where(F.col("order_purchase_timestamp").isNotNull()))
-
-
-def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The orders that have a customer, with that customer's columns.
-
-    Both sides come straight from a shuffle, so adaptive execution splits a hot ``customer_id``.
+    ``customers`` adds the customer's columns and ``has_customer``. ``payments`` adds ``paid``, the
+    sum of the order's payments, and ``has_payment``. Each flag is true or null.
     """
-    return orders.join(customers, "customer_id")
+    sold = orders.where(F.col("order_status") == DELIVERED).drop("order_status")
+    sold = sold.withColumn("month", month_start("order_purchase_timestamp"))
+    if payments is not None:
+        totals = payments.groupBy("order_id").agg(exact_sum("payment_value").alias("paid"))
+        sold = sold.join(totals.withColumn("has_payment", F.lit(True)), "order_id", "left")
+    if customers is not None:
+        # Both sides come straight from a shuffle, so adaptive execution splits a hot customer_id.
+        sold = sold.join(customers.withColumn("has_customer", F.lit(True)), "customer_id", "left")
+    return sold
 
 
-def with_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Like :func:`with_customer`, but only the orders whose buyer is a known person."""
-    return with_customer(orders, customers.where(F.col(PERSON).isNotNull()))
+def dated(sold: DataFrame) -> DataFrame:
+    """The sales that have a purchase time."""
+    return sold.where(F.col("order_purchase_timestamp").isNotNull())
 
 
-def with_paid(orders: DataFrame, payments: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``paid``, the sum of an order's payments. An inner join drops orders without any."""
-    totals = payments.groupBy("order_id").agg(exact_sum("payment_value").alias("paid"))
-    return orders.join(totals, "order_id", how)
+def to_known_buyers(sold: DataFrame) -> DataFrame:
+    """The sales whose customer is a known person."""
+    return sold.where(F.col(PERSON).isNotNull())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.commerce import audit, buyers, catalogue, fulfillment, revenue
+from tallyworks.commerce.orders import sales
 from tallyworks.commerce.tables import (
     CUSTOMERS,
     ITEMS,
@@ -22,12 +23,12 @@ from tallyworks.sources.tables import Table
 
 def kpi_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Delivered orders, buyers, revenue and mean order value."""
-    return revenue.kpi_summary(*_read(spark, warehouse, ORDERS, CUSTOMERS, PAYMENTS))
+    return revenue.kpi_summary(_sales(spark, warehouse, CUSTOMERS, PAYMENTS))
 
 
 def monthly_revenue_growth(spark: SparkSession, warehouse: str) -> DataFrame:
     """Delivered revenue by month, with its growth."""
-    return revenue.monthly_revenue_growth(*_read(spark, warehouse, ORDERS, PAYMENTS))
+    return revenue.monthly_revenue_growth(_sales(spark, warehouse, PAYMENTS))
 
 
 def revenue_trend(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -42,22 +43,22 @@ def payment_type_breakdown(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def order_fulfillment_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Mean delivery time, margin against the estimate, and late share."""
-    return fulfillment.order_fulfillment_summary(ORDERS.read(spark, warehouse))
+    return fulfillment.order_fulfillment_summary(_sales(spark, warehouse))
 
 
 def regional_fulfillment(spark: SparkSession, warehouse: str) -> DataFrame:
     """Delivery time and late share per customer state."""
-    return fulfillment.regional_fulfillment(*_read(spark, warehouse, ORDERS, CUSTOMERS))
+    return fulfillment.regional_fulfillment(_sales(spark, warehouse, CUSTOMERS))
 
 
 def repeat_purchase_rate(spark: SparkSession, warehouse: str) -> DataFrame:
     """The share of buyers with more than one delivered order."""
-    return buyers.repeat_purchase_rate(*_read(spark, warehouse, ORDERS, CUSTOMERS))
+    return buyers.repeat_purchase_rate(_sales(spark, warehouse, CUSTOMERS))
 
 
 def monthly_cohort_retention(spark: SparkSession, warehouse: str) -> DataFrame:
     """Active buyers by first month and months since."""
-    return buyers.monthly_cohort_retention(*_read(spark, warehouse, ORDERS, CUSTOMERS))
+    return buyers.monthly_cohort_retention(_sales(spark, warehouse, CUSTOMERS))
 
 
 def cohort_retention_matrix(
@@ -74,12 +75,12 @@ def cohort_retention_matrix(
 
 def new_vs_returning_revenue(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each month's buyers and revenue, split into new and returning buyers."""
-    return buyers.new_vs_returning_revenue(*_read(spark, warehouse, ORDERS, CUSTOMERS, PAYMENTS))
+    return buyers.new_vs_returning_revenue(_sales(spark, warehouse, CUSTOMERS, PAYMENTS))
 
 
 def top_customers_by_ltv(spark: SparkSession, warehouse: str) -> DataFrame:
     """The twenty buyers with the highest lifetime value."""
-    return buyers.top_customers_by_ltv(*_read(spark, warehouse, ORDERS, CUSTOMERS, PAYMENTS))
+    return buyers.top_customers_by_ltv(_sales(spark, warehouse, CUSTOMERS, PAYMENTS))
 
 
 def customer_value(spark: SparkSession, warehouse: str, *, output: str | None = None) -> DataFrame:
@@ -87,13 +88,13 @@ def customer_value(spark: SparkSession, warehouse: str, *, output: str | None =
 
     It goes to ``customer_value`` in ``output``, by default a new shared work folder.
     """
-    everyone = buyers.customer_value(*_read(spark, warehouse, ORDERS, CUSTOMERS, PAYMENTS))
+    everyone = buyers.customer_value(_sales(spark, warehouse, CUSTOMERS, PAYMENTS))
     return write_result(everyone, output or new_work_folder(spark, "buyers"), "customer_value")
 
 
 def approx_monthly_customers(spark: SparkSession, warehouse: str) -> DataFrame:
     """Estimated distinct buyers in each month and to date."""
-    return buyers.approx_monthly_customers(*_read(spark, warehouse, ORDERS, CUSTOMERS))
+    return buyers.approx_monthly_customers(_sales(spark, warehouse, CUSTOMERS))
 
 
 def top_categories(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -127,3 +128,11 @@ def join_coverage(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def _read(spark: SparkSession, warehouse: str, *tables: Table) -> list[DataFrame]:
     return [table.read(spark, warehouse) for table in tables]
+
+
+def _sales(spark: SparkSession, warehouse: str, *needed: Table) -> DataFrame:
+    """The sales, joined to the customers and the payments only if they are ``needed``."""
+    customers, payments = (
+        table.read(spark, warehouse) if table in needed else None for table in (CUSTOMERS, PAYMENTS)
+    )
+    return sales(ORDERS.read(spark, warehouse), customers, payments)

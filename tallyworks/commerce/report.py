@@ -1,14 +1,16 @@
-"""The whole shop report, from the warehouse to written results."""
+"""The whole shop report, from the warehouse to written results.
+
+Orders are joined to customers and payments once, as ``sales``, and most analyses read that result.
+"""
 
 from pyspark.sql import DataFrame
 
 from tallyworks.commerce import audit, buyers, catalogue, fulfillment, revenue
 from tallyworks.commerce.ingest import SHOP_EXPORTS
+from tallyworks.commerce.orders import sales
 from tallyworks.commerce.tables import SHOP_TABLES
 from tallyworks.plans.report import HEADLINE, Report, Step
 
-_BUYING = ("shop_orders", "shop_customers")
-_PAYING = (*_BUYING, "order_payments")
 _SELLING = ("order_items", "shop_products", "category_translation", "order_reviews")
 _TRADING = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
@@ -27,20 +29,19 @@ COMMERCE_REPORT = Report(
         HEADLINE: Step(
             headline, "kpi_summary", "repeat_purchase_rate", "order_fulfillment_summary"
         ),
-        "kpi_summary": Step(revenue.kpi_summary, *_PAYING),
-        "monthly_revenue_growth": Step(
-            revenue.monthly_revenue_growth, "shop_orders", "order_payments"
-        ),
+        "sales": Step(sales, "shop_orders", "shop_customers", "order_payments"),
+        "kpi_summary": Step(revenue.kpi_summary, "sales"),
+        "monthly_revenue_growth": Step(revenue.monthly_revenue_growth, "sales"),
         "revenue_trend": Step(revenue.revenue_trend, "monthly_revenue_growth"),
         "payment_type_breakdown": Step(revenue.payment_type_breakdown, "order_payments"),
-        "order_fulfillment_summary": Step(fulfillment.order_fulfillment_summary, "shop_orders"),
-        "regional_fulfillment": Step(fulfillment.regional_fulfillment, *_BUYING),
-        "repeat_purchase_rate": Step(buyers.repeat_purchase_rate, *_BUYING),
-        "monthly_cohort_retention": Step(buyers.monthly_cohort_retention, *_BUYING),
+        "order_fulfillment_summary": Step(fulfillment.order_fulfillment_summary, "sales"),
+        "regional_fulfillment": Step(fulfillment.regional_fulfillment, "sales"),
+        "repeat_purchase_rate": Step(buyers.repeat_purchase_rate, "sales"),
+        "monthly_cohort_retention": Step(buyers.monthly_cohort_retention, "sales"),
         "cohort_retention_matrix": Step(buyers.cohort_retention_matrix, "monthly_cohort_retention"),
-        "new_vs_returning_revenue": Step(buyers.new_vs_returning_revenue, *_PAYING),
-        "top_customers_by_ltv": Step(buyers.top_customers_by_ltv, *_PAYING),
-        "customer_value": Step(buyers.customer_value, *_PAYING),
+        "new_vs_returning_revenue": Step(buyers.new_vs_returning_revenue, "sales"),
+        "top_customers_by_ltv": Step(buyers.top_customers_by_ltv, "sales"),
+        "customer_value": Step(buyers.customer_value, "sales"),
         "top_categories": Step(catalogue.top_categories, *_SELLING),
         "category_options": Step(
             catalogue.category_options, "shop_products", "category_translation"

@@ -1,23 +1,26 @@
-"""What the shop takes in. Unless noted, revenue is the payments on delivered orders."""
+"""What the shop takes in. Unless noted, revenue is the payments on delivered orders.
+
+``sales`` is the result of :func:`tallyworks.commerce.orders.sales`, with payments.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.commerce.orders import PERSON, delivered, with_customer, with_paid
+from tallyworks.commerce.orders import PERSON
 from tallyworks.functions.numeric import exact_sum, percent, round_half_away
 from tallyworks.operators.cohorts import along_months
 from tallyworks.operators.ranking import sort_rows
 
 
-def kpi_summary(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+def kpi_summary(sales: DataFrame) -> DataFrame:
     """One row: orders, buyers, revenue and revenue per order.
 
-    Only delivered orders that have both a customer and a payment count.
+    Only sales that have both a customer and a payment count.
     """
     revenue = exact_sum("paid")
-    return with_customer(with_paid(delivered(orders), payments), customers).agg(
+    return sales.where(F.col("has_customer") & F.col("has_payment")).agg(
         F.count("*").alias("total_orders"),
         F.count_distinct(PERSON).alias("total_customers"),
         round_half_away(revenue, 2).alias("total_revenue"),
@@ -25,7 +28,7 @@ def kpi_summary(orders: DataFrame, customers: DataFrame, payments: DataFrame) ->
     )
 
 
-def monthly_revenue_growth(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def monthly_revenue_growth(sales: DataFrame) -> DataFrame:
     """Revenue by purchase month, with its growth over the month before.
 
     A month without orders has no row, so the one after it is compared with the last that had any.
@@ -34,7 +37,7 @@ def monthly_revenue_growth(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """
     revenue, previous = F.col("revenue"), F.col("prev_month_revenue")
     return (
-        with_paid(delivered(orders), payments)
+        sales.where(F.col("has_payment"))
         .groupBy("month")
         .agg(
             exact_sum("paid").alias("revenue"),

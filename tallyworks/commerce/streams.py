@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.commerce.orders import PERSON, delivered, delivered_with_date, with_person
+from tallyworks.commerce.orders import PERSON, dated, sales, to_known_buyers
 from tallyworks.commerce.tables import CUSTOMERS, ORDERS, PAYMENTS
 from tallyworks.functions.dates import calendar_months
 from tallyworks.functions.numeric import exact_sum
@@ -33,7 +33,7 @@ def start_monthly_revenue(
     two sides meet in one running total per order. A stream-stream join would instead keep every
     payment for ever, and send all those of one order to one task.
     """
-    orders = delivered(read_arrivals(spark, ORDERS, shop_orders, pace))
+    orders = sales(read_arrivals(spark, ORDERS, shop_orders, pace))
     payments = read_arrivals(spark, PAYMENTS, order_payments, pace)
     events = orders.select("order_id", "month", F.lit(True).alias("is_order")).unionByName(
         payments.select("order_id", "payment_value", F.lit(True).alias("is_payment")),
@@ -92,12 +92,12 @@ def start_cohort_retention(
     When an older order turns up, all of that buyer's activity moves to the earlier cohort, and
     cells that this empties are removed. Undated orders and unknown buyers are left out.
     """
-    orders = delivered_with_date(read_arrivals(spark, ORDERS, shop_orders, pace))
+    orders = read_arrivals(spark, ORDERS, shop_orders, pace)
     customers = spark.read.schema(CUSTOMERS.schema).parquet(shop_customers)
     # One grouping tells which of a buyer's months are new. The other, with a null month, lists all
     # their months, of which the calendar allows only so many however often they order.
     batches = (
-        with_batch_time(with_person(orders, customers))
+        with_batch_time(to_known_buyers(dated(sales(orders, customers))))
         .groupingSets([[PERSON, "month"], [PERSON]], PERSON, "month")
         .agg(is_new_group().alias("is_new"), F.collect_set("month").alias("months"))
     )

@@ -108,6 +108,7 @@ def fit_kmeans(
 
     Every row must have all ``features`` and its own ``key``, from which the samples are drawn.
     A trial has converged once a pass lowers its inertia by less than the share ``tolerance``.
+    Each pass reads ``rows`` again, so materialize it first if it is more than a filtered scan.
     """
     ks = sorted(set(ks))
     if not ks or ks[0] < 1 or starts < 1:

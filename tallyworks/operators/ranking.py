@@ -44,7 +44,7 @@ def top_per_group_with_ties(rows: DataFrame, group: str, score: str, places: int
     """
     scored = rows.where(F.col(score).isNotNull())
     best_first = Window.partitionBy(group).orderBy(F.desc(score))
-    score_counts = materialize(scored.groupBy(group, score).agg(F.count("*").alias("_rows")))
+    score_counts = scored.groupBy(group, score).agg(F.count("*").alias("_rows"))
     qualifying = (
         top_per_group(score_counts, group, places, F.desc(score))
         .withColumn("_ahead", F.sum("_rows").over(best_first) - F.col("_rows"))

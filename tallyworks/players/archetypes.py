@@ -6,6 +6,7 @@ clusters, so they can be used to judge them.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +68,8 @@ def cluster_elbow(
         starts=starts,
         tolerance=_ELBOW_TOLERANCE,
     )
-    curve = [(k, fit.inertia) for k, fit in clusterings.items() if k <= fit.scaler.row_count]
+    ks = [k for k, clustering in clusterings.items() if k <= clustering.scaler.row_count]
+    curve = pa.table({"k": ks, "inertia": [clusterings[k].inertia for k in ks]})
     return players.sparkSession.createDataFrame(curve, "k bigint, inertia double")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import correlation, exact_mean, round_half_away
+from tallyworks.functions.numeric import correlation, exact_mean, exact_sum, round_half_away
 from tallyworks.operators.filters import optional_filters
 from tallyworks.operators.ranking import sort_rows, top_rows
 from tallyworks.operators.reshape import explode_list
@@ -18,9 +18,32 @@ UNRATED = 0
 
 
 def per_country(restaurants: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """Count, mean rating and mean cost by country name, largest first. Unlisted codes drop out."""
-    located = restaurants.join(country_codes, "country_code")
-    return sort_rows(_scorecard(located, "country", _mean_cost()), F.desc("restaurant_count"))
+    """Count, mean rating and mean cost by country name, largest first. Unlisted codes drop out.
+
+    Restaurants are totalled per code first, so only those totals meet the lookup.
+    """
+
+    def mean(measure: str) -> Column:
+        total, count = exact_sum(f"{measure}_total"), F.sum(f"{measure}_count")
+        return round_half_away(F.try_divide(total, count), 2)
+
+    per_code = restaurants.groupBy("country_code").agg(
+        F.count("*").alias("restaurant_count"),
+        F.count(_rating()).alias("rating_count"),
+        exact_sum(_rating()).alias("rating_total"),
+        F.count("average_cost_for_two").alias("cost_count"),
+        exact_sum("average_cost_for_two").alias("cost_total"),
+    )
+    countries = (
+        per_code.join(country_codes, "country_code")
+        .groupBy("country")
+        .agg(
+            F.sum("restaurant_count").alias("restaurant_count"),
+            mean("rating").alias("avg_rating"),
+            mean("cost").alias("avg_cost_for_two"),
+        )
+    )
+    return sort_rows(countries, F.desc("restaurant_count"))
 
 
 def top_cities_by_count(restaurants: DataFrame, *, limit: int = 20) -> DataFrame:
@@ -131,15 +154,16 @@ def filtered(
     return top_rows(shown, limit, F.desc("rating"), F.desc("votes"))
 
 
-def headline(restaurants: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """One row: all restaurants, the unrated, those in a known country, and the correlations."""
-    known = country_codes.select("country_code", F.lit(True).alias("known_country"))
-    return restaurants.join(known, "country_code", "left").agg(
+def headline(restaurants: DataFrame, countries: DataFrame) -> DataFrame:
+    """One row: all restaurants, the unrated, those in :func:`per_country`, and the correlations."""
+    matched = countries.agg(F.zeroifnull(F.sum("restaurant_count"))).scalar()
+    figures = restaurants.agg(
         F.count("*").alias("restaurant_count"),
         F.count_if(F.col("aggregate_rating") == UNRATED).alias("unrated_count"),
-        F.count("known_country").alias("matched_count"),
         *_rating_correlations(),
     )
+    counts = ("restaurant_count", "unrated_count", matched.alias("matched_count"))
+    return figures.select(*counts, "cost_vs_rating", "price_range_vs_rating")
 
 
 def _is_rated() -> Column:

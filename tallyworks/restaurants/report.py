@@ -8,7 +8,7 @@ from tallyworks.restaurants.ingest import COUNTRY_CODES_EXPORT, RESTAURANTS_EXPO
 RESTAURANTS_REPORT = Report(
     exports=[RESTAURANTS_EXPORT, COUNTRY_CODES_EXPORT],
     analyses={
-        HEADLINE: Step(analyses.headline, "restaurants", "country_codes"),
+        HEADLINE: Step(analyses.headline, "restaurants", "per_country"),
         "profile": Step(column_profile, "restaurants"),
         "per_country": Step(analyses.per_country, "restaurants", "country_codes"),
         "top_cities_by_count": Step(analyses.top_cities_by_count, "restaurants"),

@@ -59,7 +59,8 @@ def infer_types(records: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 
 def _narrowest_rank(text: Column) -> Column:
-    rank = F.when(text.isNull(), None)
+    # Every shape begins with a digit or a minus sign, and those sort before the colon.
+    rank = F.when(text.isNull(), None).when(text >= ":", _KINDS.index("string"))
     for index, (kind, shape) in enumerate(_SHAPES.items()):
         rank = rank.when(text.rlike(shape) & text.try_cast(kind).isNotNull(), index)
     return rank.otherwise(_KINDS.index("string"))

@@ -1,22 +1,23 @@
-"""Reading CSV exports by their headers, exactly as written, and refusing what is malformed."""
+"""Reading CSV exports by their headers, exactly as written, and refusing what is malformed.
+
+A quick first pass over the raw lines, about a tenth of the work of parsing them, finds each file's
+header, whether it was cut off inside a quoted field, and how it can be spread over tasks.
+"""
 
 from __future__ import annotations
 
-import codecs
 import csv
-import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import quoted
-from tallyworks.session import run_concurrently
-from tallyworks.sources import files
+from tallyworks.sources import csv_lines, files
 from tallyworks.sources.conversion import SOURCE_FILE, convert, infer_types
 from tallyworks.sources.errors import SourceError
 from tallyworks.sources.tables import Table
@@ -26,7 +27,15 @@ LATIN_1 = "ISO-8859-1"
 # The texts that spreadsheet and dataframe tools write for a missing value.
 MISSING_VALUE_TEXTS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
-_LONGEST_HEADER_BYTES = 32 * 1024
+_QUOTING = {
+    "escape": '"',
+    # Left unset this is the NUL character, which the parser then drops from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
+
+_FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
+_WELL_QUOTED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 class _Layout(NamedTuple):
@@ -34,11 +43,18 @@ class _Layout(NamedTuple):
 
     headers: tuple[str, ...]
     line_end: str
+    has_line_breaks: bool
+    too_big_for_a_task: bool
+
+    @property
+    def schema(self) -> str:
+        names = (header or f"_c{index}" for index, header in enumerate(self.headers))
+        return ", ".join(f"{quoted(name)} string" for name in names)
 
 
 @dataclass(frozen=True)
 class CsvExport:
-    """How a table is laid out in its CSV files: comma-separated, quotes doubled, one header row.
+    """How a table is laid out in its CSV files, which follow RFC 4180 and have a header row.
 
     Attributes:
         table: The columns that every file must have, with their types.
@@ -49,8 +65,8 @@ class CsvExport:
             error, because it suggests that they have been renamed.
         infer: Keep undeclared columns too, and take all types from the values. This costs one
             more pass over the files.
-        multi_line: Whether quoted fields may hold line breaks. Spark cannot split such files, so
-            each is read by one task; switch this off to spread a huge file over the cluster.
+        most_bytes_per_task: A file with quoted line breaks is read by a single task up to this
+            size. A larger one is split anyway, at the cost of a shuffle to rejoin its records.
     """
 
     table: Table
@@ -59,7 +75,7 @@ class CsvExport:
     missing_values: Sequence[str] = ()
     dropped: Sequence[str] = ()
     infer: bool = False
-    multi_line: bool = True
+    most_bytes_per_task: int = 1024**3
 
     def header(self, column: str) -> str:
         """The header under which ``column`` is exported."""
@@ -71,71 +87,92 @@ class CsvExport:
         Missing files and columns fail at once; a malformed record fails the job that reads it.
         """
         scans = [
-            self._scan(spark, layout, paths) for layout, paths in self._layouts(spark, path).items()
+            self._wanted_text(layout, self._scan(spark, layout, paths))
+            for layout, paths in self._layouts(spark, path).items()
         ]
         records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
         columns = [name for name in records.columns if name != SOURCE_FILE]
         kinds = {**self.table.columns, **(infer_types(records, columns) if self.infer else {})}
-        return records.select(
-            [
-                convert(F.col(quoted(name)), kinds.get(name, "string"), self.header(name))
-                for name in columns
-            ]
-        ).toDF(*columns)
+        typed = (
+            convert(F.col(quoted(name)), kinds.get(name, "string"), self.header(name))
+            for name in columns
+        )
+        return records.select(*typed).toDF(*columns)
 
     def _layouts(self, spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-        """Group the files by header row, as Spark would bind all of them to the first one's."""
+        """Group the files by layout, as Spark would bind all of them to the first one's header."""
         paths = files.list_files(spark, path)
         if not paths:
             raise SourceError(f"No files for table {self.table.name} at {path}")
-        layouts = run_concurrently(spark, partial(self._layout_of, spark), paths)
+        outlines = {
+            files.plain_path(outline[SOURCE_FILE]): outline
+            for outline in csv_lines.outline_files(spark, paths).collect()
+        }
         grouped = defaultdict(list)
-        for layout, file in zip(layouts, paths):
-            grouped[layout].append(files.escape_glob(file))
+        for file in paths:
+            if file not in outlines:
+                raise SourceError(f"{file} is empty")
+            grouped[self._checked_layout(file, outlines[file])].append(file)
         return grouped
 
-    def _layout_of(self, spark: SparkSession, file: str) -> _Layout:
-        head = files.read_head(spark, file, _LONGEST_HEADER_BYTES)
-        line, line_end = re.match(rb"([^\r\n]*)(\r?\n?)", head).groups()
-        if len(line) == _LONGEST_HEADER_BYTES:
-            raise SourceError(f"{file} does not begin with a header row")
-        text = line.removeprefix(codecs.BOM_UTF8).decode(self.encoding, errors="replace")
-        headers = tuple(next(csv.reader([text])))
-
+    def _checked_layout(self, file: str, outline: Row) -> _Layout:
+        header_row, carriage_return, rest = outline.first_line.partition(b"\r")
+        if rest or len(header_row) == csv_lines.LONGEST_HEADER_BYTES:
+            raise SourceError(f"{file} does not begin with a header row that ends in LF or CRLF")
+        headers = tuple(next(csv.reader([header_row.decode(self.encoding, errors="replace")])))
         required = map(self.header, [*self.table.columns, *self.dropped])
         if missing := [header for header in required if header not in headers]:
             raise SourceError(f"{file} lacks the columns {', '.join(missing)}")
         counts = Counter(header.lower() for header in headers if header)
         if repeated := [header for header, count in counts.items() if count > 1]:
             raise SourceError(f"{file} repeats the columns {', '.join(repeated)}")
-        return _Layout(headers, line_end.decode() or "\n")
+        if outline.odd_lines % 2:
+            raise SourceError(f"Malformed record in {file}: a quote is never closed")
+        too_big = outline.splits > 1 and outline.size > self.most_bytes_per_task
+        return _Layout(headers, "\r\n" if carriage_return else "\n", outline.odd_lines > 0, too_big)
 
     def _scan(self, spark: SparkSession, layout: _Layout, paths: list[str]) -> DataFrame:
-        """The wanted fields of the files, as text under their column names."""
-        fields = (quoted(header or f"_c{index}") for index, header in enumerate(layout.headers))
+        """Every field of the files as text under its header, and the file that it came from."""
+        if layout.has_line_breaks and layout.too_big_for_a_task:
+            return self._parse(layout, csv_lines.read_records(spark, paths))
         records = spark.read.options(
+            **_QUOTING,
             header=True,
             encoding=self.encoding,
-            escape='"',
-            # Left unset this is the NUL character, which the parser then drops from quoted fields.
-            charToEscapeQuoteEscaping='"',
-            multiLine=self.multi_line,
+            multiLine=layout.has_line_breaks,
             # Left to detect the line end, the parser rewrites line breaks inside quoted fields.
-            **({"lineSep": layout.line_end} if self.multi_line else {}),
+            lineSep=layout.line_end,
             mode="FAILFAST",
-            unescapedQuoteHandling="RAISE_ERROR",
             # Only a record that is split in full shows whether it has too few or too many fields.
             columnPruning=False,
-        ).csv(paths, schema=", ".join(f"{name} string" for name in fields))
-        texts = {name: F.col(quoted(self.header(name))) for name in self._wanted(layout)}
+        ).csv(list(map(files.escape_glob, paths)), schema=layout.schema)
+        return records.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+    def _parse(self, layout: _Layout, records: DataFrame) -> DataFrame:
+        """Split rejoined records into fields, as strictly as the CSV reader does."""
+        text = F.decode("record", self.encoding)
+        if layout.line_end == "\r\n":
+            text = F.regexp_replace(text, r"\r\z", "")
+        parsed = F.from_csv("text", f"{layout.schema}, _corrupt_record string", _QUOTING)
+        refusal = F.raise_error(F.concat(F.lit("Malformed record in "), SOURCE_FILE))
+        fields = F.when(F.col("text").rlike(_WELL_QUOTED_RECORD), parsed).otherwise(refusal)
+        return (
+            records.withColumn("text", text)
+            .where(F.col("text") != "")
+            # Through a generator each record is parsed once, not once for every use of a field.
+            .select(F.inline(F.array(fields)), SOURCE_FILE)
+            .where(F.when(F.isnull("_corrupt_record"), True).otherwise(refusal))
+        )
+
+    def _wanted_text(self, layout: _Layout, records: DataFrame) -> DataFrame:
+        """The fields that are to be loaded, under their column names, with missing values null."""
+        wanted = list(self.table.columns)
+        if self.infer:
+            names = {header: name for name, header in self.headers.items()}
+            found = (names.get(header, header) for header in layout.headers if header)
+            wanted = [name for name in found if name not in self.dropped]
+        texts = [F.col(quoted(self.header(name))) for name in wanted]
         if self.missing_values:
             missing = F.lit(list(self.missing_values))
-            texts = {n: F.when(~F.array_contains(missing, text), text) for n, text in texts.items()}
-        return records.select(*texts.values(), "_metadata.file_path").toDF(*texts, SOURCE_FILE)
-
-    def _wanted(self, layout: _Layout) -> list[str]:
-        if not self.infer:
-            return list(self.table.columns)
-        names = {header: name for name, header in self.headers.items()}
-        found = (names.get(header, header) for header in layout.headers if header)
-        return [name for name in found if name not in self.dropped]
+            texts = [F.when(~F.array_contains(missing, text), text) for text in texts]
+        return records.select(*texts, SOURCE_FILE).toDF(*wanted, SOURCE_FILE)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
@@ -23,7 +22,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not file_system.globStatus(target):
         return []
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return sorted(map(unquote, listing.inputFiles()))
+    return sorted(map(plain_path, listing.inputFiles()))
+
+
+def plain_path(uri: str) -> str:
+    """One spelling for the file URIs that Spark reports, which its readers take back as a path."""
+    return unquote(uri.replace(":///", ":/", 1))
 
 
 def escape_glob(path: str) -> str:
@@ -37,16 +41,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(target).getLength()
 
 
-def read_head(spark: SparkSession, path: str, size: int) -> bytes:
-    """The first ``size`` bytes of a file, after decompression if its suffix calls for that."""
-    with _open(spark, path) as stream:
-        return bytes(spark._jvm.org.apache.commons.io.IOUtils.buffer(stream).readNBytes(size))
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
-    with _open(spark, path) as stream:
-        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.open(target)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -65,20 +64,7 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise FileExistsError(f"{folder}/{name} was written by someone else.")
 
 
-@contextmanager
-def _open(spark: SparkSession, path: str) -> Iterator[Any]:
-    file_system, target = _resolve(spark, path)
-    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec = codecs(file_system.getConf()).getCodec(target)
-    raw = file_system.open(target)
-    with closing(codec.createInputStream(raw) if codec else raw) as stream:
-        yield stream
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    target = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    """Hadoop's file system and path objects, for which PySpark has no API of its own."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
-
-
-def _java_class(spark: SparkSession, name: str) -> Any:
-    return getattr(spark._jvm, name)

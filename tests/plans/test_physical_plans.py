@@ -6,6 +6,7 @@ import pytest
 
 from tallyworks.commerce import buyers, catalogue, fulfillment, revenue
 from tallyworks.commerce import queries as commerce
+from tallyworks.commerce.orders import sales
 from tallyworks.players import queries as players
 from tallyworks.pricing import queries as pricing
 from tallyworks.restaurants import queries as restaurants
@@ -79,12 +80,11 @@ def hot(third: int) -> str:
 @pytest.mark.parametrize(
     "analysis",
     [
-        lambda orders, customers, payments: buyers.monthly_cohort_retention(orders, customers),
-        lambda orders, customers, payments: fulfillment.regional_fulfillment(orders, customers),
+        buyers.monthly_cohort_retention,
+        fulfillment.regional_fulfillment,
         buyers.customer_value,
         revenue.kpi_summary,
     ],
-    ids=["cohorts", "fulfillment", "buyers", "kpis"],
 )
 def test_a_hot_customer_id_is_split(spark, capsys, analysis):
     moment = "timestamp_seconds(hash(id))"
@@ -104,8 +104,8 @@ def test_a_hot_customer_id_is_split(spark, capsys, analysis):
     )
     payments = shop_rows(spark, 30_000, order_id=own_id, payment_value="hash(id) / 100")
     with settings(spark, AS_IF_HUGE):
-        plan = final_plan(analysis(orders, customers, payments), capsys)
-    assert re.search(r"Join\(skew=true\) \[customer_id", plan)
+        plan = final_plan(analysis(sales(orders, customers, payments)), capsys)
+    assert re.search(r"Join\(skew=true\) \[customer_id.*Inner", plan)
 
 
 @pytest.fixture(scope="module")

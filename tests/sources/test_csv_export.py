@@ -4,29 +4,52 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.sources.csv_export import LATIN_1, MISSING_VALUE_TEXTS, CsvExport
-from tallyworks.sources.errors import SourceError
+from tallyworks.sources.errors import SourceError, naming_bad_input
 from tallyworks.sources.tables import Table
-from tests.support import tuples, values, write_csv
+from tests.support import MANY_PARTITIONS, assert_same_rows, settings, tuples, values, write_csv
 
 NOTES = CsvExport(Table("notes", {"id": "bigint", "note": "string"}))
 
 
+@pytest.fixture
+def small_splits(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        yield
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_every_short_text_of_awkward_characters_comes_back_unchanged(spark, tmp_path, line_end):
-    characters = ["", *' ,"\\\r\n\t#\0é\N{GRINNING FACE}']
+@pytest.mark.parametrize(
+    ("extras", "encoding", "most_bytes"),
+    [
+        ("\N{GRINNING FACE}\n", "UTF-8", 10**9),
+        ("\N{GRINNING FACE}\n", "UTF-8", 0),
+        ("\x85\n", LATIN_1, 0),
+        ("\x85", LATIN_1, 0),
+    ],
+    ids=["read whole", "split and rejoined", "rejoined in Latin-1", "without line breaks"],
+)
+def test_every_short_text_of_awkward_characters_comes_back_unchanged(
+    spark, small_splits, tmp_path, line_end, extras, encoding, most_bytes
+):
+    characters = ["", *' ,"\\\r\t#\0é', *extras]
     texts = ["".join(text) for text in itertools.product(characters, repeat=4)]
-    pairs, path = list(zip(texts, reversed(texts))), tmp_path / "pairs.csv"
-    write_csv(path, [("a", "b"), *pairs], line_end=line_end)
-    loaded = CsvExport(Table("pairs", {"a": "string", "b": "string"})).read(spark, str(path))
-    assert tuples(loaded) == [(a or None, b or None) for a, b in pairs]
+    pairs = list(zip(texts, reversed(texts)))
+    write_csv(tmp_path / "pairs.csv", [("a", "b"), *pairs], encoding, line_end)
+    table = Table("pairs", {"a": "string", "b": "string"})
+    export = CsvExport(table, encoding=encoding, most_bytes_per_task=most_bytes)
+    loaded = tuples(export.read(spark, str(tmp_path)))
+    assert_same_rows(loaded, [(a or None, b or None) for a, b in pairs])
 
 
-def test_very_long_fields_are_read_whole(spark, tmp_path):
-    note = 'line, with "quotes"\n' * 100_000
+@pytest.mark.parametrize("most_bytes", [10**9, 0])
+def test_a_field_that_spans_many_splits_is_read_whole(spark, small_splits, tmp_path, most_bytes):
+    note = "".join(f'line {n}, with "quotes"\n' for n in range(10_000))
     write_csv(tmp_path / "long.csv", [("id", "note"), (1, note)])
-    assert tuples(NOTES.read(spark, str(tmp_path))) == [(1, note)]
+    export = replace(NOTES, most_bytes_per_task=most_bytes)
+    assert tuples(export.read(spark, str(tmp_path))) == [(1, note)]
 
 
 def test_each_file_is_matched_by_its_own_header(spark, tmp_path):
@@ -60,11 +83,13 @@ def test_without_missing_value_texts_only_empty_fields_are_null(spark, tmp_path)
     assert tuples(NOTES.read(spark, str(tmp_path))) == expected
 
 
-def test_a_single_line_file_is_split_over_tasks(spark, tmp_path):
-    write_csv(tmp_path / "big.csv", [("id", "note"), *((n, "x" * 100) for n in range(100_000))])
-    loaded = replace(NOTES, multi_line=False).read(spark, str(tmp_path))
-    assert loaded.rdd.getNumPartitions() > 1
-    assert tuples(loaded.agg({"id": "sum"})) == [(sum(range(100_000)),)]
+@pytest.mark.parametrize("note", ["one line", "two\nlines"])
+def test_one_big_file_is_spread_over_tasks(spark, small_splits, tmp_path, note):
+    write_csv(tmp_path / "big.csv", [("id", "note"), *((n, note) for n in range(20_000))])
+    with settings(spark, MANY_PARTITIONS):
+        loaded = replace(NOTES, most_bytes_per_task=50_000).read(spark, str(tmp_path))
+        per_task = values(loaded.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 20_000 and max(per_task) < 5_000
 
 
 def test_types_are_inferred_without_losing_anything(spark, tmp_path):
@@ -99,7 +124,8 @@ def test_missing_files_are_named(spark, tmp_path, name):
     [
         ("id,secret", "bad.csv lacks the columns note"),
         ("id,note", "bad.csv lacks the columns secret"),
-        ("", "bad.csv lacks the columns id, note, secret"),
+        ("", "bad.csv is empty"),
+        ("id,note,secret\r1,a,b\r", "bad.csv does not begin with a header row"),
         ("id,note,secret,note", "bad.csv repeats the columns note"),
     ],
 )
@@ -111,9 +137,15 @@ def test_a_bad_header_in_any_file_is_named(spark, tmp_path, header, message):
 
 
 # These records are made up for the test, and broken on purpose.
-@pytest.mark.parametrize("record", ["1,a", "1,a,b,c", '1,"a"b,c', "one,a,b", "1.5,a,b"])
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_malformed_record_fails_the_read_and_names_its_file(spark, tmp_path, record, multi_line):
-    (tmp_path / "broken.csv").write_text(f"id,note,unused\n7,fine,x\n{record}\n")
-    with pytest.raises(Exception, match="broken.csv"):
-        replace(NOTES, multi_line=multi_line).read(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("record", ["1,a", "1,a,b,c", '1,"a"b,c', "1.5,a,b", '1,a,"cut off'])
+@pytest.mark.parametrize(
+    ("sound", "most_bytes"),
+    [("7,fine,x\n", 0), ('7,"two\nlines",x\n', 10**9), ('7,"two\nlines",x\n', 0)],
+    ids=["without line breaks", "read whole", "split and rejoined"],
+)
+def test_a_malformed_record_fails_the_read_and_names_its_file(
+    spark, small_splits, tmp_path, record, sound, most_bytes
+):
+    (tmp_path / "broken.csv").write_text(f"id,note,unused\n{sound * 3000}{record}\n")
+    with pytest.raises(SourceError, match="broken.csv"), naming_bad_input():
+        replace(NOTES, most_bytes_per_task=most_bytes).read(spark, str(tmp_path)).collect()

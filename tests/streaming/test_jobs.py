@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyworks.commerce import buyers, revenue
+from tallyworks.commerce.orders import sales
 from tallyworks.commerce.streams import start_cohort_retention, start_monthly_revenue
 from tallyworks.commerce.tables import CUSTOMERS, ORDERS, PAYMENTS
 from tallyworks.functions.dates import parse_month_first_date
@@ -104,7 +105,7 @@ def test_customer_totals(spark, odd_warehouse, run_with_crashes):
 
 def test_monthly_revenue(spark, odd_warehouse, run_with_crashes):
     orders, payments = (table.read(spark, odd_warehouse) for table in (ORDERS, PAYMENTS))
-    monthly = revenue.monthly_revenue_growth(orders, payments)
+    monthly = revenue.monthly_revenue_growth(sales(orders, payments=payments))
     stored = run_with_crashes(start_monthly_revenue, ORDERS, PAYMENTS)
     assert_same_table(stored, monthly.select("month", "revenue", "order_count"))
 
@@ -113,7 +114,7 @@ def test_cohort_retention(spark, odd_warehouse, run_with_crashes):
     orders, customers = (table.read(spark, odd_warehouse) for table in (ORDERS, CUSTOMERS))
     people = CUSTOMERS.path(odd_warehouse)
     stored = run_with_crashes(start_cohort_retention, ORDERS, shop_customers=people)
-    assert_same_table(stored, buyers.monthly_cohort_retention(orders, customers).dropna())
+    assert_same_table(stored, buyers.monthly_cohort_retention(sales(orders, customers)).dropna())
 
 
 def test_outlier_alerts(spark, odd_warehouse, run_with_crashes, tmp_path):

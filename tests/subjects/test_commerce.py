@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.commerce import audit, buyers, catalogue, fulfillment, queries, revenue, tables
+from tallyworks.commerce.orders import sales
 from tests.support import assert_same_rows, records, run_sql, table_of, tuples, values
 
 OCTOBER, DECEMBER = date(2016, 10, 1), date(2016, 12, 1)
@@ -49,6 +50,11 @@ def payments(spark):
     return table_of(spark, tables.PAYMENTS, rows)
 
 
+@pytest.fixture(scope="module")
+def sold(orders, customers, payments):
+    return sales(orders, customers, payments)
+
+
 @pytest.fixture(scope="module")
 def selling(spark):
     """Items, products, translations and reviews. Order o2 was reviewed twice."""
@@ -66,12 +72,12 @@ def selling(spark):
     )
 
 
-def test_kpis_count_delivered_orders_that_were_paid(orders, customers, payments):
-    assert tuples(revenue.kpi_summary(orders, customers, payments)) == [(4, 2, 130.0, 32.5)]
+def test_kpis_count_delivered_orders_that_were_paid(sold):
+    assert tuples(revenue.kpi_summary(sold)) == [(4, 2, 130.0, 32.5)]
 
 
-def test_growth_skips_empty_months_and_is_null_after_a_free_one(orders, payments):
-    assert tuples(revenue.monthly_revenue_growth(orders, payments)) == [
+def test_growth_skips_empty_months_and_is_null_after_a_free_one(sold):
+    assert tuples(revenue.monthly_revenue_growth(sold)) == [
         (OCTOBER, 0.0, 1, 1, None, None),
         (DECEMBER, 40.0, 1, 1, 0.0, None),
         (JANUARY, 60.0, 1, 1, 40.0, 50.0),
@@ -79,8 +85,8 @@ def test_growth_skips_empty_months_and_is_null_after_a_free_one(orders, payments
     ]
 
 
-def test_cutting_the_trend_keeps_the_first_months_predecessor(orders, payments):
-    trend = revenue.revenue_trend(revenue.monthly_revenue_growth(orders, payments))
+def test_cutting_the_trend_keeps_the_first_months_predecessor(sold):
+    trend = revenue.revenue_trend(revenue.monthly_revenue_growth(sold))
     assert sorted(tuples(trend, "series", "month", "prev_month_revenue")) == [
         ("early", OCTOBER, None),
         ("early", DECEMBER, 0.0),
@@ -95,18 +101,18 @@ def test_an_order_paid_in_two_ways_counts_under_both(payments):
     assert tuples(breakdown) == [("card", 5, 627.0, 1.8), ("voucher", 2, 10.0, 0.5)]
 
 
-def test_noon_on_the_estimated_day_is_late(orders, customers):
-    assert tuples(fulfillment.order_fulfillment_summary(orders)) == [(4.0, 0.0, 33.33)]
-    states = fulfillment.regional_fulfillment(orders, customers, min_orders=2)
+def test_noon_on_the_estimated_day_is_late(sold):
+    assert tuples(fulfillment.order_fulfillment_summary(sold)) == [(4.0, 0.0, 33.33)]
+    states = fulfillment.regional_fulfillment(sold, min_orders=2)
     assert tuples(states) == [("S", 2, 5.5, 50.0)]
 
 
-def test_unknown_buyers_count_as_one_in_the_repeat_rate(orders, customers):
-    assert tuples(buyers.repeat_purchase_rate(orders, customers)) == [(4, 1, 25.0)]
+def test_unknown_buyers_count_as_one_in_the_repeat_rate(sold):
+    assert tuples(buyers.repeat_purchase_rate(sold)) == [(4, 1, 25.0)]
 
 
-def test_a_cohort_crosses_new_year_in_one_month(orders, customers):
-    cohorts = buyers.monthly_cohort_retention(orders, customers)
+def test_a_cohort_crosses_new_year_in_one_month(sold):
+    cohorts = buyers.monthly_cohort_retention(sold)
     cells = [(OCTOBER, 0, 1), (DECEMBER, 0, 1), (DECEMBER, 1, 1), (FEBRUARY, 0, 1)]
     assert tuples(cohorts) == cells
     assert tuples(buyers.cohort_retention_matrix(cohorts)) == [
@@ -116,10 +122,10 @@ def test_a_cohort_crosses_new_year_in_one_month(orders, customers):
     ]
 
 
-def test_a_buyer_in_two_states_is_split_in_the_ranking_only(orders, customers, payments):
-    ranking = buyers.top_customers_by_ltv(orders, customers, payments, limit=2)
+def test_a_buyer_in_two_states_is_split_in_the_ranking_only(sold):
+    ranking = buyers.top_customers_by_ltv(sold, limit=2)
     assert tuples(ranking) == [("p2", "S", 1, 60.0), ("p2", "N", 1, 40.0)]
-    assert sorted(tuples(buyers.customer_value(orders, customers, payments))) == [
+    assert sorted(tuples(buyers.customer_value(sold))) == [
         ("p1", 1, False, OCTOBER, date(2016, 10, 5), 0.0),
         ("p2", 2, True, DECEMBER, date(2017, 1, 1), 100.0),
         ("p3", 1, False, FEBRUARY, date(2017, 2, 2), None),
@@ -195,6 +201,6 @@ def test_estimates_hold_when_the_sketches_are_full(spark):
         F.when(n < 200_000, JANUARY).otherwise(FEBRUARY).alias("order_purchase_timestamp"),
     )
     estimates = buyers.approx_monthly_customers(
-        shop.drop("customer_unique_id"), shop.select("customer_id", "customer_unique_id")
+        sales(shop.drop("customer_unique_id"), shop.select("customer_id", "customer_unique_id"))
     )
     assert values(estimates, "approx_customers_to_date") == pytest.approx([2e5, 3e5], rel=0.02)
