@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import exact_sum, round_half_away
-from tallyworks.operators.joins import join_summary
+from tallyworks.operators.joins import hot_keys, salted_join
 from tallyworks.operators.ranking import sort_rows, top_rows
 
 UNKNOWN_CATEGORY = "unknown"
@@ -27,12 +27,12 @@ def top_categories(
 ) -> DataFrame:
     """The categories with the most revenue, with their orders, units, mean price and rating."""
     categorized = _categorized(products, translations).fillna({"category": UNKNOWN_CATEGORY})
-    # Both sides come straight from a shuffle, so adaptive execution splits a best-selling product.
-    baskets = _baskets(items.join(categorized, "product_id"), "category")
+    sold = salted_join(items, categorized, "product_id", hot_keys(items, "product_id"))
     mean_price = F.try_divide(_revenue(), F.sum(F.col("priced_units") * _weight()))
     categories = (
+        _baskets(sold, "category")
         # The largest order has no more baskets than there are categories.
-        baskets.join(reviews_per_order(reviews), "order_id", "left")
+        .join(_reviews_per_order(reviews), "order_id", "left")
         .groupBy("category")
         .agg(
             F.count("*").alias("orders"),
@@ -58,12 +58,14 @@ def filtered_products(
 
     Without the filter, products that have no category are listed too.
     """
-    matching = _categorized(products, translations)
+    matching, sold = _categorized(products, translations), items
     if category is not None:
         matching = matching.where(F.col("category") == category)
-        items = join_summary(items, matching, "product_id", "left_semi")
+        sold = salted_join(items, matching, "product_id", hot_keys(items, "product_id"), "semi")
+    baskets, reviewed = _baskets(sold, "product_id"), _reviews_per_order(reviews)
+    large_orders = hot_keys(items, "order_id")
     sales = (
-        join_summary(_baskets(items, "product_id"), reviews_per_order(reviews), "order_id", "left")
+        salted_join(baskets, reviewed, "order_id", large_orders, "left", spread_by="product_id")
         .groupBy("product_id")
         .agg(_items_sold(), round_half_away(_revenue(), 2).alias("revenue"), _mean_rating())
     )
@@ -76,7 +78,7 @@ def category_options(products: DataFrame, translations: DataFrame) -> DataFrame:
     return sort_rows(_with_category(in_use, translations).select("category").distinct())
 
 
-def reviews_per_order(reviews: DataFrame) -> DataFrame:
+def _reviews_per_order(reviews: DataFrame) -> DataFrame:
     """Per reviewed order: its ``reviews``, how many have a score, and the ``score_total``."""
     return (
         reviews.where(F.col("order_id").isNotNull())

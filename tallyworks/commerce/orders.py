@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_start
 from tallyworks.functions.numeric import exact_sum
+from tallyworks.operators.joins import hot_keys, salted_join
 
 DELIVERED = "delivered"
 PERSON = "customer_unique_id"
@@ -31,8 +32,9 @@ def sales(
         totals = payments.groupBy("order_id").agg(exact_sum("payment_value").alias("paid"))
         sold = sold.join(totals.withColumn("has_payment", F.lit(True)), "order_id", "left")
     if customers is not None:
-        # Both sides come straight from a shuffle, so adaptive execution splits a hot customer_id.
-        sold = sold.join(customers.withColumn("has_customer", F.lit(True)), "customer_id", "left")
+        known = customers.withColumn("has_customer", F.lit(True))
+        hot = hot_keys(orders, "customer_id")
+        sold = salted_join(sold, known, "customer_id", hot, "left", spread_by="order_id")
     return sold
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -11,17 +14,57 @@ from tallyworks.session import materialize
 BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 24
 
+# A key is hot from about this many rows. It is then expected this often in the sample.
+HOT_KEY_ROWS = 20_000
+_SIGHTINGS = 20
+
+# Keys beyond the hottest hundred hold under 1% of the rows each. Adaptive execution splits those.
+_MOST_HOT_KEYS = 100
+
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``summary`` that has one row per ``key``; a null key matches a null key.
+def hot_keys(rows: DataFrame, key: str) -> list[Any]:
+    """The values of ``key``, null included, that hold very many rows; none for a stream.
 
-    Adaptive execution splits a hot key over many tasks only if the join has its shuffles to itself,
-    which it has not when an aggregate by ``key`` comes just before or after it. A null-safe join is
-    partitioned unlike any aggregate, so the split can always happen.
+    They are estimated from a sample, which only affects how a join is spread and not its result.
     """
-    other_key = f"_summary_{key}"
-    renamed = summary.withColumnRenamed(key, other_key)
-    return rows.join(renamed, F.col(key).eqNullSafe(F.col(other_key)), how).drop(other_key)
+    if rows.isStreaming:
+        return []
+    sample = rows.select(key).sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=0)
+    frequent = sample.groupBy(key).count().where(F.col("count") >= _SIGHTINGS)
+    return [row[key] for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot: Sequence[Any],
+    how: str = "inner",
+    *,
+    spread_by: str | None = None,
+) -> DataFrame:
+    """An inner, left or semi join to a ``lookup`` with one row per ``key``, with no hot task.
+
+    The rows of each ``hot`` key are dealt over all shuffle partitions, and its lookup row is
+    repeated for each. Adaptive execution is not enough for this: it goes by compressed bytes, in
+    which a mass of nearly identical rows looks small.
+
+    Rows are dealt by ``spread_by``, a column that tells a key's rows apart. Exact copies have no
+    such column, so the default is the partition they come from. That is the same when a lost task
+    runs again, unlike a random number, but Spark pushes no later filter below it.
+    """
+    if not hot:
+        return rows.join(lookup, key, how)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isNull() | F.col(key).isin(*hot)
+    spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
+    salt = F.when(is_hot, F.pmod(spread, salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return (
+        rows.withColumn("_salt", salt)
+        .join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
+        .drop("_salt")
+    )
 
 
 def join_group_stats(
@@ -39,15 +82,22 @@ def join_group_stats(
     ``broadcast_bytes``. Otherwise the largest groups are broadcast, as many as fit, and only the
     others are shuffled: if m groups fit, none of those holds more than 1/m of the rows.
 
-    This needs no adaptive execution, so ``rows`` may be a stream.
+    A null key is a group like any other. ``rows`` may be a stream.
     """
     group_count, widest_row = _measure(stats)
     capacity = broadcast_bytes // widest_row
     if group_count <= capacity:
-        return join_summary(rows, F.broadcast(stats), key)
+        return _join_null_safe(rows, F.broadcast(stats), key)
     largest = F.broadcast(materialize(stats.orderBy(F.desc(size), key).limit(capacity)))
-    in_small_groups = join_summary(rows, largest, key, "left_anti")
-    return join_summary(rows, largest, key).unionByName(join_summary(in_small_groups, stats, key))
+    in_small_groups = _join_null_safe(rows, largest, key, "left_anti")
+    in_large_groups = _join_null_safe(rows, largest, key)
+    return in_large_groups.unionByName(_join_null_safe(in_small_groups, stats, key))
+
+
+def _join_null_safe(rows: DataFrame, stats: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    other_key = f"_other_{key}"
+    renamed = stats.withColumnRenamed(key, other_key)
+    return rows.join(renamed, F.col(key).eqNullSafe(F.col(other_key)), how).drop(other_key)
 
 
 def _measure(frame: DataFrame) -> tuple[int, int]:

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.filters import optional_filters
-from tallyworks.operators.joins import join_group_stats, join_summary, key_coverage
+from tallyworks.operators.joins import hot_keys, join_group_stats, key_coverage, salted_join
 from tallyworks.operators.ranking import top_per_group, top_per_group_with_ties, top_rows
 from tests.support import MANY_PARTITIONS, assert_same_rows, frame, settings, tuples, values
 
@@ -55,11 +55,29 @@ def test_group_stats_reach_every_row_however_few_can_be_broadcast(spark, broadca
     assert_same_rows(tuples(joined), [(group, n, sizes[group]) for group, n in members])
 
 
-def test_a_summary_matches_null_keys_but_not_empty_ones(spark):
-    rows = frame(spark, "g string", [(None,), ("",), ("a",)])
-    summary = frame(spark, "g string, total bigint", [(None, 1), ("a", 2)])
-    joined = join_summary(rows, summary, "g", "left")
-    assert_same_rows(tuples(joined), [(None, 1), ("", None), ("a", 2)])
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """A third of the rows have the key 7, a third have none, and the rest each have their own."""
+    third = F.col("id") % 3
+    key = F.when(third == 0, 7).when(third == 1, F.col("id"))
+    return spark.range(0, 150_000, numPartitions=32).select(key.alias("k"), "id")
+
+
+def test_hot_keys_are_found_and_cold_ones_are_not(skewed):
+    assert set(hot_keys(skewed, "k")) == {7, None}
+    assert hot_keys(skewed, "id") == []
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_salted_join_equals_the_plain_one_and_spreads_the_hot_keys(spark, skewed, how):
+    lookup = spark.range(100_000).select(F.col("id").alias("k"), (-F.col("id")).alias("found"))
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, MANY_PARTITIONS | shuffled):
+        joined = salted_join(skewed, lookup, "k", [7, None, -1], how)
+        per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+        rows = joined.toArrow().sort_by("id").to_pydict()
+    assert rows == skewed.join(lookup, "k", how).toArrow().sort_by("id").to_pydict()
+    assert max(per_task) < sum(per_task) / 8
 
 
 def test_key_coverage_accounts_for_every_left_row(spark):

@@ -7,20 +7,20 @@ import pytest
 from tallyworks.commerce import buyers, catalogue, fulfillment, revenue
 from tallyworks.commerce import queries as commerce
 from tallyworks.commerce.orders import sales
+from tallyworks.operators import joins
 from tallyworks.players import queries as players
 from tallyworks.pricing import queries as pricing
 from tallyworks.restaurants import queries as restaurants
 from tallyworks.supply import queries as supply
 from tests.support import frame, settings, tuples
 
-# Makes a few thousand rows look to Spark as a large, skewed table would.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+
+@pytest.fixture
+def as_if_huge(spark, monkeypatch):
+    """Treat a few thousand rows as a large table would be treated."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 def final_plan(result, capsys) -> str:
@@ -86,7 +86,7 @@ def hot(third: int) -> str:
         revenue.kpi_summary,
     ],
 )
-def test_a_hot_customer_id_is_split(spark, capsys, analysis):
+def test_a_hot_customer_id_is_split(spark, as_if_huge, capsys, analysis):
     moment = "timestamp_seconds(hash(id))"
     orders = shop_rows(
         spark,
@@ -103,9 +103,10 @@ def test_a_hot_customer_id_is_split(spark, capsys, analysis):
         spark, 30_000, customer_id=own_id, customer_unique_id=hot(1), customer_state="'S'"
     )
     payments = shop_rows(spark, 30_000, order_id=own_id, payment_value="hash(id) / 100")
-    with settings(spark, AS_IF_HUGE):
-        plan = final_plan(analysis(sales(orders, customers, payments)), capsys)
-    assert re.search(r"Join\(skew=true\) \[customer_id.*Inner", plan)
+    plan = final_plan(analysis(sales(orders, customers, payments)), capsys)
+    assert re.search(r"Join \[customer_id#\d+, _salt.*Inner", plan)
+    keeps_unpaid_orders = analysis is buyers.customer_value
+    assert ("LeftOuter" in plan) == keeps_unpaid_orders
 
 
 @pytest.fixture(scope="module")
@@ -119,15 +120,13 @@ def skewed_sales(spark):
     )
 
 
-def test_a_hot_product_is_split_and_a_hot_order_is_never_paired_up(spark, capsys, skewed_sales):
-    with settings(spark, AS_IF_HUGE):
-        categories = catalogue.top_categories(*skewed_sales)
-        assert re.search(r"Join\(skew=true\) \[product_id", final_plan(categories, capsys))
-        assert sum(row[2] for row in tuples(categories)) > 20_000 * 20_000
+def test_a_hot_product_is_split_and_a_hot_order_is_not_paired_up(as_if_huge, capsys, skewed_sales):
+    categories = catalogue.top_categories(*skewed_sales)
+    assert re.search(r"Join \[product_id#\d+, _salt", final_plan(categories, capsys))
+    assert sum(row[2] for row in tuples(categories)) > 20_000 * 20_000
 
 
-def test_the_product_explorer_splits_a_hot_product_and_a_hot_order(spark, capsys, skewed_sales):
-    with settings(spark, AS_IF_HUGE):
-        plan = final_plan(catalogue.filtered_products(*skewed_sales, category="0"), capsys)
-    assert re.search(r"Join\(skew=true\) \[(coalesce\()?product_id", plan)
-    assert re.search(r"Join\(skew=true\) \[(coalesce\()?order_id", plan)
+def test_the_explorer_splits_a_hot_product_and_a_hot_order(as_if_huge, capsys, skewed_sales):
+    plan = final_plan(catalogue.filtered_products(*skewed_sales, category="0"), capsys)
+    assert re.search(r"Join \[product_id#\d+, _salt", plan)
+    assert re.search(r"Join \[order_id#\d+, _salt", plan)

@@ -5,6 +5,7 @@ from importlib import import_module, resources
 import pyarrow.parquet as pq
 import pytest
 
+from tallyworks.operators import joins
 from tallyworks.session import run_concurrently
 from tallyworks.statements import read_statement
 from tests.support import ALL_TABLES, assert_matches_sql
@@ -26,6 +27,12 @@ def test_query_matches_its_statement(spark, any_warehouse, subject, name):
     check(spark, any_warehouse, subject, name)
 
 
+@pytest.mark.parametrize("name", ["customer_value", "top_categories", "filtered_products"])
+def test_salting_the_hot_keys_changes_no_result(spark, odd_warehouse, monkeypatch, name):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    check(spark, odd_warehouse, "commerce", name)
+
+
 def test_queries_match_their_statements_on_empty_tables(spark, warehouse, tmp_path):
     for table in ALL_TABLES:
         empty = pq.read_schema(table.path(warehouse)).empty_table()
