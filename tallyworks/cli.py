@@ -23,7 +23,7 @@ from tallyworks.restaurants.report import RESTAURANTS_REPORT
 from tallyworks.session import build_session
 from tallyworks.sources.csv_export import CsvExport
 from tallyworks.sources.errors import SourceError
-from tallyworks.sources.warehouse import load_exports
+from tallyworks.sources.warehouse import Export, load_exports
 from tallyworks.streaming.jobs import Pace
 from tallyworks.streaming.store import read_stream_table
 from tallyworks.supply import streams as supply_streams
@@ -77,10 +77,12 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    exports = [
-        replace(export, infer=options.infer_types) if isinstance(export, CsvExport) else export
-        for export in REPORTS[options.subject].exports
-    ]
+    def adjusted(export: Export) -> Export:
+        export = replace(export, headers={**export.headers, **dict(options.header)})
+        infer = options.infer_types and isinstance(export, CsvExport)
+        return replace(export, infer=True) if infer else export
+
+    exports = map(adjusted, REPORTS[options.subject].exports)
     tables = load_exports(build_session(), exports, dict(options.source), options.warehouse)
     table_sizes(tables).show(len(tables), truncate=False)
 
@@ -126,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_sources(to: argparse.ArgumentParser, required: bool) -> None:
         to.add_argument(
             "--source",
-            type=_named_path,
+            type=_assignment,
             action="append",
             default=[],
             required=required,
@@ -140,6 +142,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("subject", choices=REPORTS)
     load.add_argument("--warehouse", required=True, help="the folder of Parquet tables")
     add_sources(load, required=True)
+    load.add_argument(
+        "--header",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="COLUMN=HEADER",
+        help="a column that the files hold under another header; may be repeated",
+    )
     load.add_argument(
         "--infer-types", action="store_true", help="keep every column and type it by its values"
     )
@@ -167,11 +177,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _named_path(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
-    if not name.isidentifier() or not path:
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH, got {text!r}")
-    return name, path
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not name or not value:
+        raise argparse.ArgumentTypeError(f"expected a name, '=' and a value, got {text!r}")
+    return name, value
 
 
 def _json_object(text: str) -> dict[str, Any]:

@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.commerce.tables import SHOP_TABLES
 from tallyworks.profiling.analyses import table_sizes
 from tallyworks.sources.csv_export import CsvExport
+from tallyworks.sources.tables import Table
 from tallyworks.sources.warehouse import load_exports
 
 SHOP_EXPORTS = tuple(CsvExport(table) for table in SHOP_TABLES)
 
+# No analysis reads these, so they have no declared columns. They are kept for ad hoc questions.
+EXTRA_EXPORTS = tuple(CsvExport(Table(name, {}), infer=True) for name in ("sellers", "geolocation"))
+
 
 def load_warehouse(spark: SparkSession, sources: Mapping[str, str], warehouse: str) -> DataFrame:
     """Fully refresh the tables in ``sources``, which maps each name to its CSV files.
 
-    Exports that no analysis reads, such as sellers and locations, may be listed too; their types
-    are inferred. Returns the rows and null cells of each table, counted from what was stored.
+    Returns the rows and null cells of each table, counted from what was stored.
     """
-    return table_sizes(load_exports(spark, SHOP_EXPORTS, sources, warehouse))
+    return table_sizes(load_exports(spark, SHOP_EXPORTS + EXTRA_EXPORTS, sources, warehouse))

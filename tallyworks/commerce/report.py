@@ -6,7 +6,7 @@ Orders are joined to customers and payments once, as ``sales``, and most analyse
 from pyspark.sql import DataFrame
 
 from tallyworks.commerce import audit, buyers, catalogue, fulfillment, revenue
-from tallyworks.commerce.ingest import SHOP_EXPORTS
+from tallyworks.commerce.ingest import EXTRA_EXPORTS, SHOP_EXPORTS
 from tallyworks.commerce.orders import sales
 from tallyworks.commerce.tables import SHOP_TABLES
 from tallyworks.plans.report import HEADLINE, Report, Step
@@ -24,7 +24,7 @@ def headline(kpis: DataFrame, repeats: DataFrame, deliveries: DataFrame) -> Data
 
 
 COMMERCE_REPORT = Report(
-    exports=SHOP_EXPORTS,
+    exports=SHOP_EXPORTS + EXTRA_EXPORTS,
     analyses={
         HEADLINE: Step(
             headline, "kpi_summary", "repeat_purchase_rate", "order_fulfillment_summary"

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.pricing import spread
 from tallyworks.pricing.tables import LISTINGS
+from tallyworks.session import materialize
 from tallyworks.sources.results import result_path, write_result
 from tallyworks.streaming.jobs import Pace, read_arrivals, start_appending
 from tallyworks.streaming.novelty import first_arrivals
@@ -24,9 +25,11 @@ def start_outlier_alerts(
 ) -> StreamingQuery:
     """Append one alert for each outlier that arrives in ``listings``, however often it arrives.
 
-    ``category_medians`` is the folder of stored medians, which the price report also writes. Only
-    outliers are remembered between batches, not every listing.
+    ``category_medians`` is the folder of stored medians, which the price report also writes. They
+    are copied at the start, so the report may replace them meanwhile. Only outliers are remembered
+    between batches, not every listing.
     """
-    arriving = read_arrivals(spark, LISTINGS, listings, pace)
-    outliers = spread.outlier_listings(arriving, spark.read.parquet(category_medians))
-    return start_appending(first_arrivals(outliers.drop("product_name", "brand")), location, pace)
+    medians = materialize(spark.read.parquet(category_medians))
+    outliers = spread.outlier_listings(read_arrivals(spark, LISTINGS, listings, pace), medians)
+    alerts = first_arrivals(outliers.drop("product_name", "brand"), "listing_id")
+    return start_appending(alerts, location, pace)

@@ -1,7 +1,7 @@
 """Reading CSV exports by their headers, exactly as written, and refusing what is malformed.
 
-A quick first pass over the raw lines, about a tenth of the work of parsing them, finds each file's
-header, whether it was cut off inside a quoted field, and how it can be spread over tasks.
+A quick first pass over the raw lines finds each file's header, whether it was cut off inside a
+quoted field, and how it can be spread over tasks.
 """
 
 from __future__ import annotations
@@ -34,6 +34,11 @@ _QUOTING = {
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
 
+# Rejoining records is about four times the work of reading a file whole. It pays for a file that
+# is large, and more than four times one core's share of the load.
+_REJOINING_COST = 4
+_LARGE_FILE_BYTES = 1024**3
+
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
 _WELL_QUOTED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
@@ -66,7 +71,8 @@ class CsvExport:
         infer: Keep undeclared columns too, and take all types from the values. This costs one
             more pass over the files.
         most_bytes_per_task: A file with quoted line breaks is read by a single task up to this
-            size. A larger one is split anyway, at the cost of a shuffle to rejoin its records.
+            size. A larger one is split anyway, at the cost of a shuffle to rejoin its records. By
+            default that is done only for a file that would hold up the whole load.
     """
 
     table: Table
@@ -75,7 +81,7 @@ class CsvExport:
     missing_values: Sequence[str] = ()
     dropped: Sequence[str] = ()
     infer: bool = False
-    most_bytes_per_task: int = 1024**3
+    most_bytes_per_task: int | None = None
 
     def header(self, column: str) -> str:
         """The header under which ``column`` is exported."""
@@ -108,14 +114,21 @@ class CsvExport:
             files.plain_path(outline[SOURCE_FILE]): outline
             for outline in csv_lines.outline_files(spark, paths).collect()
         }
+        most_bytes = self._most_bytes(spark, sum(outline.size for outline in outlines.values()))
         grouped = defaultdict(list)
         for file in paths:
             if file not in outlines:
                 raise SourceError(f"{file} is empty")
-            grouped[self._checked_layout(file, outlines[file])].append(file)
+            grouped[self._checked_layout(file, outlines[file], most_bytes)].append(file)
         return grouped
 
-    def _checked_layout(self, file: str, outline: Row) -> _Layout:
+    def _most_bytes(self, spark: SparkSession, total_bytes: int) -> int:
+        if self.most_bytes_per_task is not None:
+            return self.most_bytes_per_task
+        share = total_bytes // spark.sparkContext.defaultParallelism
+        return max(_LARGE_FILE_BYTES, _REJOINING_COST * share)
+
+    def _checked_layout(self, file: str, outline: Row, most_bytes: int) -> _Layout:
         header_row, carriage_return, rest = outline.first_line.partition(b"\r")
         if rest or len(header_row) == csv_lines.LONGEST_HEADER_BYTES:
             raise SourceError(f"{file} does not begin with a header row that ends in LF or CRLF")
@@ -128,7 +141,7 @@ class CsvExport:
             raise SourceError(f"{file} repeats the columns {', '.join(repeated)}")
         if outline.odd_lines % 2:
             raise SourceError(f"Malformed record in {file}: a quote is never closed")
-        too_big = outline.splits > 1 and outline.size > self.most_bytes_per_task
+        too_big = outline.splits > 1 and outline.size > most_bytes
         return _Layout(headers, "\r\n" if carriage_return else "\n", outline.odd_lines > 0, too_big)
 
     def _scan(self, spark: SparkSession, layout: _Layout, paths: list[str]) -> DataFrame:

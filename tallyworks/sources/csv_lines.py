@@ -46,9 +46,11 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .select(SOURCE_FILE, "split", (F.sum("odd").over(in_file) - F.col("odd")).alias("before"))
     )
     in_split = Window.partitionBy(SOURCE_FILE, "split").orderBy("position")
+    # The files are scanned twice. Should Spark ever cut them differently, no line may go missing.
+    before_split = F.coalesce("before", F.raise_error("The files were split anew; load again."))
     placed = (
-        lines.join(splits, [SOURCE_FILE, "split"])
-        .withColumn("before", F.col("before") + F.sum("odd").over(in_split) - F.col("odd"))
+        lines.join(splits, [SOURCE_FILE, "split"], "left")
+        .withColumn("before", before_split + F.sum("odd").over(in_split) - F.col("odd"))
         .withColumn("is_header", (F.col("split") == 0) & (F.row_number().over(in_split) == 1))
         .where(~F.col("is_header"))
     )

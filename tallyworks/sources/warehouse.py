@@ -33,15 +33,15 @@ def load_exports(
 ) -> dict[str, DataFrame]:
     """Refresh each table in ``sources``, which maps table names to a file, folder or glob.
 
-    A table that ``exports`` does not describe is read as UTF-8 CSV with inferred types. All files
-    and CSV headers are checked before anything is written. Returns the stored tables, which are
-    also registered as temporary views under their names.
+    All files and CSV headers are checked before anything is written. Returns the stored tables,
+    which are also registered as temporary views under their names.
     """
     described = {export.table.name: export for export in exports}
+    if unknown := ", ".join(sorted(sources.keys() - described.keys())):
+        raise SourceError(f"Unknown table {unknown}. The choices are: {', '.join(described)}.")
 
     def read(name: str) -> DataFrame:
-        export = described.get(name) or CsvExport(Table(name, {}), infer=True)
-        return export.read(spark, sources[name])
+        return described[name].read(spark, sources[name])
 
     with preferred_settings(spark, _LOAD_SETTINGS), naming_bad_input():
         frames = run_concurrently(spark, read, sources)

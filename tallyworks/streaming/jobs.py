@@ -39,8 +39,13 @@ class Pace:
 
 def read_arrivals(spark: SparkSession, table: Table, folder: str, pace: Pace) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the table's schema."""
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(folder)
+    return (
+        spark.readStream.schema(table.schema)
+        .option("maxFilesPerTrigger", pace.files_per_batch)
+        # By default Spark passes over a file whose timestamp is a week behind the newest one's.
+        .option("maxFileAge", "36500d")
+        .parquet(folder)
+    )
 
 
 def start_appending(rows: DataFrame, location: str, pace: Pace) -> StreamingQuery:

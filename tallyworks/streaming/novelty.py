@@ -23,7 +23,8 @@ def is_new_group() -> Column:
     return F.min(_BATCH_TIME) == F.max(_BATCH_TIME)
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it."""
-    seen = with_batch_time(rows).groupBy(*rows.columns).agg(is_new_group().alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, in the batch that first brings it."""
+    others = (F.any_value(name).alias(name) for name in rows.columns if name != key)
+    seen = with_batch_time(rows).groupBy(key).agg(is_new_group().alias("_is_new"), *others)
+    return seen.where("_is_new").select(rows.columns)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.sources import files
+from tallyworks.sources.errors import SourceError
 
 _BATCH = "_batch_id"
 
@@ -51,11 +52,13 @@ class StoredTable:
         """Start an empty table unless there is one. With ``keys``, it keeps one row per key."""
         if self._version is None:
             self._publish(_Version(schema.toNullable().jsonValue(), list(keys)))
+        elif StructType.fromJson(self._version.schema).names != schema.names:
+            raise SourceError(f"{self._location} holds the table of a different stream")
 
     def read(self) -> DataFrame:
         """The table's rows. Later batches do not change what the returned frame holds."""
         if self._version is None:
-            raise FileNotFoundError(f"No stream has been started at {self._location}")
+            raise SourceError(f"No stream has been started at {self._location}")
         keys, snapshot, changes = self._version.keys, self._version.snapshot, self._version.changes
         if not keys or not changes:
             return self._scan([*filter(None, [snapshot]), *changes]).drop(_BATCH)

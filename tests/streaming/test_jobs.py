@@ -1,5 +1,6 @@
 """Each stream ends up with the batch answer, whatever the batches and wherever it is stopped."""
 
+import os
 import random
 from datetime import date, datetime
 
@@ -175,15 +176,27 @@ def test_an_older_order_moves_its_buyer_and_removes_the_emptied_cell(spark, tmp_
     assert cells() == [(date(2017, 1, 1), 0, 1), (date(2017, 1, 1), 3, 1)]
 
 
-def test_a_listing_that_arrives_again_raises_no_second_alert(spark, tmp_path):
-    medians = {"category": ["A"], "product_count": [20], "median_price": [10.0]}
-    deliver(tmp_path / "medians", pa.table(medians))
-    for arrivals in [(1, 101.0), (1, 101.0), (2, 100.0)], [(1, 101.0), (3, 250.0)]:
+def test_a_listing_that_arrives_again_raises_no_second_alert_under_new_medians(spark, tmp_path):
+    runs = {10.0: [(1, 101.0), (1, 101.0), (2, 100.0)], 5.0: [(1, 101.0), (3, 250.0)]}
+    for median, arrivals in runs.items():
+        medians = tmp_path / f"medians-{median}"
+        stats = {"category": ["A"], "product_count": [20], "median_price": [median]}
+        deliver(medians, pa.table(stats))
         rows = [(*arrival, "A") for arrival in arrivals]
         send(tmp_path, LISTINGS, "listing_id retail_price product_category_tree", *rows)
-        static = {"category_medians": str(tmp_path / "medians")}
+        static = {"category_medians": str(medians)}
         alerts = catch_up(spark, tmp_path, start_outlier_alerts, LISTINGS, **static)
-    assert sorted(tuples(alerts, "listing_id", "x_median")) == [(1, 10.1), (3, 25.0)]
+    assert sorted(tuples(alerts, "listing_id", "x_median")) == [(1, 10.1), (3, 50.0)]
+
+
+def test_a_file_that_turns_up_with_an_old_timestamp_still_counts(spark, tmp_path):
+    start = supply_streams.start_daily_late_rate
+    send(tmp_path, SUPPLY_ORDERS, "order_date late_delivery_risk", ("1/2/2016 3:04", 0))
+    catch_up(spark, tmp_path, start, SUPPLY_ORDERS)
+    send(tmp_path, SUPPLY_ORDERS, "order_date late_delivery_risk", ("1/2/2016 5:06", 1))
+    os.utime(tmp_path / SUPPLY_ORDERS.name / "001.parquet", (10**9, 10**9))
+    rates = catch_up(spark, tmp_path, start, SUPPLY_ORDERS)
+    assert tuples(rates) == [(date(2016, 1, 2), None, 2, 1, 50.0)]
 
 
 def test_a_running_job_picks_up_new_files_and_replaces_a_known_line(spark, tmp_path):

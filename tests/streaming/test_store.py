@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql.types import StructType
 
+from tallyworks.sources.errors import SourceError
 from tallyworks.streaming import store
 from tallyworks.streaming.store import StoredTable, read_stream_table
 from tests.support import assert_same_rows, frame, tuples
@@ -61,6 +62,11 @@ def test_two_writers_cannot_both_publish_a_batch(spark, tmp_path):
         second.add(frame(spark, SCHEMA, [("b", 2)]), 0)
 
 
+def test_another_streams_location_is_refused(spark, tmp_path):
+    with pytest.raises(SourceError, match="different stream"):
+        created(spark, tmp_path, []).ensure_created(StructType.fromDDL("other string"))
+
+
 def test_reading_where_no_stream_has_run_fails(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(SourceError, match="No stream has been started"):
         read_stream_table(spark, str(tmp_path))

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 
 from tallyworks.cli import REPORTS, STREAMS, main
@@ -13,9 +15,11 @@ def test_list_shows_every_analysis_and_stream(capsys):
 
 
 def test_load_then_run_one_analysis_with_parameters(spark, tiny_warehouse, tmp_path, capsys):
-    source = f"players={export_csv(tiny_warehouse, PLAYERS_EXPORT, tmp_path)}"
+    export = replace(PLAYERS_EXPORT, headers={"player_id": "Licence No."})
+    source = ["--source", f"players={export_csv(tiny_warehouse, export, tmp_path)}"]
+    reading = ["--infer-types", "--header", "player_id=Licence No."]
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
-    assert main(["load", "players", *warehouse, "--source", source, "--infer-types"]) == 0
+    assert main(["load", "players", *warehouse, *source, *reading]) == 0
     assert "|players   |300 " in capsys.readouterr().out
 
     choice = ["--analysis", "filtered_scouting", "--parameters", '{"position": "SUB", "limit": 4}']
@@ -40,6 +44,7 @@ def test_stream_catches_up_and_stops(spark, tiny_warehouse, tmp_path, capsys):
         ("report supply --warehouse {0} --output {0} --analysis nope", "Unknown analysis nope"),
         ("report commerce --warehouse {0} --output {0}", "has not been loaded"),
         ("load pricing --warehouse {0} --source listings={0}/gone", "No files for table listings"),
+        ("load supply --warehouse {0} --source supply_order={0}", "Unknown table supply_order"),
         ("stream valuation --location {0} --source players={0}", "players, value_model"),
     ],
 )

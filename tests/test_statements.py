@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns just what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module, resources
 
 import pyarrow.parquet as pq
@@ -22,9 +23,16 @@ def check(spark, warehouse, subject, name):
     assert_matches_sql(query(spark, warehouse), warehouse, read_statement(subject, name))
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, any_warehouse):
+    """All the checks, run side by side, as each alone would leave most of the machine idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(check, spark, any_warehouse, *query) for query in STATEMENTS}
+
+
 @pytest.mark.parametrize(("subject", "name"), STATEMENTS)
-def test_query_matches_its_statement(spark, any_warehouse, subject, name):
-    check(spark, any_warehouse, subject, name)
+def test_query_matches_its_statement(outcomes, subject, name):
+    outcomes[subject, name].result()
 
 
 @pytest.mark.parametrize("name", ["customer_value", "top_categories", "filtered_products"])
