@@ -24,7 +24,7 @@ from tallyworks.session import build_session
 from tallyworks.sources.csv_export import CsvExport
 from tallyworks.sources.errors import SourceError
 from tallyworks.sources.warehouse import Export, load_exports
-from tallyworks.streaming.jobs import Pace
+from tallyworks.streaming.jobs import Intake
 from tallyworks.streaming.store import read_stream_table
 from tallyworks.supply import streams as supply_streams
 from tallyworks.supply.report import SUPPLY_REPORT
@@ -104,8 +104,8 @@ def _stream(options: argparse.Namespace) -> None:
     if sources.keys() != keyword_parameters(start).keys():
         needed = ", ".join(keyword_parameters(start))
         raise SourceError(f"The stream {options.job} takes exactly these sources: {needed}.")
-    spark, pace = build_session(), Pace(options.files_per_batch, options.interval)
-    start(spark, options.location, pace, **sources).awaitTermination()
+    spark, intake = build_session(), Intake(options.files_per_batch, options.interval, options.csv)
+    start(spark, options.location, intake, **sources).awaitTermination()
     if options.show:
         read_stream_table(spark, options.location).show(options.show, truncate=40)
 
@@ -163,11 +163,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--parameters", type=_json_object, help="""such as '{"limit": 5}'""")
     report.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
-    stream = command("stream", _stream, "keep a table current as Parquet files arrive")
+    stream = command("stream", _stream, "keep a table current as files arrive")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--location", required=True, help="holds the table and its checkpoint")
     add_sources(stream, required=True)
-    stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+    stream.add_argument("--csv", action="store_true", help="CSV exports arrive, not Parquet files")
+    stream.add_argument("--files-per-batch", type=int, default=Intake.files_per_batch)
     stream.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
     stream.add_argument("--show", type=int, default=0, metavar="ROWS", help="rows to print")
 

@@ -15,14 +15,15 @@ from tallyworks.commerce.orders import PERSON, dated, sales, to_known_buyers
 from tallyworks.commerce.tables import CUSTOMERS, ORDERS, PAYMENTS
 from tallyworks.functions.dates import calendar_months
 from tallyworks.functions.numeric import exact_sum
-from tallyworks.streaming.jobs import Pace, read_arrivals, start_folding
+from tallyworks.sources.csv_export import CsvExport
+from tallyworks.streaming.jobs import Intake, read_arrivals, start_folding
 from tallyworks.streaming.novelty import is_new_group, with_batch_time
 
 
 def start_monthly_revenue(
     spark: SparkSession,
     location: str,
-    pace: Pace = Pace(),
+    intake: Intake = Intake(),
     *,
     shop_orders: str,
     order_payments: str,
@@ -33,8 +34,8 @@ def start_monthly_revenue(
     two sides meet in one running total per order. A stream-stream join would instead keep every
     payment for ever, and send all those of one order to one task.
     """
-    orders = sales(read_arrivals(spark, ORDERS, shop_orders, pace))
-    payments = read_arrivals(spark, PAYMENTS, order_payments, pace)
+    orders = sales(read_arrivals(spark, CsvExport(ORDERS), shop_orders, intake))
+    payments = read_arrivals(spark, CsvExport(PAYMENTS), order_payments, intake)
     events = orders.select("order_id", "month", F.lit(True).alias("is_order")).unionByName(
         payments.select("order_id", "payment_value", F.lit(True).alias("is_payment")),
         allowMissingColumns=True,
@@ -47,7 +48,7 @@ def start_monthly_revenue(
     # Each batch carries the running totals of the orders it touches, along with its own events.
     batches = matched.unionByName(events, allowMissingColumns=True)
     schema = "month date, revenue double, order_count bigint"
-    return start_folding(batches, _add_revenue, schema, location, pace)
+    return start_folding(batches, _add_revenue, schema, location, intake)
 
 
 def _order_totals(scope: str) -> list[Column]:
@@ -82,7 +83,7 @@ def _add_revenue(monthly: DataFrame, batch: DataFrame) -> DataFrame:
 def start_cohort_retention(
     spark: SparkSession,
     location: str,
-    pace: Pace = Pace(),
+    intake: Intake = Intake(),
     *,
     shop_orders: str,
     shop_customers: str,
@@ -92,7 +93,7 @@ def start_cohort_retention(
     When an older order turns up, all of that buyer's activity moves to the earlier cohort, and
     cells that this empties are removed. Undated orders and unknown buyers are left out.
     """
-    orders = read_arrivals(spark, ORDERS, shop_orders, pace)
+    orders = read_arrivals(spark, CsvExport(ORDERS), shop_orders, intake)
     customers = spark.read.schema(CUSTOMERS.schema).parquet(shop_customers)
     # One grouping tells which of a buyer's months are new. The other, with a null month, lists all
     # their months, of which the calendar allows only so many however often they order.
@@ -102,7 +103,7 @@ def start_cohort_retention(
         .agg(is_new_group().alias("is_new"), F.collect_set("month").alias("months"))
     )
     schema = "cohort_month date, month_index bigint, active_customers bigint"
-    return start_folding(batches, _move_buyers, schema, location, pace)
+    return start_folding(batches, _move_buyers, schema, location, intake)
 
 
 def _move_buyers(cells: DataFrame, batch: DataFrame) -> DataFrame:

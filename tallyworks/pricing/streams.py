@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.pricing import spread
-from tallyworks.pricing.tables import LISTINGS
+from tallyworks.pricing.ingest import LISTINGS_EXPORT
 from tallyworks.session import materialize
 from tallyworks.sources.results import result_path, write_result
-from tallyworks.streaming.jobs import Pace, read_arrivals, start_appending
+from tallyworks.streaming.jobs import Intake, read_arrivals, start_appending
 from tallyworks.streaming.novelty import first_arrivals
 
 
@@ -21,7 +21,12 @@ def store_category_medians(listings: DataFrame, output: str) -> str:
 
 
 def start_outlier_alerts(
-    spark: SparkSession, location: str, pace: Pace = Pace(), *, listings: str, category_medians: str
+    spark: SparkSession,
+    location: str,
+    intake: Intake = Intake(),
+    *,
+    listings: str,
+    category_medians: str,
 ) -> StreamingQuery:
     """Append one alert for each outlier that arrives in ``listings``, however often it arrives.
 
@@ -30,6 +35,7 @@ def start_outlier_alerts(
     between batches, not every listing.
     """
     medians = materialize(spark.read.parquet(category_medians))
-    outliers = spread.outlier_listings(read_arrivals(spark, LISTINGS, listings, pace), medians)
+    arriving = read_arrivals(spark, LISTINGS_EXPORT, listings, intake)
+    outliers = spread.outlier_listings(arriving, medians)
     alerts = first_arrivals(outliers.drop("product_name", "brand"), "listing_id")
-    return start_appending(alerts, location, pace)
+    return start_appending(alerts, location, intake)

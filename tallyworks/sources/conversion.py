@@ -12,6 +12,10 @@ from tallyworks.functions.columns import quoted
 # The column in which readers pass on the file that a record came from.
 SOURCE_FILE = "_source_file"
 
+# Converting a wide record can generate a method too long for the JVM to compile, which then runs
+# several times slower. At this limit, the JVM's own, Spark splits the method instead.
+CONVERSION_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # What the values of an inferred type look like, narrowest type first. A leading zero or padding
 # would be lost in a number, so such values stay text; so do runs of digits too long for a bigint.
 _WHOLE_PART = r"-?(0|[1-9]\d{0,17}|[1-8]\d{18})"

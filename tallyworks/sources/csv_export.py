@@ -94,22 +94,27 @@ class CsvExport:
         """
         scans = [
             self._wanted_text(layout, self._scan(spark, layout, paths))
-            for layout, paths in self._layouts(spark, path).items()
+            for layout, paths in self._layouts(spark, self._files(spark, path)).items()
         ]
-        records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
-        columns = [name for name in records.columns if name != SOURCE_FILE]
-        kinds = {**self.table.columns, **(infer_types(records, columns) if self.infer else {})}
-        typed = (
-            convert(F.col(quoted(name)), kinds.get(name, "string"), self.header(name))
-            for name in columns
-        )
-        return records.select(*typed).toDF(*columns)
+        return self._typed(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans))
+
+    def read_stream(self, spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+        """The records of the files that arrive in ``folder``, with the file stream's ``options``.
+
+        One file must be there already. A later file whose header differs from it fails the stream.
+        """
+        (layout,) = self._layouts(spark, self._files(spark, folder)[:1])
+        options |= self._reader_options(layout) | {"multiLine": True, "enforceSchema": False}
+        records = spark.readStream.options(**options).csv(folder, schema=layout.schema)
+        return self._typed(self._wanted_text(layout, _with_source_file(records)))
+
+    def _files(self, spark: SparkSession, path: str) -> list[str]:
+        if paths := files.list_files(spark, path):
+            return paths
+        raise SourceError(f"No files for table {self.table.name} at {path}")
 
-    def _layouts(self, spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    def _layouts(self, spark: SparkSession, paths: list[str]) -> dict[_Layout, list[str]]:
         """Group the files by layout, as Spark would bind all of them to the first one's header."""
-        paths = files.list_files(spark, path)
-        if not paths:
-            raise SourceError(f"No files for table {self.table.name} at {path}")
         outlines = {
             files.plain_path(outline[SOURCE_FILE]): outline
             for outline in csv_lines.outline_files(spark, paths).collect()
@@ -148,18 +153,21 @@ class CsvExport:
         """Every field of the files as text under its header, and the file that it came from."""
         if layout.has_line_breaks and layout.too_big_for_a_task:
             return self._parse(layout, csv_lines.read_records(spark, paths))
-        records = spark.read.options(
+        reader = spark.read.options(**self._reader_options(layout))
+        return _with_source_file(reader.csv(list(map(files.escape_glob, paths)), layout.schema))
+
+    def _reader_options(self, layout: _Layout) -> dict[str, str | bool]:
+        return {
             **_QUOTING,
-            header=True,
-            encoding=self.encoding,
-            multiLine=layout.has_line_breaks,
+            "header": True,
+            "encoding": self.encoding,
+            "multiLine": layout.has_line_breaks,
             # Left to detect the line end, the parser rewrites line breaks inside quoted fields.
-            lineSep=layout.line_end,
-            mode="FAILFAST",
+            "lineSep": layout.line_end,
+            "mode": "FAILFAST",
             # Only a record that is split in full shows whether it has too few or too many fields.
-            columnPruning=False,
-        ).csv(list(map(files.escape_glob, paths)), schema=layout.schema)
-        return records.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+            "columnPruning": False,
+        }
 
     def _parse(self, layout: _Layout, records: DataFrame) -> DataFrame:
         """Split rejoined records into fields, as strictly as the CSV reader does."""
@@ -189,3 +197,16 @@ class CsvExport:
             missing = F.lit(list(self.missing_values))
             texts = [F.when(~F.array_contains(missing, text), text) for text in texts]
         return records.select(*texts, SOURCE_FILE).toDF(*wanted, SOURCE_FILE)
+
+    def _typed(self, records: DataFrame) -> DataFrame:
+        columns = [name for name in records.columns if name != SOURCE_FILE]
+        kinds = {**self.table.columns, **(infer_types(records, columns) if self.infer else {})}
+        typed = (
+            convert(F.col(quoted(name)), kinds.get(name, "string"), self.header(name))
+            for name in columns
+        )
+        return records.select(*typed).toDF(*columns)
+
+
+def _with_source_file(records: DataFrame) -> DataFrame:
+    return records.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))

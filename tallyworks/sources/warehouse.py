@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import preferred_settings, run_concurrently
 from tallyworks.sources import files
+from tallyworks.sources.conversion import CONVERSION_SETTINGS
 from tallyworks.sources.csv_export import CsvExport
 from tallyworks.sources.errors import SourceError, naming_bad_input
 from tallyworks.sources.tables import Table
@@ -23,10 +24,6 @@ Export = CsvExport | WorkbookExport
 _UNFINISHED = "unfinished"
 _LOADED = "loaded"
 
-# Converting a wide record can generate a method too long for the JVM to compile, which then runs
-# several times slower. At this limit, the JVM's own, Spark splits the method instead.
-_LOAD_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 
 def load_exports(
     spark: SparkSession, exports: Iterable[Export], sources: Mapping[str, str], warehouse: str
@@ -43,7 +40,7 @@ def load_exports(
     def read(name: str) -> DataFrame:
         return described[name].read(spark, sources[name])
 
-    with preferred_settings(spark, _LOAD_SETTINGS), naming_bad_input():
+    with preferred_settings(spark, CONVERSION_SETTINGS), naming_bad_input():
         frames = run_concurrently(spark, read, sources)
         return store_tables(spark, dict(zip(sources, frames)), warehouse)
 

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyworks.session import preferred_settings
-from tallyworks.sources.tables import Table
+from tallyworks.sources.conversion import CONVERSION_SETTINGS
+from tallyworks.sources.csv_export import CsvExport
 from tallyworks.streaming.store import StoredTable
 
 # State grows with orders and customers, so it is kept on disk and checkpointed as changes only,
@@ -24,37 +25,40 @@ _STATE_SETTINGS = {
 
 
 @dataclass(frozen=True)
-class Pace:
+class Intake:
     """How a job takes in its input.
 
     Attributes:
         files_per_batch: The most files that one batch takes from each source. The rest wait.
         interval: How often to look for new files, such as ``"1 minute"``. Without it the job works
             through the files that are there and then stops, which suits a scheduler.
+        csv: The files are the source's own CSV exports. Otherwise they are Parquet.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    csv: bool = False
 
 
-def read_arrivals(spark: SparkSession, table: Table, folder: str, pace: Pace) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the table's schema."""
-    return (
-        spark.readStream.schema(table.schema)
-        .option("maxFilesPerTrigger", pace.files_per_batch)
-        # By default Spark passes over a file whose timestamp is a week behind the newest one's.
-        .option("maxFileAge", "36500d")
-        .parquet(folder)
-    )
+def read_arrivals(spark: SparkSession, export: CsvExport, folder: str, intake: Intake) -> DataFrame:
+    """The files that arrive in ``folder``, as a stream with the schema of the export's table.
+
+    Columns outside that schema, such as personal data, are dropped as the files are read.
+    """
+    # By default Spark passes over a file whose timestamp is a week behind the newest one's.
+    options = {"maxFilesPerTrigger": intake.files_per_batch, "maxFileAge": "36500d"}
+    if intake.csv:
+        return export.read_stream(spark, folder, **options)
+    return spark.readStream.schema(export.table.schema).options(**options).parquet(folder)
 
 
-def start_appending(rows: DataFrame, location: str, pace: Pace) -> StreamingQuery:
+def start_appending(rows: DataFrame, location: str, intake: Intake) -> StreamingQuery:
     """Append each row of the stream to the table at ``location`` exactly once."""
-    return _start(rows, location, pace, StoredTable.add, rows.schema)
+    return _start(rows, location, intake, StoredTable.add, rows.schema)
 
 
 def start_upserting(
-    rows: DataFrame, keys: Sequence[str], location: str, pace: Pace, *, has_copies: bool = False
+    rows: DataFrame, keys: Sequence[str], location: str, intake: Intake, *, has_copies: bool = False
 ) -> StreamingQuery:
     """Keep the newest row for each key in the table at ``location``.
 
@@ -64,7 +68,7 @@ def start_upserting(
     def upsert(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
         table.add(batch.dropDuplicates(list(keys)) if has_copies else batch, batch_id)
 
-    return _start(rows, location, pace, upsert, rows.schema, keys)
+    return _start(rows, location, intake, upsert, rows.schema, keys)
 
 
 def start_folding(
@@ -72,20 +76,20 @@ def start_folding(
     fold: Callable[[DataFrame, DataFrame], DataFrame],
     schema: str,
     location: str,
-    pace: Pace,
+    intake: Intake,
 ) -> StreamingQuery:
     """Keep a small summary at ``location``, replacing it by ``fold(summary, batch)`` each batch."""
 
     def update(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
         table.replace(fold(table.read(), batch), batch_id)
 
-    return _start(rows, location, pace, update, StructType.fromDDL(schema))
+    return _start(rows, location, intake, update, StructType.fromDDL(schema))
 
 
 def _start(
     rows: DataFrame,
     location: str,
-    pace: Pace,
+    intake: Intake,
     store: Callable[[StoredTable, DataFrame, int], None],
     schema: StructType,
     keys: Sequence[str] = (),
@@ -100,9 +104,9 @@ def _start(
         else:
             store(table, batch, batch_id)
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
     # A query takes a copy of the session's settings as it starts.
-    with preferred_settings(rows.sparkSession, _STATE_SETTINGS):
+    with preferred_settings(rows.sparkSession, _STATE_SETTINGS | CONVERSION_SETTINGS):
         return (
             rows.writeStream.outputMode("update")
             .foreachBatch(handle)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.csv_export import LATIN_1, MISSING_VALUE_TEXTS, CsvExport
 from tallyworks.sources.warehouse import load_export
-from tallyworks.supply.tables import ARRIVING_SUPPLY_ORDERS, DROPPED_COLUMNS, SUPPLY_ORDERS
+from tallyworks.supply.tables import DROPPED_COLUMNS, SUPPLY_ORDERS
 
 # The ledger heads its columns in title case, as in "Order Item Id", except for these.
 _IRREGULAR_HEADERS = {
@@ -24,7 +24,7 @@ SUPPLY_ORDERS_EXPORT = CsvExport(
     dropped=DROPPED_COLUMNS,
     headers={
         name: _IRREGULAR_HEADERS.get(name, name.replace("_", " ").title())
-        for name in ARRIVING_SUPPLY_ORDERS.columns
+        for name in (*SUPPLY_ORDERS.columns, *DROPPED_COLUMNS)
     },
 )
 

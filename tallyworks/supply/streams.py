@@ -8,34 +8,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.dates import parse_month_first_date
 from tallyworks.functions.numeric import exact_sum, round_half_away
-from tallyworks.streaming.jobs import Pace, read_arrivals, start_upserting
+from tallyworks.streaming.jobs import Intake, read_arrivals, start_upserting
 from tallyworks.supply.analyses import lateness
+from tallyworks.supply.ingest import SUPPLY_ORDERS_EXPORT
 from tallyworks.supply.segments import purchases
-from tallyworks.supply.tables import ARRIVING_SUPPLY_ORDERS, DROPPED_COLUMNS, SUPPLY_ORDERS
 
 
 def start_order_lines(
-    spark: SparkSession, location: str, pace: Pace = Pace(), *, supply_orders: str
+    spark: SparkSession, location: str, intake: Intake = Intake(), *, supply_orders: str
 ) -> StreamingQuery:
-    """Keep one row per order line, without personal data, however often a line is sent."""
-    lines = read_arrivals(spark, ARRIVING_SUPPLY_ORDERS, supply_orders, pace).drop(*DROPPED_COLUMNS)
-    return start_upserting(lines, ["order_item_id"], location, pace, has_copies=True)
+    """Keep one row per order line, without personal data, however often a line is sent.
+
+    The nine personal or unused columns are dropped by the read, so they reach no stored file.
+    """
+    lines = read_arrivals(spark, SUPPLY_ORDERS_EXPORT, supply_orders, intake)
+    return start_upserting(lines, ["order_item_id"], location, intake, has_copies=True)
 
 
 def start_daily_late_rate(
-    spark: SparkSession, location: str, pace: Pace = Pace(), *, supply_orders: str
+    spark: SparkSession, location: str, intake: Intake = Intake(), *, supply_orders: str
 ) -> StreamingQuery:
     """Keep the late share per order day and shipping mode. A late line counts for its own day."""
     rates = (
-        read_arrivals(spark, SUPPLY_ORDERS, supply_orders, pace)
+        read_arrivals(spark, SUPPLY_ORDERS_EXPORT, supply_orders, intake)
         .groupBy(parse_month_first_date("order_date").alias("order_day"), "shipping_mode")
         .agg(*lateness())
     )
-    return start_upserting(rates, ["order_day", "shipping_mode"], location, pace)
+    return start_upserting(rates, ["order_day", "shipping_mode"], location, intake)
 
 
 def start_customer_totals(
-    spark: SparkSession, location: str, pace: Pace = Pace(), *, supply_orders: str
+    spark: SparkSession, location: str, intake: Intake = Intake(), *, supply_orders: str
 ) -> StreamingQuery:
     """Keep each customer's last order day, number of order days and spend, ready to segment.
 
@@ -44,7 +47,7 @@ def start_customer_totals(
     # A stream has no distinct count. The set of days is bounded by the calendar, not by the lines.
     day_count = F.size(F.collect_set("order_day")).cast("bigint")
     totals = (
-        purchases(read_arrivals(spark, SUPPLY_ORDERS, supply_orders, pace))
+        purchases(read_arrivals(spark, SUPPLY_ORDERS_EXPORT, supply_orders, intake))
         .groupBy("customer_id")
         .agg(
             F.max("order_day").alias("last_order_date"),
@@ -52,4 +55,4 @@ def start_customer_totals(
             round_half_away(exact_sum("amount"), 2).alias("monetary"),
         )
     )
-    return start_upserting(totals, ["customer_id"], location, pace)
+    return start_upserting(totals, ["customer_id"], location, intake)

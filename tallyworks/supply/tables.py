@@ -1,4 +1,4 @@
-"""The ledger's table, as it arrives and as it is kept."""
+"""The ledger's table."""
 
 from tallyworks.sources.tables import Table
 
@@ -37,7 +37,3 @@ DROPPED_COLUMNS = (
     "product_image",
     "product_description",
 )
-
-ARRIVING_SUPPLY_ORDERS = Table(
-    SUPPLY_ORDERS.name, {**SUPPLY_ORDERS.columns, **dict.fromkeys(DROPPED_COLUMNS, "string")}
-)

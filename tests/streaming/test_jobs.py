@@ -3,6 +3,8 @@
 import os
 import random
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,12 +23,21 @@ from tallyworks.players.tables import PLAYERS
 from tallyworks.pricing import spread
 from tallyworks.pricing.streams import start_outlier_alerts, store_category_medians
 from tallyworks.pricing.tables import LISTINGS
-from tallyworks.streaming.jobs import Pace
+from tallyworks.streaming.jobs import Intake
 from tallyworks.streaming.store import StoredTable, read_stream_table
 from tallyworks.supply import analyses, segments
 from tallyworks.supply import streams as supply_streams
+from tallyworks.supply.ingest import SUPPLY_ORDERS_EXPORT
 from tallyworks.supply.tables import DROPPED_COLUMNS, SUPPLY_ORDERS
-from tests.support import arrow_table, assert_same_rows, records, settings, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    export_csv,
+    records,
+    settings,
+    tuples,
+    write_csv,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -58,11 +69,11 @@ def run_with_crashes(spark, odd_warehouse, tmp_path, monkeypatch):
             for part in range(3):
                 deliver(tmp_path / table.name, rows.take(order[part::3]))
         sources = {table.name: str(tmp_path / table.name) for table in arriving} | static
-        location, pace = str(tmp_path / "stream"), Pace(files_per_batch=1)
+        location, intake = str(tmp_path / "stream"), Intake(files_per_batch=1)
         while crashes:
             with pytest.raises(StreamingQueryException, match="simulated crash"):
-                start(spark, location, pace, **sources).awaitTermination()
-        query = start(spark, location, pace, **sources)
+                start(spark, location, intake, **sources).awaitTermination()
+        query = start(spark, location, intake, **sources)
         query.awaitTermination()
         assert query.lastProgress.batchId == 2
         return read_stream_table(spark, location)
@@ -199,11 +210,24 @@ def test_a_file_that_turns_up_with_an_old_timestamp_still_counts(spark, tmp_path
     assert tuples(rates) == [(date(2016, 1, 2), None, 2, 1, 50.0)]
 
 
+def test_csv_exports_stream_in_as_they_would_load(spark, odd_warehouse, tmp_path):
+    source = export_csv(odd_warehouse, SUPPLY_ORDERS_EXPORT, tmp_path)
+    location = str(tmp_path / "stream")
+    start = partial(supply_streams.start_order_lines, spark, location, Intake(1, csv=True))
+    start(supply_orders=source).awaitTermination()
+    loaded = SUPPLY_ORDERS_EXPORT.read(spark, source).distinct()
+    assert_same_table(read_stream_table(spark, location), loaded)
+
+    write_csv(Path(source) / "reordered.csv", [reversed(SUPPLY_ORDERS_EXPORT.headers.values())])
+    with pytest.raises(StreamingQueryException, match="reordered.csv"):
+        start(supply_orders=source).awaitTermination()
+
+
 def test_a_running_job_picks_up_new_files_and_replaces_a_known_line(spark, tmp_path):
     location, source = str(tmp_path / "stream"), str(tmp_path / SUPPLY_ORDERS.name)
     send(tmp_path, SUPPLY_ORDERS, "order_item_id market", (1, "old"), (2, "kept"))
-    pace = Pace(interval="100 milliseconds")
-    query = supply_streams.start_order_lines(spark, location, pace, supply_orders=source)
+    intake = Intake(interval="100 milliseconds")
+    query = supply_streams.start_order_lines(spark, location, intake, supply_orders=source)
     try:
         query.processAllAvailable()
         send(tmp_path, SUPPLY_ORDERS, "order_item_id market", (1, "new"))
