@@ -2,7 +2,7 @@
 
 Both jobs keep their detail, per order or per buyer, in Spark's state store. A batch looks only at
 the orders or buyers that it touches, works out how their part in the summary has changed, and adds
-that difference to the stored summary. No batch reads the history again.
+that difference to the stored summary. No batch reads earlier orders or payments again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tallyworks.commerce.tables import CUSTOMERS, ORDERS, PAYMENTS
 from tallyworks.functions.dates import calendar_months
 from tallyworks.functions.numeric import exact_sum
 from tallyworks.sources.csv_export import CsvExport
-from tallyworks.streaming.jobs import Intake, read_arrivals, start_folding
+from tallyworks.streaming.jobs import Intake, hot_arriving_keys, read_arrivals, start_folding
 from tallyworks.streaming.novelty import is_new_group, with_batch_time
 
 
@@ -95,10 +95,11 @@ def start_cohort_retention(
     """
     orders = read_arrivals(spark, CsvExport(ORDERS), shop_orders, intake)
     customers = spark.read.schema(CUSTOMERS.schema).parquet(shop_customers)
+    hot = hot_arriving_keys(spark, CsvExport(ORDERS), shop_orders, intake, "customer_id")
     # One grouping tells which of a buyer's months are new. The other, with a null month, lists all
     # their months, of which the calendar allows only so many however often they order.
     batches = (
-        with_batch_time(to_known_buyers(dated(sales(orders, customers))))
+        with_batch_time(to_known_buyers(dated(sales(orders, customers, hot_customers=hot))))
         .groupingSets([[PERSON, "month"], [PERSON]], PERSON, "month")
         .agg(is_new_group().alias("is_new"), F.collect_set("month").alias("months"))
     )

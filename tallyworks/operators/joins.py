@@ -23,12 +23,10 @@ _MOST_HOT_KEYS = 100
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The values of ``key``, null included, that hold very many rows; none for a stream.
+    """The values of ``key``, null included, that hold very many rows.
 
     They are estimated from a sample, which only affects how a join is spread and not its result.
     """
-    if rows.isStreaming:
-        return []
     sample = rows.select(key).sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=0)
     frequent = sample.groupBy(key).count().where(F.col("count") >= _SIGHTINGS)
     return [row[key] for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]

@@ -92,9 +92,13 @@ class CsvExport:
 
         Missing files and columns fail at once; a malformed record fails the job that reads it.
         """
+        return self.read_files(spark, self._files(spark, path))
+
+    def read_files(self, spark: SparkSession, listed: list[str]) -> DataFrame:
+        """Like :meth:`read`, for some of the files that ``files.list_files`` gave."""
         scans = [
             self._wanted_text(layout, self._scan(spark, layout, paths))
-            for layout, paths in self._layouts(spark, self._files(spark, path)).items()
+            for layout, paths in self._layouts(spark, listed).items()
         ]
         return self._typed(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans))
 

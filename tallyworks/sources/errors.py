@@ -15,7 +15,7 @@ _TASK_COMPLAINT = re.compile(
 
 
 class SourceError(Exception):
-    """A file, table or column is missing or unreadable. The message names it."""
+    """A file, folder, table or column is missing or cannot be used. The message names it."""
 
 
 @contextmanager

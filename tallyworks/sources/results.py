@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources import files
+from tallyworks.sources.errors import SourceError
 from tallyworks.sources.tables import checked_name
 
 
@@ -18,6 +20,18 @@ def write_result(result: DataFrame, output: str, name: str) -> DataFrame:
     It takes the place of an earlier result of that name, finished or not. Nothing else in
     ``output`` is touched.
     """
-    path = result_path(output, name)
+    spark, path = result.sparkSession, result_path(output, name)
+    claim_folder(spark, path, marker=f"{output}/_results/{name}")
     result.write.parquet(path, mode="overwrite")
-    return result.sparkSession.read.schema(result.schema).parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
+def claim_folder(spark: SparkSession, path: str, marker: str) -> None:
+    """Note in the file ``marker`` that ``path`` is this library's to write, now and on a rerun.
+
+    Anything that lies there without such a note is someone else's data and is never replaced.
+    """
+    if not files.exists(spark, marker):
+        if files.exists(spark, path):
+            raise SourceError(f"{path} was not written by tallyworks; choose another folder.")
+        files.write_text(spark, marker, "")

@@ -16,6 +16,7 @@ from tallyworks.sources import files
 from tallyworks.sources.conversion import CONVERSION_SETTINGS
 from tallyworks.sources.csv_export import CsvExport
 from tallyworks.sources.errors import SourceError, naming_bad_input
+from tallyworks.sources.results import claim_folder
 from tallyworks.sources.tables import Table
 from tallyworks.sources.workbook_export import WorkbookExport
 
@@ -61,13 +62,14 @@ def store_tables(
         run_concurrently(spark, lambda path: files.write_text(spark, path, status), paths)
 
     def store(table: Table) -> DataFrame:
-        frame = frames[table.name]
-        frame.write.parquet(table.path(warehouse), mode="overwrite")
+        frames[table.name].write.parquet(table.path(warehouse), mode="overwrite")
         stored = table.read(spark, warehouse)
         stored.createOrReplaceTempView(table.name)
         return stored
 
     tables = [Table(name, dict(frame.dtypes)) for name, frame in frames.items()]
+    for table in tables:
+        claim_folder(spark, table.path(warehouse), marker=_status_path(warehouse, table))
     mark_all(_UNFINISHED)
     stored_tables = run_concurrently(spark, store, tables)
     mark_all(_LOADED)

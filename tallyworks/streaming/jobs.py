@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyworks.operators.joins import hot_keys
 from tallyworks.session import preferred_settings
+from tallyworks.sources import files
 from tallyworks.sources.conversion import CONVERSION_SETTINGS
 from tallyworks.sources.csv_export import CsvExport
 from tallyworks.streaming.store import StoredTable
@@ -52,6 +55,18 @@ def read_arrivals(spark: SparkSession, export: CsvExport, folder: str, intake: I
     return spark.readStream.schema(export.table.schema).options(**options).parquet(folder)
 
 
+def hot_arriving_keys(
+    spark: SparkSession, export: CsvExport, folder: str, intake: Intake, key: str
+) -> list[Any]:
+    """The hot values of ``key``. A stream cannot be sampled, so one batch of files stands in."""
+    last = files.list_files(spark, folder)[-intake.files_per_batch :]
+    if not last:
+        return []
+    if intake.csv:
+        return hot_keys(export.read_files(spark, last), key)
+    return hot_keys(spark.read.parquet(*map(files.escape_glob, last)), key)
+
+
 def start_appending(rows: DataFrame, location: str, intake: Intake) -> StreamingQuery:
     """Append each row of the stream to the table at ``location`` exactly once."""
     return _start(rows, location, intake, StoredTable.add, rows.schema)
@@ -81,7 +96,7 @@ def start_folding(
     """Keep a small summary at ``location``, replacing it by ``fold(summary, batch)`` each batch."""
 
     def update(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        table.replace(fold(table.read(), batch), batch_id)
+        table.replace_all(fold(table.read(), batch), batch_id)
 
     return _start(rows, location, intake, update, StructType.fromDDL(schema))
 

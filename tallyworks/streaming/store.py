@@ -87,9 +87,9 @@ class StoredTable:
         changes = [*self._version.changes, self._write(rows, "changes", batch_id)]
         self._publish(replace(self._version, batch_id=batch_id, changes=changes))
         if len(changes) % _CHANGES_BETWEEN_CHECKS == 0 and self._worth_merging():
-            self.replace(self.read(), batch_id)
+            self.replace_all(self.read(), batch_id)
 
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
+    def replace_all(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
         snapshot = self._write(rows, "snapshot", batch_id)
         self._publish(replace(self._version, batch_id=batch_id, snapshot=snapshot, changes=[]))

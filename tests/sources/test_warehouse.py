@@ -121,3 +121,15 @@ def test_a_name_cannot_point_outside_its_folder(spark, tmp_path, name):
         write_result(spark.range(1), str(tmp_path / "results"), name)
     with pytest.raises(ValueError):
         store_tables(spark, {name: spark.range(1)}, str(tmp_path / "warehouse"))
+
+
+def test_someone_elses_folder_is_never_replaced(spark, tmp_path):
+    theirs = [tmp_path / "sales" / "ledger.csv", tmp_path / "sales.parquet" / "ledger.csv"]
+    for file in theirs:
+        write_csv(file, [["keep"]])
+    for _ in range(2):
+        with pytest.raises(SourceError, match="not written by tallyworks"):
+            write_result(spark.range(1), str(tmp_path), "sales")
+        with pytest.raises(SourceError, match="not written by tallyworks"):
+            store_tables(spark, {"sales": spark.range(1)}, str(tmp_path))
+    assert all(file.read_text() == "keep\n" for file in theirs)

@@ -17,13 +17,15 @@ from tallyworks.commerce.orders import sales
 from tallyworks.commerce.streams import start_cohort_retention, start_monthly_revenue
 from tallyworks.commerce.tables import CUSTOMERS, ORDERS, PAYMENTS
 from tallyworks.functions.dates import parse_month_first_date
+from tallyworks.operators import joins
 from tallyworks.players import valuation
 from tallyworks.players.streams import start_valuation, store_value_model
 from tallyworks.players.tables import PLAYERS
 from tallyworks.pricing import spread
 from tallyworks.pricing.streams import start_outlier_alerts, store_category_medians
 from tallyworks.pricing.tables import LISTINGS
-from tallyworks.streaming.jobs import Intake
+from tallyworks.sources.csv_export import CsvExport
+from tallyworks.streaming.jobs import Intake, hot_arriving_keys
 from tallyworks.streaming.store import StoredTable, read_stream_table
 from tallyworks.supply import analyses, segments
 from tallyworks.supply import streams as supply_streams
@@ -122,7 +124,8 @@ def test_monthly_revenue(spark, odd_warehouse, run_with_crashes):
     assert_same_table(stored, monthly.select("month", "revenue", "order_count"))
 
 
-def test_cohort_retention(spark, odd_warehouse, run_with_crashes):
+def test_cohort_retention(spark, odd_warehouse, run_with_crashes, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
     orders, customers = (table.read(spark, odd_warehouse) for table in (ORDERS, CUSTOMERS))
     people = CUSTOMERS.path(odd_warehouse)
     stored = run_with_crashes(start_cohort_retention, ORDERS, shop_customers=people)
@@ -223,6 +226,20 @@ def test_csv_exports_stream_in_as_they_would_load(spark, odd_warehouse, tmp_path
         start(supply_orders=source).awaitTermination()
 
 
+@pytest.mark.parametrize("csv", [False, True])
+def test_hot_keys_are_judged_over_a_whole_batch_of_files(spark, tmp_path, monkeypatch, csv):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    rows = [("order", "hot", *[None] * 4)] * 12 + [("order", "cold", *[None] * 4)]
+    for part in range(3):
+        if csv:
+            write_csv(tmp_path / ORDERS.name / f"{part}.csv", [ORDERS.columns, *rows])
+        else:
+            send(tmp_path, ORDERS, " ".join(ORDERS.columns), *rows)
+    look = partial(hot_arriving_keys, spark, CsvExport(ORDERS), str(tmp_path / ORDERS.name))
+    assert look(Intake(1, csv=csv), "customer_id") == []
+    assert look(Intake(2, csv=csv), "customer_id") == ["hot"]
+
+
 def test_a_running_job_picks_up_new_files_and_replaces_a_known_line(spark, tmp_path):
     location, source = str(tmp_path / "stream"), str(tmp_path / SUPPLY_ORDERS.name)
     send(tmp_path, SUPPLY_ORDERS, "order_item_id market", (1, "old"), (2, "kept"))

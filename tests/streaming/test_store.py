@@ -32,7 +32,7 @@ def test_merging_changes_into_snapshots_changes_no_row(spark, tmp_path, monkeypa
 def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "_CHANGES_BETWEEN_CHECKS", 1)
     table = created(spark, tmp_path, ["key"])
-    table.replace(frame(spark, SCHEMA, [(str(n), n) for n in range(20_000)]), 0)
+    table.replace_all(frame(spark, SCHEMA, [(str(n), n) for n in range(20_000)]), 0)
     table.add(frame(spark, SCHEMA, [("7", -1)]), 1)
     assert len(list(tmp_path.glob("data/snapshot-*"))) == 1
     assert tuples(table.read().where("key = '7'")) == [("7", -1)]
@@ -42,13 +42,13 @@ def test_a_reader_keeps_the_version_it_opened(spark, tmp_path):
     table = created(spark, tmp_path, ["key"])
     table.add(frame(spark, SCHEMA, [("a", 1)]), 0)
     earlier = read_stream_table(spark, str(tmp_path))
-    table.replace(frame(spark, SCHEMA, [("b", 2)]), 1)
+    table.replace_all(frame(spark, SCHEMA, [("b", 2)]), 1)
     assert tuples(earlier) == [("a", 1)]
 
 
 def test_a_checkpoint_that_is_out_of_step_with_its_table_is_refused(spark, tmp_path):
     table = created(spark, tmp_path, [])
-    table.replace(frame(spark, SCHEMA, []), 5)
+    table.replace_all(frame(spark, SCHEMA, []), 5)
     assert (table.has_batch(5), table.has_batch(6)) == (True, False)
     for batch_id in (0, 7):
         with pytest.raises(RuntimeError, match="restore both"):
