@@ -91,7 +91,8 @@ def start_cohort_retention(
     """Keep active buyers per cohort and month index, from arriving orders and stored customers.
 
     When an older order turns up, all of that buyer's activity moves to the earlier cohort, and
-    cells that this empties are removed. Undated orders and unknown buyers are left out.
+    cells that this empties are removed. Undated orders are left out, and so are those whose buyer
+    is not in the Parquet table ``shop_customers`` when the job starts.
     """
     orders = read_arrivals(spark, CsvExport(ORDERS), shop_orders, intake)
     customers = spark.read.schema(CUSTOMERS.schema).parquet(shop_customers)
@@ -117,7 +118,7 @@ def _move_buyers(cells: DataFrame, batch: DataFrame) -> DataFrame:
         )
         .where(F.size("new_months") > 0)
     )
-    # A buyer leaves the cells that their earlier months put them in, and enters those of them all.
+    # A buyer is taken out of the cells they were in before this batch, then counted afresh.
     leave_and_enter = F.array(
         F.struct(F.lit(-1).alias("step"), F.array_except(months, "new_months").alias("months")),
         F.struct(F.lit(1).alias("step"), months),

@@ -33,7 +33,11 @@ def seed_centres(ks: Sequence[int], seed: int, sample: pa.Table) -> pa.Table:
     seeded = []
     for k in ks:
         random = np.random.default_rng([seed % 2**64, start, k])
-        centres = _settle(points, weights, _spread_out(points, weights, k, random))
+        # Far-flung centres find separate clumps; centres near the mean divide an even cloud better.
+        far_flung = _spread_out(points, weights, k, random)
+        near_the_mean = random.normal(scale=0.1, size=far_flung.shape)
+        settled = (_settle(points, weights, first) for first in (far_flung, near_the_mean))
+        centres = min(settled, key=lambda centres: _nearest(points, centres)[1] @ weights)
         seeded.append({"k": k, "start": start, "centres": centres.tolist()})
     return pa.Table.from_pylist(seeded)
 

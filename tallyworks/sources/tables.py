@@ -9,6 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.columns import quoted
+from tallyworks.sources import files
+from tallyworks.sources.errors import SourceError
+
+# What a table's status file can say.
+UNFINISHED = "unfinished"
+LOADED = "loaded"
 
 
 def checked_name(name: str) -> str:
@@ -37,6 +43,23 @@ class Table:
         """Where the table lies in a warehouse folder."""
         return f"{warehouse}/{self.name}.parquet"
 
+    def status_path(self, warehouse: str) -> str:
+        """The file in which a load notes whether it has finished."""
+        return f"{warehouse}/_status/{self.name}"
+
+    def require_loaded(self, spark: SparkSession, warehouse: str) -> None:
+        """Fail if the table is not there, or if the last load of it did not finish."""
+        status = self.status_path(warehouse)
+        if files.exists(spark, status) and files.read_text(spark, status) != LOADED:
+            raise SourceError(
+                f"The last load of {self.name} into {warehouse} did not finish; run it again."
+            )
+        if not files.exists(spark, self.path(warehouse)):
+            raise SourceError(
+                f"Table {self.name} has not been loaded into {warehouse}; run the load first."
+            )
+
     def read(self, spark: SparkSession, warehouse: str) -> DataFrame:
         """The declared columns of the stored table. No job is needed to discover the schema."""
+        self.require_loaded(spark, warehouse)
         return spark.read.schema(self.schema).parquet(self.path(warehouse))

@@ -17,14 +17,11 @@ from tallyworks.sources.conversion import CONVERSION_SETTINGS
 from tallyworks.sources.csv_export import CsvExport
 from tallyworks.sources.errors import SourceError, naming_bad_input
 from tallyworks.sources.results import claim_folder
-from tallyworks.sources.tables import Table
+from tallyworks.sources.tables import LOADED, UNFINISHED, Table
 from tallyworks.sources.workbook_export import WorkbookExport
 
 Export = CsvExport | WorkbookExport
 
-_UNFINISHED = "unfinished"
-_LOADED = "loaded"
-
 
 def load_exports(
     spark: SparkSession, exports: Iterable[Export], sources: Mapping[str, str], warehouse: str
@@ -56,44 +53,37 @@ def store_tables(
     spark: SparkSession, frames: Mapping[str, DataFrame], warehouse: str
 ) -> dict[str, DataFrame]:
     """Store each frame as the whole contents of the table of its name, and register its view."""
+    tables = [Table(name, dict(frame.dtypes)) for name, frame in frames.items()]
 
     def mark_all(status: str) -> None:
-        paths = [_status_path(warehouse, table) for table in tables]
+        paths = [table.status_path(warehouse) for table in tables]
         run_concurrently(spark, lambda path: files.write_text(spark, path, status), paths)
 
-    def store(table: Table) -> DataFrame:
+    def write(table: Table) -> None:
         frames[table.name].write.parquet(table.path(warehouse), mode="overwrite")
-        stored = table.read(spark, warehouse)
-        stored.createOrReplaceTempView(table.name)
-        return stored
 
-    tables = [Table(name, dict(frame.dtypes)) for name, frame in frames.items()]
     for table in tables:
-        claim_folder(spark, table.path(warehouse), marker=_status_path(warehouse, table))
-    mark_all(_UNFINISHED)
-    stored_tables = run_concurrently(spark, store, tables)
-    mark_all(_LOADED)
-    return dict(zip(frames, stored_tables))
+        claim_folder(spark, table.path(warehouse), marker=table.status_path(warehouse))
+    mark_all(UNFINISHED)
+    run_concurrently(spark, write, tables)
+    mark_all(LOADED)
+
+    stored = {table.name: table.read(spark, warehouse) for table in tables}
+    for name, frame in stored.items():
+        frame.createOrReplaceTempView(name)
+    return stored
 
 
 def open_tables(
     spark: SparkSession, tables: Sequence[Table], warehouse: str
 ) -> dict[str, DataFrame]:
-    """The tables as stored, by name. This only reads.
+    """The tables with all their stored columns, by name. This only reads.
 
     It fails if a table has not been loaded, its last load did not finish, or it lacks a column.
     """
 
     def open_one(table: Table) -> DataFrame:
-        status = _status_path(warehouse, table)
-        if files.exists(spark, status) and files.read_text(spark, status) != _LOADED:
-            raise SourceError(
-                f"The last load of {table.name} into {warehouse} did not finish; run it again."
-            )
-        if not files.exists(spark, table.path(warehouse)):
-            raise SourceError(
-                f"Table {table.name} has not been loaded into {warehouse}; run the load first."
-            )
+        table.require_loaded(spark, warehouse)
         stored = spark.read.parquet(table.path(warehouse))
         if missing := [name for name in table.columns if name not in stored.columns]:
             raise SourceError(f"Table {table.name} lacks the columns {', '.join(missing)}")
@@ -101,7 +91,3 @@ def open_tables(
 
     opened = run_concurrently(spark, open_one, tables)
     return {table.name: frame for table, frame in zip(tables, opened)}
-
-
-def _status_path(warehouse: str, table: Table) -> str:
-    return f"{warehouse}/_status/{table.name}"

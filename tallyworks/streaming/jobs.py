@@ -109,7 +109,8 @@ def _start(
     schema: StructType,
     keys: Sequence[str] = (),
 ) -> StreamingQuery:
-    table = StoredTable(rows.sparkSession, location)
+    spark = rows.sparkSession
+    table = StoredTable(spark, location)
     table.ensure_created(schema, keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -120,8 +121,10 @@ def _start(
             store(table, batch, batch_id)
 
     trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
+    # Every partition has a state store that every batch must commit, so one per core is plenty.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     # A query takes a copy of the session's settings as it starts.
-    with preferred_settings(rows.sparkSession, _STATE_SETTINGS | CONVERSION_SETTINGS):
+    with preferred_settings(spark, _STATE_SETTINGS | CONVERSION_SETTINGS | partitions):
         return (
             rows.writeStream.outputMode("update")
             .foreachBatch(handle)

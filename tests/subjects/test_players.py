@@ -1,3 +1,4 @@
+import itertools
 import math
 from collections import Counter
 
@@ -94,6 +95,15 @@ def test_archetypes_are_as_tight_as_the_best_of_ten_plain_runs(spark, any_wareho
         assert profile.pace == pytest.approx(np.mean(paces), abs=0.05)
 
 
+def test_an_even_cloud_of_few_values_is_still_divided_well(spark):
+    """On the corners of a cube, the best four clusters split two skills and leave four whole."""
+    corners = list(itertools.product([40, 80], repeat=6)) * 10
+    rows = [(n, *skills) for n, skills in enumerate(corners)]
+    clustered = archetypes.with_clusters(roster(spark, " ".join(["player_id", *SKILLS]), *rows))
+    labels = np.array(values(clustered, "cluster"))
+    assert inertia(standardized(corners), labels) == pytest.approx(4 * len(corners))
+
+
 def test_the_elbow_follows_the_best_of_ten_plain_runs(spark, warehouse):
     points = standardized([list(map(row.get, SKILLS)) for row in outfield_players(warehouse)])
     curve = tuples(queries.cluster_elbow(spark, warehouse))
