@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import ColumnOrName, as_column
 
 # Padding found around labels: the space and the no-break space.
-BLANKS = " \N{NO-BREAK SPACE}"
+NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
+BLANKS = " " + NO_BREAK_SPACE
 
 # A category path looks like ["Home >> Kitchen >> Kettles"].
 PATH_WRAPPERS = '["]'
@@ -21,7 +22,9 @@ DECIMAL_NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
 def trim_blanks(text: ColumnOrName) -> Column:
     """Strip spaces and no-break spaces from both ends."""
-    return F.btrim(text, F.lit(BLANKS))
+    # Trimming a set of characters is much slower than trimming spaces, and is seldom needed.
+    has_no_break_space = as_column(text).contains(NO_BREAK_SPACE)
+    return F.when(has_no_break_space, F.btrim(text, F.lit(BLANKS))).otherwise(F.trim(text))
 
 
 def top_category(path: ColumnOrName) -> Column:

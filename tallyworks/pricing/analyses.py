@@ -123,6 +123,9 @@ def filtered_products(
     limit: int = 200,
 ) -> DataFrame:
     """The deepest discounts under optional filters. Listings without a discount come last."""
+    if category:
+        # This test reaches the scan, and spares most other listings from having their path parsed.
+        listings = listings.where(F.col("product_category_tree").contains(category))
     matching = optional_filters(
         with_category(listings.where(F.col("retail_price").isNotNull())),
         equal={"category": category},

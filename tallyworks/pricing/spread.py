@@ -84,8 +84,11 @@ def outlier_listings(
     Such a price is either a slip or a premium product, which takes a person to tell. ``listings``
     may be a stream.
     """
+    # Most listings are too cheap to be an outlier in any category, and the scan can drop those.
+    (lowest_median,) = medians.agg(F.min("median_price")).first()
+    candidates = listings.where(F.col("retail_price") > factor * (lowest_median or 0))
     return (
-        join_group_stats(priced_listings(listings), medians, "category", "product_count")
+        join_group_stats(priced_listings(candidates), medians, "category", "product_count")
         .where(_is_outlier(factor))
         .select(
             "listing_id",

@@ -34,6 +34,7 @@ def final_plan(result, capsys) -> str:
     [
         (restaurants.filtered, "EqualTo(city,Quelmora)", "address"),
         (pricing.filtered_products, "LessThanOrEqual(retail_price,1000.0)", "description"),
+        (pricing.filtered_products, "StringContains(product_category_tree,Apparel)", "listing_id"),
         (supply.filtered_late_shipments, "EqualTo(category_name,Trail Gear)", "order_date"),
         (players.filtered_scouting, "GreaterThanOrEqual(potential,70)", "dribbling"),
         (commerce.top_customers_by_ltv, "EqualTo(order_status,delivered)", "customer_city"),
