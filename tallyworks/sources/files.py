@@ -50,9 +50,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Set the contents of a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Set the contents of a small file."""
     file_system, target = _resolve(spark, path)
     with closing(file_system.create(target)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
