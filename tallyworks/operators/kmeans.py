@@ -1,17 +1,17 @@
 """K-means on standardized features, with all restarts and all values of k sharing each pass.
 
 Ten starts for each k from 2 to 8 would be seventy separate MLlib fits, each reading the data
-dozens of times. Here the whole sweep takes a handful of passes:
+dozens of times. Here the whole sweep takes as many passes as its slowest trial:
 
-1. Every start draws its own weighted sample of bounded size, and one task per start turns it
-   into first centres (Bradley and Fayyad, "Refining Initial Points for K-Means Clustering").
-2. Lloyd's iteration then runs over all rows. One Spark job per pass totals the clusters of every
-   trial that is still running, and returns one row per cluster.
+1. A few rounds over all rows draw candidate centres, each far from those drawn before, and one
+   more pass weighs them. Every trial reduces them to its own k first centres (Bahmani and others,
+   "Scalable K-Means++", 2012).
+2. Lloyd's iteration then runs over all rows until every trial has converged. One Spark job per
+   pass totals the clusters of the trials that are still running, and returns one row per cluster.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -27,18 +27,12 @@ from tallyworks.operators.scaling import Scaler
 
 cloudpickle.register_pickle_by_value(kmeans_tasks)
 
-_log = logging.getLogger(__name__)
-
-# Each start is seeded from this share of the rows, within bounds. Larger samples save passes.
-_SEED_SHARE = 1 / 250
-_FEWEST_SEED_ROWS = 3_000
-_MOST_SEED_ROWS = 100_000
+# Each round draws this many candidates per centre and start.
+_SEEDING_ROUNDS = 3
+_OVERSAMPLING = 4
 
 _MOST_PASSES = 300
 
-# A trial is given up once this many more passes at its present pace would not make it the best.
-_PATIENCE = 3
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -106,8 +100,9 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """For each k, the clustering with the lowest inertia among ``starts`` independent starts.
 
-    Every row must have all ``features`` and its own ``key``, from which the samples are drawn.
-    A trial has converged once a pass lowers its inertia by less than the share ``tolerance``.
+    Every row must have all ``features`` and its own ``key``, from which its random draws follow.
+    Every start runs until a pass lowers its inertia by at most the share ``tolerance``, and it is
+    an error if one has not done so after 300 passes.
     Each pass reads ``rows`` again, so materialize it first if it is more than a filtered scan.
     """
     ks = sorted(set(ks))
@@ -117,9 +112,9 @@ def fit_kmeans(
     if scaler.row_count == 0:
         return {k: Clustering(scaler, [], 0.0) for k in ks}
 
-    trials = _seed_trials(rows, key, scaler, ks, seed, starts)
-    points = rows.select(*scaler.z_scores())
-    best = _refine(points, trials, tolerance)
+    keyed = rows.select(key, *scaler.z_scores())
+    points = keyed.drop(key)
+    best = _refine(points, _seed_trials(keyed, key, ks, seed, starts), tolerance)
     for fewer, k in zip(ks, ks[1:]):
         if best[k].inertia > best[fewer].inertia:
             # More clusters can always do as well as fewer: grow the better clustering instead.
@@ -129,52 +124,40 @@ def fit_kmeans(
 
 
 def _seed_trials(
-    rows: DataFrame, key: str, scaler: Scaler, ks: Sequence[int], seed: int, starts: int
+    keyed: DataFrame, key: str, ks: Sequence[int], seed: int, starts: int
 ) -> list[_Trial]:
-    """One trial per k and start.
-
-    Half of a row's chance to be drawn grows with its squared distance from the mean, so that a
-    small, remote cluster is not missed (Bachem, Lucic and Krause, "Lightweight Coresets").
-    """
-    size = min(max(scaler.row_count * _SEED_SHARE, _FEWEST_SEED_ROWS), _MOST_SEED_ROWS)
-    point = scaler.z_scores()
-    varying = max(sum(1 for deviation in scaler.deviations.values() if deviation), 1)
-    remoteness = sum(z * z for z in point) / varying
-    chance = F.least((remoteness + 1) * (size / scaler.row_count / 2), F.lit(1.0))
-    draw = F.xxhash64(key, "start", F.lit(seed)) / 2.0**64 + 0.5
-    seeded = (
-        rows.select(key, chance.alias("chance"), *point)
-        .withColumn("start", F.explode(F.lit(list(range(starts)))))
-        .where(draw <= F.col("chance"))
-        .withColumn("weight", 1 / F.col("chance"))
-        .drop(key, "chance")
-        .repartitionById(starts, "start")
-        .groupBy("start")
-        .applyInArrow(
-            lambda sample: kmeans_tasks.seed_centres(ks, seed, sample), kmeans_tasks.SEED_SCHEMA
+    """One trial per k and start. The first candidate is the mean, which scaling has made zero."""
+    points, per_round = keyed.drop(key), _OVERSAMPLING * max(ks) * starts
+    candidates = np.zeros((1, len(points.columns)))
+    for number in range(_SEEDING_ROUNDS):
+        luck = F.xxhash64(key, F.lit(number), F.lit(seed)) / 2.0**64 + 0.5
+        drawn = keyed.select(luck.alias("luck"), *points.columns).mapInArrow(
+            partial(kmeans_tasks.draw_candidates, candidates, per_round), kmeans_tasks.DRAW_SCHEMA
         )
-    )
-    return [_Trial(row.centres) for row in sorted(seeded.collect())]
+        winners = drawn.orderBy("wait", "point").take(per_round)
+        candidates = np.unique([*candidates, *(row.point for row in winners)], axis=0)
+
+    cells = [cell for cell in _tally(points, [candidates])[0] if cell.size]
+    weights = np.array([cell.size for cell in cells])
+    means = np.array([cell.totals for cell in cells]) / weights[:, None]
+    return [
+        _Trial(kmeans_tasks.reduce_candidates(means, weights, k, [seed % 2**64, start, k]))
+        for k in ks
+        for start in range(starts)
+    ]
 
 
 def _refine(points: DataFrame, trials: Sequence[_Trial], tolerance: float) -> dict[int, _Trial]:
-    """Run Lloyd's iteration over all points, and return the best trial for each k."""
+    """Run Lloyd's iteration until all trials have converged, and return the best for each k."""
     running = list(trials)
     for _ in range(_MOST_PASSES):
         for trial, clusters in zip(running, _tally(points, [trial.proposed for trial in running])):
             trial.advance(clusters)
-        worst_first = sorted(trials, key=lambda trial: trial.inertia, reverse=True)
-        best = {trial.k: trial for trial in worst_first}
-        running = [
-            trial
-            for trial in running
-            if trial.gain > tolerance * trial.inertia
-            and trial.inertia - _PATIENCE * trial.gain <= best[trial.k].inertia
-        ]
+        running = [trial for trial in running if trial.gain > tolerance * trial.inertia]
         if not running:
-            return best
-    _log.warning("K-means had not converged after %d passes.", _MOST_PASSES)
-    return best
+            worst_first = sorted(trials, key=lambda trial: trial.inertia, reverse=True)
+            return {trial.k: trial for trial in worst_first}
+    raise RuntimeError(f"K-means has not converged in {_MOST_PASSES} passes; raise the tolerance.")
 
 
 def _tally(points: DataFrame, centres: Sequence[np.ndarray]) -> list[list[Row]]:

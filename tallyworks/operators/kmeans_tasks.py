@@ -1,4 +1,4 @@
-"""The array arithmetic that k-means runs inside Spark tasks.
+"""The array arithmetic that k-means runs on partitions, and on its few candidate centres.
 
 This module travels with the tasks, so it imports nothing else from the package.
 """
@@ -10,36 +10,46 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-SEED_SCHEMA = "k bigint, start bigint, centres array<array<double>>"
+DRAW_SCHEMA = "wait double, point array<double>"
 TALLY_SCHEMA = (
     "trial bigint, cluster bigint, size double, cost double, totals array<double>, "
     "reach double, outlier array<double>"
 )
 
-_SEEDING_CANDIDATES = 4
-_SEEDING_STEPS = 200
+_GREEDY_DRAWS = 4
 
 # Squared distances below this share of a point's squared length are arithmetic noise.
 _NOISE = 1e-13
 
 
-def seed_centres(ks: Sequence[int], seed: int, sample: pa.Table) -> pa.Table:
-    """First centres for each k, from one start's sample: ``start``, ``weight``, coordinates."""
-    # Sorting makes the outcome independent of the order in which the shuffle delivers rows.
-    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
-    start = sample["start"][0].as_py()
-    weights = sample["weight"].to_numpy()
-    points = _matrix(sample.drop_columns(["start", "weight"]))
-    seeded = []
-    for k in ks:
-        random = np.random.default_rng([seed % 2**64, start, k])
-        # Far-flung centres find separate clumps; centres near the mean divide an even cloud better.
-        far_flung = _spread_out(points, weights, k, random)
-        near_the_mean = random.normal(scale=0.1, size=far_flung.shape)
-        settled = (_settle(points, weights, first) for first in (far_flung, near_the_mean))
-        centres = min(settled, key=lambda centres: _nearest(points, centres)[1] @ weights)
-        seeded.append({"k": k, "start": start, "centres": centres.tolist()})
-    return pa.Table.from_pylist(seeded)
+def draw_candidates(
+    candidates: np.ndarray, count: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The ``count`` points of each batch that have the shortest ``wait``.
+
+    A point's uniform ``luck`` gives it an exponential wait, at a rate of its squared distance from
+    the ``candidates``. The shortest waits overall are then a draw in proportion to that distance.
+    """
+    for batch in filter(len, batches):
+        points = _matrix(batch.drop_columns("luck"))
+        lengths = (points**2).sum(axis=1)
+        distances = _scores(points, candidates).min(axis=0) + lengths
+        apart = distances > _NOISE * lengths
+        waits = -np.log(batch["luck"].to_numpy()[apart]) / distances[apart]
+        if len(first := np.argsort(waits)[:count]):
+            yield pa.record_batch({"wait": waits[first], "point": points[apart][first].tolist()})
+
+
+def reduce_candidates(
+    candidates: np.ndarray, weights: np.ndarray, k: int, seed: Sequence[int]
+) -> np.ndarray:
+    """One trial's k first centres, by clustering the weighted candidates."""
+    random = np.random.default_rng(seed)
+    # Far-flung centres find separate clumps; centres near the mean divide an even cloud better.
+    far_flung = _spread_out(candidates, weights, k, random)
+    near_the_mean = random.normal(scale=0.1, size=far_flung.shape)
+    settled = (_settle(candidates, weights, first) for first in (far_flung, near_the_mean))
+    return min(settled, key=lambda centres: _nearest(candidates, centres)[1] @ weights)
 
 
 def tally_clusters(
@@ -89,7 +99,7 @@ def _spread_out(
     distances = ((points - centres[0]) ** 2).sum(axis=1)
     while len(centres) < k:
         odds = weights * distances if distances.any() else weights
-        drawn = points[random.choice(len(points), _SEEDING_CANDIDATES, p=odds / odds.sum())]
+        drawn = points[random.choice(len(points), _GREEDY_DRAWS, p=odds / odds.sum())]
         outcomes = np.minimum(distances, [((points - point) ** 2).sum(axis=1) for point in drawn])
         best = (outcomes @ weights).argmin()
         centres.append(drawn[best])
@@ -98,24 +108,26 @@ def _spread_out(
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move centres to the weighted means of their sample points until they stand still."""
-    addends = np.column_stack([weights, points * weights[:, None]])
-    for _ in range(_SEEDING_STEPS):
-        sums = _nearest(points, centres)[0] @ addends
-        means = np.divide(sums[:, 1:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
-        if np.allclose(means, centres, rtol=0, atol=1e-3):
-            return means
-        centres = means
-    return centres
+    """Move centres to the weighted means of their points for as long as that lowers the cost."""
+    addends, cost = np.column_stack([weights, points * weights[:, None]]), np.inf
+    while True:
+        membership, scores = _nearest(points, centres)
+        if not scores @ weights < cost:
+            return centres
+        sums, cost = membership @ addends, scores @ weights
+        centres = np.divide(sums[:, 1:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
+
+
+def _scores(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Centres by points: the squared distance, less the point's own squared length."""
+    scores = (-2 * centres) @ points.T
+    scores += (centres**2).sum(axis=1)[:, None]
+    return scores
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A centres-by-points matrix with a 1 at each point's first nearest centre, and its score.
-
-    The score is the squared distance less the point's own squared length.
-    """
-    scores = (-2 * centres) @ points.T
-    scores += (centres**2).sum(axis=1)[:, None]
+    """A centres-by-points matrix with a 1 at each point's first nearest centre, and its score."""
+    scores = _scores(points, centres)
     best = scores.min(axis=0)
     nearest = scores == best
     if np.count_nonzero(nearest) > len(points):
@@ -123,5 +135,5 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     return nearest.astype(float), best
 
 
-def _matrix(columns: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _matrix(columns: pa.RecordBatch) -> np.ndarray:
     return np.array([column.to_numpy() for column in columns.columns]).T

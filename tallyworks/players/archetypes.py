@@ -19,9 +19,6 @@ ARCHETYPES = 4
 SEED = 42
 STARTS = 10
 
-# A curve of inertias needs less precision than assigning each player does.
-_ELBOW_TOLERANCE = 2e-4
-
 
 def standardize(players: DataFrame) -> DataFrame:
     """Each player's skills as z-scores, using the population standard deviation."""
@@ -66,7 +63,6 @@ def cluster_elbow(
         range(min_k, max_k + 1),
         seed=seed,
         starts=starts,
-        tolerance=_ELBOW_TOLERANCE,
     )
     ks = [k for k, clustering in clusterings.items() if k <= clustering.scaler.row_count]
     curve = pa.table({"k": ks, "inertia": [clusterings[k].inertia for k in ks]})

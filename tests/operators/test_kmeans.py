@@ -47,8 +47,8 @@ def test_fewer_distinct_points_than_k_give_that_many_clusters(spark):
     assert values(rows, fits[5].cluster()) == [0] * 20 + [1] * 3 + [2]
 
 
-def test_points_that_the_seeding_samples_miss_still_fill_every_cluster(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_FEWEST_SEED_ROWS", 20)
+def test_points_that_the_seeding_misses_still_fill_every_cluster(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_SEEDING_ROUNDS", 0)
     rows = points_frame(spark, [(0, 0)] * 2000 + [(10, 10)] * 2000 + [(4, 5), (7, 6)])
     fit = fit_kmeans(rows, "id", FEATURES, [4], starts=1)[4]
     assert sorted(values(rows.groupBy(fit.cluster()).count(), "count")) == [1, 1, 2000, 2000]
@@ -73,6 +73,22 @@ def test_a_poor_start_cannot_make_inertia_rise_with_k(spark, monkeypatch):
     assert fits[4].inertia < fits[3].inertia
 
 
+def test_every_start_runs_until_it_has_converged(spark, monkeypatch):
+    rows = points_frame(spark, np.random.default_rng(2).normal(size=(3000, 2)))
+    seed_trials, trials = kmeans._seed_trials, []
+    monkeypatch.setattr(kmeans, "_seed_trials", lambda *a: trials.extend(seed_trials(*a)) or trials)
+    fit_kmeans(rows, "id", FEATURES, [3, 5], starts=4, tolerance=1e-4)
+    assert len(trials) == 8
+    assert all(trial.gain <= 1e-4 * trial.inertia for trial in trials)
+
+
+def test_reaching_the_pass_limit_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MOST_PASSES", 1)
+    rows = points_frame(spark, np.random.default_rng(2).normal(size=(3000, 2)))
+    with pytest.raises(RuntimeError, match="has not converged"):
+        fit_kmeans(rows, "id", FEATURES, [5], starts=1)
+
+
 def test_no_rows_give_no_clusters(spark):
     rows = points_frame(spark, [])
     fit = fit_kmeans(rows, "id", FEATURES, [2])[2]
