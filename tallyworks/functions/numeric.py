@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import ColumnOrName, as_column
 
 # How far below a half a value may fall and still be taken for that half: an allowance in units
-# of the last kept place, plus a few steps of double precision for large values.
+# of the last kept place, plus a few steps of double precision for large values, up to a limit.
 _ABSOLUTE_SLACK = 1e-9
 _RELATIVE_SLACK = 1e-15
+_MOST_SLACK = 0.04
+
+# From here on every double is a whole number.
+_ALWAYS_WHOLE = 2.0**52
 
 # Amounts are summed as whole ten-thousandths.
 _UNITS_PER_ONE = 1e4
@@ -30,8 +34,10 @@ def round_half_away(value: ColumnOrName, places: int) -> Column:
     """
     value = as_column(value)
     scale = 10.0**places
-    nudged = value * (scale * (1 + _RELATIVE_SLACK)) + F.signum(value) * _ABSOLUTE_SLACK
-    return F.rint(nudged) / scale + 0.0
+    units = F.abs(value) * scale
+    nudged = units + F.least(units * _RELATIVE_SLACK + _ABSOLUTE_SLACK, F.lit(_MOST_SLACK))
+    rounded = F.signum(value) * F.rint(nudged) / scale
+    return F.when(units < _ALWAYS_WHOLE, rounded).otherwise(value) + 0.0
 
 
 def exact_sum(value: ColumnOrName, times: ColumnOrName | None = None) -> Column:

@@ -17,6 +17,7 @@ from tallyworks.operators.filters import optional_filters
 from tallyworks.operators.ranking import sort_rows, top_rows
 from tallyworks.operators.reshape import to_matrix
 from tallyworks.operators.tiles import top_rows_with_tile
+from tallyworks.session import materialize
 
 LATE = 1
 
@@ -108,15 +109,17 @@ def market_volume_consistency(lines: DataFrame) -> DataFrame:
     """How much each market's monthly volume swings, steadiest first.
 
     ``variation_pct`` is the standard deviation of the lines per month over their mean. All months
-    from a market's first to its last count, so a month without orders counts as 0.
+    from the ledger's first to its last count, so a month without orders counts as 0, also before
+    a market opened and after it fell silent.
     """
-    monthly = (
+    monthly = materialize(
         lines.withColumn("month", month_start(parse_month_first_date("order_date")))
         .groupBy("market", "month")
         .agg(F.count("month").cast("double").alias("lines"))
         .where(F.col("lines") > 0)
     )
-    months = calendar_months(F.min("month"), F.max("month")) + 1
+    (span,) = monthly.agg(calendar_months(F.min("month"), F.max("month")) + 1).first()
+    months = F.lit(span).cast("bigint")
     mean = F.sum("lines") / months
     variance = F.greatest(F.sum(F.col("lines") ** 2) / months - mean**2, F.lit(0.0))
     markets = monthly.groupBy("market").agg(

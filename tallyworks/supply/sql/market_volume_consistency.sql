@@ -1,4 +1,4 @@
--- How much each market's lines per month swing, counting the empty months in between.
+-- How much each market's lines per month swing, counting all of the ledger's months.
 WITH lines AS (
     SELECT
         market,
@@ -9,8 +9,12 @@ WITH lines AS (
     FROM supply_orders
 ),
 calendar AS (
-    SELECT market, unnest(generate_series(min(month_number), max(month_number))) AS month_number
+    SELECT
+        market,
+        unnest((SELECT generate_series(min(month_number), max(month_number)) FROM lines))
+            AS month_number
     FROM lines
+    WHERE order_day IS NOT NULL
     GROUP BY market
 ),
 monthly AS (

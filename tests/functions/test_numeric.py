@@ -28,6 +28,12 @@ def test_rounding_agrees_with_decimal_arithmetic(spark, offset):
     assert values(rows, round_half_away("x", 2)) == [decimal_rounding(n, 2) for n in numbers]
 
 
+def test_huge_round_totals_round_to_themselves(spark):
+    totals = [4e12, 5e12, -2e13, 12_345_678_901_234.56, 9e13 + 0.5, 1e17 + 16, 1e308]
+    rows = frame(spark, "x double", [(total,) for total in totals])
+    assert values(rows, round_half_away("x", 2)) == totals
+
+
 def test_rounding_recovers_halves_that_a_subtraction_blurs(spark):
     pairs = [(Decimal(full), Decimal(cents) / 100) for full in (20, 40) for cents in range(4000)]
     rows = frame(spark, "full double, paid double", [tuple(map(float, pair)) for pair in pairs])

@@ -103,8 +103,35 @@ def test_the_audit_counts_flags_that_contradict_the_days(spark):
 
 
 def test_an_empty_month_counts_against_a_markets_consistency(spark):
-    steady = [("Steady", "12/1/2017 0:00"), ("Steady", "1/1/2018 0:00")]
+    steady = [("Steady", f"{1 + n % 4}/1/2018 0:00") for n in range(42)]
     gappy = [("Gappy", "1/1/2018 0:00"), ("Gappy", "4/1/2018 0:00"), ("Undated", "pending")]
-    lines = ledger(spark, "market order_date", *steady, *gappy)
-    markets = analyses.market_volume_consistency(lines)
-    assert tuples(markets) == [("Steady", 2, 1.0, 0.0), ("Gappy", 4, 0.5, 100.0)]
+    stopped = [("Stopped", "1/1/2018 0:00")] * 8
+    lines = ledger(spark, "market order_date", *steady, *gappy, *stopped)
+    expected = [("Steady", 4, 10.5, 4.8), ("Gappy", 4, 0.5, 100.0), ("Stopped", 4, 2.0, 173.2)]
+    assert tuples(analyses.market_volume_consistency(lines)) == expected
+
+
+def test_a_market_counts_its_named_regions_and_a_missing_flag_as_on_time(spark):
+    rows = [("A", 1, 0.001, "x"), ("A", None, 0.002, "X"), ("A", 0, None, None)]
+    columns = "market late_delivery_risk order_item_profit_ratio order_region"
+    lines = ledger(spark, columns, *rows, (None, 0, None, None), *[("B", 1, -0.5, "x")] * 2)
+    expected = [(None, 1, 100.0, None, 0), ("A", 3, 66.7, 0.002, 2), ("B", 2, 0.0, -0.5, 1)]
+    assert tuples(analyses.market_reliability(lines)) == expected
+
+
+def test_category_options_keep_the_empty_and_the_missing_category(spark):
+    lines = ledger(spark, "category_name", ("a",), (None,), ("B",), ("",), ("a",))
+    assert values(analyses.category_options(lines), "category") == ["", "B", "a", None]
+
+
+def test_late_lines_go_by_delay_then_order_and_no_category_means_all(spark):
+    rows = [(1, "A", 1, 3), (3, None, 1, 5), (2, "A", 1, 5), (4, "A", 0, 9), (5, "a", 1, None)]
+    columns = f"order_id category_name {DELIVERY.removeprefix('shipping_mode')}"
+    lines = ledger(spark, columns, *[(*row, 2) for row in rows])
+
+    def orders(**parameters):
+        return values(analyses.filtered_late_shipments(lines, **parameters), "order_id")
+
+    assert orders(category=None) == [2, 3, 1, 5]
+    assert orders(category="A") == [2, 1]
+    assert orders(limit=1) == [2]
