@@ -173,3 +173,33 @@ def test_every_usable_player_is_held_out_once_and_the_fit_holds_up(spark, wareho
     misses = np.expm1(-np.array(values(queries.value_residuals(spark, warehouse), "residual")))
     errors, sizes = zip(*((fold.mean_error_pct, fold.player_count) for fold in folds))
     assert np.average(errors, weights=sizes) == pytest.approx(100 * np.abs(misses).mean(), rel=0.1)
+
+
+def test_a_valued_player_counts_under_every_piece_of_their_positions(spark):
+    rows = [("ST, ST,", 70, 0, 1), ("ST", 71, 100, None), ("ST", 99, None, 9), (None, 1, 1, 1)]
+    players = roster(spark, "player_positions overall value_eur wage_eur", *rows, ("", None, 1, 2))
+    expected = [("ST", 3, 70.3, 33.0, 1.0), ("", 2, 70.0, 1.0, 2.0)]
+    assert tuples(analyses.value_by_position(players)) == expected
+
+
+def test_the_most_valuable_tie_by_name_and_the_unvalued_come_last(spark):
+    rows = [("ST", "b", 5), ("ST", "a", None), ("ST", "C", 5), ("st", "d", 9), ("ST", "e", 6)]
+    players = roster(spark, "team_position short_name value_eur", *rows)
+    for limit, names in ((20, "eCba"), (2, "eC")):
+        top = analyses.top_valuable_by_position(players, position="ST", limit=limit)
+        assert values(top, "short_name") == list(names)
+
+
+def test_a_league_that_pays_four_times_another_lies_as_far_above_the_model_as_that_below(spark):
+    profiles = [(60, 70, 20), (70, 70, 25), (60, 80, 30), (80, 85, 22), (75, 90, 19)]
+    rows = [
+        ("name", "ST", "club", league, *profile, factor * 2 ** (profile[0] // 5))
+        for league, factor in (("Dear", 4), ("Cheap", 1), (None, 2))
+        for profile in profiles
+    ]
+    columns = "short_name team_position club_name league_name overall potential age value_eur"
+    players = roster(spark, columns, *rows)
+    model = valuation.value_model(players)
+    premiums = valuation.league_value_premium(players, model, min_players=5)
+    assert tuples(premiums) == [("Dear", 5, 100.0), ("Cheap", 5, -50.0)]
+    assert tuples(valuation.league_value_premium(players, model, min_players=6)) == []

@@ -91,3 +91,18 @@ def test_estimated_quartiles_lie_within_their_rank_error(spark, any_warehouse):
         for p, estimate in zip((0.25, 0.5, 0.75), quartiles):
             assert np.less(prices[category], estimate).sum() <= (p + 0.001) * count + 1
             assert np.less_equal(prices[category], estimate).sum() >= (p - 0.001) * count - 1
+
+
+def test_a_brand_needs_thirty_priced_listings_and_ties_go_by_name(spark):
+    rows = [("b", 10, None), ("", 0, 1.005), (None, 5, 5)] * 30 + [("a", 1, 1)] * 29
+    rows += [("a", None, 1), *[("c", 3, 2)] * 30, ("c", 34, None)]
+    listings = table_of(spark, LISTINGS, records("brand retail_price discounted_price", *rows))
+    expected = [("c", 31, 4.0, 2.0), ("", 30, 0.0, 1.01), ("b", 30, 10.0, None)]
+    assert tuples(analyses.brand_pricing(listings)) == expected
+    assert tuples(analyses.brand_pricing(listings, limit=2)) == expected[:2]
+
+
+def test_a_category_option_needs_a_name_and_twenty_listings_of_any_price(spark):
+    sizes = {"A": 20, "a": 19, "B": 21, None: 30, " ": 30}
+    rows = [(category, None, None) for category, size in sizes.items() for _ in range(size)]
+    assert tuples(analyses.category_options(catalogue(spark, *rows))) == [("B", 21), ("A", 20)]
