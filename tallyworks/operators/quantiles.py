@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import exact_sum
+from tallyworks.operators.joins import join_group_stats
+from tallyworks.operators.ranking import top_rows
 from tallyworks.operators.sorted_blocks import SortedBlocks
+from tallyworks.session import materialize
 
 
 class Distribution:
@@ -24,22 +27,24 @@ class Distribution:
     def __init__(self, rows: DataFrame, group: str, value: str):
         self._group = group
         self._value = value
-        counts = (
+        self._counts = materialize(
             rows.where(F.col(value).isNotNull())
             .groupBy(group, value)
             .agg(F.count("*").alias("occurrences"))
         )
-        self._blocks = SortedBlocks(counts, group, [F.asc(value)], F.col("occurrences"))
 
     def counts(self) -> DataFrame:
         """One row per group and value, with its ``occurrences``."""
-        return self._blocks.rows.select(self._group, self._value, "occurrences")
+        return self._counts
 
-    def describe(self, quantiles: Mapping[str, float], min_size: int = 1) -> DataFrame:
+    def describe(
+        self, quantiles: Mapping[str, float], min_size: int = 1, largest: int | None = None
+    ) -> DataFrame:
         """Per group of at least ``min_size``: ``group_size``, ``mean`` and each named quantile.
 
-        The quantile for p is interpolated linearly at position p * (n - 1) of the sorted values,
-        so 0 and 1 give the minimum and maximum.
+        With ``largest``, only for that many groups, where ties go by name. Groups are counted
+        first, and those that are not wanted are never sorted. The quantile for p is interpolated
+        linearly at position p * (n - 1) of the sorted values, so 0 and 1 give the extremes.
         """
         if not all(0 <= p <= 1 for p in quantiles.values()):
             raise ValueError(f"Quantiles must lie between 0 and 1, got {quantiles}.")
@@ -48,9 +53,16 @@ class Distribution:
             points = [(size - 1) * float(p) for p in quantiles.values()]
             return [side(point) for point in points for side in (F.floor, F.ceil)]
 
-        located = self._blocks.locate(neighbours, total=exact_sum(self._value, "occurrences"))
+        sizes = self._counts.groupBy(self._group).agg(F.sum("occurrences").alias("size"))
+        wanted = sizes.where(F.col("size") >= min_size)
+        if largest is not None:
+            wanted = top_rows(wanted, largest, F.desc("size"))
+        counts = join_group_stats(self._counts, materialize(wanted), self._group, "size")
+        blocks = SortedBlocks(
+            counts.drop("size"), self._group, [F.asc(self._value)], F.col("occurrences")
+        )
         return (
-            self._blocks.fetch(located.where(F.col("group_size") >= min_size))
+            blocks.fetch(blocks.locate(neighbours, total=exact_sum(self._value, "occurrences")))
             .groupBy(self._group, "group_size")
             .agg(
                 (F.max("total") / F.col("group_size")).alias("mean"),

@@ -12,11 +12,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.session import materialize
+from tallyworks.session import new_work_folder
 
 # A block holds at most 2**BLOCK_BITS rows.
 BLOCK_BITS = 14
 
+# Up to this many wanted blocks are named in a filter, so that the scan skips all others.
+_MOST_NAMED_BLOCKS = 10_000
+
 
 class SortedBlocks:
     """``rows`` sorted by ``group`` and ``order``, where a row takes up ``weight`` positions.
@@ -30,7 +33,10 @@ class SortedBlocks:
         # These ids rise along the sort. They depend on where Spark's sample happens to cut the
         # partitions, so they are stored once for every later step to agree on.
         numbered = rows.orderBy(group, *order).withColumn("_id", F.monotonically_increasing_id())
-        self.rows = materialize(numbered)
+        blocks = numbered.withColumn("_block", F.shiftright("_id", BLOCK_BITS))
+        folder = new_work_folder(rows.sparkSession, "sorted")
+        blocks.write.parquet(folder)
+        self._rows = rows.sparkSession.read.schema(blocks.schema).parquet(folder)
 
     def locate(self, positions: Callable[[Column], Sequence[Column]], **sums: Column) -> DataFrame:
         """One row per block that holds a wanted position, with the ``group_size``.
@@ -44,8 +50,7 @@ class SortedBlocks:
         totals = {"group_size": F.sum(self._weight), **sums}
         end = F.sum("group_size").over(blocks)
         spans = (
-            self._in_blocks()
-            .groupBy(self._group, "_block")
+            self._rows.groupBy(self._group, "_block")
             .agg(*(total.alias(name) for name, total in totals.items()))
             .select(
                 self._slot(),
@@ -65,9 +70,13 @@ class SortedBlocks:
         """The row at each position in ``located``, with its ``position`` and the group's totals."""
         passed = F.sum(self._weight).over(Window.partitionBy("_slot").orderBy("_id"))
         position, end = F.col("position"), F.col("_end")
+        rows, some = self._rows, located.limit(_MOST_NAMED_BLOCKS + 1).toArrow()
+        if len(some) <= _MOST_NAMED_BLOCKS:
+            named = {slot["_block"] for slot in some["_slot"].to_pylist()}
+            rows = rows.where(f"_block IN ({', '.join(map(str, named)) or 'NULL'})")
+            located = F.broadcast(rows.sparkSession.createDataFrame(some, located.schema))
         return (
-            self._in_blocks()
-            .select("*", self._slot())
+            rows.select("*", self._slot())
             .join(located, "_slot")
             .withColumn("_end", F.col("_start") + passed)
             .withColumn("position", F.explode("_wanted"))
@@ -75,9 +84,6 @@ class SortedBlocks:
             .drop("_slot", "_block", "_id", "_start", "_end", "_wanted")
         )
 
-    def _in_blocks(self) -> DataFrame:
-        return self.rows.withColumn("_block", F.shiftright("_id", BLOCK_BITS))
-
     def _slot(self) -> Column:
         """One group's part of one block. As a struct it is a valid join key for a null group."""
         return F.struct(self._group, "_block").alias("_slot")

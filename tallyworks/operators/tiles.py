@@ -44,8 +44,7 @@ def with_tiles(
     )
     blocks = SortedBlocks(stacked, "measure", [F.asc("value"), F.asc_nulls_last("key")], F.lit(1))
     # There are fewer located blocks, and fetched rows, than measures times tiles.
-    located = F.broadcast(blocks.locate(lambda size: tile_starts(size, tiles)))
-    firsts = blocks.fetch(located).collect()
+    firsts = blocks.fetch(blocks.locate(lambda size: tile_starts(size, tiles))).collect()
     return rows.withColumns(
         {
             name: tile_number(

@@ -34,7 +34,8 @@ def category_price_percentiles(
     prices: Distribution, *, min_listings: int = 50, limit: int = 15
 ) -> DataFrame:
     """Mean, exact quartiles and range of the list prices in the largest categories."""
-    categories = prices.describe({**QUARTILES, "minimum": 0, "maximum": 1}, min_listings).select(
+    figures = {**QUARTILES, "minimum": 0, "maximum": 1}
+    categories = prices.describe(figures, min_listings, largest=limit).select(
         "category",
         F.col("group_size").alias("product_count"),
         round_half_away("mean", 2).alias("avg_price"),
