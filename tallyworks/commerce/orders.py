@@ -7,8 +7,6 @@ key. The joins are outer joins; where an analysis keeps only matched rows, Spark
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +19,13 @@ PERSON = "customer_unique_id"
 
 
 def sales(
-    orders: DataFrame,
-    customers: DataFrame | None = None,
-    payments: DataFrame | None = None,
-    hot_customers: Sequence[str | None] | None = None,
+    orders: DataFrame, customers: DataFrame | None = None, payments: DataFrame | None = None
 ) -> DataFrame:
     """One row per delivered order, with the first day of its purchase ``month``.
 
     ``customers`` adds the customer's columns and ``has_customer``. ``payments`` adds ``paid``, the
     sum of the order's payments, and ``has_payment``. Each flag is true or null. The customer ids
-    with very many orders are found by sampling ``orders``, unless given as ``hot_customers``.
+    with very many orders are found by sampling ``orders``.
     """
     sold = orders.where(F.col("order_status") == DELIVERED).drop("order_status")
     sold = sold.withColumn("month", month_start("order_purchase_timestamp"))
@@ -39,7 +34,7 @@ def sales(
         sold = sold.join(totals.withColumn("has_payment", F.lit(True)), "order_id", "left")
     if customers is not None:
         known = customers.withColumn("has_customer", F.lit(True))
-        hot = hot_keys(orders, "customer_id") if hot_customers is None else hot_customers
+        hot = hot_keys(orders, "customer_id")
         sold = salted_join(sold, known, "customer_id", hot, "left", spread_by="order_id")
     return sold
 

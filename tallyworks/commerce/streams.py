@@ -2,21 +2,21 @@
 
 Both jobs keep their detail, per order or per buyer, in Spark's state store. A batch looks only at
 the orders or buyers that it touches, works out how their part in the summary has changed, and adds
-that difference to the stored summary. No batch reads earlier orders or payments again.
+that difference to the stored summary. No batch reads earlier rows of any table again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.commerce.orders import PERSON, dated, sales, to_known_buyers
 from tallyworks.commerce.tables import CUSTOMERS, ORDERS, PAYMENTS
 from tallyworks.functions.dates import calendar_months
 from tallyworks.functions.numeric import exact_sum
+from tallyworks.sources import files
 from tallyworks.sources.csv_export import CsvExport
-from tallyworks.streaming.jobs import Intake, hot_arriving_keys, read_arrivals, start_folding
+from tallyworks.streaming.jobs import Intake, Job
 from tallyworks.streaming.novelty import is_new_group, with_batch_time
 
 
@@ -27,15 +27,16 @@ def start_monthly_revenue(
     *,
     shop_orders: str,
     order_payments: str,
-) -> StreamingQuery:
+) -> Job:
     """Keep revenue and paid orders per purchase month, from two folders that fill independently.
 
     An order counts once it is known to be delivered and has a payment, whichever comes first. The
     two sides meet in one running total per order. A stream-stream join would instead keep every
     payment for ever, and send all those of one order to one task.
     """
-    orders = sales(read_arrivals(spark, CsvExport(ORDERS), shop_orders, intake))
-    payments = read_arrivals(spark, CsvExport(PAYMENTS), order_payments, intake)
+    job = Job(spark, location, intake)
+    orders = sales(job.arrivals(CsvExport(ORDERS), shop_orders))
+    payments = job.arrivals(CsvExport(PAYMENTS), order_payments)
     events = orders.select("order_id", "month", F.lit(True).alias("is_order")).unionByName(
         payments.select("order_id", "payment_value", F.lit(True).alias("is_payment")),
         allowMissingColumns=True,
@@ -48,7 +49,7 @@ def start_monthly_revenue(
     # Each batch carries the running totals of the orders it touches, along with its own events.
     batches = matched.unionByName(events, allowMissingColumns=True)
     schema = "month date, revenue double, order_count bigint"
-    return start_folding(batches, _add_revenue, schema, location, intake)
+    return job.fold(batches, _add_revenue, schema)
 
 
 def _order_totals(scope: str) -> list[Column]:
@@ -87,25 +88,40 @@ def start_cohort_retention(
     *,
     shop_orders: str,
     shop_customers: str,
-) -> StreamingQuery:
+) -> Job:
     """Keep active buyers per cohort and month index, from arriving orders and stored customers.
 
     When an older order turns up, all of that buyer's activity moves to the earlier cohort, and
-    cells that this empties are removed. Undated orders are left out, and so are those whose buyer
-    is not in the Parquet table ``shop_customers`` when the job starts.
+    cells that this empties are removed. Undated orders are left out, and an order counts once its
+    buyer is in the Parquet file or folder ``shop_customers``.
+
+    The customers are read once, into state that is keyed by their id. A batch of orders is reduced
+    to the months of each id and looks up just those, so no id is hot however often it orders.
     """
-    orders = read_arrivals(spark, CsvExport(ORDERS), shop_orders, intake)
-    customers = spark.read.schema(CUSTOMERS.schema).parquet(shop_customers)
-    hot = hot_arriving_keys(spark, CsvExport(ORDERS), shop_orders, intake, "customer_id")
+    job = Job(spark, location, intake)
+    orders = dated(sales(job.arrivals(CsvExport(ORDERS), shop_orders)))
+    customers = job.parquet_arrivals(CUSTOMERS.schema, files.as_glob(shop_customers))
+    matched = (
+        orders.select("customer_id", "month")
+        .unionByName(customers.select("customer_id", PERSON), allowMissingColumns=True)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.max(PERSON).alias(PERSON), F.collect_set("month").alias("months"))
+    )
+    active = job.relay("active_buyers", matched, _active_months, f"{PERSON} string, month date")
     # One grouping tells which of a buyer's months are new. The other, with a null month, lists all
     # their months, of which the calendar allows only so many however often they order.
     batches = (
-        with_batch_time(to_known_buyers(dated(sales(orders, customers, hot_customers=hot))))
+        with_batch_time(active)
         .groupingSets([[PERSON, "month"], [PERSON]], PERSON, "month")
         .agg(is_new_group().alias("is_new"), F.collect_set("month").alias("months"))
     )
     schema = "cohort_month date, month_index bigint, active_customers bigint"
-    return start_folding(batches, _move_buyers, schema, location, intake)
+    return job.fold(batches, _move_buyers, schema)
+
+
+def _active_months(customers: DataFrame) -> DataFrame:
+    return to_known_buyers(customers).select(PERSON, F.explode("months").alias("month"))
 
 
 def _move_buyers(cells: DataFrame, batch: DataFrame) -> DataFrame:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.players import valuation
 from tallyworks.players.ingest import PLAYERS_EXPORT
 from tallyworks.sources.results import result_path, write_result
-from tallyworks.streaming.jobs import Intake, read_arrivals, start_appending
+from tallyworks.streaming.jobs import Intake, Job
 
 
 def store_value_model(players: DataFrame, output: str) -> str:
@@ -20,15 +19,16 @@ def store_value_model(players: DataFrame, output: str) -> str:
 
 def start_valuation(
     spark: SparkSession, location: str, intake: Intake = Intake(), *, players: str, value_model: str
-) -> StreamingQuery:
+) -> Job:
     """Append a predicted value for each player who arrives with a rating, potential and age.
 
     ``value_model`` is the folder of the saved model, which the scouting report also writes. A
     player who has no market value yet gets a prediction but no residual.
     """
-    arriving = read_arrivals(spark, PLAYERS_EXPORT, players, intake)
+    job = Job(spark, location, intake)
+    arriving = job.arrivals(PLAYERS_EXPORT, players)
     scorable = arriving.dropna(subset=valuation.PREDICTORS)
     scores = valuation.with_valuation(scorable, spark.read.parquet(value_model)).select(
         "player_id", F.exp("predicted_log_value").alias("predicted_value_eur"), "residual"
     )
-    return start_appending(scores, location, intake)
+    return job.append(scores)

@@ -1,16 +1,19 @@
-"""Alerts on listings as they arrive."""
+"""Checks and alerts on listings as they arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
+from tallyworks.functions.numeric import exact_sum
 from tallyworks.pricing import spread
 from tallyworks.pricing.ingest import LISTINGS_EXPORT
 from tallyworks.session import materialize
 from tallyworks.sources.results import result_path, write_result
-from tallyworks.streaming.jobs import Intake, read_arrivals, start_appending
+from tallyworks.streaming.jobs import Intake, Job
 from tallyworks.streaming.novelty import first_arrivals
+from tallyworks.streaming.quarantine import read_verdicts, start_screening
+from tallyworks.streaming.store import read_stream_table
 
 
 def store_category_medians(listings: DataFrame, output: str) -> str:
@@ -27,15 +30,44 @@ def start_outlier_alerts(
     *,
     listings: str,
     category_medians: str,
-) -> StreamingQuery:
+) -> Job:
     """Append one alert for each outlier that arrives in ``listings``, however often it arrives.
 
     ``category_medians`` is the folder of stored medians, which the price report also writes. They
     are copied at the start, so the report may replace them meanwhile. Only outliers are remembered
     between batches, not every listing.
     """
+    job = Job(spark, location, intake)
     medians = materialize(spark.read.parquet(category_medians))
-    arriving = read_arrivals(spark, LISTINGS_EXPORT, listings, intake)
+    arriving = job.arrivals(LISTINGS_EXPORT, listings)
     outliers = spread.outlier_listings(arriving, medians)
     alerts = first_arrivals(outliers.drop("product_name", "brand"), "listing_id")
-    return start_appending(alerts, location, intake)
+    return job.append(alerts)
+
+
+def start_file_quarantine(
+    spark: SparkSession, location: str, intake: Intake = Intake(), *, listings: str
+) -> Job:
+    """Store the sound CSV files of the crawl, and set damaged ones aside without stopping."""
+    return start_screening(spark, location, intake, LISTINGS_EXPORT, listings)
+
+
+def file_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """Each file that :func:`start_file_quarantine` has seen, with totals of its stored rows."""
+    nulls = sum(F.col(name).isNull().cast("int") for name in LISTINGS_EXPORT.table.columns)
+    totals = {
+        "row_count": F.count("*"),
+        "null_count": F.sum(nulls),
+        "retail_total": exact_sum("retail_price"),
+    }
+    stored = read_stream_table(spark, location).groupBy("source_file")
+    stored = stored.agg(*(total.alias(name) for name, total in totals.items()))
+    return (
+        read_verdicts(spark, location)
+        .join(stored, "source_file", "left")
+        .select(
+            F.substring_index("source_file", "/", -1).alias("file_name"),
+            F.col("fault").isNull().alias("accepted"),
+            *(F.zeroifnull(name).alias(name) for name in totals),
+        )
+    )

@@ -20,7 +20,7 @@ CONVERSION_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # would be lost in a number, so such values stay text; so do runs of digits too long for a bigint.
 _WHOLE_PART = r"-?(0|[1-9]\d{0,17}|[1-8]\d{18})"
 _SHAPES = {
-    "bigint": rf"\A{_WHOLE_PART}\z",
+    "bigint": r"\A-?(0|[1-9]\d{0,18})\z",
     "double": rf"\A{_WHOLE_PART}(\.\d+)?([eE][+-]?\d+)?\z",
     "date": r"\A\d{4}-\d\d-\d\d\z",
     "timestamp_ntz": r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?\z",
@@ -33,18 +33,19 @@ def convert(text: Column, kind: str, header: str) -> Column:
     """``text`` as type ``kind``. Other text fails the job, naming the file and the column."""
     if kind == "string":
         return text
-    attempts = [text.try_cast(kind)]
-    if kind == "bigint":
-        # Spreadsheet and dataframe tools write whole numbers as 85.0.
-        attempts.append(F.regexp_replace(text, r"\.0*\z", "").try_cast(kind))
-    problem = F.format_string(
-        "Malformed record in %s: '%s' in column '%s' is not a %s",
-        SOURCE_FILE,
-        text,
-        F.lit(header),
-        F.lit(kind),
-    )
-    return F.coalesce(*attempts, F.when(text.isNotNull(), F.raise_error(problem)))
+    failure = F.when(text.isNotNull(), refusal(_complaint(text, kind, header)))
+    return F.coalesce(*_attempts(text, kind), failure)
+
+
+def try_convert(text: Column, kind: str, header: str) -> tuple[Column, Column]:
+    """``text`` as type ``kind``, and the fault if it is not one."""
+    value = F.coalesce(*_attempts(text, kind))
+    return value, F.when(text.isNotNull() & value.isNull(), _complaint(text, kind, header))
+
+
+def refusal(fault: Column) -> Column:
+    """Fails the job over a record, naming its file."""
+    return F.raise_error(F.format_string("Malformed record in %s: %s", SOURCE_FILE, fault))
 
 
 def infer_types(records: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -62,6 +63,18 @@ def infer_types(records: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     }
 
 
+def _attempts(text: Column, kind: str) -> list[Column]:
+    attempts = [text.try_cast(kind)]
+    if kind == "bigint":
+        # Spreadsheet and dataframe tools write whole numbers as 85.0.
+        attempts.append(F.regexp_replace(text, r"\.0*\z", "").try_cast(kind))
+    return attempts
+
+
+def _complaint(text: Column, kind: str, header: str) -> Column:
+    return F.format_string("'%s' in column '%s' is not a %s", text, F.lit(header), F.lit(kind))
+
+
 def _narrowest_rank(text: Column) -> Column:
     # Every shape begins with a digit or a minus sign, and those sort before the colon.
     rank = F.when(text.isNull(), None).when(text >= ":", _KINDS.index("string"))

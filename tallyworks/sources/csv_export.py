@@ -1,24 +1,30 @@
 """Reading CSV exports by their headers, exactly as written, and refusing what is malformed.
 
-A quick first pass over the raw lines finds each file's header, whether it was cut off inside a
-quoted field, and how it can be spread over tasks.
+Every file is read in the same way and held to the same rule, whatever its size and whether it is
+loaded or arrives in a stream. A record is sound if:
+
+- each field is either quoted as a whole, with its own quotes doubled, or holds no quote at all;
+- it has as many fields as the header;
+- it is valid in the export's encoding, and each value is valid for its column's type.
+
+Records may end in LF or CRLF, in any mix. Blank lines and repeats of the header are not records.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import quoted
 from tallyworks.sources import csv_lines, files
-from tallyworks.sources.conversion import SOURCE_FILE, convert, infer_types
+from tallyworks.sources.conversion import SOURCE_FILE, convert, infer_types, refusal, try_convert
 from tallyworks.sources.errors import SourceError
 from tallyworks.sources.tables import Table
 
@@ -27,36 +33,19 @@ LATIN_1 = "ISO-8859-1"
 # The texts that spreadsheet and dataframe tools write for a missing value.
 MISSING_VALUE_TEXTS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
+# The column that says what is wrong with a record. It is null for a sound one.
+FAULT = "_fault"
+
 _QUOTING = {
     "escape": '"',
     # Left unset this is the NUL character, which the parser then drops from quoted fields.
     "charToEscapeQuoteEscaping": '"',
-    "unescapedQuoteHandling": "RAISE_ERROR",
 }
 
-# Rejoining records is about four times the work of reading a file whole. It pays for a file that
-# is large, and more than four times one core's share of the load.
-_REJOINING_COST = 4
-_LARGE_FILE_BYTES = 1024**3
-
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
 _WELL_QUOTED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-class _Layout(NamedTuple):
-    """What the files that can share one scan have in common."""
-
-    headers: tuple[str, ...]
-    line_end: str
-    has_line_breaks: bool
-    too_big_for_a_task: bool
-
-    @property
-    def schema(self) -> str:
-        names = (header or f"_c{index}" for index, header in enumerate(self.headers))
-        return ", ".join(f"{quoted(name)} string" for name in names)
-
-
 @dataclass(frozen=True)
 class CsvExport:
     """How a table is laid out in its CSV files, which follow RFC 4180 and have a header row.
@@ -68,11 +57,9 @@ class CsvExport:
         missing_values: Texts that stand for null, besides the empty field.
         dropped: Columns that must be in the files and must not be loaded. Their absence is an
             error, because it suggests that they have been renamed.
-        infer: Keep undeclared columns too, and take all types from the values. This costs one
-            more pass over the files.
-        most_bytes_per_task: A file with quoted line breaks is read by a single task up to this
-            size. A larger one is split anyway, at the cost of a shuffle to rejoin its records. By
-            default that is done only for a file that would hold up the whole load.
+        keep_extra: Keep undeclared columns too, typed by their values. If there are any, this
+            costs one more pass over the files.
+        infer: Like ``keep_extra``, but type the declared columns by their values as well.
     """
 
     table: Table
@@ -80,8 +67,8 @@ class CsvExport:
     encoding: str = "UTF-8"
     missing_values: Sequence[str] = ()
     dropped: Sequence[str] = ()
+    keep_extra: bool = False
     infer: bool = False
-    most_bytes_per_task: int | None = None
 
     def header(self, column: str) -> str:
         """The header under which ``column`` is exported."""
@@ -92,125 +79,106 @@ class CsvExport:
 
         Missing files and columns fail at once; a malformed record fails the job that reads it.
         """
-        return self.read_files(spark, self._files(spark, path))
+        if paths := files.list_files(spark, path):
+            return self.read_files(spark, paths)
+        raise SourceError(f"No files for table {self.table.name} at {path}")
 
-    def read_files(self, spark: SparkSession, listed: list[str]) -> DataFrame:
-        """Like :meth:`read`, for some of the files that ``files.list_files`` gave."""
-        scans = [
-            self._wanted_text(layout, self._scan(spark, layout, paths))
-            for layout, paths in self._layouts(spark, listed).items()
-        ]
-        return self._typed(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans))
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """Like :meth:`read`, for one or more paths in the form of ``files.plain_path``."""
+        records, refused = self._records(spark, paths)
+        if refused:
+            raise SourceError(" ".join(min(refused.items())))
+        records = records.where(F.when(F.isnull(FAULT), True).otherwise(refusal(F.col(FAULT))))
+        return records.select(
+            [convert(*column).alias(name) for name, column in self._columns(records).items()]
+        )
 
-    def read_stream(self, spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-        """The records of the files that arrive in ``folder``, with the file stream's ``options``.
+    def inspect_files(
+        self, spark: SparkSession, paths: Sequence[str]
+    ) -> tuple[DataFrame, dict[str, str]]:
+        """Like :meth:`read_files`, but report faults where that would fail.
 
-        One file must be there already. A later file whose header differs from it fails the stream.
+        Returns the records, each with its source file and ``FAULT``, and the fault of each file
+        that could not be read at all.
         """
-        (layout,) = self._layouts(spark, self._files(spark, folder)[:1])
-        options |= self._reader_options(layout) | {"multiLine": True, "enforceSchema": False}
-        records = spark.readStream.options(**options).csv(folder, schema=layout.schema)
-        return self._typed(self._wanted_text(layout, _with_source_file(records)))
-
-    def _files(self, spark: SparkSession, path: str) -> list[str]:
-        if paths := files.list_files(spark, path):
-            return paths
-        raise SourceError(f"No files for table {self.table.name} at {path}")
-
-    def _layouts(self, spark: SparkSession, paths: list[str]) -> dict[_Layout, list[str]]:
-        """Group the files by layout, as Spark would bind all of them to the first one's header."""
-        outlines = {
-            files.plain_path(outline[SOURCE_FILE]): outline
-            for outline in csv_lines.outline_files(spark, paths).collect()
-        }
-        most_bytes = self._most_bytes(spark, sum(outline.size for outline in outlines.values()))
-        grouped = defaultdict(list)
-        for file in paths:
-            if file not in outlines:
-                raise SourceError(f"{file} is empty")
-            grouped[self._checked_layout(file, outlines[file], most_bytes)].append(file)
-        return grouped
-
-    def _most_bytes(self, spark: SparkSession, total_bytes: int) -> int:
-        if self.most_bytes_per_task is not None:
-            return self.most_bytes_per_task
-        share = total_bytes // spark.sparkContext.defaultParallelism
-        return max(_LARGE_FILE_BYTES, _REJOINING_COST * share)
-
-    def _checked_layout(self, file: str, outline: Row, most_bytes: int) -> _Layout:
-        header_row, carriage_return, rest = outline.first_line.partition(b"\r")
-        if rest or len(header_row) == csv_lines.LONGEST_HEADER_BYTES:
-            raise SourceError(f"{file} does not begin with a header row that ends in LF or CRLF")
-        headers = tuple(next(csv.reader([header_row.decode(self.encoding, errors="replace")])))
+        records, refused = self._records(spark, paths)
+        tried = {name: try_convert(*column) for name, column in self._columns(records).items()}
+        values = (value.alias(name) for name, (value, _) in tried.items())
+        fault = F.coalesce(FAULT, *(fault for _, fault in tried.values()))
+        return records.select(*values, SOURCE_FILE, fault.alias(FAULT)), refused
+
+    def _records(
+        self, spark: SparkSession, paths: Sequence[str]
+    ) -> tuple[DataFrame, dict[str, str]]:
+        """The wanted fields as text, from one scan for each header, and the refused files."""
+        refused, scans = dict.fromkeys(paths, "is empty"), []
+        outlines = csv_lines.outline_files(spark, paths).collect()
+        for outline in sorted(outlines, key=lambda outline: min(outline.files)):
+            alike = sorted(map(files.plain_path, outline.files))
+            fault = self._file_fault(outline)
+            refused |= dict.fromkeys(alike, fault)
+            if not fault:
+                records = csv_lines.read_records(spark, alike, outline.has_line_breaks)
+                scans.append(self._fields(outline.header, records))
+        if not scans:
+            blanks = dict.fromkeys([*self.table.columns, SOURCE_FILE, FAULT], F.lit(""))
+            scans.append(spark.range(0).select().withColumns(blanks))
+        records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+        return records, {path: fault for path, fault in refused.items() if fault}
+
+    def _headers(self, line: bytes) -> list[str]:
+        return next(csv.reader([line.decode(self.encoding, errors="replace")]))
+
+    def _file_fault(self, outline: Row) -> str | None:
+        if b"\r" in outline.header or len(outline.header) == csv_lines.LONGEST_HEADER_BYTES:
+            return "does not begin with a header row that ends in LF or CRLF"
+        headers = self._headers(outline.header)
         required = map(self.header, [*self.table.columns, *self.dropped])
         if missing := [header for header in required if header not in headers]:
-            raise SourceError(f"{file} lacks the columns {', '.join(missing)}")
+            return f"lacks the columns {', '.join(missing)}"
         counts = Counter(header.lower() for header in headers if header)
         if repeated := [header for header, count in counts.items() if count > 1]:
-            raise SourceError(f"{file} repeats the columns {', '.join(repeated)}")
-        if outline.odd_lines % 2:
-            raise SourceError(f"Malformed record in {file}: a quote is never closed")
-        too_big = outline.splits > 1 and outline.size > most_bytes
-        return _Layout(headers, "\r\n" if carriage_return else "\n", outline.odd_lines > 0, too_big)
-
-    def _scan(self, spark: SparkSession, layout: _Layout, paths: list[str]) -> DataFrame:
-        """Every field of the files as text under its header, and the file that it came from."""
-        if layout.has_line_breaks and layout.too_big_for_a_task:
-            return self._parse(layout, csv_lines.read_records(spark, paths))
-        reader = spark.read.options(**self._reader_options(layout))
-        return _with_source_file(reader.csv(list(map(files.escape_glob, paths)), layout.schema))
-
-    def _reader_options(self, layout: _Layout) -> dict[str, str | bool]:
-        return {
-            **_QUOTING,
-            "header": True,
-            "encoding": self.encoding,
-            "multiLine": layout.has_line_breaks,
-            # Left to detect the line end, the parser rewrites line breaks inside quoted fields.
-            "lineSep": layout.line_end,
-            "mode": "FAILFAST",
-            # Only a record that is split in full shows whether it has too few or too many fields.
-            "columnPruning": False,
-        }
+            return f"repeats the columns {', '.join(repeated)}"
+        return "has a quote that is never closed" if outline.is_cut_off else None
 
-    def _parse(self, layout: _Layout, records: DataFrame) -> DataFrame:
-        """Split rejoined records into fields, as strictly as the CSV reader does."""
-        text = F.decode("record", self.encoding)
-        if layout.line_end == "\r\n":
-            text = F.regexp_replace(text, r"\r\z", "")
-        parsed = F.from_csv("text", f"{layout.schema}, _corrupt_record string", _QUOTING)
-        refusal = F.raise_error(F.concat(F.lit("Malformed record in "), SOURCE_FILE))
-        fields = F.when(F.col("text").rlike(_WELL_QUOTED_RECORD), parsed).otherwise(refusal)
-        return (
-            records.withColumn("text", text)
-            .where(F.col("text") != "")
-            # Through a generator each record is parsed once, not once for every use of a field.
-            .select(F.inline(F.array(fields)), SOURCE_FILE)
-            .where(F.when(F.isnull("_corrupt_record"), True).otherwise(refusal))
+    def _fields(self, header_line: bytes, records: DataFrame) -> DataFrame:
+        """The fields that are to be loaded, under their column names, with missing values null."""
+        headers, record, text = self._headers(header_line), F.col("record"), F.col("text")
+        is_utf8 = codecs.lookup(self.encoding).name == "utf-8"
+        decoded = record.cast("string") if is_utf8 else F.decode(record, self.encoding)
+        schema = "".join(f"field{place} string, " for place in range(len(headers)))
+        parsed = F.from_csv(text, f"{schema}_corrupt_record string", _QUOTING)
+        misquoted = text.contains('"') & ~text.rlike(_WELL_QUOTED_RECORD)
+        fault = (
+            F.when(~F.is_valid_utf8(text), "it is not valid UTF-8")
+            .when(misquoted, "a quote is out of place")
+            .when(F.isnotnull("_corrupt_record"), f"it does not have {len(headers)} fields")
         )
 
-    def _wanted_text(self, layout: _Layout, records: DataFrame) -> DataFrame:
-        """The fields that are to be loaded, under their column names, with missing values null."""
         wanted = list(self.table.columns)
-        if self.infer:
+        if self.keep_extra or self.infer:
             names = {header: name for name, header in self.headers.items()}
-            found = (names.get(header, header) for header in layout.headers if header)
+            found = (names.get(header, header) for header in headers if header)
             wanted = [name for name in found if name not in self.dropped]
-        texts = [F.col(quoted(self.header(name))) for name in wanted]
+        fields = [F.col(f"field{headers.index(self.header(name))}") for name in wanted]
         if self.missing_values:
             missing = F.lit(list(self.missing_values))
-            texts = [F.when(~F.array_contains(missing, text), text) for text in texts]
-        return records.select(*texts, SOURCE_FILE).toDF(*wanted, SOURCE_FILE)
-
-    def _typed(self, records: DataFrame) -> DataFrame:
-        columns = [name for name in records.columns if name != SOURCE_FILE]
-        kinds = {**self.table.columns, **(infer_types(records, columns) if self.infer else {})}
-        typed = (
-            convert(F.col(quoted(name)), kinds.get(name, "string"), self.header(name))
-            for name in columns
+            fields = [F.when(~F.array_contains(missing, value), value) for value in fields]
+        return (
+            records.where(~record.isin(b"", header_line))
+            .withColumn("text", decoded)
+            # Through a generator each record is parsed once, not once for every use of a field.
+            .select(F.inline(F.array(parsed)), text, SOURCE_FILE)
+            .select(*fields, SOURCE_FILE, fault)
+            .toDF(*wanted, SOURCE_FILE, FAULT)
         )
-        return records.select(*typed).toDF(*columns)
 
-
-def _with_source_file(records: DataFrame) -> DataFrame:
-    return records.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    def _columns(self, records: DataFrame) -> dict[str, tuple[Column, str, str]]:
+        """The text, the type and the header of each column."""
+        names = [name for name in records.columns if name not in (SOURCE_FILE, FAULT)]
+        untyped = [name for name in names if self.infer or name not in self.table.columns]
+        kinds = {**self.table.columns, **(infer_types(records, untyped) if untyped else {})}
+        return {
+            name: (F.col(quoted(name)), kinds.get(name, "string"), self.header(name))
+            for name in names
+        }

@@ -1,15 +1,16 @@
-"""CSV files seen as plain lines, which Spark can read in parallel however they are quoted.
+"""Finding the records of CSV files among their lines, which Spark reads in parallel at any size.
 
-Spark's CSV reader gives a whole file to one task if quoted fields may hold line breaks. Counting
-quotes avoids that. Quotes come in pairs, so a line with an odd number of them is the first or the
-last of a record that runs over several lines.
+Spark's CSV file source gives a whole file to one task if quoted fields may hold line breaks.
+Counting quotes avoids that. Quotes come in pairs, so a line with an odd number of them is the first
+or the last of a record that runs over several lines. Nothing is decoded here, so this serves any
+encoding that agrees with ASCII.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.sources import files
@@ -19,26 +20,37 @@ LONGEST_HEADER_BYTES = 64 * 1024
 
 
 def outline_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per non-empty file: its ``size``, ``splits``, ``odd_lines`` and ``first_line``."""
+    """The non-empty ``files``, grouped by ``header``, ``has_line_breaks`` and ``is_cut_off``."""
     first_line = F.min_by("line", F.when(F.col("split") == 0, F.col("position")))
     return (
         _read_lines(spark, paths)
-        .groupBy(SOURCE_FILE, "size")
+        .groupBy(SOURCE_FILE)
         .agg(
-            F.size(F.collect_set("split")).alias("splits"),
-            F.sum("odd").alias("odd_lines"),
-            F.substring(first_line.cast("binary"), 1, LONGEST_HEADER_BYTES).alias("first_line"),
+            F.substring(_without_line_end(first_line), 1, LONGEST_HEADER_BYTES).alias("header"),
+            (F.sum("odd") > 0).alias("has_line_breaks"),
+            (F.sum("odd") % 2 == 1).alias("is_cut_off"),
+            # With a set among the aggregates, Spark hashes the lines where it would sort them.
+            F.collect_set(SOURCE_FILE).alias("files"),
         )
+        .groupBy("header", "has_line_breaks", "is_cut_off")
+        .agg(F.flatten(F.collect_list("files")).alias("files"))
     )
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The bytes of each ``record`` below the header, with its line breaks put back.
+def read_records(spark: SparkSession, paths: Sequence[str], has_line_breaks: bool) -> DataFrame:
+    """The bytes of each ``record``, headers included, without its final LF or CRLF."""
+    lines = _read_lines(spark, paths)
+    if has_line_breaks:
+        lines = _rejoined(lines)
+    return lines.select(SOURCE_FILE, _without_line_end(F.col("line")).alias("record"))
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record back together.
 
     The number of odd lines before a line tells which record it continues, if any. That number is
     summed first over a file's splits and then within each split, so no task sees a whole file.
     """
-    lines = _read_lines(spark, paths)
     in_file = Window.partitionBy(SOURCE_FILE).orderBy("split")
     splits = (
         lines.groupBy(SOURCE_FILE, "split")
@@ -48,11 +60,8 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     in_split = Window.partitionBy(SOURCE_FILE, "split").orderBy("position")
     # The files are scanned twice. Should Spark ever cut them differently, no line may go missing.
     before_split = F.coalesce("before", F.raise_error("The files were split anew; load again."))
-    placed = (
-        lines.join(splits, [SOURCE_FILE, "split"], "left")
-        .withColumn("before", before_split + F.sum("odd").over(in_split) - F.col("odd"))
-        .withColumn("is_header", (F.col("split") == 0) & (F.row_number().over(in_split) == 1))
-        .where(~F.col("is_header"))
+    placed = lines.join(splits, [SOURCE_FILE, "split"], "left").withColumn(
+        "before", before_split + F.sum("odd").over(in_split) - F.col("odd")
     )
     is_whole = (F.col("before") % 2 == 0) & (F.col("odd") == 0)
     pieces = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
@@ -61,18 +70,21 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .groupBy(SOURCE_FILE, F.shiftright("before", 1))
         .agg(F.array_join(pieces, "\n").alias("line"))
     )
-    record = [SOURCE_FILE, F.col("line").cast("binary").alias("record")]
-    return placed.where(is_whole).select(record).unionByName(rejoined.select(record))
+    kept = [SOURCE_FILE, "line"]
+    return placed.where(is_whole).select(kept).union(rejoined.select(kept))
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines are not decoded, so this serves any encoding that agrees with ASCII."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return spark.read.text(list(map(files.escape_glob, paths)), lineSep="\n").select(
         F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
         (quotes % 2).alias("odd"),
     )
+
+
+def _without_line_end(line: Column) -> Column:
+    length = F.octet_length(line) - line.endswith("\r").cast("int")
+    return F.substring(line.cast("binary"), 1, length)

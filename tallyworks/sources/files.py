@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,16 +27,47 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(map(plain_path, listing.inputFiles()))
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of every file under a file, folder or glob, also of those hidden from Spark."""
+    file_system, target = _resolve(spark, path)
+    sizes, pending = {}, list(file_system.globStatus(target) or ())
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            pending += file_system.listStatus(status.getPath())
+        else:
+            sizes[status.getPath().toString()] = status.getLen()
+    return sizes
+
+
+def matching_names(spark: SparkSession, glob: str) -> list[str]:
+    """The names of the files and folders that a glob matches."""
+    file_system, target = _resolve(spark, glob)
+    return sorted(status.getPath().getName() for status in file_system.globStatus(target) or ())
+
+
 def plain_path(uri: str) -> str:
     """One spelling for the file URIs that Spark reports, which its readers take back as a path."""
     return unquote(uri.replace(":///", ":/", 1))
 
 
+def plain_paths(uris: Column) -> Column:
+    """:func:`plain_path` for a column."""
+    escaped = F.replace(uris, F.lit("+"), F.lit("%2B"))
+    return F.url_decode(F.replace(escaped, F.lit(":///"), F.lit(":/")))
+
+
 def escape_glob(path: str) -> str:
     """Make a listed file safe to hand back to a reader, which takes every path for a glob."""
     return "".join("\\" + char if char in "\\*?[]{}" else char for char in path)
 
 
+def as_glob(path: str) -> str:
+    """A glob for just this file or folder. A stream takes a single file only in that form."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or under ``path``."""
     file_system, target = _resolve(spark, path)
@@ -60,13 +93,26 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a new small file that readers see either whole or not at all."""
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    write_text(spark, draft, text)
-    file_system, target = _resolve(spark, f"{folder}/{name}")
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Create a new file or folder that readers see either whole or not at all.
+
+    ``write`` is given the path of a hidden draft, which is renamed once it is complete.
+    """
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write(draft)
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name, which must not be taken."""
+    file_system, target = _resolve(spark, path)
     if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
-        raise FileExistsError(f"{folder}/{name} was written by someone else.")
+        raise FileExistsError(f"{path} was written by someone else.")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """:func:`publish` a small UTF-8 file."""
+    publish(spark, path, lambda draft: write_text(spark, draft, text))
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:

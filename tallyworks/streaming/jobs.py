@@ -1,17 +1,16 @@
-"""Reading arriving files, and starting the query that stores what comes of them."""
+"""Reading arriving files, and running the queries that store what comes of them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.joins import hot_keys
-from tallyworks.session import preferred_settings
+from tallyworks.session import changed_settings, preferred_settings
 from tallyworks.sources import files
 from tallyworks.sources.conversion import CONVERSION_SETTINGS
 from tallyworks.sources.csv_export import CsvExport
@@ -26,6 +25,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -36,99 +38,175 @@ class Intake:
         interval: How often to look for new files, such as ``"1 minute"``. Without it the job works
             through the files that are there and then stops, which suits a scheduler.
         csv: The files are the source's own CSV exports. Otherwise they are Parquet.
+        state_partitions: How many tasks share the job's state; by default the session's shuffle
+            partitions. The first start fixes it for good, so choose it for the state to come.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
     csv: bool = False
+    state_partitions: int | None = None
 
 
-def read_arrivals(spark: SparkSession, export: CsvExport, folder: str, intake: Intake) -> DataFrame:
-    """The files that arrive in ``folder``, as a stream with the schema of the export's table.
-
-    Columns outside that schema, such as personal data, are dropped as the files are read.
-    """
-    # By default Spark passes over a file whose timestamp is a week behind the newest one's.
-    options = {"maxFilesPerTrigger": intake.files_per_batch, "maxFileAge": "36500d"}
-    if intake.csv:
-        return export.read_stream(spark, folder, **options)
-    return spark.readStream.schema(export.table.schema).options(**options).parquet(folder)
-
-
-def hot_arriving_keys(
-    spark: SparkSession, export: CsvExport, folder: str, intake: Intake, key: str
-) -> list[Any]:
-    """The hot values of ``key``. A stream cannot be sampled, so one batch of files stands in."""
-    last = files.list_files(spark, folder)[-intake.files_per_batch :]
-    if not last:
-        return []
-    if intake.csv:
-        return hot_keys(export.read_files(spark, last), key)
-    return hot_keys(spark.read.parquet(*map(files.escape_glob, last)), key)
-
-
-def start_appending(rows: DataFrame, location: str, intake: Intake) -> StreamingQuery:
-    """Append each row of the stream to the table at ``location`` exactly once."""
-    return _start(rows, location, intake, StoredTable.add, rows.schema)
-
-
-def start_upserting(
-    rows: DataFrame, keys: Sequence[str], location: str, intake: Intake, *, has_copies: bool = False
-) -> StreamingQuery:
-    """Keep the newest row for each key in the table at ``location``.
+class Job:
+    """The streaming queries that together keep the table at ``location`` current.
 
-    An aggregate by ``keys`` gives one row per key and batch. For other streams set ``has_copies``.
+    Most jobs are one query. Work that Spark cannot do within it, such as reading CSV under the
+    rules of a load, is an earlier query that relays its result as Parquet files. Once started, a
+    job is awaited and stopped like a single ``StreamingQuery``.
     """
 
-    def upsert(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        table.add(batch.dropDuplicates(list(keys)) if has_copies else batch, batch_id)
-
-    return _start(rows, location, intake, upsert, rows.schema, keys)
-
-
-def start_folding(
-    rows: DataFrame,
-    fold: Callable[[DataFrame, DataFrame], DataFrame],
-    schema: str,
-    location: str,
-    intake: Intake,
-) -> StreamingQuery:
-    """Keep a small summary at ``location``, replacing it by ``fold(summary, batch)`` each batch."""
-
-    def update(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        table.replace_all(fold(table.read(), batch), batch_id)
-
-    return _start(rows, location, intake, update, StructType.fromDDL(schema))
-
-
-def _start(
-    rows: DataFrame,
-    location: str,
-    intake: Intake,
-    store: Callable[[StoredTable, DataFrame, int], None],
-    schema: StructType,
-    keys: Sequence[str] = (),
-) -> StreamingQuery:
-    spark = rows.sparkSession
-    table = StoredTable(spark, location)
-    table.ensure_created(schema, keys)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            # The table needs nothing, but the batch must still run for its state to be saved.
-            batch.write.save(format="noop", mode="append")
-        else:
-            store(table, batch, batch_id)
-
-    trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
-    # Every partition has a state store that every batch must commit, so one per core is plenty.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    # A query takes a copy of the session's settings as it starts.
-    with preferred_settings(spark, _STATE_SETTINGS | CONVERSION_SETTINGS | partitions):
-        return (
-            rows.writeStream.outputMode("update")
-            .foreachBatch(handle)
-            .option("checkpointLocation", f"{location}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+    def __init__(self, spark: SparkSession, location: str, intake: Intake):
+        self._spark = spark
+        self._location = location
+        self._intake = intake
+        self._partitions = intake.state_partitions or int(spark.conf.get(_PARTITIONS_SETTING))
+        self._queries: list[StreamingQuery] = []
+
+    def arrivals(self, export: CsvExport, folder: str) -> DataFrame:
+        """The rows that arrive in ``folder``, as a stream with the schema of the export's table.
+
+        Columns outside that schema, such as personal data, are dropped as the files are read. A
+        malformed CSV file stops the job before any row of its batch counts; mend it and restart.
+        """
+        if not self._intake.csv:
+            return self.parquet_arrivals(export.table.schema, folder)
+
+        def load(batch: DataFrame) -> DataFrame:
+            paths = arrived_paths(batch)
+            if not paths:
+                return self._spark.createDataFrame([], export.table.schema)
+            return export.read_files(batch.sparkSession, paths)
+
+        return self.relay(export.table.name, self.file_arrivals(folder), load, export.table.schema)
+
+    def parquet_arrivals(self, schema: str, path: str) -> DataFrame:
+        """The rows of the Parquet files that arrive in a folder or under a glob."""
+        return self._source("parquet", schema, path)
+
+    def file_arrivals(self, folder: str) -> DataFrame:
+        """The files that arrive in ``folder``, unread. Spark passes over those of no length."""
+        arriving = self._source("binaryFile", _FILE_SCHEMA, folder, recursiveFileLookup=True)
+        return arriving.select("_metadata.file_path")
+
+    def relay(
+        self, name: str, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame], schema: str
+    ) -> DataFrame:
+        """Pass each batch of ``rows`` through ``prepare``, exactly once, into a new stream.
+
+        A job without an interval finishes this step here, before it starts the next.
+        """
+        folder = f"{self._location}/relays/{name}"
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            target = f"{folder}/batch-{batch_id:010d}"
+            if files.exists(self._spark, target):
+                _run_for_its_state(batch)
+            else:
+                files.publish(self._spark, target, prepare(batch).write.parquet)
+
+        self._start(rows, handle, f"{folder}/checkpoint")
+        if not self._intake.interval:
+            self._queries.pop().awaitTermination()
+        # One batch may write a file per partition, and the next step must keep up with that.
+        most_files = max(self._intake.files_per_batch, self._partitions)
+        return self._source("parquet", schema, f"{folder}/batch-*", maxFilesPerTrigger=most_files)
+
+    def append(self, rows: DataFrame) -> Job:
+        """Append each row of the stream to the table exactly once."""
+        return self._maintain(rows, StoredTable.add, rows.schema)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], *, has_copies: bool = False) -> Job:
+        """Keep the newest row for each key in the table.
+
+        An aggregate by ``keys`` gives one row per key and batch. Otherwise set ``has_copies``.
+        """
+
+        def merge(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
+            table.add(batch.dropDuplicates(list(keys)) if has_copies else batch, batch_id)
+
+        return self._maintain(rows, merge, rows.schema, keys)
+
+    def fold(
+        self, rows: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame], schema: str
+    ) -> Job:
+        """Keep a small summary, replacing it by ``fold(summary, batch)`` each batch."""
+
+        def update(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
+            table.replace_all(fold(table.read(), batch), batch_id)
+
+        return self._maintain(rows, update, StructType.fromDDL(schema))
+
+    def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> Job:
+        """Give each batch and its number to ``handle``. After a stop, the last may come again."""
+        self._start(rows, handle, f"{self._location}/checkpoint")
+        return self
+
+    def awaitTermination(self) -> None:
+        """Wait until the job ends. If one of its queries fails, stop the others and raise."""
+        try:
+            while not any(query.awaitTermination(1) for query in self._queries):
+                pass
+        finally:
+            self.stop()
+
+    def processAllAvailable(self) -> None:
+        """Wait until all files that have arrived so far are in the table."""
+        for query in self._queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop the job. It can be started again at its location."""
+        for query in self._queries:
+            query.stop()
+
+    @property
+    def lastProgress(self) -> StreamingQueryProgress | None:
+        """The latest batch that reached the table."""
+        return self._queries[-1].lastProgress
+
+    def _source(self, kind: str, schema: str, path: str, **options: int) -> DataFrame:
+        # By default Spark passes over a file whose timestamp is a week behind the newest one's.
+        limits = {"maxFilesPerTrigger": self._intake.files_per_batch, "maxFileAge": "36500d"}
+        return self._spark.readStream.load(path, kind, schema, **limits | options)
+
+    def _maintain(
+        self,
+        rows: DataFrame,
+        store: Callable[[StoredTable, DataFrame, int], None],
+        schema: StructType,
+        keys: Sequence[str] = (),
+    ) -> Job:
+        table = StoredTable(self._spark, self._location)
+        table.ensure_created(schema, keys)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if table.has_batch(batch_id):
+                _run_for_its_state(batch)
+            else:
+                store(table, batch, batch_id)
+
+        return self.for_each_batch(rows, handle)
+
+    def _start(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
+    ) -> None:
+        interval = self._intake.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        # A query takes a copy of the session's settings as it starts.
+        with (
+            preferred_settings(self._spark, _STATE_SETTINGS | CONVERSION_SETTINGS),
+            changed_settings(self._spark, {_PARTITIONS_SETTING: str(self._partitions)}),
+        ):
+            self._queries.append(writer.start(checkpointLocation=checkpoint))
+
+
+def arrived_paths(batch: DataFrame) -> list[str]:
+    """The files in a batch of :meth:`Job.file_arrivals`, which are at most ``files_per_batch``."""
+    return sorted(files.plain_path(path) for (path,) in batch.collect())
+
+
+def _run_for_its_state(batch: DataFrame) -> None:
+    """A batch whose result is stored already must still run, for its state to be saved."""
+    batch.write.save(format="noop", mode="append")

@@ -1,31 +1,30 @@
 """The Parquet table that a stream maintains.
 
-A batch writes only its own rows, to a new folder, and then publishes a small version file that
-lists the folders making up the table. A stop at any point therefore leaves the previous version
-whole, and the cost of a batch does not grow with the table. No file is ever changed or deleted;
-folders that the newest version does not list are not read again and may be expired.
+A batch writes new files and then publishes a small version file that lists all files of the table.
+A stop at any point therefore leaves the previous version whole. The listed files hold exactly the
+table's rows, so reading them is a plain scan. No file is ever changed or deleted; data files that
+the newest version does not list are not read again and may be expired.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.session import materialize
 from tallyworks.sources import files
 from tallyworks.sources.errors import SourceError
 
-_BATCH = "_batch_id"
-
-# Changes are merged into a new snapshot when, at one of these checks, they have grown to this
-# share of the old one. Each row is thus rewritten only a few times, however large the table gets.
-_CHANGES_BETWEEN_CHECKS = 16
-_MERGE_AT_SHARE = 0.25
+# Once there are this many small files, the next batch takes their rows into its own files.
+_MOST_SMALL_FILES = 32
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -33,8 +32,7 @@ class _Version:
     schema: dict
     keys: Sequence[str]
     batch_id: int = -1
-    snapshot: str | None = None
-    changes: Sequence[str] = ()
+    file_sizes: Mapping[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -43,10 +41,11 @@ class StoredTable:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location
-        versions = files.list_files(spark, f"{location}/versions")
-        self._version = (
-            _Version(**json.loads(files.read_text(spark, versions[-1]))) if versions else None
-        )
+        self._version_count = self._count_versions()
+        self._version = None
+        if self._version_count:
+            text = files.read_text(spark, self._version_path(self._version_count - 1))
+            self._version = _Version(**json.loads(text))
 
     def ensure_created(self, schema: StructType, keys: Sequence[str] = ()) -> None:
         """Start an empty table unless there is one. With ``keys``, it keeps one row per key."""
@@ -59,19 +58,7 @@ class StoredTable:
         """The table's rows. Later batches do not change what the returned frame holds."""
         if self._version is None:
             raise SourceError(f"No stream has been started at {self._location}")
-        keys, snapshot, changes = self._version.keys, self._version.snapshot, self._version.changes
-        if not keys or not changes:
-            return self._scan([*filter(None, [snapshot]), *changes]).drop(_BATCH)
-        # A key occurs at most once per batch, so this window stays small for the hottest key.
-        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_BATCH)))
-        changed = self._scan(changes)
-        newest = changed.withColumn(_BATCH, age).where(F.col(_BATCH) == 1)
-        if snapshot:
-            changed_keys = changed.select(F.struct(*keys).alias("_key"))
-            is_changed = F.struct(*keys) == F.col("_key")
-            unchanged = self._scan([snapshot]).join(changed_keys, is_changed, "left_anti")
-            newest = newest.unionByName(unchanged)
-        return newest.drop(_BATCH)
+        return self._scan(self._version.file_sizes)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch is stored already. After a stop, Spark may offer the last one again."""
@@ -83,43 +70,66 @@ class StoredTable:
         return batch_id == self._version.batch_id
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch that has at most one row per key. Each replaces any row with its key."""
-        changes = [*self._version.changes, self._write(rows, "changes", batch_id)]
-        self._publish(replace(self._version, batch_id=batch_id, changes=changes))
-        if len(changes) % _CHANGES_BETWEEN_CHECKS == 0 and self._worth_merging():
-            self.replace_all(self.read(), batch_id)
+        """Store a batch that has at most one row per key. Each replaces any row with its key.
+
+        Files hold ranges of keys, and only those that have one of the batch's keys are rewritten.
+        """
+        keys, sizes = self._version.keys, self._version.file_sizes
+        small = {name for name, size in sizes.items() if size < _SMALL_FILE_BYTES}
+        rewritten = small if len(small) >= _MOST_SMALL_FILES else set()
+        if keys:
+            rows = materialize(rows)
+            arriving = rows.select(F.struct(*keys).alias("_key"))
+            same_key = F.struct(*keys) == F.col("_key")
+            if sizes:
+                hit = self._within_range_of(rows).join(arriving, same_key, "left_semi")
+                rewritten |= {name for (name,) in hit.select("_file").distinct().collect()}
+            staying = self._scan(rewritten).join(arriving, same_key, "left_anti")
+            rows = staying.unionByName(rows).orderBy(*keys)
+        elif rewritten:
+            rows = self._scan(rewritten).unionByName(rows).hint("rebalance")
+        self._commit(rows, batch_id, {name: sizes[name] for name in sizes.keys() - rewritten})
 
     def replace_all(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
-        snapshot = self._write(rows, "snapshot", batch_id)
-        self._publish(replace(self._version, batch_id=batch_id, snapshot=snapshot, changes=[]))
-
-    def _worth_merging(self) -> bool:
-        def size(folder: str | None) -> int:
-            return files.size_in_bytes(self._spark, self._path(folder)) if folder else 0
+        self._commit(rows, batch_id, {})
+
+    def _within_range_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could share a key with ``rows``. Parquet skips the other ranges."""
+        first = F.col(self._version.keys[0])
+        lowest, highest = rows.agg(F.min(first), F.max(first)).first()
+        stored = self.read().withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
+        return stored.where(first.isNull() | first.between(lowest, highest))
+
+    def _scan(self, names: Iterable[str]) -> DataFrame:
+        paths = (f"{self._location}/data/{name}" for name in names)
+        return self._spark.read.schema(StructType.fromJson(self._version.schema)).parquet(*paths)
+
+    def _commit(self, rows: DataFrame, batch_id: int, kept: Mapping[str, int]) -> None:
+        folder = f"{self._location}/data/{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(folder)
+        written = files.file_sizes(self._spark, f"{folder}/part-*")
+        added = {"/".join(path.split("/")[-2:]): size for path, size in written.items()}
+        self._publish(replace(self._version, batch_id=batch_id, file_sizes={**kept, **added}))
 
-        changed = sum(map(size, self._version.changes))
-        return changed >= _MERGE_AT_SHARE * size(self._version.snapshot)
+    def _publish(self, version: _Version) -> None:
+        text = json.dumps(asdict(version))
+        files.publish_text(self._spark, self._version_path(self._version_count), text)
+        self._version, self._version_count = version, self._version_count + 1
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._version.schema).add(_BATCH, "long")
-        return self._spark.read.schema(schema).parquet(*map(self._path, folders))
+    def _count_versions(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the newest of any number."""
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> str:
-        folder = f"{kind}-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        rows.withColumn(_BATCH, F.lit(batch_id).cast("long")).write.parquet(self._path(folder))
-        return folder
+        def is_absent(number: int) -> bool:
+            return not files.exists(self._spark, self._version_path(number))
 
-    def _publish(self, version: _Version) -> None:
-        # Names sort by age: a batch's "changes" version comes before its "snapshot" version.
-        kind = "changes" if version.changes else "snapshot"
-        name = f"{version.batch_id + 1:010d}-{kind}.json"
-        text = json.dumps(asdict(version))
-        files.publish_text(self._spark, f"{self._location}/versions", name, text)
-        self._version = version
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_absent)
 
-    def _path(self, folder: str) -> str:
-        return f"{self._location}/data/{folder}"
+    def _version_path(self, number: int) -> str:
+        return f"{self._location}/versions/{number:010d}.json"
 
 
 def read_stream_table(spark: SparkSession, location: str) -> DataFrame:

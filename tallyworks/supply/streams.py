@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.dates import parse_month_first_date
 from tallyworks.functions.numeric import exact_sum, round_half_away
-from tallyworks.streaming.jobs import Intake, read_arrivals, start_upserting
+from tallyworks.streaming.jobs import Intake, Job
 from tallyworks.supply.analyses import lateness
 from tallyworks.supply.ingest import SUPPLY_ORDERS_EXPORT
 from tallyworks.supply.segments import purchases
@@ -16,38 +15,41 @@ from tallyworks.supply.segments import purchases
 
 def start_order_lines(
     spark: SparkSession, location: str, intake: Intake = Intake(), *, supply_orders: str
-) -> StreamingQuery:
+) -> Job:
     """Keep one row per order line, without personal data, however often a line is sent.
 
     The nine personal or unused columns are dropped by the read, so they reach no stored file.
     """
-    lines = read_arrivals(spark, SUPPLY_ORDERS_EXPORT, supply_orders, intake)
-    return start_upserting(lines, ["order_item_id"], location, intake, has_copies=True)
+    job = Job(spark, location, intake)
+    lines = job.arrivals(SUPPLY_ORDERS_EXPORT, supply_orders)
+    return job.upsert(lines, ["order_item_id"], has_copies=True)
 
 
 def start_daily_late_rate(
     spark: SparkSession, location: str, intake: Intake = Intake(), *, supply_orders: str
-) -> StreamingQuery:
+) -> Job:
     """Keep the late share per order day and shipping mode. A late line counts for its own day."""
+    job = Job(spark, location, intake)
     rates = (
-        read_arrivals(spark, SUPPLY_ORDERS_EXPORT, supply_orders, intake)
+        job.arrivals(SUPPLY_ORDERS_EXPORT, supply_orders)
         .groupBy(parse_month_first_date("order_date").alias("order_day"), "shipping_mode")
         .agg(*lateness())
     )
-    return start_upserting(rates, ["order_day", "shipping_mode"], location, intake)
+    return job.upsert(rates, ["order_day", "shipping_mode"])
 
 
 def start_customer_totals(
     spark: SparkSession, location: str, intake: Intake = Intake(), *, supply_orders: str
-) -> StreamingQuery:
+) -> Job:
     """Keep each customer's last order day, number of order days and spend, ready to segment.
 
-    A batch writes only the customers that it touches.
+    A batch rewrites only the files that hold a customer whom it touches.
     """
+    job = Job(spark, location, intake)
     # A stream has no distinct count. The set of days is bounded by the calendar, not by the lines.
     day_count = F.size(F.collect_set("order_day")).cast("bigint")
     totals = (
-        purchases(read_arrivals(spark, SUPPLY_ORDERS_EXPORT, supply_orders, intake))
+        purchases(job.arrivals(SUPPLY_ORDERS_EXPORT, supply_orders))
         .groupBy("customer_id")
         .agg(
             F.max("order_day").alias("last_order_date"),
@@ -55,4 +57,4 @@ def start_customer_totals(
             round_half_away(exact_sum("amount"), 2).alias("monetary"),
         )
     )
-    return start_upserting(totals, ["customer_id"], location, intake)
+    return job.upsert(totals, ["customer_id"])

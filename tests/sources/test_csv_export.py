@@ -22,34 +22,32 @@ def small_splits(spark):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize(
-    ("extras", "encoding", "most_bytes"),
+    ("extras", "encoding"),
     [
-        ("\N{GRINNING FACE}\n", "UTF-8", 10**9),
-        ("\N{GRINNING FACE}\n", "UTF-8", 0),
-        ("\x85\n", LATIN_1, 0),
-        ("\x85", LATIN_1, 0),
+        ("\N{GRINNING FACE}\n", "UTF-8"),
+        ("\N{GRINNING FACE}", "UTF-8"),
+        ("\x85\n", LATIN_1),
+        ("\x85", LATIN_1),
     ],
-    ids=["read whole", "split and rejoined", "rejoined in Latin-1", "without line breaks"],
+    ids=["with line breaks", "without", "with line breaks in Latin-1", "without in Latin-1"],
 )
 def test_every_short_text_of_awkward_characters_comes_back_unchanged(
-    spark, small_splits, tmp_path, line_end, extras, encoding, most_bytes
+    spark, small_splits, tmp_path, line_end, extras, encoding
 ):
     characters = ["", *' ,"\\\r\t#\0é', *extras]
     texts = ["".join(text) for text in itertools.product(characters, repeat=4)]
     pairs = list(zip(texts, reversed(texts)))
     write_csv(tmp_path / "pairs.csv", [("a", "b"), *pairs], encoding, line_end)
     table = Table("pairs", {"a": "string", "b": "string"})
-    export = CsvExport(table, encoding=encoding, most_bytes_per_task=most_bytes)
+    export = CsvExport(table, encoding=encoding)
     loaded = tuples(export.read(spark, str(tmp_path)))
     assert_same_rows(loaded, [(a or None, b or None) for a, b in pairs])
 
 
-@pytest.mark.parametrize("most_bytes", [10**9, 0])
-def test_a_field_that_spans_many_splits_is_read_whole(spark, small_splits, tmp_path, most_bytes):
+def test_a_field_that_spans_many_splits_is_read_whole(spark, small_splits, tmp_path):
     note = "".join(f'line {n}, with "quotes"\n' for n in range(10_000))
     write_csv(tmp_path / "long.csv", [("id", "note"), (1, note)])
-    export = replace(NOTES, most_bytes_per_task=most_bytes)
-    assert tuples(export.read(spark, str(tmp_path))) == [(1, note)]
+    assert tuples(NOTES.read(spark, str(tmp_path))) == [(1, note)]
 
 
 def test_each_file_is_matched_by_its_own_header(spark, tmp_path):
@@ -87,7 +85,7 @@ def test_without_missing_value_texts_only_empty_fields_are_null(spark, tmp_path)
 def test_one_big_file_is_spread_over_tasks(spark, small_splits, tmp_path, note):
     write_csv(tmp_path / "big.csv", [("id", "note"), *((n, note) for n in range(20_000))])
     with settings(spark, MANY_PARTITIONS):
-        loaded = replace(NOTES, most_bytes_per_task=50_000).read(spark, str(tmp_path))
+        loaded = NOTES.read(spark, str(tmp_path))
         per_task = values(loaded.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 20_000 and max(per_task) < 5_000
 
@@ -113,6 +111,14 @@ def test_types_are_inferred_without_losing_anything(spark, tmp_path):
     assert tuples(loaded)[0] == parsed
 
 
+def test_extra_columns_can_be_kept_beside_the_declared_types(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [("id", "note", "weight", "blank"), (1, 7, 2, "")])
+    write_csv(tmp_path / "b.csv", [("zip", "note", "id"), ("01000", 8, 2)])
+    loaded = replace(NOTES, keep_extra=True).read(spark, str(tmp_path))
+    assert loaded.columns == ["id", "note", "weight", "blank", "zip"]
+    assert sorted(tuples(loaded)) == [(1, "7", 2, None, None), (2, "8", None, None, "01000")]
+
+
 @pytest.mark.parametrize("name", ["absent.csv", "*.csv", ""])
 def test_missing_files_are_named(spark, tmp_path, name):
     with pytest.raises(SourceError, match=f"No files for table notes at {tmp_path}"):
@@ -139,13 +145,13 @@ def test_a_bad_header_in_any_file_is_named(spark, tmp_path, header, message):
 # These records are made up for the test, and broken on purpose.
 @pytest.mark.parametrize("record", ["1,a", "1,a,b,c", '1,"a"b,c', "1.5,a,b", '1,a,"cut off'])
 @pytest.mark.parametrize(
-    ("sound", "most_bytes"),
-    [("7,fine,x\n", 0), ('7,"two\nlines",x\n', 10**9), ('7,"two\nlines",x\n', 0)],
-    ids=["without line breaks", "read whole", "split and rejoined"],
+    "sound",
+    ["7,fine,x\n" * 3000, '7,"two\nlines",x\n', '7,"two\nlines",x\n' * 3000],
+    ids=["without line breaks", "in one split", "split and rejoined"],
 )
 def test_a_malformed_record_fails_the_read_and_names_its_file(
-    spark, small_splits, tmp_path, record, sound, most_bytes
+    spark, small_splits, tmp_path, record, sound
 ):
-    (tmp_path / "broken.csv").write_text(f"id,note,unused\n{sound * 3000}{record}\n")
+    (tmp_path / "broken.csv").write_text(f"id,note,unused\n{sound}{record}\n")
     with pytest.raises(SourceError, match="broken.csv"), naming_bad_input():
-        replace(NOTES, most_bytes_per_task=most_bytes).read(spark, str(tmp_path)).collect()
+        NOTES.read(spark, str(tmp_path)).collect()

@@ -17,15 +17,14 @@ from tallyworks.commerce.orders import sales
 from tallyworks.commerce.streams import start_cohort_retention, start_monthly_revenue
 from tallyworks.commerce.tables import CUSTOMERS, ORDERS, PAYMENTS
 from tallyworks.functions.dates import parse_month_first_date
-from tallyworks.operators import joins
 from tallyworks.players import valuation
 from tallyworks.players.streams import start_valuation, store_value_model
 from tallyworks.players.tables import PLAYERS
 from tallyworks.pricing import spread
 from tallyworks.pricing.streams import start_outlier_alerts, store_category_medians
 from tallyworks.pricing.tables import LISTINGS
-from tallyworks.sources.csv_export import CsvExport
-from tallyworks.streaming.jobs import Intake, hot_arriving_keys
+from tallyworks.sources import files
+from tallyworks.streaming.jobs import Intake
 from tallyworks.streaming.store import StoredTable, read_stream_table
 from tallyworks.supply import analyses, segments
 from tallyworks.supply import streams as supply_streams
@@ -124,8 +123,7 @@ def test_monthly_revenue(spark, odd_warehouse, run_with_crashes):
     assert_same_table(stored, monthly.select("month", "revenue", "order_count"))
 
 
-def test_cohort_retention(spark, odd_warehouse, run_with_crashes, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+def test_cohort_retention(spark, odd_warehouse, run_with_crashes):
     orders, customers = (table.read(spark, odd_warehouse) for table in (ORDERS, CUSTOMERS))
     people = CUSTOMERS.path(odd_warehouse)
     stored = run_with_crashes(start_cohort_retention, ORDERS, shop_customers=people)
@@ -221,23 +219,48 @@ def test_csv_exports_stream_in_as_they_would_load(spark, odd_warehouse, tmp_path
     loaded = SUPPLY_ORDERS_EXPORT.read(spark, source).distinct()
     assert_same_table(read_stream_table(spark, location), loaded)
 
-    write_csv(Path(source) / "reordered.csv", [reversed(SUPPLY_ORDERS_EXPORT.headers.values())])
-    with pytest.raises(StreamingQueryException, match="reordered.csv"):
+    write_csv(Path(source) / "narrow.csv", [list(SUPPLY_ORDERS_EXPORT.headers.values())[1:]])
+    with pytest.raises(StreamingQueryException, match="narrow.csv lacks the columns"):
         start(supply_orders=source).awaitTermination()
 
 
-@pytest.mark.parametrize("csv", [False, True])
-def test_hot_keys_are_judged_over_a_whole_batch_of_files(spark, tmp_path, monkeypatch, csv):
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
-    rows = [("order", "hot", *[None] * 4)] * 12 + [("order", "cold", *[None] * 4)]
-    for part in range(3):
-        if csv:
-            write_csv(tmp_path / ORDERS.name / f"{part}.csv", [ORDERS.columns, *rows])
-        else:
-            send(tmp_path, ORDERS, " ".join(ORDERS.columns), *rows)
-    look = partial(hot_arriving_keys, spark, CsvExport(ORDERS), str(tmp_path / ORDERS.name))
-    assert look(Intake(1, csv=csv), "customer_id") == []
-    assert look(Intake(2, csv=csv), "customer_id") == ["hot"]
+def test_a_customer_who_turns_hot_later_is_one_lookup_in_the_state(spark, tmp_path):
+    people = [(str(n), f"p{n}") for n in range(5000)]
+    send(tmp_path, CUSTOMERS, "customer_id customer_unique_id", *people)
+    (tmp_path / ORDERS.name).mkdir()
+    sources = {table.name: str(tmp_path / table.name) for table in (ORDERS, CUSTOMERS)}
+    location, intake = str(tmp_path / "stream"), Intake(interval="0 seconds", state_partitions=3)
+    job = start_cohort_retention(spark, location, intake, **sources)
+    try:
+        job.processAllAvailable()
+        orders = [("7", "delivered", datetime(2017, 1 + n % 2, 1)) for n in range(30_000)]
+        send(tmp_path, ORDERS, "customer_id order_status order_purchase_timestamp", *orders)
+        job.processAllAvailable()
+        batches = [done for query in spark.streams.active for done in query.recentProgress]
+    finally:
+        job.stop()
+    (lookup,) = (done.stateOperators[0] for done in batches if done.numInputRows == 30_000)
+    assert (lookup.numRowsUpdated, lookup.numShufflePartitions) == (1, 3)
+    january = date(2017, 1, 1)
+    assert sorted(tuples(read_stream_table(spark, location))) == [(january, 0, 1), (january, 1, 1)]
+
+
+def test_a_crash_just_after_a_relay_loses_no_state(spark, tmp_path, monkeypatch):
+    rename = files.rename
+
+    def crashing(*arguments):
+        rename(*arguments)
+        monkeypatch.undo()
+        raise RuntimeError("simulated crash")
+
+    send(tmp_path, CUSTOMERS, "customer_id customer_unique_id", ("a", "p"), ("b", "q"))
+    send_orders(tmp_path, a=4)
+    monkeypatch.setattr(files, "rename", crashing)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        catch_up(spark, tmp_path, start_cohort_retention, ORDERS, CUSTOMERS)
+    send_orders(tmp_path, b=4)
+    cells = catch_up(spark, tmp_path, start_cohort_retention, ORDERS, CUSTOMERS)
+    assert tuples(cells) == [(date(2017, 4, 1), 0, 2)]
 
 
 def test_a_running_job_picks_up_new_files_and_replaces_a_known_line(spark, tmp_path):

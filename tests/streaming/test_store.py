@@ -4,7 +4,7 @@ from pyspark.sql.types import StructType
 from tallyworks.sources.errors import SourceError
 from tallyworks.streaming import store
 from tallyworks.streaming.store import StoredTable, read_stream_table
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import MANY_PARTITIONS, assert_same_rows, frame, settings, tuples
 
 SCHEMA = "key string, amount bigint"
 
@@ -16,8 +16,8 @@ def created(spark, folder, keys):
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["upsert", "append"])
-def test_merging_changes_into_snapshots_changes_no_row(spark, tmp_path, monkeypatch, keys):
-    monkeypatch.setattr(store, "_CHANGES_BETWEEN_CHECKS", 2)
+def test_gathering_small_files_changes_no_row(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr(store, "_MOST_SMALL_FILES", 1)
     table, added = created(spark, tmp_path, keys), []
     assert tuples(read_stream_table(spark, str(tmp_path))) == []
     for batch_id, touched in enumerate([["a", None], ["a", "b"], [None, ""], [], ["b"]]):
@@ -26,16 +26,33 @@ def test_merging_changes_into_snapshots_changes_no_row(spark, tmp_path, monkeypa
         added += rows
         expected = dict(added).items() if keys else added
         assert_same_rows(tuples(read_stream_table(spark, str(tmp_path))), expected)
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    assert len(table.read().inputFiles()) == 1
 
 
-def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "_CHANGES_BETWEEN_CHECKS", 1)
-    table = created(spark, tmp_path, ["key"])
-    table.replace_all(frame(spark, SCHEMA, [(str(n), n) for n in range(20_000)]), 0)
-    table.add(frame(spark, SCHEMA, [("7", -1)]), 1)
-    assert len(list(tmp_path.glob("data/snapshot-*"))) == 1
-    assert tuples(table.read().where("key = '7'")) == [("7", -1)]
+def test_an_upsert_rewrites_only_the_ranges_that_it_touches(spark, tmp_path, capsys):
+    table, rows = created(spark, tmp_path, ["key"]), {f"{n:05}": n for n in range(20_000)}
+    with settings(spark, MANY_PARTITIONS):
+        table.add(frame(spark, SCHEMA, [*rows.items(), (None, 0)]), 0)
+    before = set(table.read().inputFiles())
+    changes = {None: -1, "19999": -2, "10000 and a half": -3}
+    table.add(frame(spark, SCHEMA, changes.items()), 1)
+
+    after = table.read().inputFiles()
+    assert (len(before), len(before - set(after))) == (8, 2)
+    assert_same_rows(tuples(spark.read.parquet(*after)), (rows | changes).items())
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_appending_never_rewrites_files_of_a_fair_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_MOST_SMALL_FILES", 1)
+    monkeypatch.setattr(store, "_SMALL_FILE_BYTES", 10_000)
+    table = created(spark, tmp_path, [])
+    table.add(frame(spark, SCHEMA, [(str(n), n) for n in range(20_000)]).coalesce(1), 0)
+    (large,) = table.read().inputFiles()
+    for batch_id in (1, 2):
+        table.add(frame(spark, SCHEMA, [("a", 1)]), batch_id)
+    assert large in table.read().inputFiles() and len(table.read().inputFiles()) == 2
 
 
 def test_a_reader_keeps_the_version_it_opened(spark, tmp_path):
