@@ -1,4 +1,4 @@
-"""Reading a table from the first sheet of every xlsx workbook in a folder."""
+"""Reading a table from the first sheet of every workbook in a folder."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import quoted
-from tallyworks.session import run_concurrently
 from tallyworks.sources import files, workbook_tasks
 from tallyworks.sources.conversion import SOURCE_FILE, convert
 from tallyworks.sources.errors import SourceError
@@ -19,6 +18,9 @@ from tallyworks.sources.tables import Table
 
 cloudpickle.register_pickle_by_value(workbook_tasks)
 
+_READABLE = (".xlsx", ".xlsm", ".xltx", ".xltm")
+_UNREADABLE = (".xls", ".xlsb", ".xlt", ".ods", ".numbers")
+
 
 @dataclass(frozen=True)
 class WorkbookExport:
@@ -34,16 +36,16 @@ class WorkbookExport:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The data rows of a workbook, folder or glob, read in parallel across the files.
 
-        Empty cells and error cells are null. An unreadable workbook or a missing header fails the
-        job that reads it, naming the file.
+        Empty cells and error cells are null. No workbook is passed over: one that cannot be
+        read, or that lacks a header, fails the read and is named.
         """
-        workbooks = list(filter(_is_workbook, files.list_files(spark, path)))
+        sizes = files.file_sizes(spark, path)
+        workbooks = sorted(filter(_is_workbook, sizes))
         if not workbooks:
             raise SourceError(f"No xlsx workbooks for table {self.table.name} at {path}")
-        # Spark would pass over a file of no length, as a failed upload leaves, without a word.
-        sizes = run_concurrently(spark, partial(files.size_in_bytes, spark), workbooks)
-        if 0 in sizes:
-            raise SourceError(f"{workbooks[sizes.index(0)]} is not a readable workbook")
+        for file in workbooks:
+            if obstacle := _obstacle(file, sizes[file]):
+                raise SourceError(f"{file} is not a readable workbook: {obstacle}")
         columns = self.table.columns
         cells = (
             spark.read.load([files.escape_glob(file) for file in workbooks], format="binaryFile")
@@ -62,6 +64,16 @@ class WorkbookExport:
 
 
 def _is_workbook(path: str) -> bool:
-    """Names that begin with ``~$`` are the lock files of workbooks that someone has open."""
-    name = path.rpartition("/")[2]
-    return name.lower().endswith(".xlsx") and not name.startswith("~$")
+    """Names that begin with ``~$`` or ``._`` are the lock and attribute files of workbooks."""
+    name = path.rpartition("/")[2].lower()
+    return name.endswith(_READABLE + _UNREADABLE) and not name.startswith(("~$", "._"))
+
+
+def _obstacle(path: str, size: int) -> str | None:
+    """Why a workbook cannot be read. Spark would pass over an empty or hidden one in silence."""
+    name = path.rpartition("/")[2].lower()
+    if name.endswith(_UNREADABLE):
+        return "save it as xlsx"
+    if name.startswith(("_", ".")):
+        return "give it a name that does not begin with '_' or '.'"
+    return None if size else "it is empty"

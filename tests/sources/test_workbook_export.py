@@ -63,3 +63,16 @@ def test_an_unreadable_workbook_is_named(spark, tmp_path, content):
 def test_a_folder_without_workbooks_is_an_error(spark, tmp_path):
     with pytest.raises(SourceError, match="No xlsx workbooks for table country_codes"):
         read(spark, tmp_path)
+
+
+def test_a_workbook_with_macros_is_read(spark, tmp_path):
+    write_workbook(tmp_path / "a.xlsm", sheet_xml([HEADER, (1, "One")]))
+    assert read(spark, tmp_path) == [(1, "One")]
+
+
+@pytest.mark.parametrize("name", ["_hidden.xlsx", "old.xls", "more/binary.xlsb", "open.ods"])
+def test_a_workbook_that_would_not_be_read_is_named(spark, tmp_path, name):
+    for file in ("good.xlsx", name):
+        write_workbook(tmp_path / file, sheet_xml([HEADER, (1, "One")]))
+    with pytest.raises(SourceError, match=f"{name} is not a readable workbook"):
+        read(spark, tmp_path)
