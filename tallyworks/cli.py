@@ -8,7 +8,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from typing import Any
 
 from tallyworks.commerce import streams as commerce_streams
@@ -23,7 +23,7 @@ from tallyworks.restaurants.report import RESTAURANTS_REPORT
 from tallyworks.session import build_session
 from tallyworks.sources.csv_export import CsvExport
 from tallyworks.sources.errors import SourceError
-from tallyworks.sources.warehouse import Export, load_exports
+from tallyworks.sources.warehouse import Export, load_exports, query_warehouse
 from tallyworks.streaming.jobs import Intake
 from tallyworks.streaming.store import read_stream_table
 from tallyworks.supply import streams as supply_streams
@@ -44,6 +44,7 @@ STREAMS = {
     "monthly_revenue": commerce_streams.start_monthly_revenue,
     "cohort_retention": commerce_streams.start_cohort_retention,
     "outlier_alerts": pricing_streams.start_outlier_alerts,
+    "file_quarantine": pricing_streams.start_file_quarantine,
     "valuation": players_streams.start_valuation,
 }
 
@@ -76,19 +77,27 @@ def _list(options: argparse.Namespace) -> None:
     sys.stdout.write("\n".join(lines) + "\n")
 
 
-def _load(options: argparse.Namespace) -> None:
+def _exports(options: argparse.Namespace) -> list[Export]:
+    """The subject's exports, read as the command line asks."""
+
     def adjusted(export: Export) -> Export:
         export = replace(export, headers={**export.headers, **dict(options.header)})
-        infer = options.infer_types and isinstance(export, CsvExport)
-        return replace(export, infer=True) if infer else export
+        if not isinstance(export, CsvExport):
+            return export
+        keep_extra = export.keep_extra or options.keep_extra
+        return replace(export, keep_extra=keep_extra, infer=options.infer_types)
+
+    return list(map(adjusted, REPORTS[options.subject].exports))
 
-    exports = map(adjusted, REPORTS[options.subject].exports)
-    tables = load_exports(build_session(), exports, dict(options.source), options.warehouse)
+
+def _load(options: argparse.Namespace) -> None:
+    sources = dict(options.source)
+    tables = load_exports(build_session(), _exports(options), sources, options.warehouse)
     table_sizes(tables).show(len(tables), truncate=False)
 
 
 def _report(options: argparse.Namespace) -> None:
-    results = REPORTS[options.subject].run(
+    results = replace(REPORTS[options.subject], exports=_exports(options)).run(
         build_session(),
         options.warehouse,
         options.output,
@@ -99,12 +108,18 @@ def _report(options: argparse.Namespace) -> None:
     results[options.analysis or HEADLINE].show(options.show, truncate=40)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    answer = query_warehouse(build_session(), options.warehouse, options.query, options.parameters)
+    answer.show(options.show, truncate=40)
+
+
 def _stream(options: argparse.Namespace) -> None:
     start, sources = STREAMS[options.job], dict(options.source)
     if sources.keys() != keyword_parameters(start).keys():
         needed = ", ".join(keyword_parameters(start))
         raise SourceError(f"The stream {options.job} takes exactly these sources: {needed}.")
-    spark, intake = build_session(), Intake(options.files_per_batch, options.interval, options.csv)
+    spark = build_session()
+    intake = Intake(**{field.name: getattr(options, field.name) for field in fields(Intake)})
     start(spark, options.location, intake, **sources).awaitTermination()
     if options.show:
         read_stream_table(spark, options.location).show(options.show, truncate=40)
@@ -136,33 +151,46 @@ def _parser() -> argparse.ArgumentParser:
             help="a table and the file, folder or glob that holds it; may be repeated",
         )
 
+    def add_reading(to: argparse.ArgumentParser) -> None:
+        to.add_argument(
+            "--header",
+            type=_assignment,
+            action="append",
+            default=[],
+            metavar="COLUMN=HEADER",
+            help="a column that the files hold under another header; may be repeated",
+        )
+        to.add_argument(
+            "--keep-extra", action="store_true", help="keep unknown columns, typed by their values"
+        )
+        to.add_argument(
+            "--infer-types", action="store_true", help="keep every column and type it by its values"
+        )
+
     command("list", _list, "show every analysis and stream, with its parameters")
 
     load = command("load", _load, "refresh warehouse tables from CSV files or workbooks")
     load.add_argument("subject", choices=REPORTS)
     load.add_argument("--warehouse", required=True, help="the folder of Parquet tables")
     add_sources(load, required=True)
-    load.add_argument(
-        "--header",
-        type=_assignment,
-        action="append",
-        default=[],
-        metavar="COLUMN=HEADER",
-        help="a column that the files hold under another header; may be repeated",
-    )
-    load.add_argument(
-        "--infer-types", action="store_true", help="keep every column and type it by its values"
-    )
+    add_reading(load)
 
     report = command("report", _report, "write all of a subject's analyses, or one")
     report.add_argument("subject", choices=REPORTS)
     report.add_argument("--warehouse", required=True, help="the folder of Parquet tables")
     report.add_argument("--output", required=True, help="gets one folder per analysis")
     add_sources(report, required=False)
+    add_reading(report)
     report.add_argument("--analysis", help="run only this analysis")
     report.add_argument("--parameters", type=_json_object, help="""such as '{"limit": 5}'""")
     report.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
+    sql = command("sql", _sql, "answer a query over the warehouse's tables, without changing them")
+    sql.add_argument("query", help="Spark SQL that names the tables, and parameters as :name")
+    sql.add_argument("--warehouse", required=True, help="the folder of Parquet tables")
+    sql.add_argument("--parameters", type=_json_object, help="""such as '{"state": "SP"}'""")
+    sql.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+
     stream = command("stream", _stream, "keep a table current as files arrive")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--location", required=True, help="holds the table and its checkpoint")
@@ -170,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--csv", action="store_true", help="CSV exports arrive, not Parquet files")
     stream.add_argument("--files-per-batch", type=int, default=Intake.files_per_batch)
     stream.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+    stream.add_argument("--state-partitions", type=int, help="tasks that share the state, for good")
     stream.add_argument("--show", type=int, default=0, metavar="ROWS", help="rows to print")
 
     profile = command("profile", _profile, "show the types and null counts of any Parquet table")

@@ -1,21 +1,23 @@
-"""Loading the shop's UTF-8 CSV exports into the warehouse."""
+"""Loading the shop's UTF-8 CSV exports into the warehouse, with every column that they have."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.commerce.tables import SHOP_TABLES
-from tallyworks.profiling.analyses import table_sizes
+from tallyworks.profiling.analyses import control_totals, table_sizes
 from tallyworks.sources.csv_export import CsvExport
 from tallyworks.sources.tables import Table
 from tallyworks.sources.warehouse import load_exports
 
-SHOP_EXPORTS = tuple(CsvExport(table) for table in SHOP_TABLES)
+SHOP_EXPORTS = tuple(CsvExport(table, keep_extra=True) for table in SHOP_TABLES)
 
 # No analysis reads these, so they have no declared columns. They are kept for ad hoc questions.
-EXTRA_EXPORTS = tuple(CsvExport(Table(name, {}), infer=True) for name in ("sellers", "geolocation"))
+EXTRA_EXPORTS = tuple(
+    CsvExport(Table(name, {}), keep_extra=True) for name in ("sellers", "geolocation")
+)
 
 
 def load_warehouse(spark: SparkSession, sources: Mapping[str, str], warehouse: str) -> DataFrame:
@@ -24,3 +26,17 @@ def load_warehouse(spark: SparkSession, sources: Mapping[str, str], warehouse: s
     Returns the rows and null cells of each table, counted from what was stored.
     """
     return table_sizes(load_exports(spark, SHOP_EXPORTS + EXTRA_EXPORTS, sources, warehouse))
+
+
+def load_any_exports(
+    spark: SparkSession, sources: Mapping[str, str], warehouse: str, declared: Iterable[Table] = ()
+) -> DataFrame:
+    """Fully refresh tables of any name, of which only some columns or none are ``declared``.
+
+    A declared column must be there, and keeps its type whatever its values suggest. The others are
+    named by their headers and typed by their values. Returns a control total for every column of
+    what was stored, to hold against the source.
+    """
+    tables = {name: Table(name, {}) for name in sources} | {table.name: table for table in declared}
+    exports = [CsvExport(table, keep_extra=True) for table in tables.values()]
+    return control_totals(load_exports(spark, exports, sources, warehouse))

@@ -96,7 +96,8 @@ class Report:
         inputs = {name for step in pending.values() for name in step.inputs}
         stored = [table for name, table in tables.items() if name in inputs - sources.keys()]
         available = open_tables(spark, stored, warehouse)
-        available |= load_exports(spark, self.exports, sources, warehouse)
+        load_exports(spark, self.exports, sources, warehouse)
+        available |= open_tables(spark, [tables[name] for name in sources], warehouse)
 
         def compute(name: str) -> Any:
             _log.info("Computing %s", name)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from tallyworks.functions.columns import quoted
+from tallyworks.functions.numeric import exact_sum
 from tallyworks.functions.text import parse_number
 from tallyworks.operators.ranking import sort_rows
 from tallyworks.operators.reshape import stack_labelled
@@ -46,6 +48,33 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled({name: size(table) for name, table in tables.items()}, "table_name")
 
 
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each table, with figures to hold against the system it came from.
+
+    ``control_total`` is the sum of a column's numbers, or of its texts' lengths in code points. It
+    is null for other types and without values.
+    """
+
+    def figures(field: StructField) -> Column:
+        value, total = F.col(quoted(field.name)), F.lit(None)
+        if isinstance(field.dataType, NumericType):
+            total = exact_sum(value)
+        elif isinstance(field.dataType, StringType):
+            total = F.sum(F.length(value))
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(value)).alias("null_count"),
+            total.cast("double").alias("control_total"),
+        )
+
+    def columns(table: DataFrame) -> DataFrame:
+        return table.agg(F.array(*map(figures, table.schema)).alias("all")).select(F.inline("all"))
+
+    return stack_labelled({name: columns(table) for name, table in tables.items()}, "table_name")
+
+
 def value_share(
     table: DataFrame, column: str, value: Any, *, skip_nulls: bool = False
 ) -> DataFrame:

@@ -6,13 +6,15 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import quoted
 from tallyworks.sources import files
 from tallyworks.sources.errors import SourceError
 
-# What a table's status file can say.
+# Where the tables' status files are, and what they can say.
+STATUS_FOLDER = "_status"
 UNFINISHED = "unfinished"
 LOADED = "loaded"
 
@@ -45,7 +47,7 @@ class Table:
 
     def status_path(self, warehouse: str) -> str:
         """The file in which a load notes whether it has finished."""
-        return f"{warehouse}/_status/{self.name}"
+        return f"{warehouse}/{STATUS_FOLDER}/{self.name}"
 
     def require_loaded(self, spark: SparkSession, warehouse: str) -> None:
         """Fail if the table is not there, or if the last load of it did not finish."""
@@ -60,6 +62,28 @@ class Table:
             )
 
     def read(self, spark: SparkSession, warehouse: str) -> DataFrame:
-        """The declared columns of the stored table. No job is needed to discover the schema."""
+        """The declared columns of the stored table; see :meth:`read_whole`."""
+        return self.read_whole(spark, warehouse).selectExpr(*map(quoted, self.columns))
+
+    def read_whole(self, spark: SparkSession, warehouse: str) -> DataFrame:
+        """All columns of the stored table, with the declared ones in their declared types.
+
+        It fails if the table has not been loaded, its last load did not finish, or it lacks a
+        declared column. A stored value that its declared type cannot hold fails the job.
+        """
         self.require_loaded(spark, warehouse)
-        return spark.read.schema(self.schema).parquet(self.path(warehouse))
+        stored = spark.read.parquet(self.path(warehouse))
+        kinds = dict(stored.dtypes)
+        if missing := [name for name in self.columns if name not in kinds]:
+            raise SourceError(f"Table {self.name} lacks the columns {', '.join(missing)}")
+        other = [name for name, kind in self.columns.items() if kinds[name] != kind]
+        return stored.withColumns({name: self._cast(name, kinds[name]) for name in other})
+
+    def _cast(self, name: str, stored_kind: str) -> Column:
+        value, kind = F.col(quoted(name)), self.columns[name]
+        cast = value.try_cast(kind)
+        loses_nothing = cast.isNotNull()
+        if kind == "bigint" and stored_kind != "string":
+            loses_nothing = cast == value
+        complaint = f"Column {name} of table {self.name} holds a value that is not a {kind}"
+        return F.when(value.isNull() | loses_nothing, cast).otherwise(F.raise_error(complaint))

@@ -8,7 +8,9 @@ load has been run again.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import preferred_settings, run_concurrently
@@ -17,7 +19,7 @@ from tallyworks.sources.conversion import CONVERSION_SETTINGS
 from tallyworks.sources.csv_export import CsvExport
 from tallyworks.sources.errors import SourceError, naming_bad_input
 from tallyworks.sources.results import claim_folder
-from tallyworks.sources.tables import LOADED, UNFINISHED, Table
+from tallyworks.sources.tables import LOADED, STATUS_FOLDER, UNFINISHED, Table
 from tallyworks.sources.workbook_export import WorkbookExport
 
 Export = CsvExport | WorkbookExport
@@ -67,27 +69,47 @@ def store_tables(
     mark_all(UNFINISHED)
     run_concurrently(spark, write, tables)
     mark_all(LOADED)
-
-    stored = {table.name: table.read(spark, warehouse) for table in tables}
-    for name, frame in stored.items():
-        frame.createOrReplaceTempView(name)
-    return stored
+    return _with_views(open_tables(spark, tables, warehouse))
 
 
 def open_tables(
     spark: SparkSession, tables: Sequence[Table], warehouse: str
 ) -> dict[str, DataFrame]:
-    """The tables with all their stored columns, by name. This only reads.
+    """The tables by name, as :meth:`Table.read_whole` gives and checks them. This only reads."""
+    opened = run_concurrently(spark, lambda table: table.read_whole(spark, warehouse), tables)
+    return {table.name: frame for table, frame in zip(tables, opened)}
 
-    It fails if a table has not been loaded, its last load did not finish, or it lacks a column.
+
+def open_warehouse(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """Every stored table with all its columns, each also registered as a view under its name.
+
+    Any session can do this, without the exports. It fails if nothing has been loaded, or if the
+    last load did not finish.
     """
+    stored = files.matching_names(spark, f"{warehouse}/[A-Za-z]*.parquet")
+    begun = files.matching_names(spark, f"{warehouse}/{STATUS_FOLDER}/[A-Za-z]*")
+    if not (names := sorted({name.removesuffix(".parquet") for name in stored + begun})):
+        raise SourceError(f"The warehouse {warehouse} has not been loaded; run the load first.")
+    return _with_views(open_tables(spark, [Table(name, {}) for name in names], warehouse))
 
-    def open_one(table: Table) -> DataFrame:
-        table.require_loaded(spark, warehouse)
-        stored = spark.read.parquet(table.path(warehouse))
-        if missing := [name for name in table.columns if name not in stored.columns]:
-            raise SourceError(f"Table {table.name} lacks the columns {', '.join(missing)}")
-        return stored
 
-    opened = run_concurrently(spark, open_one, tables)
-    return {table.name: frame for table, frame in zip(tables, opened)}
+def query_warehouse(
+    spark: SparkSession, warehouse: str, query: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Answer an SQL ``query`` over the stored tables, which may use ``parameters`` as ``:name``.
+
+    Only a query is accepted: a statement that would write, create or drop anything fails unrun.
+    """
+    open_warehouse(spark, warehouse)
+    try:
+        # Spark's grammar allows nothing but a query in brackets.
+        return spark.sql(f"({query.rstrip().rstrip(';')}\n)", args=dict(parameters or {}))
+    except ParseException as error:
+        complaint = error.getMessage().partition("SQLSTATE")[0].strip()
+        raise SourceError(f"The warehouse is read-only and takes one query. {complaint}") from error
+
+
+def _with_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    for name, frame in tables.items():
+        frame.createOrReplaceTempView(name)
+    return tables

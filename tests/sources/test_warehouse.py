@@ -1,15 +1,20 @@
 """Whole tables through their exports into the warehouse, and what happens when a load fails."""
 
+from dataclasses import replace
+
 import pytest
 
-from tallyworks.commerce.ingest import SHOP_EXPORTS, load_warehouse
+from tallyworks.commerce.ingest import SHOP_EXPORTS, load_any_exports, load_warehouse
 from tallyworks.commerce.tables import PRODUCTS, TRANSLATIONS
 from tallyworks.players.ingest import PLAYERS_EXPORT, load_players
+from tallyworks.pricing import queries as pricing
 from tallyworks.pricing.ingest import LISTINGS_EXPORT, load_listings
 from tallyworks.restaurants.ingest import RESTAURANTS_EXPORT, load_country_codes, load_restaurants
 from tallyworks.sources.errors import SourceError
 from tallyworks.sources.results import write_result
-from tallyworks.sources.warehouse import open_tables, store_tables
+from tallyworks.sources.tables import Table
+from tallyworks.sources.warehouse import load_export, open_tables, query_warehouse, store_tables
+from tallyworks.supply import queries as supply
 from tallyworks.supply.ingest import SUPPLY_ORDERS_EXPORT, load_supply_orders
 from tests.support import assert_same_rows, export_csv, stored_rows, tuples, write_csv
 
@@ -133,3 +138,74 @@ def test_someone_elses_folder_is_never_replaced(spark, tmp_path):
         with pytest.raises(SourceError, match="not written by tallyworks"):
             store_tables(spark, {"sales": spark.range(1)}, str(tmp_path))
     assert all(file.read_text() == "keep\n" for file in theirs)
+
+
+def test_a_query_names_the_column_that_its_table_lacks(spark, tiny_warehouse, tmp_path):
+    table = SUPPLY_ORDERS_EXPORT.table
+    lines = table.read(spark, tiny_warehouse).drop("late_delivery_risk")
+    lines.write.parquet(table.path(str(tmp_path)))
+    with pytest.raises(SourceError, match="lacks the columns late_delivery_risk"):
+        supply.overall_late_rate(spark, str(tmp_path))
+
+
+def test_queries_run_after_whole_number_prices_were_inferred(spark, tmp_path):
+    listing = (1, "2018-01-01", "name", "A", 200, 150, 4, "brand", "")
+    write_csv(tmp_path / "crawl.csv", [LISTINGS_EXPORT.table.columns, listing])
+    export = replace(LISTINGS_EXPORT, infer=True)
+    stored = load_export(spark, export, f"{tmp_path}/crawl.csv", str(tmp_path))
+    assert ("retail_price", "bigint") in stored.dtypes
+    assert tuples(pricing.category_overview(spark, str(tmp_path))) == [("A", 1, 200.0, 150.0, 25.0)]
+
+
+def test_a_stored_fraction_is_not_cut_down_to_a_whole_number(spark, tmp_path):
+    write_csv(tmp_path / "products.csv", [PRODUCTS.columns, ("p", "cama", 2.5)])
+    load_any_exports(spark, {PRODUCTS.name: f"{tmp_path}/products.csv"}, str(tmp_path))
+    with pytest.raises(Exception, match="product_weight_g of table shop_products .* not a bigint"):
+        PRODUCTS.read(spark, str(tmp_path)).collect()
+
+
+def test_a_partly_declared_load_keeps_every_column_and_totals_it(spark, tmp_path):
+    header = ("code", "zip", "weight", "price", "seen", "blank")
+    rows = [(12, "01000", 3, 1, "2018-01-02 03:04:05", ""), (345, "🙂", "", 0.25, "", "")]
+    write_csv(tmp_path / "parcels.csv", [header, *rows])
+    sources, declared = {"parcels": f"{tmp_path}/parcels.csv"}, Table("parcels", {"code": "string"})
+    assert tuples(load_any_exports(spark, sources, str(tmp_path), [declared])) == [
+        ("parcels", "code", "string", 2, 0, 5.0),
+        ("parcels", "zip", "string", 2, 0, 6.0),
+        ("parcels", "weight", "bigint", 2, 1, 3.0),
+        ("parcels", "price", "double", 2, 0, 1.25),
+        ("parcels", "seen", "timestamp_ntz", 2, 1, None),
+        ("parcels", "blank", "string", 2, 2, None),
+    ]
+
+
+def test_a_new_session_queries_the_warehouse_by_table_name(spark, loaded):
+    question = """
+        SELECT product_id, product_category_name_english
+        FROM shop_products JOIN category_translation USING (product_category_name)
+        WHERE :weight IS NULL OR product_weight_g = :weight;
+    """
+    session = spark.newSession()
+    assert tuples(query_warehouse(session, loaded[1], question, {"weight": None})) == [("p", "bed")]
+    assert tuples(query_warehouse(session, loaded[1], question, {"weight": 6})) == []
+    ordered = "SELECT id FROM range(0, 9, 1, 3) ORDER BY id DESC -- a comment"
+    assert tuples(query_warehouse(session, loaded[1], ordered)) == [(8 - n,) for n in range(9)]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT INTO shop_products VALUES ('q', 'cama', 1)",
+        "WITH new AS (SELECT 'q', 'cama', 1) INSERT OVERWRITE shop_products SELECT * FROM new",
+        "SELECT 1); DROP VIEW shop_products; (SELECT 1",
+    ],
+)
+def test_a_statement_that_would_change_the_warehouse_fails(spark, loaded, statement):
+    with pytest.raises(SourceError, match="read-only"):
+        query_warehouse(spark, loaded[1], statement)
+    assert tuples(PRODUCTS.read(spark, loaded[1])) == [("p", "cama", 5)]
+
+
+def test_a_warehouse_that_was_never_loaded_cannot_be_queried(spark, tmp_path):
+    with pytest.raises(SourceError, match="has not been loaded"):
+        query_warehouse(spark, str(tmp_path / "absent"), "SELECT 1")

@@ -23,10 +23,15 @@ def test_load_then_run_one_analysis_with_parameters(spark, tiny_warehouse, tmp_p
     assert "|players   |300 " in capsys.readouterr().out
 
     choice = ["--analysis", "filtered_scouting", "--parameters", '{"position": "SUB", "limit": 4}']
-    assert main(["report", "players", *warehouse, "--output", str(tmp_path), *choice]) == 0
+    choice += ["--output", str(tmp_path)]
+    assert main(["report", "players", *warehouse, *source, *reading, *choice]) == 0
     written = spark.read.parquet(str(tmp_path / "filtered_scouting"))
     assert values(written, "team_position") == ["SUB"] * 4
 
+    question = ["SELECT count(*) FROM players WHERE age > :age", "--parameters", '{"age": 99}']
+    assert main(["sql", *warehouse, *question]) == 0
+    assert "|       0|" in capsys.readouterr().out
+
     assert main(["profile", str(tmp_path / "filtered_scouting")]) == 0
     assert "|team_position|string " in capsys.readouterr().out
 
