@@ -11,23 +11,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import exact_sum, round_half_away
-from tallyworks.operators.joins import hot_keys, salted_join
+from tallyworks.operators.joins import hot_keys_of, salted_join
 from tallyworks.operators.ranking import sort_rows, top_rows
 
 UNKNOWN_CATEGORY = "unknown"
 
 
+def hot_items(items: DataFrame) -> dict[str, list]:
+    """The products and the orders that have very many items. The analyses can share this sample."""
+    return hot_keys_of(items, ["product_id", "order_id"])
+
+
 def top_categories(
     items: DataFrame,
     products: DataFrame,
     translations: DataFrame,
     reviews: DataFrame,
+    hot: dict[str, list] | None = None,
     *,
     limit: int = 20,
 ) -> DataFrame:
     """The categories with the most revenue, with their orders, units, mean price and rating."""
     categorized = _categorized(products, translations).fillna({"category": UNKNOWN_CATEGORY})
-    sold = salted_join(items, categorized, "product_id", hot_keys(items, "product_id"))
+    sold = salted_join(items, categorized, "product_id", (hot or hot_items(items))["product_id"])
     mean_price = F.try_divide(_revenue(), F.sum(F.col("priced_units") * _weight()))
     categories = (
         _baskets(sold, "category")
@@ -50,6 +56,7 @@ def filtered_products(
     products: DataFrame,
     translations: DataFrame,
     reviews: DataFrame,
+    hot: dict[str, list] | None = None,
     *,
     category: str | None = None,
     limit: int = 200,
@@ -58,14 +65,13 @@ def filtered_products(
 
     Without the filter, products that have no category are listed too.
     """
-    matching, sold = _categorized(products, translations), items
+    matching, sold, hot = _categorized(products, translations), items, hot or hot_items(items)
     if category is not None:
         matching = matching.where(F.col("category") == category)
-        sold = salted_join(items, matching, "product_id", hot_keys(items, "product_id"), "semi")
+        sold = salted_join(items, matching, "product_id", hot["product_id"], "semi")
     baskets, reviewed = _baskets(sold, "product_id"), _reviews_per_order(reviews)
-    large_orders = hot_keys(items, "order_id")
     sales = (
-        salted_join(baskets, reviewed, "order_id", large_orders, "left", spread_by="product_id")
+        salted_join(baskets, reviewed, "order_id", hot["order_id"], "left", spread_by="product_id")
         .groupBy("product_id")
         .agg(_items_sold(), round_half_away(_revenue(), 2).alias("revenue"), _mean_rating())
     )

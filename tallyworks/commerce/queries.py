@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.commerce import audit, buyers, catalogue, fulfillment, revenue
+from tallyworks.commerce import audit, buyers, catalogue, facts, fulfillment, revenue
 from tallyworks.commerce.orders import sales
 from tallyworks.commerce.tables import (
     CUSTOMERS,
@@ -16,8 +16,7 @@ from tallyworks.commerce.tables import (
     SHOP_TABLES,
     TRANSLATIONS,
 )
-from tallyworks.session import new_work_folder
-from tallyworks.sources.results import write_result
+from tallyworks.sources.results import default_output, write_result
 from tallyworks.sources.tables import Table
 
 
@@ -66,10 +65,10 @@ def cohort_retention_matrix(
 ) -> DataFrame:
     """Write the wide matrix of retention percentages, and return its cells one per row.
 
-    It goes to ``cohort_retention_matrix`` in ``output``, by default a new shared work folder.
+    It goes to ``cohort_retention_matrix`` in ``output``, or else in ``results.default_output``.
     """
     matrix = buyers.cohort_retention_matrix(monthly_cohort_retention(spark, warehouse))
-    output = output or new_work_folder(spark, "cohorts")
+    output = output or default_output(spark, warehouse)
     return buyers.cohort_retention_cells(write_result(matrix, output, "cohort_retention_matrix"))
 
 
@@ -86,10 +85,20 @@ def top_customers_by_ltv(spark: SparkSession, warehouse: str) -> DataFrame:
 def customer_value(spark: SparkSession, warehouse: str, *, output: str | None = None) -> DataFrame:
     """Write the table of all buyers in place of the earlier one, and return it.
 
-    It goes to ``customer_value`` in ``output``, by default a new shared work folder.
+    It goes to ``customer_value`` in ``output``, or else in ``results.default_output``.
     """
     everyone = buyers.customer_value(_sales(spark, warehouse, CUSTOMERS, PAYMENTS))
-    return write_result(everyone, output or new_work_folder(spark, "buyers"), "customer_value")
+    return write_result(everyone, output or default_output(spark, warehouse), "customer_value")
+
+
+def order_facts(spark: SparkSession, warehouse: str, *, output: str | None = None) -> DataFrame:
+    """Write the table of all orders in place of the earlier one, and return it.
+
+    It goes to ``order_facts`` in ``output``, or else in ``results.default_output``.
+    """
+    tables = _read(spark, warehouse, ORDERS, CUSTOMERS, ITEMS, PAYMENTS, REVIEWS)
+    orders = facts.order_facts(*tables)
+    return write_result(orders, output or default_output(spark, warehouse), "order_facts")
 
 
 def approx_monthly_customers(spark: SparkSession, warehouse: str) -> DataFrame:

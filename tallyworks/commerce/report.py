@@ -5,14 +5,14 @@ Orders are joined to customers and payments once, as ``sales``, and most analyse
 
 from pyspark.sql import DataFrame
 
-from tallyworks.commerce import audit, buyers, catalogue, fulfillment, revenue
+from tallyworks.commerce import audit, buyers, catalogue, facts, fulfillment, revenue
 from tallyworks.commerce.ingest import EXTRA_EXPORTS, SHOP_EXPORTS
 from tallyworks.commerce.orders import sales
 from tallyworks.commerce.tables import SHOP_TABLES
 from tallyworks.plans.report import HEADLINE, Report, Step
 
-_SELLING = ("order_items", "shop_products", "category_translation", "order_reviews")
-_TRADING = ("shop_orders", "order_items", "order_payments", "order_reviews")
+_SELLING = ("order_items", "shop_products", "category_translation", "order_reviews", "hot_items")
+_DETAILS = ("order_items", "order_payments", "order_reviews")
 
 
 def headline(kpis: DataFrame, repeats: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -25,6 +25,10 @@ def headline(kpis: DataFrame, repeats: DataFrame, deliveries: DataFrame) -> Data
 
 COMMERCE_REPORT = Report(
     exports=SHOP_EXPORTS + EXTRA_EXPORTS,
+    shared={
+        "deliveries": Step(sales, "shop_orders"),
+        "hot_items": Step(catalogue.hot_items, "order_items"),
+    },
     analyses={
         HEADLINE: Step(
             headline, "kpi_summary", "repeat_purchase_rate", "order_fulfillment_summary"
@@ -34,7 +38,7 @@ COMMERCE_REPORT = Report(
         "monthly_revenue_growth": Step(revenue.monthly_revenue_growth, "sales"),
         "revenue_trend": Step(revenue.revenue_trend, "monthly_revenue_growth"),
         "payment_type_breakdown": Step(revenue.payment_type_breakdown, "order_payments"),
-        "order_fulfillment_summary": Step(fulfillment.order_fulfillment_summary, "sales"),
+        "order_fulfillment_summary": Step(fulfillment.order_fulfillment_summary, "deliveries"),
         "regional_fulfillment": Step(fulfillment.regional_fulfillment, "sales"),
         "repeat_purchase_rate": Step(buyers.repeat_purchase_rate, "sales"),
         "monthly_cohort_retention": Step(buyers.monthly_cohort_retention, "sales"),
@@ -47,7 +51,8 @@ COMMERCE_REPORT = Report(
             catalogue.category_options, "shop_products", "category_translation"
         ),
         "filtered_products": Step(catalogue.filtered_products, *_SELLING),
-        "revenue_reconciliation": Step(audit.revenue_reconciliation, *_TRADING),
+        "order_facts": Step(facts.order_facts, "shop_orders", "shop_customers", *_DETAILS),
+        "revenue_reconciliation": Step(audit.revenue_reconciliation, "shop_orders", *_DETAILS),
         "join_coverage": Step(audit.join_coverage, *(table.name for table in SHOP_TABLES)),
     },
 )

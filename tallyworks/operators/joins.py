@@ -27,9 +27,24 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
 
     They are estimated from a sample, which only affects how a join is spread and not its result.
     """
-    sample = rows.select(key).sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=0)
-    frequent = sample.groupBy(key).count().where(F.col("count") >= _SIGHTINGS)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    return hot_keys_of(rows, [key])[key]
+
+
+def hot_keys_of(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[Any]]:
+    """:func:`hot_keys` for each of several columns, from one scan."""
+    frequent = (
+        rows.select(*keys)
+        .sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=0)
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(F.count("*").alias("_sightings"), F.array(*map(F.grouping, keys)).alias("_unused"))
+        .where(F.col("_sightings") >= _SIGHTINGS)
+        .orderBy(F.desc("_sightings"))
+        .take(_MOST_HOT_KEYS * len(keys))
+    )
+    return {
+        key: [row[key] for row in frequent if not row["_unused"][place]]
+        for place, key in enumerate(keys)
+    }
 
 
 def salted_join(

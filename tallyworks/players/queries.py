@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.players import analyses, archetypes, valuation
 from tallyworks.players.archetypes import ARCHETYPES, SEED, STARTS
 from tallyworks.players.tables import PLAYERS
-from tallyworks.session import new_work_folder
-from tallyworks.sources.results import write_result
+from tallyworks.sources.results import default_output, write_result
 
 
 def attribute_value_correlations(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -111,12 +110,12 @@ def archetype_positions(
 ) -> DataFrame:
     """Write each player's archetype, and count from that how the positions spread over them.
 
-    The players go to ``player_clusters`` in ``output``, by default a new shared work folder.
+    The players go to ``player_clusters`` in ``output``, or else in ``results.default_output``.
     """
     clustered = archetypes.with_clusters(PLAYERS.read(spark, warehouse), k=k)
     stored = write_result(
         clustered.select("player_id", "player_positions", "cluster"),
-        output or new_work_folder(spark, "archetypes"),
+        output or default_output(spark, warehouse),
         "player_clusters",
     )
     return archetypes.archetype_positions(stored, k=k)

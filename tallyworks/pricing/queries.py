@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.pricing import analyses, spread
 from tallyworks.pricing.tables import LISTINGS
-from tallyworks.session import new_work_folder
-from tallyworks.sources.results import write_result
+from tallyworks.sources.results import default_output, write_result
 
 
 def category_overview(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -61,12 +60,12 @@ def price_outliers(spark: SparkSession, warehouse: str) -> DataFrame:
 def outlier_review(spark: SparkSession, warehouse: str, *, output: str | None = None) -> DataFrame:
     """Write every outlier out for checking, and return how they move each category's mean price.
 
-    The outliers go to ``outlier_listings`` in ``output``, by default a new shared work folder.
+    The outliers go to ``outlier_listings`` in ``output``, or else in ``results.default_output``.
     """
     listings = LISTINGS.read(spark, warehouse)
     prices = spread.price_distribution(listings)
     medians = spread.category_medians(prices)
-    output = output or new_work_folder(spark, "outlier-review")
+    output = output or default_output(spark, warehouse)
     write_result(spread.outlier_listings(listings, medians), output, "outlier_listings")
     return spread.outlier_impact(prices, medians)
 

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.session import shared_folder
 from tallyworks.sources import files
 from tallyworks.sources.errors import SourceError
 from tallyworks.sources.tables import checked_name
 
+_log = logging.getLogger(__name__)
+
+
+def default_output(spark: SparkSession, warehouse: str) -> str:
+    """Where results from ``warehouse`` go if the caller names no folder.
+
+    It is the same for the whole application, so a second call replaces the result of the first.
+    It lies in the shared work folder; name a folder of your own for results that must last.
+    """
+    return f"{shared_folder(spark)}/results-{hashlib.sha256(warehouse.encode()).hexdigest()[:12]}"
+
 
 def result_path(output: str, name: str) -> str:
     """The folder in ``output`` that holds the result ``name``."""
@@ -23,6 +38,7 @@ def write_result(result: DataFrame, output: str, name: str) -> DataFrame:
     spark, path = result.sparkSession, result_path(output, name)
     claim_folder(spark, path, marker=f"{output}/_results/{name}")
     result.write.parquet(path, mode="overwrite")
+    _log.info("Wrote %s", path)
     return spark.read.schema(result.schema).parquet(path)
 
 

@@ -8,6 +8,6 @@ from importlib import resources
 
 
 def read_statement(subject: str, name: str) -> str:
-    """The SQL for the function ``name`` in the ``queries`` module of ``subject``."""
+    """The SQL for the function ``name`` in a subject's ``queries``, or for its ``headline``."""
     path = resources.files(f"tallyworks.{subject}") / "sql" / f"{name}.sql"
     return path.read_text(encoding="utf-8")

@@ -7,12 +7,14 @@ import pytest
 from tallyworks.commerce import buyers, catalogue, fulfillment, revenue
 from tallyworks.commerce import queries as commerce
 from tallyworks.commerce.orders import sales
+from tallyworks.commerce.report import COMMERCE_REPORT
 from tallyworks.operators import joins
+from tallyworks.plans import report
 from tallyworks.players import queries as players
 from tallyworks.pricing import queries as pricing
 from tallyworks.restaurants import queries as restaurants
 from tallyworks.supply import queries as supply
-from tests.support import frame, settings, tuples
+from tests.support import frame, settings, tuples, values
 
 
 @pytest.fixture
@@ -67,6 +69,21 @@ def test_nine_correlations_stay_in_generated_code(spark, warehouse, capsys):
     assert len(re.findall(r"\*\(\d\) HashAggregate", plan)) == 2
 
 
+def test_only_the_reported_categories_are_sorted_and_only_wanted_blocks_read(
+    spark, warehouse, capsys
+):
+    percentiles = pricing.category_price_percentiles(spark, warehouse)
+    in_order = spark.read.parquet(*percentiles.inputFiles())
+    assert set(values(in_order, "category")) == set(values(percentiles, "category"))
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(_block", final_plan(percentiles, capsys))
+
+
+def test_the_fulfillment_summary_alone_joins_nothing(spark, warehouse, capsys, monkeypatch):
+    monkeypatch.setattr(report, "write_result", lambda result, *_: result)
+    results = COMMERCE_REPORT.run(spark, warehouse, "unused", analysis="order_fulfillment_summary")
+    assert "Join" not in final_plan(results["order_fulfillment_summary"], capsys)
+
+
 def shop_rows(spark, rows, **columns):
     return spark.range(0, rows, numPartitions=8).selectExpr(
         *(f"{expression} AS {name}" for name, expression in columns.items())

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.commerce import audit, buyers, catalogue, fulfillment, queries, revenue, tables
+from tallyworks.commerce.facts import order_facts
 from tallyworks.commerce.orders import sales
 from tests.support import assert_same_rows, records, run_sql, table_of, tuples, values
 
@@ -204,3 +205,32 @@ def test_estimates_hold_when_the_sketches_are_full(spark):
         sales(shop.drop("customer_unique_id"), shop.select("customer_id", "customer_unique_id"))
     )
     assert values(estimates, "approx_customers_to_date") == pytest.approx([2e5, 3e5], rel=0.02)
+
+
+def test_revenue_is_new_in_a_buyers_first_month_and_returning_after_it(sold):
+    assert tuples(buyers.new_vs_returning_revenue(sold)) == [
+        (OCTOBER, 1, 0, 0.0, 0.0, None),
+        (DECEMBER, 1, 0, 40.0, 0.0, 0.0),
+        (JANUARY, 0, 1, 0.0, 60.0, 100.0),
+        (FEBRUARY, 1, 0, 0.0, 0.0, None),
+    ]
+
+
+def test_order_facts_have_each_order_once_whatever_it_lacks(spark, orders, customers, payments):
+    items = records("order_id price", ("o3", 5.0), ("o3", 5.0), ("o4", None), ("lost", 1.0))
+    reviews = records("order_id review_score", ("o3", 2), ("o3", 5), ("o3", None), (None, 1))
+    items, reviews = table_of(spark, tables.ITEMS, items), table_of(spark, tables.REVIEWS, reviews)
+    facts = order_facts(orders, customers, items, payments, reviews)
+    assert sorted(tuples(facts)) == [
+        ("o1", "delivered", "p1", "N", OCTOBER, 1, 0.0, 0, None, 0, None, None, None),
+        ("o2", "delivered", "p2", "N", DECEMBER, 1, 40.0, 0, None, 0, None, 1, False),
+        ("o3", "delivered", "p2", "S", JANUARY, 3, 60.0, 2, 10.0, 3, 3.5, 8, True),
+        ("o4", "delivered", None, "S", FEBRUARY, 1, 30.0, 1, None, 0, None, 3, False),
+        ("o5", "delivered", "p3", "S", FEBRUARY, 0, None, 0, None, 0, None, None, None),
+        ("o6", "canceled", None, None, FEBRUARY, 1, 500.0, 0, None, 0, None, 218, True),
+    ]
+
+
+def test_without_an_output_folder_a_second_run_still_replaces_the_first(spark, tiny_warehouse):
+    first, second = (queries.order_facts(spark, tiny_warehouse).inputFiles()[0] for _ in range(2))
+    assert first != second and first.rpartition("/")[0] == second.rpartition("/")[0]

@@ -15,6 +15,7 @@ STATEMENTS = sorted(
     (subject, file.name.removesuffix(".sql"))
     for subject in ("restaurants", "pricing", "supply", "players", "commerce", "profiling")
     for file in (resources.files(f"tallyworks.{subject}") / "sql").iterdir()
+    if file.name != "headline.sql"
 )
 
 
