@@ -144,7 +144,8 @@ class SecretLedger:
             .groupBy("blob")
             .agg(in_order.alias("findings"))
         )
-        rows = frames.join_lookup(frames.boxed(docs, _blob()), per_blob, "blob", "left")
+        row_bytes = F.size("findings") * 64 + 128
+        rows = frames.join_lookup(frames.boxed(docs, _blob()), per_blob, "blob", "left", row_bytes)
         return rows.select("row", F.coalesce("findings", F.array()).alias("findings"))
 
 
