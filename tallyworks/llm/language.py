@@ -139,8 +139,12 @@ def _has_letter(text: Column) -> Column:
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Padded windows that cover the texts, the text of each, and how many of its bytes are real."""
+    """Padded windows that cover the texts, the text of each, and how many of its bytes are real.
+
+    A to Z are lower-cased, since texts in capitals are too rare to be learned on their own.
+    """
     data, offsets = flat_bytes(texts)
+    data = np.frombuffer(data.tobytes().lower(), np.uint8)
     owners, starts = chunks_of(np.diff(offsets), WINDOW_BYTES)
     lengths = np.minimum(np.diff(offsets)[owners] - starts, WINDOW_BYTES)
     windows = np.full((len(owners), WINDOW_BYTES), PADDING, np.uint8)
