@@ -7,16 +7,20 @@ columns and empty tables are treated as the operator behind each stage describes
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.llm.contamination import decontaminate
 from tallyworks.llm.frames import store
 from tallyworks.llm.language import keep_identified, train_language_model
-from tallyworks.llm.queries import packed_layout
+from tallyworks.llm.packing import LAYOUT_COLUMNS, pack
+from tallyworks.llm.queries import PACKING_TOKENIZER
 from tallyworks.llm.secrets import SecretLedger
 from tallyworks.llm.simhash import drop_near_duplicates
 from tallyworks.llm.tables import read_documents, read_table
-from tallyworks.session import new_work_folder
+from tallyworks.llm.tokenizing import SharedTokenizer
+from tallyworks.session import build_session, new_work_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +44,9 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packed_layout(docs)
+    """Give the token ids of every piece of every document, and its place in a training sequence."""
+    packed = pack(docs, SharedTokenizer(spark, *PACKING_TOKENIZER))
+    return packed.pieces().select(*LAYOUT_COLUMNS, "ids")
 
 
 STAGES = [
@@ -59,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Turn a folder's documents into packed token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()

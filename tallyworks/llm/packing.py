@@ -24,6 +24,7 @@ from tallyworks.llm.packing_plan import Recipe, plan_sequences
 from tallyworks.llm.tokenizing import BATCH_BYTES, SharedTokenizer
 
 WINDOW = 2048
+LAYOUT_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "times", "first_sequence", "first_offset")
@@ -34,14 +35,18 @@ class Packing:
     """A packed corpus. Token ids are little-endian unsigned 32-bit integers.
 
     ``layout`` has one row per ``piece``: its ``doc_id``, its ``start`` among the ``doc_tokens`` ids
-    of that document, its ``length`` and ``checksum`` (CRC-32), and its ``sequence_id`` and
-    ``offset``, both gapless from 0. ``tokens`` has the ``ids`` of each ``piece``.
+    of that document, its ``length`` and ``ids_crc32``, and its ``sequence_id`` and ``offset``,
+    both gapless from 0. ``tokens`` has the ``ids`` of each ``piece``.
     """
 
     layout: DataFrame
     tokens: DataFrame
     window: int
 
+    def pieces(self) -> DataFrame:
+        """The layout, with the ``ids`` of each piece."""
+        return self.layout.join(self.tokens, "piece")
+
     def sequences(self, pad_id: int = 0) -> DataFrame:
         """Each sequence's ``ids``, and the ``doc_ids`` and ``lengths`` for its attention mask.
 
@@ -53,7 +58,7 @@ class Packing:
         size = F.when(F.bit_count(used) == 1, used).otherwise(self.window).cast("int")
         joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
         return (
-            self.layout.join(self.tokens, "piece")
+            self.pieces()
             .groupBy("sequence_id")
             .agg(pieces.alias("pieces"), F.sum("length").alias("n_tokens"))
             .select(
@@ -80,12 +85,12 @@ def pack(
     pieces = docs.select(frames.doc_id(), frames.whole_text()).mapInArrow(
         partial(_cut, tokenizer, window), _PIECE_SCHEMA
     )
-    identity = {"checksum": F.crc32("ids"), "piece": F.monotonically_increasing_id()}
+    identity = {"ids_crc32": F.crc32("ids"), "piece": F.monotonically_increasing_id()}
     pieces = frames.store(pieces.withColumns(identity), "pieces")
 
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = _slots(docs.sparkSession, plan_sequences(histogram, window, depth=depth))
-    order = ["doc_id", "start", "checksum", "piece"]
+    order = ["doc_id", "start", "ids_crc32", "piece"]
     ranked = frames.with_rank(pieces.drop("ids"), "length", order, "rank")
     # The number of slots is bounded by the window, whatever the size of the corpus.
     placed = ranked.join(F.broadcast(slots), "length")

@@ -13,7 +13,7 @@ from tallyworks.llm.contamination import flag_contaminated
 from tallyworks.llm.embeddings import near_duplicate_vectors
 from tallyworks.llm.language import identify_language, train_language_model
 from tallyworks.llm.licenses import scan_licenses
-from tallyworks.llm.packing import pack
+from tallyworks.llm.packing import LAYOUT_COLUMNS, pack
 from tallyworks.llm.secrets import SecretLedger
 from tallyworks.llm.sharding import assign_shards, even_shards, shard_of
 from tallyworks.llm.simhash import near_duplicates
@@ -109,20 +109,8 @@ def embedding_dedup(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, warehouse: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packed_layout(read_documents(spark, warehouse))
-
-
-def packed_layout(docs: DataFrame) -> DataFrame:
-    """Pack any documents with the production tokenizer, and give one row per piece."""
-    return pack(docs, SharedTokenizer(docs.sparkSession, *PACKING_TOKENIZER)).layout.select(
-        "doc_id",
-        "start",
-        "length",
-        F.col("checksum").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
+    packed = pack(read_documents(spark, warehouse), SharedTokenizer(spark, *PACKING_TOKENIZER))
+    return packed.layout.select(*LAYOUT_COLUMNS)
 
 
 def sharding(spark: SparkSession, warehouse: str, *, shards: int = SHARDS) -> DataFrame:

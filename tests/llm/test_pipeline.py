@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow as pa
@@ -48,10 +48,10 @@ def test_every_stage_acts_on_what_was_planted_and_on_little_else(spark, tiny_war
     }
     assert after[1002, fresh[0]] == after[1005, f"{fresh[3]} password=[REDACTED]"] == 1
 
-    tokenizer, packed = library_tokenizer("byte_bpe_50k.json"), Counter()
-    for piece in corpus_pipeline.packing(spark, docs, tiny_warehouse).collect():
-        packed[piece.doc_id] += piece.length
-    assert packed == {n: len(plain_ids(tokenizer, text, 1)) // 4 for n, text in after}
+    tokenizer, packed = library_tokenizer("byte_bpe_50k.json"), defaultdict(bytes)
+    for piece in corpus_pipeline.packing(spark, docs, tiny_warehouse).orderBy("start").collect():
+        packed[piece.doc_id] += piece.ids
+    assert packed == {n: plain_ids(tokenizer, text, 1) for n, text in after}
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tiny_warehouse, tmp_path):
