@@ -97,16 +97,24 @@ def group_fingerprints(
     """
     if max_distance < 0 or bucket_size < 2**max_distance:
         raise ValueError("The distance must be at least 0, and a bucket hold 2 ** distance rows.")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+    copies = [F.min("doc_id").alias("least_id"), F.count("*").alias("copies")]
+    distinct = materialize(rows.groupBy("fingerprint").agg(*copies))
     links = (
         _buckets(distinct, max_distance, bucket_size)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_link_buckets, max_distance), LINK_SCHEMA)
     )
-    groups = with_components(distinct, "fingerprint", "least_id", links).drop("least_id")
-    grouped = frames.join_lookup(rows, materialize(groups), "fingerprint")
-    return grouped.select(*rows.columns, "component_id", "component_key")
+    # Most fingerprints occur once and stand for their own group, so they need not be looked up.
+    own_key = F.xxhash64("fingerprint")
+    is_own = F.equal_null("component_id", "least_id") & (F.col("component_key") == own_key)
+    groups = with_components(distinct, "fingerprint", "least_id", links)
+    groups = materialize(groups.where(~is_own | (F.col("copies") > 1)).drop("least_id", "copies"))
+    return frames.join_lookup(rows, groups, "fingerprint", "left").select(
+        *rows.columns,
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("component_key", own_key).alias("component_key"),
+    )
 
 
 def covering_masks(max_distance: int, fixed: int = 0) -> list[int]:
