@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +40,16 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def uniform(*keys: Column | str) -> Column:
+    """A draw between 0 and 1 that follows from ``keys``, so a retried task draws the same."""
+    return F.xxhash64(*keys) / 2.0**64 + 0.5
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once and not for every element of some array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def boxed(docs: DataFrame, key: Column) -> DataFrame:
     """``key`` beside a struct ``row`` of all columns, where no working column can clash."""
     return docs.select(key, F.struct("*").alias("row"))

@@ -85,16 +85,9 @@ def train_language_model(
 
     chances = [sample_windows / len(supply) / windows for windows in supply.values()]
     chance = F.map_from_arrays(F.lit(list(supply)), F.lit(chances))[F.col("lang")]
-    drawn = F.filter(
-        F.sequence(F.lit(0), count - 1),
-        lambda at: F.xxhash64(F.col("draw.key"), at) / 2.0**64 + 0.5 <= F.col("draw.chance"),
-    )
-    cut = F.transform(drawn, lambda at: F.substring("bytes", at * WINDOW_BYTES + 1, WINDOW_BYTES))
-    draw = F.struct(F.xxhash64("bytes", F.lit(seed)).alias("key"), chance.alias("chance"))
+    draw = F.struct("bytes", F.xxhash64("bytes", F.lit(seed)).alias("key"), chance.alias("chance"))
     sample = (
-        # As a generated column, the text's hash is worked out once and not once per window.
-        rows.withColumn("draw", F.explode(F.array(draw)))
-        .select("lang", F.explode(cut).alias("window"))
+        rows.select("lang", F.explode(frames.once(draw, _drawn_windows)).alias("window"))
         .distinct()
         .orderBy(F.xxhash64("window"), "lang")
         .limit(sample_windows)
@@ -134,6 +127,13 @@ def keep_identified(
     return docs.where(_has_letter(text) & is_wanted & (guess["score"] >= min_score))
 
 
+def _drawn_windows(draw: Column) -> Column:
+    """Each window of a text's ``bytes`` with the given ``chance``, as the hash ``key`` decides."""
+    starts = F.sequence(F.lit(1), F.length(draw["bytes"]), F.lit(WINDOW_BYTES))
+    lucky = F.filter(starts, lambda at: frames.uniform(draw["key"], at) <= draw["chance"])
+    return F.transform(lucky, lambda at: F.substring(draw["bytes"], at, WINDOW_BYTES))
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 

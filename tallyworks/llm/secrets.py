@@ -22,6 +22,7 @@ from tallyworks.sources import files
 
 PLACEHOLDER = "[REDACTED]"
 
+_BLOCK_CHARACTERS = 128
 _FINDING = "struct<start: bigint, end: bigint, secret_start: bigint, kind: string, version: string>"
 _ENTRY_SCHEMA = f"blob string, versions array<string>, findings array<{_FINDING}>"
 
@@ -188,8 +189,15 @@ def _replaced(text: Column, findings: Column, placeholder: str) -> Column:
         F.concat(F.sort_array(findings["secret_start"]), F.array(F.length(text) + 1)).alias("end"),
     )
 
-    def kept(gap: Column) -> Column:
+    def kept(blocks: Column, gap: Column) -> Column:
         start = F.greatest(gap["start"], F.lit(0))
-        return F.when(gap["start"] < gap["end"], text.substr(start + 1, gap["end"] - start))
-
-    return F.array_join(F.transform(gaps, kept), placeholder)
+        first, last = (F.floor(at / _BLOCK_CHARACTERS) for at in (start, gap["end"]))
+        around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        stretch = around.substr(start % _BLOCK_CHARACTERS + 1, gap["end"] - start)
+        return F.when(gap["start"] < gap["end"], stretch)
+
+    # A substring is found by counting characters from the start. Blocks keep that count short.
+    return frames.once(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}"), 0),
+        lambda blocks: F.array_join(F.transform(gaps, lambda gap: kept(blocks, gap)), placeholder),
+    )

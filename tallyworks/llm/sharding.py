@@ -83,8 +83,7 @@ def shard_of(key: Column, shards: Iterable[Shard]) -> Column:
         winner = nodes[F.array_min(raced)["at"]]
         if levels == 1:
             return winner["number"]
-        # Passing through an array of one names the winner, so that it is worked out only once.
-        return F.transform(F.array(winner), lambda node: descend(node["children"], levels - 1))[0]
+        return frames.once(winner, lambda node: descend(node["children"], levels - 1))
 
     return descend(F.from_json(F.lit(json.dumps(_tree(shards))), _tree_schema(_LEVELS)), _LEVELS)
 

@@ -106,6 +106,7 @@ def test_redaction_replaces_just_the_secrets_and_leaves_nothing_to_find(spark, t
         f'é🙂 token = "{HEX}" end': 'é🙂 token = "[REDACTED]" end',
         HEX: "[REDACTED]",
         f"{HEX}AKIA{'Z' * 16} {HEX}!": "[REDACTED] [REDACTED]!",
+        f"🙂\n{HEX}é" * 30_000: "🙂\n[REDACTED]é" * 30_000,
         "password: short": "password: short",
         "ftp://me:made-up@host": "ftp://me:[REDACTED]@host",
     }
