@@ -1,10 +1,11 @@
 """Connected components of a graph of near copies.
 
 Nodes are dealt into buckets. In each pass a bucket receives the links that touch its nodes and
-replaces them with stars of two levels: a node points to the first node of its component in its own
-bucket, and only those point to the component's first node. A component that holds a third of all
-nodes therefore stays spread over every bucket (Kim, Park and others, "UniCon: A Unified
-Star-Operation to Efficiently Find Connected Components", 2022).
+replaces them with stars: a node points to the first node of its component in its own bucket, and
+only those point further (Kim, Park and others, "UniCon: A Unified Star-Operation to Efficiently
+Find Connected Components", 2022). Here they point to the first node among a few buckets, and so on
+up to the root. A component that holds a third of all nodes therefore stays spread over every
+bucket, and the root's bucket is not flooded however many buckets there are.
 """
 
 from __future__ import annotations
@@ -21,15 +22,15 @@ from tallyworks.session import materialize
 LINK_SCHEMA = "node bigint, parent bigint, least_id bigint"
 
 _LINKS_PER_BUCKET = 250_000
-_FEWEST_BUCKETS = 32
+_FAN_IN = 16
 _NO_ID = np.iinfo(np.int64).max
 
 
 def with_components(rows: DataFrame, node: str, own_id: str, links: DataFrame) -> DataFrame:
     """Give each row the ``component_id`` and the ``component_key`` of its ``node``.
 
-    The id is the smallest ``own_id`` reachable, or null if all are null. The key is an arbitrary
-    number that tells components apart even where ids are null or reused.
+    The id is the smallest ``own_id`` reachable, or null if all are null. The key is the hash of
+    one of the nodes, and tells components apart even where ids are null or reused.
     """
     keyed = rows.withColumn("_node", F.xxhash64(node))
     return join_lookup(keyed, _roots(links), "_node", "left").select(
@@ -59,13 +60,14 @@ def _roots(links: DataFrame) -> DataFrame:
     """The root and the least id of every linked node, by scrambled node."""
     # XXH64 maps 64-bit integers one to one. In scrambled order even a long chain folds up in a
     # logarithmic number of passes.
-    links = materialize(links.withColumns({end: F.xxhash64(end) for end in ("node", "parent")}))
-    buckets = max(_FEWEST_BUCKETS, links.count() // _LINKS_PER_BUCKET)
+    links = links.withColumns({end: F.xxhash64(end) for end in ("node", "parent")})
+    links = materialize(links).withColumn("root", F.least("node", "parent"))
+    buckets = max(_FAN_IN, links.count() // _LINKS_PER_BUCKET)
     homes = F.array_distinct(F.array(F.pmod("node", buckets), F.pmod("parent", buckets)))
     while True:
         links = materialize(
             links.where(F.col("node") != F.col("parent"))
-            .select("node", "parent", "least_id", F.explode(homes).alias("bucket"))
+            .select("node", "parent", "least_id", "root", F.explode(homes).alias("bucket"))
             .groupBy("bucket")
             .applyInArrow(
                 lambda received: _make_stars(received, buckets),
@@ -78,24 +80,30 @@ def _roots(links: DataFrame) -> DataFrame:
 
 
 def _make_stars(links: pa.Table, buckets: int) -> pa.Table:
-    """One bucket's pass. Once no bucket changes a link, each knows its nodes' true roots."""
+    """One bucket's pass.
+
+    A link carries the smallest node and id known to be reachable. Once no bucket finds two links
+    that are connected and disagree on those, they are the same throughout each component.
+    """
     ends = np.concatenate([links["node"].to_numpy(), links["parent"].to_numpy()])
     nodes, ends = np.unique(ends, return_inverse=True)
-    lower, upper = np.sort(ends.reshape(2, -1), axis=0)
-    roots = _local_roots(len(nodes), lower, upper)
-    known_least = links["least_id"].to_numpy()
-    least = _least_per_root(len(nodes), roots[lower], known_least)[roots]
-
-    homes = nodes % buckets
-    _, firsts, peers = np.unique(roots * buckets + homes, return_index=True, return_inverse=True)
-    parents = np.where(firsts[peers] == np.arange(len(nodes)), roots, firsts[peers])
-    changed = (parents[upper] != lower).any() or (least[upper] != known_least).any()
+    left, right = ends.reshape(2, -1)
+    roots = _local_roots(len(nodes), left, right)
+    known = {name: links[name].to_numpy() for name in ("least_id", "root")}
+    least = {name: _least_per_root(len(nodes), roots[left], known[name])[roots] for name in known}
+    changed = any((least[name][left] != known[name]).any() for name in known)
+
+    homes, own = nodes % buckets, np.arange(len(nodes))
+    parents, span = own, 1
+    while span < buckets * _FAN_IN:
+        groups = roots * buckets + homes // span
+        _, firsts, peers = np.unique(groups, return_index=True, return_inverse=True)
+        parents, span = np.where(parents == own, firsts[peers], parents), span * _FAN_IN
     return pa.table(
         {
             "node": nodes,
             "parent": nodes[parents],
-            "least_id": least,
-            "root": nodes[roots],
+            **least,
             "at_home": homes == links["bucket"][0].as_py(),
             "changed": np.full(len(nodes), changed),
         }

@@ -1,14 +1,18 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.llm import components
 from tallyworks.llm.components import with_components
 from tallyworks.llm.frames import with_rank
 from tests.llm.corpus import smallest_reachable
 from tests.support import frame, tuples
 
 
-def test_a_long_chain_a_large_star_and_random_links_match_set_merging(spark):
+@pytest.mark.parametrize("per_bucket", [10, 10**6])
+def test_a_chain_a_star_and_random_links_match_set_merging(spark, monkeypatch, per_bucket):
+    monkeypatch.setattr(components, "_LINKS_PER_BUCKET", per_bucket)
     draw = random.Random(0)
     pairs = [(n, n + 1) for n in range(1500)] + [(2000, n) for n in range(1600, 2600)]
     pairs += [(draw.randrange(2700, 4000), draw.randrange(2700, 4000)) for _ in range(700)]
