@@ -3,9 +3,10 @@
 1. Exact copies become one weighted vector.
 2. A quantiser is fitted on a bounded sample. Every vector is then given its inverted list, the
    code of its residual, and the lists that it has to search.
-3. Each list meets its searchers in tiles of bounded size. Table lookups give approximate distances,
-   which shortlist every pair that the coding error could hide; the exact cosine decides.
-4. A tile reports one link and one count per vector, never the pairs themselves.
+3. Only the codes travel to those lists, in tiles of bounded size. Table lookups give their distance
+   from the list's own vectors, and shortlist every pair that the coding error could hide.
+4. The shortlisted vectors are fetched, and their exact cosine decides. A tile reports one link and
+   one count per vector, never the pairs themselves.
 
 Probes and shortlist both follow from the triangle inequality, so no link is lost.
 """
@@ -31,6 +32,8 @@ from tallyworks.session import materialize
 MIN_COSINE = 0.98
 
 _INDEX_COLUMNS = "home int, probes array<int>, code binary, error double"
+_TILE = ("label", "width", "list", "tile")
+_ROLES = ("is_member", "is_searcher")
 _FEWEST_SAMPLES_PER_LIST = 8
 _VECTORS_AT_ONCE = 1024
 
@@ -69,18 +72,7 @@ def near_duplicate_vectors(
         "node",
     )
     quantizer = _fit(distinct, sample_size, list_size, subspaces)
-    index = distinct.drop("copy_key")
-    index = index.mapInArrow(
-        partial(_index, quantizer, _radius(min_cosine)),
-        StructType([*index.schema, *StructType.fromDDL(_INDEX_COLUMNS)]),
-    )
-    found = materialize(
-        _tiles(materialize(index), tile_size)
-        .groupBy("label", "width", "list", "tile")
-        .applyInArrow(
-            lambda tile: _search_tile(quantizer, min_cosine, tile), f"{LINK_SCHEMA}, near bigint"
-        )
-    )
+    found = materialize(_search(distinct.drop("copy_key"), quantizer, min_cosine, tile_size))
 
     near = found.groupBy("node").agg(F.sum("near").alias("near"))
     nodes = distinct.select("copy_key", "node", "least_id", "copies").join(near, "node", "left")
@@ -110,17 +102,12 @@ def _copy_key() -> Column:
     return F.when(usable, F.concat_ws(":", *halves)).alias("copy_key")
 
 
-def _radius(min_cosine: float) -> float:
-    """The distance between two unit vectors that have this cosine."""
-    return math.sqrt(2 - 2 * min_cosine)
-
-
 def _fit(distinct: DataFrame, sample_size: int, list_size: int, subspaces: int) -> Quantizer:
     sizes = distinct.groupBy("label", "width").count()
     total, largest = sizes.agg(F.sum("count"), F.max(F.struct("count", "width"))).first()
     if not total:
         return Quantizer.fit(np.zeros((1, 1)), 1, 1)
-    draw = F.xxhash64("copy_key") / 2.0**64 + 0.5
+    draw = frames.uniform("copy_key")
     # The filter spares the sort most rows. It is generous, so that the limit decides.
     drawn = distinct.where(draw <= (2 * sample_size + 50) / total).orderBy(draw).limit(sample_size)
     sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
@@ -130,6 +117,25 @@ def _fit(distinct: DataFrame, sample_size: int, list_size: int, subspaces: int)
     return Quantizer.fit(np.vstack(points), lists, subspaces)
 
 
+def _search(
+    distinct: DataFrame, quantizer: Quantizer, min_cosine: float, tile_size: int
+) -> DataFrame:
+    """For each tile and linked vector: one link, and the number of rows ``near`` it there."""
+    schema = StructType([*distinct.schema, *StructType.fromDDL(_INDEX_COLUMNS)])
+    radius = math.sqrt(2 - 2 * min_cosine)
+    index = materialize(distinct.mapInArrow(partial(_index, quantizer, radius), schema))
+    tiles = _tiles(index, tile_size)
+    shortlisted = tiles.groupBy(*_TILE).applyInArrow(
+        lambda tile: _shortlist(quantizer, radius, tile),
+        tiles.select(*_TILE, *_ROLES, "node").schema,
+    )
+    return (
+        shortlisted.join(index.drop("label", "width", "code", "error"), "node")
+        .groupBy(*_TILE)
+        .applyInArrow(lambda tile: _rerank(min_cosine, tile), f"{LINK_SCHEMA}, near bigint")
+    )
+
+
 def _index(
     quantizer: Quantizer, radius: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -174,27 +180,34 @@ def _tiles(index: DataFrame, tile_size: int) -> DataFrame:
         frames.join_lookup(visits, crowded, "cell", "left")
         .withColumn("tile", F.explode(F.when(at_home, F.array_union(down, across)).otherwise(down)))
         .withColumns({"is_member": is_member, "is_searcher": tile % columns == column})
-        .withColumns({name: F.when(is_member, F.col(name)) for name in ("probes", "code")})
-        .drop("cell", "rows", "columns")
+        .withColumn("embedding", F.when(is_member, F.col("embedding")))
+        .select(*_TILE, *_ROLES, "node", "embedding", "home", "code", "error")
     )
 
 
-def _search_tile(quantizer: Quantizer, min_cosine: float, tile: pa.Table) -> pa.Table:
-    """The links in one tile, and for each vector the number of rows ``near`` it there."""
+def _shortlist(quantizer: Quantizer, radius: float, tile: pa.Table) -> pa.Table:
+    """The members and searchers of a tile whose codes cannot rule out a partner there."""
+    tile = tile.combine_chunks().to_batches()[0]
+    members, searchers = (np.flatnonzero(tile[role]) for role in _ROLES)
+    nodes, coded = tile["node"].to_numpy(), tile.take(searchers)
+    codes = flat_bytes(coded["code"])[0].reshape(len(coded), len(quantizer.codebooks))
+    points = _unit_vectors(tile["embedding"].take(members), quantizer.centroids.shape[1])
+    estimates = quantizer.squared_distances(codes, coded["home"].to_numpy(), points)
+    reach = (radius + coded["error"].to_numpy()) ** 2 + SLACK
+    possible = (estimates <= reach[:, None]) & (nodes[searchers, None] != nodes[members])
+
+    is_member, is_searcher = np.zeros((2, len(tile)), bool)
+    is_member[members], is_searcher[searchers] = possible.any(axis=0), possible.any(axis=1)
+    columns = [*tile.select(list(_TILE)).columns, is_member, is_searcher, nodes]
+    return pa.table(columns, [*_TILE, *_ROLES, "node"]).filter(is_member | is_searcher)
+
+
+def _rerank(min_cosine: float, tile: pa.Table) -> pa.Table:
     tile = tile.combine_chunks().to_batches()[0]
+    members, searchers = (np.flatnonzero(tile[role]) for role in _ROLES)
     points = _unit_vectors(tile["embedding"], tile["width"][0].as_py())
-    members, searchers = (np.flatnonzero(tile[role]) for role in ("is_member", "is_searcher"))
-    coded = tile.take(members)
-
-    codes = flat_bytes(coded["code"])[0].reshape(len(members), len(quantizer.codebooks))
-    queries = _unit_vectors(tile["embedding"].take(searchers), quantizer.centroids.shape[1])
-    estimates = quantizer.squared_distances(codes, tile["list"][0].as_py(), queries)
-    reach = (_radius(min_cosine) + coded["error"].to_numpy()) ** 2 + SLACK
-    shortlist = (estimates <= reach[:, None]) & _counted_here(tile, members, searchers)
-
-    rows, columns = shortlist.any(axis=1), shortlist.any(axis=0)
-    members, searchers = members[rows], searchers[columns]
-    linked = shortlist[rows][:, columns] & (points[members] @ points[searchers].T >= min_cosine)
+    linked = points[members] @ points[searchers].T >= min_cosine
+    linked &= _counted_here(tile, members, searchers)
     copies, near = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     near[members] += linked @ copies[searchers]
     near[searchers] += copies[members] @ linked

@@ -6,6 +6,7 @@ See Jégou, Douze and Schmid, "Product Quantization for Nearest Neighbor Search"
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import getitem
 
 import numpy as np
 
@@ -54,12 +55,16 @@ class Quantizer:
             errors += ((part - codebook[codes[-1]]) ** 2).sum(axis=1)
         return np.column_stack(codes).astype(np.uint8), np.sqrt(errors)
 
-    def squared_distances(self, codes: np.ndarray, home: int, queries: np.ndarray) -> np.ndarray:
-        """From each coded point of the list ``home`` to each exact query, by table lookup."""
-        total = np.zeros((len(codes), len(queries)), np.float32)
-        parts = self._parts((queries - self.centroids[home]).astype(np.float32))
-        for column, part, codebook in zip(codes.T, parts, self.codebooks):
-            total += _squared_distances(codebook.astype(np.float32), part)[column]
+    def squared_distances(
+        self, codes: np.ndarray, homes: np.ndarray, queries: np.ndarray
+    ) -> np.ndarray:
+        """From each coded point to each exact query, by looking up products with the codewords."""
+        decoded = self.centroids[homes] + np.hstack(list(map(getitem, self.codebooks, codes.T)))
+        lists, list_of = np.unique(homes, return_inverse=True)
+        total = _squared_distances(self.centroids[lists], queries).astype(np.float32)[list_of]
+        total += (decoded**2 - self.centroids[homes] ** 2).sum(axis=1, keepdims=True)
+        for column, part, codebook in zip(codes.T, self._parts(queries), self.codebooks):
+            total += (codebook @ (-2 * part.T)).astype(np.float32)[column]
         return total
 
     def _parts(self, residuals: np.ndarray) -> list[np.ndarray]:

@@ -72,9 +72,10 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_table_lookups_are_off_by_at_most_the_coding_error_and_rule_out_most_pairs():
     points = unit(np.random.default_rng(1).normal(size=(2000, 32)))
-    quantizer = Quantizer.fit(points, lists=1, subspaces=8)
-    codes, errors = quantizer.encode(points, np.zeros(2000, int))
-    estimates = np.sqrt(quantizer.squared_distances(codes, 0, points[:50]).clip(0))
+    quantizer = Quantizer.fit(points, lists=5, subspaces=8)
+    homes, _ = quantizer.probe(points, 0.2)
+    codes, errors = quantizer.encode(points, homes)
+    estimates = np.sqrt(quantizer.squared_distances(codes, homes, points[:50]).clip(0))
     exact = np.linalg.norm(points[:, None] - points[:50], axis=2)
     assert (np.abs(estimates - exact) <= errors[:, None] + 1e-4).all()
     assert (estimates <= 0.2 + errors[:, None]).mean() < 0.01
