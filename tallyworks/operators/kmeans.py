@@ -33,6 +33,10 @@ _OVERSAMPLING = 4
 
 _MOST_PASSES = 300
 
+# While the means keep moving one way, centres are proposed this share of their last move further
+# on. That about halves the passes; convergence is still judged by a plain step to the means.
+_MOMENTUM = 0.7
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -67,12 +71,13 @@ class _Trial:
     def __init__(self, centres: Sequence[Sequence[float]]):
         self.k = len(centres)
         self.proposed = np.array(centres)
+        self.means = self.proposed
         self.centres: list[list[float]] = []
         self.inertia = math.inf
         self.gain = math.inf
 
     def advance(self, clusters: Sequence[Row]) -> None:
-        """Record the clustering that the proposed centres gave, and propose its means next."""
+        """Record the clustering that the proposed centres gave, and propose the next ones."""
         sizes = np.array([cluster.size for cluster in clusters])
         filled = sizes > 0
         means = self.proposed.copy()
@@ -81,11 +86,14 @@ class _Trial:
         cost = sum(cluster.cost for cluster in clusters)
         self.centres = sorted(self.proposed[filled].tolist())
         self.gain = min(float(sizes @ ((means - self.proposed) ** 2).sum(axis=1)), cost)
+        move = means - self.means
+        keeps_going = cost - self.gain < self.inertia and (move * (means - self.proposed)).sum() > 0
+        momentum = _MOMENTUM if keeps_going and filled.all() and self.inertia < math.inf else 0.0
         self.inertia = cost - self.gain
         if not filled.all() and clusters[0].reach > 0:
             means[filled.argmin()] = clusters[0].outlier
             self.gain = math.inf
-        self.proposed = means
+        self.means, self.proposed = means, means + momentum * move
 
 
 def fit_kmeans(
