@@ -23,12 +23,9 @@ _WORTH = ("overall", "potential", "value_eur", "wage_eur")
 
 def attribute_value_correlations(players: DataFrame) -> DataFrame:
     """One row with each attribute's correlation with market value, among outfield players."""
-    return players.where(~_is_goalkeeper()).agg(
-        *(
-            round_half_away(correlation(name, "value_eur"), 3).alias(f"{name}_corr")
-            for name in ATTRIBUTES
-        )
-    )
+    outfield = players.where(~_is_goalkeeper())
+    exact = outfield.agg(*(correlation(name, "value_eur").alias(name) for name in ATTRIBUTES))
+    return exact.select([round_half_away(name, 3).alias(f"{name}_corr") for name in ATTRIBUTES])
 
 
 def correlation_ranking(correlations: DataFrame) -> DataFrame:

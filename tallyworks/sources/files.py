@@ -8,6 +8,8 @@ from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +83,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def parquet_schema(spark: SparkSession, path: str) -> pa.Schema | None:
+    """The schema in the footer of a Parquet file, or of one in a folder. This starts no job."""
+    file_system, target = _resolve(spark, path)
+    listing = file_system.listStatusIterator(target)
+    while listing.hasNext():
+        status = listing.next()
+        if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
+            with closing(file_system.open(status.getPath())) as stream:
+                # A file ends with its footer, the footer's length, and four marker bytes.
+                stream.seek(status.getLen() - 8)
+                stream.seek(status.getLen() - 8 - int.from_bytes(stream.readNBytes(4), "little"))
+                return pq.read_schema(pa.BufferReader(stream.readAllBytes()))
+    return None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Set the contents of a small UTF-8 file."""
     write_bytes(spark, path, text.encode())

@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,13 @@ STATUS_FOLDER = "_status"
 UNFINISHED = "unfinished"
 LOADED = "loaded"
 
+_KINDS = {
+    pa.int64(): "bigint",
+    pa.float64(): "double",
+    pa.string(): "string",
+    pa.timestamp("us"): "timestamp_ntz",
+}
+
 
 def checked_name(name: str) -> str:
     """A table or result name that cannot point outside the folder it is stored in."""
@@ -63,6 +71,11 @@ class Table:
 
     def read(self, spark: SparkSession, warehouse: str) -> DataFrame:
         """The declared columns of the stored table; see :meth:`read_whole`."""
+        self.require_loaded(spark, warehouse)
+        footer = files.parquet_schema(spark, self.path(warehouse)) or ()
+        if self.columns.items() <= {(field.name, _KINDS.get(field.type)) for field in footer}:
+            # The table is stored as declared, so Spark need not run a job to discover that.
+            return spark.read.schema(self.schema).parquet(self.path(warehouse))
         return self.read_whole(spark, warehouse).selectExpr(*map(quoted, self.columns))
 
     def read_whole(self, spark: SparkSession, warehouse: str) -> DataFrame:
