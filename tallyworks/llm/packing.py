@@ -88,11 +88,11 @@ def pack(
     identity = {"ids_crc32": F.crc32("ids"), "piece": F.monotonically_increasing_id()}
     pieces = frames.store(pieces.withColumns(identity), "pieces")
 
+    # The histogram and the slots are bounded by the window, whatever the size of the corpus.
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = _slots(docs.sparkSession, plan_sequences(histogram, window, depth=depth))
     order = ["doc_id", "start", "ids_crc32", "piece"]
     ranked = frames.with_rank(pieces.drop("ids"), "length", order, "rank")
-    # The number of slots is bounded by the window, whatever the size of the corpus.
     placed = ranked.join(F.broadcast(slots), "length")
     layout = placed.where("first_rank <= rank AND rank < end_rank").selectExpr(
         *pieces.drop("ids").columns,

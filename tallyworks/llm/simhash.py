@@ -134,7 +134,10 @@ def covering_masks(max_distance: int, fixed: int = 0) -> list[int]:
 
 
 def _buckets(distinct: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Each fingerprint in every ``bucket`` that it falls in, with no bucket over the size."""
+    """Each fingerprint in every ``bucket`` that it falls in, with no bucket over the size.
+
+    Each level fixes over half of the bits that are left, so there are only a few levels and masks.
+    """
     rows, masks, levels = distinct.withColumn("mask", F.lit(0).cast("bigint")), [0], []
     while masks:
         finer = F.map_from_arrays(

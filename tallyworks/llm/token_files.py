@@ -62,6 +62,7 @@ def write_token_files(
     tie_breakers = {"content": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
     tokenized = frames.store(tokenized.withColumns(tie_breakers), "token-ids")
 
+    # At most one row for each id of the vocabulary.
     counts = (
         tokenized.select("ids")
         .mapInArrow(partial(_count, tokenizer.largest_id, width), "token bigint, count bigint")
