@@ -54,7 +54,10 @@ def sized_slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Runs of whole values that exceed ``size`` bytes by less than their last value."""
     stretch = flat_bytes(values)[1][:-1] // size
     starts = np.flatnonzero(np.diff(stretch, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
+    for start, end in pairwise([*starts, len(values)]):
+        yield slice(start, end)
+        # Arrow would keep what the run has freed, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def sized_batches(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import BROADCAST_BYTES, hot_keys, salted_join
-from tallyworks.session import materialize, new_work_folder
+from tallyworks.session import materialize, new_work_folder, preferred_settings
 
 # Readers load a row group of long values at once, so keep those small and measure them often.
 BULKY_PARQUET = {
@@ -19,6 +19,9 @@ BULKY_PARQUET = {
     "parquet.compression.codec.zstd.level": 1,
 }
 
+# A batch on its way to Python is held several times over, and all of them outside the JVM's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def doc_id() -> Column:
     """A document's id as a 64-bit integer."""
@@ -63,7 +66,8 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write bulky rows to the shared folder, compressed and readable column by column."""
     path = new_work_folder(rows.sparkSession, label)
-    rows.write.options(**BULKY_PARQUET).parquet(path, compression="zstd")
+    with preferred_settings(rows.sparkSession, _SMALL_BATCHES):
+        rows.write.options(**BULKY_PARQUET).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
