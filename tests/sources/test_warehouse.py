@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from tallyworks.commerce import queries as commerce
 from tallyworks.commerce.ingest import SHOP_EXPORTS, load_any_exports, load_warehouse
 from tallyworks.commerce.tables import PRODUCTS, TRANSLATIONS
 from tallyworks.players.ingest import PLAYERS_EXPORT, load_players
@@ -179,6 +180,13 @@ def test_a_partly_declared_load_keeps_every_column_and_totals_it(spark, tmp_path
     ]
 
 
+def test_analyses_run_on_a_warehouse_with_nothing_declared(spark, tiny_warehouse, tmp_path):
+    sources = {e.table.name: export_csv(tiny_warehouse, e, tmp_path) for e in SHOP_EXPORTS}
+    load_any_exports(spark, sources, str(tmp_path))
+    for query in (commerce.monthly_revenue_growth, commerce.revenue_reconciliation):
+        assert_same_rows(tuples(query(spark, str(tmp_path))), tuples(query(spark, tiny_warehouse)))
+
+
 def test_a_new_session_queries_the_warehouse_by_table_name(spark, loaded):
     question = """
         SELECT product_id, product_category_name_english
