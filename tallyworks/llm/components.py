@@ -23,6 +23,7 @@ LINK_SCHEMA = "node bigint, parent bigint, least_id bigint"
 
 _LINKS_PER_BUCKET = 250_000
 _FAN_IN = 16
+_MOST_CHILDREN = 64
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -45,15 +46,18 @@ def spanning_links(
 ) -> tuple[np.ndarray, pa.RecordBatch]:
     """Reduce the pairs found in one task, given as positions, to one link per node in them.
 
-    Returns the positions of those nodes, and their links. A root is linked to itself.
+    Returns the positions of those nodes, and their links. These form trees in which no node has
+    many children, and whose root is linked to itself.
     """
     linked = np.zeros(len(nodes), bool)
     linked[left] = linked[right] = True
     roots = _local_roots(len(nodes), left, right)
     least = _least_per_root(len(nodes), roots, ids.fill_null(_NO_ID).to_numpy())
-    roots = roots[linked]
-    links = {"node": nodes[linked], "parent": nodes[roots], "least_id": least[roots]}
-    return np.flatnonzero(linked), pa.record_batch(links)
+    order = np.flatnonzero(linked)[np.argsort(roots[linked], kind="stable")]
+    firsts = np.searchsorted(roots[order], roots[order])
+    parents = order[firsts + (np.arange(len(order)) - firsts) // _MOST_CHILDREN]
+    links = {"node": nodes[order], "parent": nodes[parents], "least_id": least[roots[order]]}
+    return order, pa.record_batch(links)
 
 
 def _roots(links: DataFrame) -> DataFrame:
