@@ -6,12 +6,16 @@ seeds are joined, and each hit is verified by comparing the words around it.
 
 The corpus is read once and its texts are never shuffled. A Bloom filter of the benchmark's seeds
 stops nearly all of a document's seeds in the scan; the rest travel with a short hashed excerpt.
+
+Wording that many items share, such as "which of the following is", would pair each of them with
+every document that uses it. Such crowded seeds are not joined. The windows around them are hashed
+again under masks so strict that any hit is an overlap, and one item per window is then enough.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,14 +24,24 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.llm import frames
 from tallyworks.llm.batches import chunks_of, offsets_of, sized_batches
-from tallyworks.llm.spaced_seeds import Words, bloom_filter, covers, folding_table
+from tallyworks.llm.spaced_seeds import (
+    Words,
+    bloom_filter,
+    covers,
+    folding_table,
+    strict_masks,
+    window_seeds,
+)
 from tallyworks.session import materialize
 
 _HASHED_COLUMNS = "words array<bigint>, seeds array<struct<seed: bigint, place: bigint>>"
+_SEED_COLUMNS = "seed bigint, is_whole boolean"
 _BATCH_BYTES = 256 * 1024
+_WINDOWS_AT_ONCE = 1024
 
 # The hits within this many words of a document share one excerpt.
 _EXCERPT_WORDS = 64
@@ -61,6 +75,7 @@ def find_overlaps(
     rule: OverlapRule = OverlapRule(),
     *,
     filter_bytes: int = 32 * 1024 * 1024,
+    crowd: int = 32,
 ) -> DataFrame:
     """One row for each place at which a document lines up with an item of ``benchmark``.
 
@@ -69,6 +84,9 @@ def find_overlaps(
     null or empty ones match nothing. Repeated documents give their rows once, and items with the
     same words count as the one with the smallest id. Null ids are carried along, other columns
     are ignored, and an empty table on either side gives no rows.
+
+    Every overlapping window of a document lies within some row. Where its wording occurs in over
+    ``crowd`` places of the benchmark, the item with the smallest id may stand for the others.
     """
     folding = folding_table()
     items = benchmark.select(F.col("item_id").cast("bigint"), frames.whole_text()).mapInArrow(
@@ -76,7 +94,7 @@ def find_overlaps(
     )
     items = items.where(F.size("words") >= rule.min_words).groupBy("words", "seeds")
     items = frames.numbered(items.agg(F.min("item_id").alias("item_id")), "item")
-    item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("place", "item_place")
+    item_seeds = items.select(F.inline("seeds"))
     bloom = docs.sparkSession.sparkContext.broadcast(bloom_filter(item_seeds, filter_bytes))
 
     excerpts = docs.select(frames.doc_id(), frames.row_key(), frames.whole_text()).mapInArrow(
@@ -85,7 +103,7 @@ def find_overlaps(
     )
     excerpts = frames.numbered(excerpts, "excerpt")
     alignments = (
-        frames.join_lookup(excerpts.select("excerpt", F.inline("seeds")), item_seeds, "seed")
+        _hits(excerpts, items, rule, filter_bytes, crowd)
         .select("excerpt", "item", (F.col("item_place") - F.col("place")).alias("shift"))
         .distinct()
         .join(excerpts.drop("seeds"), "excerpt")
@@ -128,6 +146,80 @@ def decontaminate(
     return frames.without_rows(docs, find_overlaps(docs, benchmark, rule))
 
 
+def _hits(
+    excerpts: DataFrame, items: DataFrame, rule: OverlapRule, filter_bytes: int, crowd: int
+) -> DataFrame:
+    """Each ``place`` in an ``excerpt`` that may line up with an ``item_place`` in an ``item``."""
+
+    def joined(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+        theirs = theirs.withColumnRenamed("place", "item_place")
+        return frames.join_lookup(ours, theirs, "seed").drop("seed")
+
+    ours = excerpts.select("excerpt", F.inline("seeds"))
+    theirs = items.select("item", F.inline("seeds"))
+    crowded = materialize(theirs.groupBy("seed").count().where(F.col("count") > crowd))
+    if crowded.isEmpty():
+        return joined(ours, theirs)
+
+    rare = materialize(frames.join_lookup(theirs, crowded, "seed", "left_anti"))
+    our_windows = _windows_around(crowded, excerpts, "excerpt", rule)
+    their_windows = _windows_around(crowded, items, "item", rule)
+    strict = _strict_hits(our_windows, their_windows, rule, filter_bytes)
+    return joined(ours, rare).unionByName(strict)
+
+
+def _windows_around(crowded: DataFrame, texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
+    """``texts`` with each ``window`` that may hold a crowded seed, and the ``place`` it starts at.
+
+    A window that reaches past the end of its text is cut short.
+    """
+    place, leeway = F.col("place"), rule.window - min(map(len, rule.masks))
+    starts = F.sequence(F.greatest(place - leeway, F.lit(0)), place)
+    return (
+        frames.join_lookup(texts.select(key, F.inline("seeds")), crowded, "seed", "left_semi")
+        .groupBy(key)
+        .agg(F.array_distinct(F.flatten(F.collect_set(starts))).alias("places"))
+        .join(texts.drop("seeds"), key)
+        .withColumn("place", F.explode("places"))
+        .withColumn("window", F.slice("words", place + 1, rule.window))
+    )
+
+
+def _strict_hits(
+    ours: DataFrame, theirs: DataFrame, rule: OverlapRule, filter_bytes: int
+) -> DataFrame:
+    """For each window of an excerpt, the first item that overlaps it. Copies are searched once."""
+    masks = strict_masks(rule.window, rule.substitutions, rule.min_words)
+    partner = F.struct("item_id", "item", F.col("place").alias("item_place")).alias("partner")
+    first = F.min("partner").alias("partner")
+    is_whole = F.size("window") == F.least(F.size("words"), F.lit(rule.window))
+    their_seeds = _with_seeds(theirs.where(is_whole).select(partner, "window"), masks, None)
+    their_seeds = materialize(their_seeds.where("is_whole").groupBy("seed").agg(first))
+    bloom = ours.sparkSession.sparkContext.broadcast(bloom_filter(their_seeds, filter_bytes))
+
+    ours = ours.select("excerpt", "place", "window", F.xxhash64("window").alias("wording"))
+    our_seeds = _with_seeds(ours.select("wording", "window").distinct(), masks, bloom)
+    partners = frames.join_lookup(our_seeds, their_seeds, "seed").groupBy("wording").agg(first)
+    return frames.join_lookup(ours, materialize(partners), "wording").select(
+        "excerpt", "place", "partner.item", "partner.item_place"
+    )
+
+
+def _with_seeds(windows: DataFrame, masks: Sequence[str], bloom: Broadcast | None) -> DataFrame:
+    """Replace each ``window`` with its ``seed`` under each mask, and if that spans it whole."""
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _WINDOWS_AT_ONCE):
+                rows = batch.slice(start, _WINDOWS_AT_ONCE)
+                owners, *added = window_seeds(rows["window"], masks, bloom and bloom.value)
+                rows = rows.drop_columns("window").take(owners)
+                yield pa.record_batch([*rows.columns, *added], schema.names)
+
+    schema = StructType([*windows.drop("window").schema, *StructType.fromDDL(_SEED_COLUMNS)])
+    return windows.mapInArrow(hashed, schema)
+
+
 def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Compare each window that excerpt and passage share, and merge those within the tolerance."""
     shift, start, item_words = F.col("shift"), F.col("start"), F.size("passage")

@@ -30,6 +30,15 @@ def covers(masks: Sequence[str], window: int, substitutions: int) -> bool:
     )
 
 
+def strict_masks(window: int, substitutions: int, shortest: int) -> list[str]:
+    """One mask for each way to place the substitutions, and one for each shorter exact match."""
+    tolerant = [
+        "".join("0" if at in replaced else "1" for at in range(window))
+        for replaced in combinations(range(window), substitutions)
+    ]
+    return tolerant + ["1" * length for length in range(shortest, window)]
+
+
 def folding_table() -> np.ndarray:
     """The lower case of each letter, mark and digit of the basic plane, and 0 for all else."""
     characters = map(chr, range(0x10000))
@@ -69,10 +78,9 @@ class Words:
 
     def _seeds_by_mask(self, masks: Sequence[str], bloom: np.ndarray | None) -> Iterator[tuple]:
         for mask in masks:
-            factors = np.random.PCG64(int(mask, 2)).random_raw(len(mask)) | np.uint64(1)
             seeds = np.zeros(max(len(self.hashes) - len(mask) + 1, 0), np.uint64)
-            for at, factor in enumerate(factors):
-                if mask[at] == "1":
+            for at, factor in enumerate(_factors(mask)):
+                if factor:
                     seeds += self.hashes[at : at + len(seeds)] * factor
             positions = np.arange(len(seeds)) if bloom is None else _possibly_in(bloom, seeds)
             texts = np.searchsorted(self.offsets, positions, side="right") - 1
@@ -80,6 +88,26 @@ class Words:
             yield texts[inside], positions[inside], seeds[positions[inside]]
 
 
+def window_seeds(
+    windows: pa.ListArray, masks: Sequence[str], bloom: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash the start of each window of hashed words under every mask that fits in it.
+
+    Returns each seed's window, the seeds, and whether the mask is as long as the window. With a
+    ``bloom`` filter, only the seeds that may be in it.
+    """
+    lengths, spans = windows.value_lengths().to_numpy(), np.array(list(map(len, masks)))
+    words = np.zeros((len(windows), spans.max()), np.int64)
+    words[np.arange(spans.max()) < lengths[:, None]] = windows.flatten().to_numpy()
+    factors = np.column_stack([_factors(mask.ljust(spans.max(), "0")) for mask in masks])
+    seeds = (words.view(np.uint64) @ factors + spans.astype(np.uint64)).ravel()
+    passing = np.arange(len(seeds)) if bloom is None else _possibly_in(bloom, seeds)
+    owners, used = np.divmod(passing, len(masks))
+    spare = lengths[owners] - spans[used]
+    fits = spare >= 0
+    return owners[fits], seeds[passing[fits]].view(np.int64), spare[fits] == 0
+
+
 def bloom_filter(seeds: DataFrame, most_bytes: int) -> np.ndarray:
     """A Bloom filter of a stored column ``seed``. If it is too small, it only lets more through."""
     wanted = min(seeds.count() * _FILTER_BITS_PER_SEED * 2, most_bytes * 8)
@@ -97,6 +125,12 @@ def bloom_filter(seeds: DataFrame, most_bytes: int) -> np.ndarray:
     return words.view(np.uint8)
 
 
+def _factors(mask: str) -> np.ndarray:
+    """A random odd multiplier for each position of a mask, and 0 for those that it ignores."""
+    odd = np.random.PCG64(int(mask, 2)).random_raw(len(mask)) | np.uint64(1)
+    return odd * np.array([bit == "1" for bit in mask])
+
+
 def _possibly_in(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """The positions of the ``seeds`` that pass every probe of the filter."""
 

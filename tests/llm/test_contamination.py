@@ -45,26 +45,56 @@ def test_the_query_matches_a_comparison_of_all_windows(spark, tiny_warehouse):
     assert {flag for _, flag in expected} == {True, False}
 
 
-def test_three_substitutions_anywhere_are_caught_and_four_are_not(spark):
+@pytest.mark.parametrize("crowd", [32, 0])
+def test_three_substitutions_anywhere_are_caught_and_four_are_not(spark, crowd):
     item = prose(13, 0)
     changes = [*combinations(range(13), 3), *combinations(range(13), 4)]
     texts = [f"{prose(n % 70, n + 1)} {replaced(item, at)} end" for n, at in enumerate(changes)]
-    found = find_overlaps(documents(spark, enumerate(texts)), items(spark, [(5, item)]))
+    docs = documents(spark, enumerate(texts))
+    found = find_overlaps(docs, items(spark, [(5, item)]), crowd=crowd)
     expected = [(n, 5, n % 70, n % 70 + 13) for n, at in enumerate(changes) if len(at) == 3]
     assert bag(found, "doc_id", "item_id", "first_word", "end_word") == Counter(expected)
 
 
-def test_a_hot_passage_and_a_useless_filter_change_nothing(spark, at_scale):
+@pytest.mark.parametrize("crowd", [32, 0])
+def test_a_hot_passage_and_a_useless_filter_change_nothing(spark, at_scale, crowd):
     draw = random.Random(0)
     benchmark = [" ".join(draw.choices("abc", k=20)) for _ in range(3)]
     texts = [" ".join(draw.choices("abc", k=30)) for _ in range(60)] + [benchmark[0]] * 30
     item_windows = np.vstack(list(map(windows, benchmark)))
     expected = {n for n, text in enumerate(texts) if overlaps(text, item_windows)}
     docs = documents(spark, enumerate(texts))
-    found = find_overlaps(docs, items(spark, enumerate(benchmark)), filter_bytes=8)
+    found = find_overlaps(docs, items(spark, enumerate(benchmark)), filter_bytes=8, crowd=crowd)
     assert set(values(found, "doc_id")) == expected and 35 < len(expected) < 85
 
 
+def test_wording_that_many_items_share_is_not_paired_with_each_of_them(spark):
+    preamble, stem = prose(30, 1), prose(8, 2)
+    benchmark = [(n, f"{preamble} {prose(20, n)}") for n in range(100, 200)]
+    benchmark += [(n, f"{stem} {prose(2, n)}") for n in range(200, 300)]
+    benchmark += [(n, f"{stem} {prose(5, n)}") for n in range(300, 400)]
+    texts = [
+        f"{prose(9, 3)} {preamble}",
+        f"{preamble} {prose(20, 150)}",
+        f"{prose(9, 4)} {stem} {prose(9, 5)}",
+        f"{prose(3, 6)} {stem} {prose(2, 250)}",
+        f"{stem} {prose(2, 251)} {prose(9, 7)}",
+        replaced(f"{stem} {prose(2, 250)}", {9}),
+        replaced(f"{stem} {prose(5, 350)}", {8, 9, 10}),
+        replaced(f"{stem} {prose(5, 350)}", {8, 9, 10, 11}),
+        f"{stem} {prose(2, 350)}",
+    ]
+    flagged = flag_contaminated(documents(spark, enumerate(texts)), items(spark, benchmark))
+    found = {row.doc_id: row[2:6] for row in flagged.collect() if row.contaminated}
+    assert found == {
+        0: (1, 100, 9, 39),
+        1: (2, 150, 0, 50),
+        3: (1, 250, 3, 13),
+        4: (1, 251, 0, 10),
+        6: (1, 350, 0, 13),
+    }
+
+
 def test_odd_documents_and_items(spark):
     long, short, tiny = prose(300, 20), prose(9, 21), prose(7, 22)
     han = "".join(map(chr, range(20000, 20020)))
