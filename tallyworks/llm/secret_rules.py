@@ -59,4 +59,21 @@ FORMAT_RULES = (
     SecretRule("url_password", r"://[^\s:/@]+:([^\s:/@\[]{3,})(?=@)", "://", group=1),
 )
 
-RULES = (*BASE_RULES, *FORMAT_RULES)
+# Values for the same names that "assign" cuts short or passes over: a quoted one with punctuation,
+# unless it opens like a template's placeholder, and one after two names ("secret: token: ...").
+_ASSIGNED = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
+VALUE_RULES = (
+    SecretRule(
+        "quoted",
+        _ASSIGNED + r"""(["'])(?![\[<{*]|[$%][{(])([\w+/.=-]*+[^\s"']++)(?=\1)""",
+        group=2,
+        min_length=6,
+    ),
+    SecretRule(
+        "nested",
+        r"""[:=]\x20*+["']?(?i:token)["']?\x20*[:=]\x20*["']?([\w+/.=-]{6,})""",
+        group=1,
+    ),
+)
+
+RULES = (*BASE_RULES, *FORMAT_RULES, *VALUE_RULES)

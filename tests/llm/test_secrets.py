@@ -108,6 +108,10 @@ def test_redaction_replaces_just_the_secrets_and_leaves_nothing_to_find(spark, t
         f"{HEX}AKIA{'Z' * 16} {HEX}!": "[REDACTED] [REDACTED]!",
         f"🙂\n{HEX}é" * 30_000: "🙂\n[REDACTED]é" * 30_000,
         "password: short": "password: short",
+        'password = "m@de-up!"': 'password = "[REDACTED]"',
+        "'Secret': 'made-up#and$more', 1": "'Secret': '[REDACTED]', 1",
+        'token: "${FROM_THE_VAULT}" secret: "a, b"': 'token: "${FROM_THE_VAULT}" secret: "a, b"',
+        "secret: token: made-up end": "secret: token: [REDACTED] end",
         "ftp://me:made-up@host": "ftp://me:[REDACTED]@host",
     }
     rows = [*ODD_DOCS, *((8, text) for text in redacted)]
