@@ -30,6 +30,7 @@ from tallyworks.llm.tokenizing import BATCH_BYTES, SharedTokenizer
 
 _CODE_SCHEMA = "token bigint, bits bigint"
 _PART_SCHEMA = "part int, part_start bigint"
+_IDS_SCHEMA = "start bigint, n_tokens bigint, ids binary"
 _SEGMENT_SCHEMA = (
     "part int, first_token bigint, n_tokens bigint, doc_ids array<bigint>, "
     "doc_tokens array<bigint>, block_tokens bigint, checkpoints array<bigint>, payload binary"
@@ -95,19 +96,50 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` are little-endian unsigned 32-bit integers. A damaged block fails the read.
     """
-    code = spark.read.schema(_CODE_SCHEMA).parquet(f"{folder}/code").toArrow()
-    # One row per task that wrote the dataset.
-    parts = F.broadcast(spark.read.schema(_PART_SCHEMA).parquet(f"{folder}/parts"))
     return (
         _segments(spark, folder)
-        .join(parts, "part", "left")
-        .mapInArrow(
-            partial(_decode, code["token"].to_numpy(), code["bits"].to_numpy()),
-            "doc_id bigint, start bigint, n_tokens bigint, ids binary",
-        )
+        .join(F.broadcast(_parts(spark, folder)), "part", "left")
+        .mapInArrow(partial(_decode, *_code(spark, folder)), f"doc_id bigint, {_IDS_SCHEMA}")
     )
 
 
+def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
+    """The ids from position ``start`` up to ``end``, as rows of ``start``, ``n_tokens``, ``ids``.
+
+    This lets a training run resume anywhere. Only the parts that hold the range are read, and only
+    its blocks are decoded. There is one row per segment; positions outside the dataset give none.
+    """
+    parts, part_start = _parts(spark, folder), F.col("part_start")
+    first, last = parts.agg(
+        F.max(F.when(part_start <= start, F.col("part"))),
+        F.max(F.when(part_start < end, F.col("part"))),
+    ).first()
+    before = part_start + F.col("first_token")
+    wanted = {
+        "low": F.greatest(start - before, F.lit(0)),
+        "high": F.least(end - before, F.col("n_tokens")),
+    }
+    return (
+        _segments(spark, folder)
+        .drop("doc_ids", "doc_tokens")
+        .where(F.col("part").between(first or 0, last or 0))
+        .join(F.broadcast(parts), "part")
+        .withColumns(wanted)
+        .where("low < high")
+        .mapInArrow(partial(_decode_range, *_code(spark, folder)), _IDS_SCHEMA)
+    )
+
+
+def _code(spark: SparkSession, folder: str) -> tuple[np.ndarray, np.ndarray]:
+    code = spark.read.schema(_CODE_SCHEMA).parquet(f"{folder}/code").toArrow()
+    return code["token"].to_numpy(), code["bits"].to_numpy()
+
+
+def _parts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per task that wrote the dataset, and so small enough to broadcast."""
+    return spark.read.schema(_PART_SCHEMA).parquet(f"{folder}/parts")
+
+
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SEGMENT_SCHEMA).parquet(f"{folder}/segments")
 
@@ -186,3 +218,24 @@ def _decode(
                     "ids": binary_array(ids, offsets),
                 }
             )
+
+
+def _decode_range(
+    tokens: np.ndarray, bits: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each segment's ids from ``low`` up to ``high``, starting at the checkpoint before them."""
+    code = CanonicalCode(tokens, bits)
+    for batch in batches:
+        for segment in map(pa.StructScalar.as_py, batch.to_struct_array()):
+            low, high, block = segment["low"], segment["high"], segment["block_tokens"]
+            first, end = low // block, -(-high // block)
+            checkpoints = np.array(segment["checkpoints"][first : end + 1])
+            count = min(end * block, segment["n_tokens"]) - first * block
+            ids = code.decode(segment["payload"], checkpoints, block, count)[low % block :]
+            yield pa.record_batch(
+                {
+                    "start": [segment["part_start"] + segment["first_token"] + low],
+                    "n_tokens": [high - low],
+                    "ids": [ids[: high - low].tobytes()],
+                }
+            )

@@ -13,9 +13,9 @@ from tokenizers import Regex, pre_tokenizers
 
 from tallyworks.llm import queries, tokenizing
 from tallyworks.llm.huffman import CanonicalCode, code_lengths
-from tallyworks.llm.token_files import read_token_files, write_token_files
+from tallyworks.llm.token_files import read_token_files, read_token_range, write_token_files
 from tallyworks.llm.tokenizing import SharedTokenizer, WordEncoder
-from tests.llm.corpus import ODD_DOCS, documents, library_tokenizer, plain_ids, stored
+from tests.llm.corpus import ODD_DOCS, documents, library_tokenizer, plain_ids, prose, stored
 from tests.support import tuples
 
 # Made up for the tests: everything that could behave differently next to a cut.
@@ -119,9 +119,23 @@ def test_odd_rows_survive_the_round_trip(spark, at_scale, tmp_path, end_id):
     assert pq.read_table(f"{folder}/segments")["payload"].nbytes < 1.5 * ends[-1]
 
 
+def test_any_range_of_ids_is_read_from_its_checkpoints(spark, at_scale, tmp_path):
+    rows, folder = [(n, prose(n % 9, n)) for n in range(60)], str(tmp_path)
+    shared = SharedTokenizer(spark, "word_bpe_49k.json", 2)
+    write_token_files(documents(spark, rows), shared, folder, block_tokens=4, segment_tokens=30)
+    tokenizer = library_tokenizer("word_bpe_49k.json")
+    stream = b"".join(plain_ids(tokenizer, text, 2) for _, text in rows)
+    total = len(stream) // 4
+    for start, end in [(-5, 3), (101, 102), (37, 411), (total - 3, 2**40), (9, 9), (total, 2**40)]:
+        read = sorted(read_token_range(spark, folder, start, end).collect())
+        assert b"".join(row.ids for row in read) == stream[max(start, 0) * 4 : end * 4]
+        assert all(row.ids == stream[row.start * 4 :][: row.n_tokens * 4] for row in read)
+
+
 def test_no_documents_give_an_empty_dataset_that_is_never_overwritten(spark, tmp_path):
     shared = SharedTokenizer(spark, "word_bpe_49k.json", 2)
     write_token_files(documents(spark, []), shared, str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).count() == 0
+    assert read_token_range(spark, str(tmp_path), 0, 10).count() == 0
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents(spark, []), shared, str(tmp_path))
