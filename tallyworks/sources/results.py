@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,9 @@ from tallyworks.sources.tables import checked_name
 
 _log = logging.getLogger(__name__)
 
+# Where superseded tables and results are kept, beside the current ones.
+HISTORY_FOLDER = "_history"
+
 
 def default_output(spark: SparkSession, warehouse: str) -> str:
     """Where results from ``warehouse`` go if the caller names no folder.
@@ -32,16 +37,35 @@ def result_path(output: str, name: str) -> str:
 def write_result(result: DataFrame, output: str, name: str) -> DataFrame:
     """Write ``result`` as Parquet to the folder ``name`` in ``output``, and return what was stored.
 
-    It takes the place of an earlier result of that name, finished or not. Nothing else in
-    ``output`` is touched.
+    It takes the place of an earlier result of that name, finished or not; see :func:`supersede`.
+    Nothing else in ``output`` is touched.
     """
     spark, path = result.sparkSession, result_path(output, name)
     claim_folder(spark, path, marker=f"{output}/_results/{name}")
-    result.write.parquet(path, mode="overwrite")
+    supersede(result, path)
     _log.info("Wrote %s", path)
     return spark.read.schema(result.schema).parquet(path)
 
 
+def supersede(rows: DataFrame, path: str) -> None:
+    """Make ``rows`` the whole Parquet contents of the folder ``path``, without deleting anything.
+
+    Earlier contents stay in place until the new ones are complete, so a failed job loses nothing.
+    They are then kept whole under ``_history/<name>/<time>``, where they can still be read.
+    """
+    spark = rows.sparkSession
+    if not files.exists(spark, path):
+        rows.write.parquet(path)
+        return
+    parent, _, name = path.rpartition("/")
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    history = f"{parent}/{HISTORY_FOLDER}/{name}"
+    rows.write.parquet(f"{history}/_draft-{version}")
+    files.rename(spark, path, f"{history}/{version}")
+    files.rename(spark, f"{history}/_draft-{version}", path)
+    spark.catalog.refreshByPath(path)
+
+
 def claim_folder(spark: SparkSession, path: str, marker: str) -> None:
     """Note in the file ``marker`` that ``path`` is this library's to write, now and on a rerun.
 

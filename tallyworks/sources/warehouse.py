@@ -18,7 +18,7 @@ from tallyworks.sources import files
 from tallyworks.sources.conversion import CONVERSION_SETTINGS
 from tallyworks.sources.csv_export import CsvExport
 from tallyworks.sources.errors import SourceError, naming_bad_input
-from tallyworks.sources.results import claim_folder
+from tallyworks.sources.results import claim_folder, supersede
 from tallyworks.sources.tables import LOADED, STATUS_FOLDER, UNFINISHED, Table
 from tallyworks.sources.workbook_export import WorkbookExport
 
@@ -62,7 +62,7 @@ def store_tables(
         run_concurrently(spark, lambda path: files.write_text(spark, path, status), paths)
 
     def write(table: Table) -> None:
-        frames[table.name].write.parquet(table.path(warehouse), mode="overwrite")
+        supersede(frames[table.name], table.path(warehouse))
 
     for table in tables:
         claim_folder(spark, table.path(warehouse), marker=table.status_path(warehouse))

@@ -141,6 +141,26 @@ def test_someone_elses_folder_is_never_replaced(spark, tmp_path):
     assert all(file.read_text() == "keep\n" for file in theirs)
 
 
+def test_a_rerun_keeps_the_earlier_result_and_a_failed_one_leaves_it_current(spark, tmp_path):
+    first = write_result(spark.range(2), str(tmp_path), "sales")
+    with pytest.raises(Exception, match="stopped"):
+        write_result(first.where("raise_error('stopped') IS NULL"), str(tmp_path), "sales")
+    assert sorted(tuples(first)) == [(0,), (1,)]
+
+    assert tuples(write_result(first.where("id = 1"), str(tmp_path), "sales")) == [(1,)]
+    (earlier,) = tmp_path.glob("_history/sales/[!_]*")
+    assert sorted(tuples(spark.read.parquet(str(earlier)))) == [(0,), (1,)]
+
+
+def test_a_reload_keeps_the_earlier_table(spark, loaded, tmp_path):
+    sources, target = loaded
+    write_csv(tmp_path / "products.csv", [PRODUCTS.columns, ("q", "cama", 9)])
+    load_warehouse(spark, sources, target)
+    assert tuples(PRODUCTS.read(spark, target)) == [("q", "cama", 9)]
+    (earlier,) = tmp_path.glob("warehouse/_history/shop_products.parquet/*")
+    assert tuples(spark.read.parquet(str(earlier))) == [("p", "cama", 5)]
+
+
 def test_a_query_names_the_column_that_its_table_lacks(spark, tiny_warehouse, tmp_path):
     table = SUPPLY_ORDERS_EXPORT.table
     lines = table.read(spark, tiny_warehouse).drop("late_delivery_risk")
