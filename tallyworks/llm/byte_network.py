@@ -50,15 +50,17 @@ class ByteNetwork:
 
     @classmethod
     def train(cls, windows: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
-        """Minimise the cross-entropy with Adam, drawing every class equally often.
+        """Minimise the cross-entropy with Adam, over random batches of the windows.
 
+        Small classes are drawn more often than their size warrants, so that they are learned well.
+        That lift is then taken out of the output bias, so that they do not win doubtful windows.
         Half of the windows are cut short at random, which teaches the network short texts too.
         """
-        random, sizes = np.random.default_rng(seed), np.bincount(labels)
-        network = cls.untrained(len(sizes), random)
+        random, lifts = np.random.default_rng(seed), np.bincount(labels) ** -0.5
+        network = cls.untrained(len(lifts), random)
         weights = list(vars(network).values())
         means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
-        chances = 1 / sizes[labels] / len(sizes)
+        chances = lifts[labels] / lifts[labels].sum()
         batches = random.choice(len(labels), (steps, _TRAINING_BATCH), p=chances)
         places = np.arange(windows.shape[1])
         for step, drawn in enumerate(batches, 1):
@@ -71,6 +73,7 @@ class ByteNetwork:
                 mean += (1 - _DECAY) * (slope - mean)
                 square += (1 - _SQUARE_DECAY) * (slope * slope - square)
                 weight -= rate * mean / (np.sqrt(square) + 1e-8)
+        network.output_bias[:] -= np.log(lifts)
         return network
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
@@ -109,8 +112,8 @@ class ByteNetwork:
         return self.embedding.take(under, axis=0).reshape(*under.shape[:2], len(self.filters))
 
     def _responses(self, patches: np.ndarray) -> np.ndarray:
-        flat = patches.reshape(-1, len(self.filters)) @ self.filters
-        return flat.reshape(*patches.shape[:2], self.filters.shape[1])
+        # One small product per position stays on one thread; a single large one only burns cores.
+        return patches @ self.filters
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(pooled + self.filter_bias, 0)

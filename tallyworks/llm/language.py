@@ -67,10 +67,11 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``, and nothing else.
 
-    At most ``sample_windows`` windows are drawn, from anywhere in the texts and in equal shares
-    per language as far as each has them. The draw goes by content, so partitioning does not change
-    the model. More than ``most_languages`` labels are refused. With none, the model knows no
-    language. Raise ``steps`` with the number of languages.
+    At most ``sample_windows`` windows are drawn, from anywhere in the texts. A language's share
+    goes by the square root of its amount of text: rare languages are lifted, yet a stray label on
+    a few texts cannot rival their true one. The draw goes by content, so partitioning does not
+    change the model. More than ``most_languages`` labels are refused. With none, the model knows
+    no language. Raise ``steps`` with the number of languages.
     """
     text = frames.whole_text()
     rows = labelled.where(F.col("lang").isNotNull() & _has_letter(text)).select(
@@ -83,7 +84,8 @@ def train_language_model(
     if not supply:
         return LanguageModel((), None)
 
-    chances = [sample_windows / len(supply) / windows for windows in supply.values()]
+    roots = [windows**0.5 for windows in supply.values()]
+    chances = [sample_windows / sum(roots) / root for root in roots]
     chance = F.map_from_arrays(F.lit(list(supply)), F.lit(chances))[F.col("lang")]
     draw = F.struct("bytes", F.xxhash64("bytes", F.lit(seed)).alias("key"), chance.alias("chance"))
     sample = (

@@ -47,6 +47,16 @@ def test_held_out_labels_and_partitioning_have_no_effect(spark, tiny_warehouse,
     assert bag(queries.language_id(spark, str(tmp_path)), "doc_id", "lang_pred") == expected
 
 
+def test_a_stray_label_takes_over_no_language_and_a_rare_one_is_still_learned(spark):
+    rows = [(prose(400, n), "one") for n in range(100)]
+    rows += [(prose(400, n), "ONE") for n in range(100, 104)]
+    rows += [(prose(400, n).translate(OTHER_LATIN), "rare") for n in range(104, 106)]
+    model = train_language_model(labelled(spark, rows), steps=120)
+    texts = [prose(100, n) for n in range(200, 220)] + [prose(100, 220).translate(OTHER_LATIN)]
+    guesses = identify_language(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    assert values(guesses.where("score > 0.8"), "lang_pred") == ["one"] * 20 + ["rare"]
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = [weight.astype(float) for weight in vars(ByteNetwork.untrained(3, random)).values()]
