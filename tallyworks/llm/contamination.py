@@ -193,8 +193,9 @@ def _strict_hits(
     partner = F.struct("item_id", "item", F.col("place").alias("item_place")).alias("partner")
     first = F.min("partner").alias("partner")
     is_whole = F.size("window") == F.least(F.size("words"), F.lit(rule.window))
-    their_seeds = _with_seeds(theirs.where(is_whole).select(partner, "window"), masks, None)
-    their_seeds = materialize(their_seeds.where("is_whole").groupBy("seed").agg(first))
+    theirs = theirs.where(is_whole).select(partner, "window").groupBy("window").agg(first)
+    their_seeds = _with_seeds(theirs, masks, None).where("is_whole")
+    their_seeds = materialize(their_seeds.groupBy("seed").agg(first))
     bloom = ours.sparkSession.sparkContext.broadcast(bloom_filter(their_seeds, filter_bytes))
 
     ours = ours.select("excerpt", "place", "window", F.xxhash64("window").alias("wording"))
