@@ -4,7 +4,7 @@ Every file is read in the same way and held to the same rule, whatever its size
 loaded or arrives in a stream. A record is sound if:
 
 - each field is either quoted as a whole, with its own quotes doubled, or holds no quote at all;
-- it has as many fields as the header;
+- it has as many fields as the header, and runs over at most 100,000 lines;
 - it is valid in the export's encoding, and each value is valid for its column's type.
 
 Records may end in LF or CRLF, in any mix. Blank lines and repeats of the header are not records.

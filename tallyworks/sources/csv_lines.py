@@ -18,6 +18,9 @@ from tallyworks.sources.conversion import SOURCE_FILE
 
 LONGEST_HEADER_BYTES = 64 * 1024
 
+# Two stray quotes could otherwise make one record, in one task, of all the lines between them.
+MOST_RECORD_LINES = 100_000
+
 
 def outline_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The non-empty ``files``, grouped by ``header``, ``has_line_breaks`` and ``is_cut_off``."""
@@ -50,23 +53,23 @@ def _rejoined(lines: DataFrame) -> DataFrame:
 
     The number of odd lines before a line tells which record it continues, if any. That number is
     summed first over a file's splits and then within each split, so no task sees a whole file.
+    A record of too many lines comes back without its closing quote, and is refused for that.
     """
-    in_file = Window.partitionBy(SOURCE_FILE).orderBy("split")
-    splits = (
-        lines.groupBy(SOURCE_FILE, "split")
-        .agg(F.sum("odd").alias("odd"))
-        .select(SOURCE_FILE, "split", (F.sum("odd").over(in_file) - F.col("odd")).alias("before"))
-    )
     in_split = Window.partitionBy(SOURCE_FILE, "split").orderBy("position")
+    since_odd = F.coalesce(
+        F.col("position") - _last_odd().over(in_split.rowsBetween(Window.unboundedPreceding, -1)),
+        F.col("since_odd") + F.row_number().over(in_split),
+    )
     # The files are scanned twice. Should Spark ever cut them differently, no line may go missing.
     before_split = F.coalesce("before", F.raise_error("The files were split anew; load again."))
-    placed = lines.join(splits, [SOURCE_FILE, "split"], "left").withColumn(
-        "before", before_split + F.sum("odd").over(in_split) - F.col("odd")
-    )
-    is_whole = (F.col("before") % 2 == 0) & (F.col("odd") == 0)
+    before = before_split + F.sum("odd").over(in_split) - F.col("odd")
+    placed = lines.join(_split_starts(lines), [SOURCE_FILE, "split"], "left")
+    placed = placed.withColumns({"before": before, "since_odd": since_odd})
+    begins_record = F.col("before") % 2 == 0
+    is_whole = begins_record & (F.col("odd") == 0)
     pieces = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
     rejoined = (
-        placed.where(~is_whole)
+        placed.where(~is_whole & (begins_record | (F.col("since_odd") < MOST_RECORD_LINES)))
         .groupBy(SOURCE_FILE, F.shiftright("before", 1))
         .agg(F.array_join(pieces, "\n").alias("line"))
     )
@@ -74,6 +77,32 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     return placed.where(is_whole).select(kept).union(rejoined.select(kept))
 
 
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """For each split, the odd lines ``before`` it and the lines since the last of those."""
+    in_file = Window.partitionBy(SOURCE_FILE).orderBy("split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    last_odd = F.max(F.col("end") - F.col("after_odd")).over(earlier)
+    return (
+        lines.groupBy(SOURCE_FILE, "split")
+        .agg(
+            F.sum("odd").alias("odd"),
+            F.count("*").alias("lines"),
+            (F.max("position") - _last_odd()).alias("after_odd"),
+        )
+        .withColumn("end", F.sum("lines").over(in_file))
+        .select(
+            SOURCE_FILE,
+            "split",
+            (F.sum("odd").over(in_file) - F.col("odd")).alias("before"),
+            (F.col("end") - F.col("lines") - last_odd).alias("since_odd"),
+        )
+    )
+
+
+def _last_odd() -> Column:
+    return F.max(F.when(F.col("odd") == 1, F.col("position")))
+
+
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return spark.read.text(list(map(files.escape_glob, paths)), lineSep="\n").select(

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.sources import csv_lines
 from tallyworks.sources.csv_export import LATIN_1, MISSING_VALUE_TEXTS, CsvExport
 from tallyworks.sources.errors import SourceError, naming_bad_input
 from tallyworks.sources.tables import Table
@@ -50,6 +51,24 @@ def test_a_field_that_spans_many_splits_is_read_whole(spark, small_splits, tmp_p
     assert tuples(NOTES.read(spark, str(tmp_path))) == [(1, note)]
 
 
+@pytest.mark.parametrize("most", [3, 9_000], ids=["in one split", "over several splits"])
+def test_a_record_of_too_many_lines_is_refused_without_being_gathered(
+    spark, small_splits, tmp_path, monkeypatch, most
+):
+    def note(lines):
+        return "\n".join(["a line"] * lines)
+
+    monkeypatch.setattr(csv_lines, "MOST_RECORD_LINES", most)
+    for name, lines in {"fits": most, "over": most + 1, "far_over": 5 * most}.items():
+        write_csv(tmp_path / f"{name}.csv", [("id", "note"), (1, note(most)), (2, note(lines))])
+    loaded = NOTES.read(spark, f"{tmp_path}/fits.csv")
+    assert sorted(tuples(loaded)) == [(1, note(most)), (2, note(most))]
+    with pytest.raises(SourceError, match="over.csv"), naming_bad_input():
+        NOTES.read(spark, f"{tmp_path}/over.csv").collect()
+    records = values(csv_lines.read_records(spark, [f"{tmp_path}/far_over.csv"], True), "record")
+    assert max(record.count(b"\n") for record in records) == most - 1
+
+
 def test_each_file_is_matched_by_its_own_header(spark, tmp_path):
     write_csv(tmp_path / "plain.csv", [("id", "note"), (1, "a")])
     write_csv(tmp_path / "odd name [1] 100%.csv", [("", "note", "a.b", "id"), (0, "b", "x", 2)])
