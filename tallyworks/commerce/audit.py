Total and join orders once in commerce_report

Symptom: commerce_report scanned and shuffled the same shop tables again for sales, order facts, both audits, both catalogue lists and both cohort analyses.
Evidence: on 0.05 GB it read 10,731,966 rows in 58 file scans and 126 stages, shuffled 442 MB, and its largest task held 73 MB.
Fix: a whole report now checkpoints order totals, orders with customers, reviewed items and buyer cohorts once and hands them to the same analyses; an analysis run alone still needs only its own tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 760 s, shuffle 4.45 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.49 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 160 -> 153 MB; at 6 GB of input CPU 2699 -> 2161 s, shuffle 26.66 -> 15.79 GB, spill 0.00 -> 0.00 GB, read 23.86 -> 14.96 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 945 -> 778 s, shuffle 4.42 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.46 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 160 -> 153 MB.

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.commerce.orders import LISTED, REPEATED, with_totals
 from tallyworks.functions.numeric import exact_sum, round_half_away
 from tallyworks.operators.joins import key_coverage
 from tallyworks.operators.reshape import stack_labelled
@@ -20,53 +19,57 @@ def join_coverage(
     reviews: DataFrame,
     products: DataFrame,
     translations: DataFrame,
+    totalled: DataFrame | None = None,
 ) -> DataFrame:
-    """For each join that the analyses make, the rows it leaves unmatched or would multiply."""
+    """For each join that the analyses make, the rows it leaves unmatched or would multiply.
+
+    ``totalled``, from ``orders.with_totals``, saves counting the rows of each order again.
+    """
+    paid = reviewed = None
+    if totalled is not None:
+        paid = totalled.where(F.col(LISTED)).select(
+            "order_id", F.lit(1).alias("left_rows"), F.zeroifnull("payments").alias("partners")
+        )
+        reviewed = totalled.where(F.isnull(REPEATED) | ~F.col(REPEATED)).select(
+            "order_id", F.col("items").alias("left_rows"), F.col("reviews").alias("partners")
+        )
     links = {
         "orders_customers": key_coverage(orders, customers, "customer_id"),
-        "orders_payments": key_coverage(orders, payments, "order_id"),
+        "orders_payments": key_coverage(orders, payments, "order_id", paid),
         "items_products": key_coverage(items, products, "product_id"),
-        "items_reviews": key_coverage(items, reviews, "order_id"),
+        "items_reviews": key_coverage(items, reviews, "order_id", reviewed),
         "products_translation": key_coverage(products, translations, "product_category_name"),
     }
     return stack_labelled(links, "link")
 
 
 def revenue_reconciliation(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    totalled: DataFrame | None = None,
 ) -> DataFrame:
     """The shop's three meanings of revenue side by side, per order status.
 
     They are payments, item prices, and item prices counted once per review. Items and payments of
     orders that the order table lacks get a row of their own, so the columns add up to the tables.
+    ``totalled``, from ``orders.with_totals``, saves totalling and joining the tables again.
     """
-    entries = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        [
-            payments.select("order_id", "payment_value"),
-            items.select("order_id", "price"),
-            reviews.select("order_id", F.lit(True).alias("is_review")),
-        ],
-    )
-    per_order = entries.groupBy("order_id").agg(
-        exact_sum("payment_value").alias("paid"),
-        exact_sum("price").alias("priced"),
-        F.greatest(F.count("is_review"), F.lit(1)).alias("weight"),
-        (F.count("*") > F.count("is_review")).alias("traded"),
-    )
-    known = orders.select("order_id", "order_status", F.lit(True).alias("listed"))
+    if totalled is None:
+        totalled = with_totals(orders.select("order_id", "order_status"), items, payments, reviews)
+    weight = F.greatest("reviews", F.lit(1))
     return (
-        known.join(per_order, "order_id", "full")
-        .where(F.col("listed") | F.col("traded"))
-        .groupBy(F.col("listed").isNotNull().alias("order_known"), "order_status")
+        totalled.where(F.col(LISTED) | (F.col("payments") > 0) | (F.col("items") > 0))
+        .groupBy(F.col(LISTED).isNotNull().alias("order_known"), "order_status")
         .agg(
             F.count("*").alias("order_count"),
-            _total("paid").alias("payment_total"),
-            _total("priced").alias("item_total"),
-            _total("priced", times="weight").alias("review_weighted_item_total"),
+            _total("payment_total").alias("payment_total"),
+            _total("item_total").alias("item_total"),
+            _total("item_total", times=weight).alias("review_weighted_item_total"),
         )
     )
 
 
-def _total(amount: str, times: str | None = None) -> Column:
+def _total(amount: str, times: Column | None = None) -> Column:
     return round_half_away(F.zeroifnull(exact_sum(amount, times)), 2)

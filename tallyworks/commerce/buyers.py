@@ -27,16 +27,23 @@ def repeat_purchase_rate(sales: DataFrame) -> DataFrame:
     )
 
 
-def monthly_cohort_retention(sales: DataFrame) -> DataFrame:
+def buyer_months(sales: DataFrame) -> DataFrame:
+    """One row per known buyer and month, null included, with their cohort and what they paid."""
+    monthly = to_known_buyers(sales).groupBy(PERSON, "month").agg(exact_sum("paid").alias("paid"))
+    return with_cohort(monthly, PERSON, "month").drop(PERSON)
+
+
+def monthly_cohort_retention(sales: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Active buyers by the month of their first order and the months since.
 
     Cells without buyers have no row. Orders without a purchase time have a null month index.
+    ``months``, from :func:`buyer_months`, saves finding the cohorts again.
     """
-    active_months = to_known_buyers(sales).select(PERSON, "month").distinct()
+    if months is None:
+        active_months = to_known_buyers(sales).select(PERSON, "month").distinct()
+        months = with_cohort(active_months, PERSON, "month")
     return sort_rows(
-        with_cohort(active_months, PERSON, "month")
-        .groupBy("cohort_month", "month_index")
-        .agg(F.count("*").alias("active_customers"))
+        months.groupBy("cohort_month", "month_index").agg(F.count("*").alias("active_customers"))
     )
 
 
@@ -65,23 +72,18 @@ def cohort_retention_cells(matrix: DataFrame) -> DataFrame:
     return matrix.select("cohort_month", F.inline(cells))
 
 
-def new_vs_returning_revenue(sales: DataFrame) -> DataFrame:
+def new_vs_returning_revenue(sales: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Each month's buyers and revenue, split into that month's cohort and earlier ones.
 
     This shows whether growth comes from winning buyers or from keeping them. Undated orders and
-    unknown buyers are left out.
+    unknown buyers are left out. ``months``, from :func:`buyer_months`, saves finding the cohorts
+    again.
     """
-    monthly = (
-        to_known_buyers(dated(sales))
-        .groupBy(PERSON, "month")
-        .agg(exact_sum("paid").alias("paid"))
-    )
+    months = buyer_months(dated(sales)) if months is None else dated(months)
     is_new, paid = F.col("month_index") == 0, F.col("paid")
     new, returning = (F.zeroifnull(exact_sum(F.when(kind, paid))) for kind in (is_new, ~is_new))
     return sort_rows(
-        with_cohort(monthly, PERSON, "month")
-        .groupBy("month")
-        .agg(
+        months.groupBy("month").agg(
             F.count_if(is_new).alias("new_customers"),
             F.count_if(~is_new).alias("returning_customers"),
             round_half_away(new, 2).alias("new_revenue"),

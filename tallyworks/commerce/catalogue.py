@@ -22,31 +22,38 @@ def hot_items(items: DataFrame) -> dict[str, list]:
     return hot_keys_of(items, ["product_id", "order_id"])
 
 
+def reviewed_items(items: DataFrame, reviews: DataFrame, hot: dict[str, list]) -> DataFrame:
+    """Each item with its order's review totals. The analyses can share this as ``reviewed``."""
+    priced = items.select("order_id", "product_id", "price")
+    return salted_join(priced, _reviews_per_order(reviews), "order_id", hot["order_id"], "left")
+
+
 def top_categories(
     items: DataFrame,
     products: DataFrame,
     translations: DataFrame,
     reviews: DataFrame,
     hot: dict[str, list] | None = None,
+    reviewed: DataFrame | None = None,
     *,
     limit: int = 20,
 ) -> DataFrame:
     """The categories with the most revenue, with their orders, units, mean price and rating."""
     categorized = _categorized(products, translations).fillna({"category": UNKNOWN_CATEGORY})
-    sold = salted_join(items, categorized, "product_id", (hot or hot_items(items))["product_id"])
-    mean_price = F.try_divide(_revenue(), F.sum(F.col("priced_units") * _weight()))
-    categories = (
-        _baskets(sold, "category")
+    sold, hot = items if reviewed is None else reviewed, hot or hot_items(items)
+    sold = salted_join(sold, categorized, "product_id", hot["product_id"])
+    if reviewed is None:
         # The largest order has no more baskets than there are categories.
-        .join(_reviews_per_order(reviews), "order_id", "left")
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("orders"),
-            _items_sold(),
-            round_half_away(_revenue(), 2).alias("revenue"),
-            round_half_away(mean_price, 2).alias("avg_item_price"),
-            _mean_rating(),
-        )
+        baskets = _baskets(sold, "category").join(_reviews_per_order(reviews), "order_id", "left")
+    else:
+        baskets = _baskets(sold, "category", "reviews", "scores", "score_total")
+    mean_price = F.try_divide(_revenue(), F.sum(F.col("priced_units") * _weight()))
+    categories = baskets.groupBy("category").agg(
+        F.count("*").alias("orders"),
+        _items_sold(),
+        round_half_away(_revenue(), 2).alias("revenue"),
+        round_half_away(mean_price, 2).alias("avg_item_price"),
+        _mean_rating(),
     )
     return top_rows(categories, limit, F.desc("revenue"))
 
@@ -57,6 +64,7 @@ def filtered_products(
     translations: DataFrame,
     reviews: DataFrame,
     hot: dict[str, list] | None = None,
+    reviewed: DataFrame | None = None,
     *,
     category: str | None = None,
     limit: int = 200,
@@ -65,15 +73,20 @@ def filtered_products(
 
     Without the filter, products that have no category are listed too.
     """
-    matching, sold, hot = _categorized(products, translations), items, hot or hot_items(items)
+    sold, hot = items if reviewed is None else reviewed, hot or hot_items(items)
+    matching = _categorized(products, translations)
     if category is not None:
         matching = matching.where(F.col("category") == category)
-        sold = salted_join(items, matching, "product_id", hot["product_id"], "semi")
-    baskets, reviewed = _baskets(sold, "product_id"), _reviews_per_order(reviews)
-    sales = (
-        salted_join(baskets, reviewed, "order_id", hot["order_id"], "left", spread_by="product_id")
-        .groupBy("product_id")
-        .agg(_items_sold(), round_half_away(_revenue(), 2).alias("revenue"), _mean_rating())
+        sold = salted_join(sold, matching, "product_id", hot["product_id"], "semi")
+    if reviewed is None:
+        baskets, rated = _baskets(sold, "product_id"), _reviews_per_order(reviews)
+        sold = salted_join(
+            baskets, rated, "order_id", hot["order_id"], "left", spread_by="product_id"
+        )
+    else:
+        sold = sold.withColumns({"units": F.lit(1), "price_total": F.col("price")})
+    sales = sold.groupBy("product_id").agg(
+        _items_sold(), round_half_away(_revenue(), 2).alias("revenue"), _mean_rating()
     )
     return top_rows(matching.join(sales, "product_id"), limit, F.desc("revenue"))
 
@@ -108,9 +121,9 @@ def _categorized(products: DataFrame, translations: DataFrame) -> DataFrame:
     return _with_category(products, translations).select("product_id", "category")
 
 
-def _baskets(items: DataFrame, group: str) -> DataFrame:
+def _baskets(items: DataFrame, *group: str) -> DataFrame:
     """One row per order and ``group``, with the totals of its items."""
-    return items.groupBy("order_id", group).agg(
+    return items.groupBy("order_id", *group).agg(
         F.count("*").alias("units"),
         F.count("price").alias("priced_units"),
         exact_sum("price").alias("price_total"),

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.commerce.orders import PERSON
+from tallyworks.commerce.orders import PERSON, hot_customers, order_totals, with_customers
 from tallyworks.functions.dates import calendar_days, month_start
-from tallyworks.functions.numeric import exact_sum
-from tallyworks.operators.joins import hot_keys, salted_join
 
 
 def order_facts(
@@ -19,49 +15,33 @@ def order_facts(
     items: DataFrame,
     payments: DataFrame,
     reviews: DataFrame,
+    book: DataFrame | None = None,
 ) -> DataFrame:
     """Every order once, with its buyer, payments, items, reviews and delivery.
 
     Counts are 0 where an order has no such rows; totals and the mean rating are unrounded, and null
     without values. ``is_late`` is null until there is a delivery, and false without an estimate.
     The three detail tables are totalled together in one shuffle, so no join multiplies an order.
+    If their ``orders.order_book`` is at hand, the facts are read off that ``book`` instead.
     """
-    details = [
-        payments.select("order_id", "payment_value", F.lit(True).alias("is_payment")),
-        items.select("order_id", "price", F.lit(True).alias("is_item")),
-        reviews.select("order_id", "review_score", F.lit(True).alias("is_review")),
-    ]
-    totals = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), details)
-        .groupBy("order_id")
-        .agg(
-            F.count("is_payment").alias("payments"),
-            exact_sum("payment_value").alias("payment_total"),
-            F.count("is_item").alias("items"),
-            exact_sum("price").alias("item_total"),
-            F.count("is_review").alias("reviews"),
-            F.avg("review_score").alias("avg_rating"),
-        )
-    )
-    hot = hot_keys(orders, "customer_id")
+    if book is None:
+        totals = order_totals(items, payments, reviews)
+        placed = with_customers(orders, customers, hot_customers(orders))
+        book = placed.join(totals, "order_id", "left")
     arrival = F.col("order_delivered_customer_date")
     is_late = F.coalesce(arrival > F.col("order_estimated_delivery_date"), F.lit(False))
-    return (
-        salted_join(orders, customers, "customer_id", hot, "left", spread_by="order_id")
-        .join(totals, "order_id", "left")
-        .select(
-            "order_id",
-            "order_status",
-            PERSON,
-            "customer_state",
-            month_start("order_purchase_timestamp").alias("month"),
-            F.zeroifnull("payments").alias("payment_count"),
-            "payment_total",
-            F.zeroifnull("items").alias("item_count"),
-            "item_total",
-            F.zeroifnull("reviews").alias("review_count"),
-            "avg_rating",
-            calendar_days("order_purchase_timestamp", arrival).alias("delivery_days"),
-            F.when(arrival.isNotNull(), is_late).alias("is_late"),
-        )
+    return book.select(
+        "order_id",
+        "order_status",
+        PERSON,
+        "customer_state",
+        month_start("order_purchase_timestamp").alias("month"),
+        F.zeroifnull("payments").alias("payment_count"),
+        "payment_total",
+        F.zeroifnull("items").alias("item_count"),
+        "item_total",
+        F.zeroifnull("reviews").alias("review_count"),
+        "avg_rating",
+        calendar_days("order_purchase_timestamp", arrival).alias("delivery_days"),
+        F.when(arrival.isNotNull(), is_late).alias("is_late"),
     )

@@ -1,4 +1,4 @@
-"""The table of sales that the revenue, delivery and buyer analyses share.
+"""Orders with their customers and totals, and the table of sales that most analyses share.
 
 A sale is a delivered order. Payments are summed per order before they meet the orders, so there is
 always one row per sale, no join multiplies rows, and an order with very many payments is no hot
@@ -7,9 +7,12 @@ key. The joins are outer joins; where an analysis keeps only matched rows, Spark
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import quoted
 from tallyworks.functions.dates import month_start
 from tallyworks.functions.numeric import exact_sum
 from tallyworks.operators.joins import hot_keys, salted_join
@@ -17,33 +20,103 @@ from tallyworks.operators.joins import hot_keys, salted_join
 DELIVERED = "delivered"
 PERSON = "customer_unique_id"
 
+# The flags that :func:`with_totals` adds. Both are null for an id that the order table lacks.
+LISTED = "_listed"
+REPEATED = "_repeated"
+
+
+def order_totals(items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The counts and totals of the three detail tables per ``order_id``, from one shuffle."""
+    details = [
+        payments.select("order_id", "payment_value", F.lit(True).alias("is_payment")),
+        items.select("order_id", "price", F.lit(True).alias("is_item")),
+        reviews.select("order_id", "review_score", F.lit(True).alias("is_review")),
+    ]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), details)
+        .groupBy("order_id")
+        .agg(
+            F.count("is_payment").alias("payments"),
+            exact_sum("payment_value").alias("payment_total"),
+            F.count("is_item").alias("items"),
+            exact_sum("price").alias("item_total"),
+            F.count("is_review").alias("reviews"),
+            F.avg("review_score").alias("avg_rating"),
+        )
+    )
+
+
+def with_totals(
+    orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """Every order with its :func:`order_totals`, and the totals of ids that are not ``LISTED``.
+
+    Should an id be listed several times, each row has its totals and all but one are ``REPEATED``.
+    """
+    copy = F.row_number().over(Window.partitionBy("order_id").orderBy("order_id"))
+    listed = orders.withColumns({LISTED: F.lit(True), REPEATED: copy > 1})
+    return listed.join(order_totals(items, payments, reviews), "order_id", "full")
+
+
+def hot_customers(orders: DataFrame) -> list:
+    """The customer ids that have very many orders, from a sample."""
+    return hot_keys(orders, "customer_id")
+
+
+def with_customers(orders: DataFrame, customers: DataFrame, hot: list) -> DataFrame:
+    """Add the customer's columns, and ``has_customer``, which is true or null."""
+    known = customers.withColumn("has_customer", F.lit(True))
+    return salted_join(orders, known, "customer_id", hot, "left", spread_by="order_id")
+
+
+def order_book(totalled: DataFrame, customers: DataFrame, hot: list) -> DataFrame:
+    """The listed orders of :func:`with_totals`, with their customers."""
+    return with_customers(totalled.where(F.col(LISTED)).drop(LISTED, REPEATED), customers, hot)
+
 
 def sales(
-    orders: DataFrame, customers: DataFrame | None = None, payments: DataFrame | None = None
+    orders: DataFrame,
+    customers: DataFrame | None = None,
+    payments: DataFrame | None = None,
+    book: DataFrame | None = None,
 ) -> DataFrame:
     """One row per delivered order, with the first day of its purchase ``month``.
 
     ``customers`` adds the customer's columns and ``has_customer``. ``payments`` adds ``paid``, the
     sum of the order's payments, and ``has_payment``. Each flag is true or null. The customer ids
     with very many orders are found by sampling ``orders``.
+
+    Given all three tables and their :func:`order_book`, nothing is sampled or joined again.
     """
-    sold = orders.where(F.col("order_status") == DELIVERED).drop("order_status")
-    sold = sold.withColumn("month", month_start("order_purchase_timestamp"))
+    sold = _delivered(orders)
+    if book is not None:
+        return _delivered(book).select(
+            "customer_id",
+            "order_id",
+            *map(quoted, sold.drop("customer_id", "order_id").columns),
+            F.col("payment_total").alias("paid"),
+            F.when(F.col("payments") > 0, True).alias("has_payment"),
+            *map(quoted, customers.drop("customer_id", "has_customer").columns),
+            "has_customer",
+        )
     if payments is not None:
         totals = payments.groupBy("order_id").agg(exact_sum("payment_value").alias("paid"))
         sold = sold.join(totals.withColumn("has_payment", F.lit(True)), "order_id", "left")
     if customers is not None:
-        known = customers.withColumn("has_customer", F.lit(True))
-        hot = hot_keys(orders, "customer_id")
-        sold = salted_join(sold, known, "customer_id", hot, "left", spread_by="order_id")
+        sold = with_customers(sold, customers, hot_customers(orders))
     return sold
 
 
 def dated(sold: DataFrame) -> DataFrame:
-    """The sales that have a purchase time."""
-    return sold.where(F.col("order_purchase_timestamp").isNotNull())
+    """The sales, or monthly totals of sales, that have a purchase month."""
+    return sold.where(F.col("month").isNotNull())
 
 
 def to_known_buyers(sold: DataFrame) -> DataFrame:
     """The sales whose customer is a known person."""
     return sold.where(F.col(PERSON).isNotNull())
+
+
+def _delivered(orders: DataFrame) -> DataFrame:
+    sold = orders.where(F.col("order_status") == DELIVERED).drop("order_status")
+    return sold.withColumn("month", month_start("order_purchase_timestamp"))

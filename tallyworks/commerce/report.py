@@ -1,15 +1,17 @@
 """The whole shop report, from the warehouse to written results.
 
-Orders are joined to customers and payments once, as ``sales``, and most analyses read that result.
+Orders are joined to their totals and their customers once. The audits, the order facts and
+``sales`` are read off those joins, and most other analyses read ``sales``. Likewise, items meet
+their reviews once, and buyers are put into cohorts once.
 """
 
 from pyspark.sql import DataFrame
 
 from tallyworks.commerce import audit, buyers, catalogue, facts, fulfillment, revenue
 from tallyworks.commerce.ingest import EXTRA_EXPORTS, SHOP_EXPORTS
-from tallyworks.commerce.orders import sales
+from tallyworks.commerce.orders import hot_customers, order_book, sales, with_totals
 from tallyworks.commerce.tables import SHOP_TABLES
-from tallyworks.plans.report import HEADLINE, Report, Step
+from tallyworks.plans.report import HEADLINE, Report, Step, materialized
 
 _SELLING = ("order_items", "shop_products", "category_translation", "order_reviews", "hot_items")
 _DETAILS = ("order_items", "order_payments", "order_reviews")
@@ -28,12 +30,19 @@ COMMERCE_REPORT = Report(
     shared={
         "deliveries": Step(sales, "shop_orders"),
         "hot_items": Step(catalogue.hot_items, "order_items"),
+        "reviewed": Step(
+            materialized(catalogue.reviewed_items), "order_items", "order_reviews", "hot_items"
+        ),
+        "hot_customers": Step(hot_customers, "shop_orders"),
+        "totalled": Step(materialized(with_totals), "shop_orders", *_DETAILS),
+        "book": Step(materialized(order_book), "totalled", "shop_customers", "hot_customers"),
+        "buyer_months": Step(materialized(buyers.buyer_months), "sales"),
     },
     analyses={
         HEADLINE: Step(
             headline, "kpi_summary", "repeat_purchase_rate", "order_fulfillment_summary"
         ),
-        "sales": Step(sales, "shop_orders", "shop_customers", "order_payments"),
+        "sales": Step(sales, "shop_orders", "shop_customers", "order_payments", reuses=["book"]),
         "kpi_summary": Step(revenue.kpi_summary, "sales"),
         "monthly_revenue_growth": Step(revenue.monthly_revenue_growth, "sales"),
         "revenue_trend": Step(revenue.revenue_trend, "monthly_revenue_growth"),
@@ -41,18 +50,28 @@ COMMERCE_REPORT = Report(
         "order_fulfillment_summary": Step(fulfillment.order_fulfillment_summary, "deliveries"),
         "regional_fulfillment": Step(fulfillment.regional_fulfillment, "sales"),
         "repeat_purchase_rate": Step(buyers.repeat_purchase_rate, "sales"),
-        "monthly_cohort_retention": Step(buyers.monthly_cohort_retention, "sales"),
+        "monthly_cohort_retention": Step(
+            buyers.monthly_cohort_retention, "sales", reuses=["buyer_months"]
+        ),
         "cohort_retention_matrix": Step(buyers.cohort_retention_matrix, "monthly_cohort_retention"),
-        "new_vs_returning_revenue": Step(buyers.new_vs_returning_revenue, "sales"),
+        "new_vs_returning_revenue": Step(
+            buyers.new_vs_returning_revenue, "sales", reuses=["buyer_months"]
+        ),
         "top_customers_by_ltv": Step(buyers.top_customers_by_ltv, "sales"),
         "customer_value": Step(buyers.customer_value, "sales"),
-        "top_categories": Step(catalogue.top_categories, *_SELLING),
+        "top_categories": Step(catalogue.top_categories, *_SELLING, reuses=["reviewed"]),
         "category_options": Step(
             catalogue.category_options, "shop_products", "category_translation"
         ),
-        "filtered_products": Step(catalogue.filtered_products, *_SELLING),
-        "order_facts": Step(facts.order_facts, "shop_orders", "shop_customers", *_DETAILS),
-        "revenue_reconciliation": Step(audit.revenue_reconciliation, "shop_orders", *_DETAILS),
-        "join_coverage": Step(audit.join_coverage, *(table.name for table in SHOP_TABLES)),
+        "filtered_products": Step(catalogue.filtered_products, *_SELLING, reuses=["reviewed"]),
+        "order_facts": Step(
+            facts.order_facts, "shop_orders", "shop_customers", *_DETAILS, reuses=["book"]
+        ),
+        "revenue_reconciliation": Step(
+            audit.revenue_reconciliation, "shop_orders", *_DETAILS, reuses=["totalled"]
+        ),
+        "join_coverage": Step(
+            audit.join_coverage, *(table.name for table in SHOP_TABLES), reuses=["totalled"]
+        ),
     },
 )

@@ -121,18 +121,22 @@ def _measure(frame: DataFrame) -> tuple[int, int]:
     return row_count, (longest_text or 0) + _BYTES_PER_FIELD * len(frame.columns)
 
 
-def key_coverage(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def key_coverage(
+    left: DataFrame, right: DataFrame, key: str, per_key: DataFrame | None = None
+) -> DataFrame:
     """Count how a join on ``key`` would treat the rows of ``left``, without running the join.
 
     Returns one row: ``row_count``, split into ``null_key``, ``unmatched``, ``matched_once`` and
-    ``matched_many``. Both sides shrink to counts per key in a single shuffle.
+    ``matched_many``. Both sides shrink to counts per key in a single shuffle. A caller that has
+    those counts passes them as ``per_key``: the key, its ``left_rows`` and its ``partners``.
     """
-    sides = left.select(key, F.lit(1).alias("on_left")).unionByName(
-        right.select(key, F.lit(0).alias("on_left"))
-    )
-    per_key = sides.groupBy(key).agg(
-        F.sum("on_left").alias("left_rows"), (F.count("*") - F.sum("on_left")).alias("partners")
-    )
+    if per_key is None:
+        sides = left.select(key, F.lit(1).alias("on_left")).unionByName(
+            right.select(key, F.lit(0).alias("on_left"))
+        )
+        per_key = sides.groupBy(key).agg(
+            F.sum("on_left").alias("left_rows"), (F.count("*") - F.sum("on_left")).alias("partners")
+        )
     partners = F.when(F.col(key).isNotNull(), F.col("partners"))
     outcomes = {
         "row_count": F.lit(True),

@@ -6,11 +6,12 @@ import inspect
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.session import run_concurrently
+from tallyworks.session import materialize, run_concurrently
 from tallyworks.sources.results import write_result
 from tallyworks.sources.warehouse import Export, load_exports, open_tables
 
@@ -33,15 +34,30 @@ def keyword_parameters(function: Callable[..., Any]) -> dict[str, Any]:
     }
 
 
+def materialized(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``function`` with its result computed once, rather than by every step that reads it."""
+
+    @wraps(function)
+    def compute(*inputs: Any, **parameters: Any) -> DataFrame:
+        return materialize(function(*inputs, **parameters))
+
+    return compute
+
+
 class Step:
     """A function, and the tables or other steps whose results it takes as arguments.
 
     The function's keyword-only arguments are the parameters that a run may set.
+
+    ``reuses`` names shared steps that fill its next, optional arguments, sparing it work that it
+    would otherwise do itself. They are only run for the whole report, so an analysis that is run
+    alone needs no tables but its own.
     """
 
-    def __init__(self, function: Callable[..., Any], *inputs: str):
+    def __init__(self, function: Callable[..., Any], *inputs: str, reuses: Sequence[str] = ()):
         self.function = function
         self.inputs = inputs
+        self.reuses = reuses
         self.parameters = keyword_parameters(function)
 
     def __call__(self, available: Mapping[str, Any], parameters: Mapping[str, Any]) -> Any:
@@ -92,7 +108,7 @@ class Report:
         _check_names("parameter", parameters, self.parameters(*wanted))
         _check_names("table", sources, tables)
 
-        pending = self._steps_for(wanted)
+        pending = self._steps_for(wanted, reuse=analysis is None)
         inputs = {name for step in pending.values() for name in step.inputs}
         stored = [table for name, table in tables.items() if name in inputs - sources.keys()]
         available = open_tables(spark, stored, warehouse)
@@ -110,12 +126,14 @@ class Report:
             pending = {name: step for name, step in pending.items() if name not in ready}
         return {name: available[name] for name in wanted}
 
-    def _steps_for(self, names: Iterable[str]) -> dict[str, Step]:
-        """The named steps and all that they depend on."""
+    def _steps_for(self, names: Iterable[str], reuse: bool = False) -> dict[str, Step]:
+        """The named steps and all that they depend on or, with ``reuse``, can reuse."""
         steps = {}
         for name in names:
             if step := self.analyses.get(name) or self.shared.get(name):
-                steps |= self._steps_for(step.inputs) | {name: step}
+                if reuse:
+                    step = Step(step.function, *step.inputs, *step.reuses)
+                steps |= self._steps_for(step.inputs, reuse) | {name: step}
         return steps
 
 
