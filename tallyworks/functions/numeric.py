@@ -55,9 +55,12 @@ def exact_sum(value: ColumnOrName, times: ColumnOrName | None = None) -> Column:
     return F.sum(units) / _UNITS_PER_ONE + F.sum(remainder)
 
 
-def exact_mean(value: ColumnOrName) -> Column:
-    """Mean of the non-null amounts, from :func:`exact_sum`; null without values."""
-    return F.try_divide(exact_sum(value), F.count(value))
+def exact_mean(value: ColumnOrName, counts: ColumnOrName | None = None) -> Column:
+    """Mean of the non-null amounts, from :func:`exact_sum`; null without values.
+
+    If each value is already a total, ``counts`` says of how many amounts.
+    """
+    return F.try_divide(exact_sum(value), F.count(value) if counts is None else F.sum(counts))
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

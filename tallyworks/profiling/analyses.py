@@ -93,12 +93,11 @@ def numeric_coverage(table: DataFrame, column: str) -> DataFrame:
     ).withColumn("share", F.try_divide("numeric_count", "row_count"))
 
 
-def value_counts(table: DataFrame, column: str) -> DataFrame:
-    """How often each non-null value occurs, most frequent first."""
+def value_counts(table: DataFrame, column: str, *, times: str | None = None) -> DataFrame:
+    """How often each non-null value occurs, most frequent first. A row counts ``times`` times."""
+    value = F.col(quoted(column))
+    rows = F.count("*") if times is None else F.sum(quoted(times))
     counts = (
-        table.select(F.col(quoted(column)).alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("value")
-        .agg(F.count("*").alias("row_count"))
+        table.where(value.isNotNull()).groupBy(value.alias("value")).agg(rows.alias("row_count"))
     )
     return sort_rows(counts, F.desc("row_count"))

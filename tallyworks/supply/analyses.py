@@ -2,6 +2,9 @@
 
 A line is late if the ledger's own flag says so; a line without a flag is not late. Counts named
 ``total_orders`` or ``order_count`` are counts of lines, and repeated lines count each time.
+
+An analysis that takes ``tallies``, from :func:`delivery_tallies`, or ``products``, from
+:func:`product_averages`, reads those instead of making its own pass over the lines.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import calendar_months, month_start, parse_month_first_date
-from tallyworks.functions.numeric import exact_mean, percent, round_half_away
+from tallyworks.functions.numeric import exact_mean, exact_sum, percent, round_half_away
 from tallyworks.operators.filters import optional_filters
 from tallyworks.operators.ranking import sort_rows, top_rows
 from tallyworks.operators.reshape import to_matrix
@@ -27,23 +30,42 @@ def is_late() -> Column:
     return F.col("late_delivery_risk") == LATE
 
 
-def lateness() -> list[Column]:
-    """The aggregates ``total_orders``, ``late_orders`` and ``late_pct`` of a group of lines."""
+def lateness(*, tallied: bool = False) -> list[Column]:
+    """The aggregates ``total_orders``, ``late_orders`` and ``late_pct`` of lines, or of tallies."""
+    total, late = _line_counts(tallied)
     return [
-        F.count("*").alias("total_orders"),
-        F.count_if(is_late()).alias("late_orders"),
-        round_half_away(_late_share(), 1).alias("late_pct"),
+        total.alias("total_orders"),
+        late.alias("late_orders"),
+        round_half_away(_late_share(tallied), 1).alias("late_pct"),
     ]
 
 
-def late_shipment_by_mode(lines: DataFrame) -> DataFrame:
+def delivery_tallies(lines: DataFrame) -> DataFrame:
+    """Counts and sums per shipping mode, region and market, which add up to any coarser group."""
+    return lines.groupBy("shipping_mode", "order_region", "market").agg(
+        *(F.sum(measure).alias(name) for name, measure in _measures().items()),
+        exact_sum("order_item_profit_ratio").alias("order_item_profit_ratio"),
+    )
+
+
+def product_averages(lines: DataFrame) -> DataFrame:
+    """Per product and category: its lines, and their unrounded mean quantity and lead time."""
+    return lines.groupBy("product_name", "category_name").agg(
+        F.count("*").alias("order_count"),
+        F.avg("order_item_quantity").alias("quantity"),
+        F.avg("days_for_shipping_real").alias("lead_time"),
+    )
+
+
+def late_shipment_by_mode(lines: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Late share and mean delay of each shipping mode, worst first.
 
     The delay is averaged over all lines, so early deliveries pull it down.
     """
-    delay = F.col("days_for_shipping_real") - F.col("days_for_shipment_scheduled")
-    modes = lines.groupBy("shipping_mode").agg(
-        *lateness(), round_half_away(F.avg(delay), 2).alias("avg_delay_days")
+    tallies = _tallied(lines, tallies, "delay", "checked")
+    delay = F.try_divide(F.sum("delay"), F.sum("checked"))
+    modes = tallies.groupBy("shipping_mode").agg(
+        *lateness(tallied=True), round_half_away(delay, 2).alias("avg_delay_days")
     )
     return sort_rows(modes, F.desc("late_pct"))
 
@@ -56,11 +78,14 @@ def overall_late_rate(by_mode: DataFrame) -> DataFrame:
     )
 
 
-def late_shipment_by_region(lines: DataFrame, *, min_lines: int = 50) -> DataFrame:
+def late_shipment_by_region(
+    lines: DataFrame, tallies: DataFrame | None = None, *, min_lines: int = 50
+) -> DataFrame:
     """Late share of each region and shipping mode with enough lines, worst first."""
     cells = (
-        lines.groupBy(F.col("order_region").alias("region"), "shipping_mode")
-        .agg(*lateness())
+        _tallied(lines, tallies)
+        .groupBy(F.col("order_region").alias("region"), "shipping_mode")
+        .agg(*lateness(tallied=True))
         .where(F.col("total_orders") >= min_lines)
     )
     return sort_rows(cells.drop("late_orders"), F.desc("late_pct"))
@@ -74,32 +99,35 @@ def late_rate_matrix(by_region: DataFrame, *, modes: Sequence[str] | None = None
     return to_matrix(by_region, "region", "shipping_mode", "late_pct", modes)
 
 
-def reorder_risk_by_product(lines: DataFrame, *, min_lines: int = 30, limit: int = 25) -> DataFrame:
+def reorder_risk_by_product(
+    lines: DataFrame, products: DataFrame | None = None, *, min_lines: int = 30, limit: int = 25
+) -> DataFrame:
     """The products with the heaviest replenishment burden: mean quantity times mean lead time.
 
     The ledger has no stock levels, so the burden stands in for the risk of running out. The risk
     quartile, 1 being the highest, is a product's among all that have enough lines.
     """
-    quantity, lead_time = F.avg("order_item_quantity"), F.avg("days_for_shipping_real")
-    products = (
-        lines.groupBy("product_name", "category_name")
-        .agg(
-            F.count("*").alias("order_count"),
-            round_half_away(quantity, 2).alias("avg_order_quantity"),
-            round_half_away(lead_time, 2).alias("avg_lead_time_days"),
-            round_half_away(quantity * lead_time, 2).alias("replenishment_burden"),
-        )
-        .where(F.col("order_count") >= min_lines)
+    products = product_averages(lines) if products is None else products
+    quantity, lead_time = F.col("quantity"), F.col("lead_time")
+    products = products.where(F.col("order_count") >= min_lines).select(
+        "product_name",
+        "category_name",
+        "order_count",
+        round_half_away(quantity, 2).alias("avg_order_quantity"),
+        round_half_away(lead_time, 2).alias("avg_lead_time_days"),
+        round_half_away(quantity * lead_time, 2).alias("replenishment_burden"),
     )
     return top_rows_with_tile(products, "risk_quartile", limit, F.desc("replenishment_burden"))
 
 
-def market_reliability(lines: DataFrame) -> DataFrame:
+def market_reliability(lines: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """On-time share, mean profit ratio and regions served of each market, most reliable first."""
-    markets = lines.groupBy("market").agg(
-        F.count("*").alias("total_orders"),
-        round_half_away(100 - _late_share(), 1).alias("on_time_pct"),
-        round_half_away(exact_mean("order_item_profit_ratio"), 3).alias("avg_profit_ratio"),
+    tallies = _tallied(lines, tallies, "with_profit_ratio")
+    profit_ratio = exact_mean("order_item_profit_ratio", counts="with_profit_ratio")
+    markets = tallies.groupBy("market").agg(
+        F.sum("lines").alias("total_orders"),
+        round_half_away(100 - _late_share(tallied=True), 1).alias("on_time_pct"),
+        round_half_away(profit_ratio, 3).alias("avg_profit_ratio"),
         F.count_distinct("order_region").alias("regions_served"),
     )
     return sort_rows(markets, F.desc("on_time_pct"))
@@ -130,26 +158,26 @@ def market_volume_consistency(lines: DataFrame) -> DataFrame:
     return sort_rows(markets, F.asc("variation_pct"))
 
 
-def late_flag_audit(lines: DataFrame) -> DataFrame:
+def late_flag_audit(lines: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """How often each mode's late flag contradicts its day counts, worst first.
 
     Every late share here rests on the flag. Lines that lack either day count cannot be checked.
     """
-    overran = F.col("days_for_shipping_real") > F.col("days_for_shipment_scheduled")
-    flagged = F.coalesce(is_late(), F.lit(False))
-    contradicted = percent(F.count_if(flagged != overran), F.count(overran))
-    modes = lines.groupBy("shipping_mode").agg(
-        F.count(overran).alias("checked_orders"),
-        F.count_if(flagged & ~overran).alias("flagged_but_on_time"),
-        F.count_if(overran & ~flagged).alias("late_but_unflagged"),
+    tallies = _tallied(lines, tallies, "checked", "wrongly_flagged", "unflagged")
+    contradicted = percent(F.sum("wrongly_flagged") + F.sum("unflagged"), F.sum("checked"))
+    modes = tallies.groupBy("shipping_mode").agg(
+        F.sum("checked").alias("checked_orders"),
+        F.sum("wrongly_flagged").alias("flagged_but_on_time"),
+        F.sum("unflagged").alias("late_but_unflagged"),
         round_half_away(contradicted, 2).alias("contradicted_pct"),
     )
     return sort_rows(modes, F.desc("contradicted_pct"))
 
 
-def category_options(lines: DataFrame) -> DataFrame:
+def category_options(lines: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """The categories that :func:`filtered_late_shipments` can be asked for, with null last."""
-    return sort_rows(lines.select(F.col("category_name").alias("category")).distinct())
+    sold = lines if products is None else products
+    return sort_rows(sold.select(F.col("category_name").alias("category")).distinct())
 
 
 def filtered_late_shipments(
@@ -184,5 +212,35 @@ def headline(lines: DataFrame, by_mode: DataFrame, segments: DataFrame) -> DataF
     )
 
 
-def _late_share() -> Column:
-    return percent(F.count_if(is_late()), F.count("*"))
+def _measures() -> dict[str, Column]:
+    """What one line adds to each count or sum of a tally."""
+    real, scheduled = F.col("days_for_shipping_real"), F.col("days_for_shipment_scheduled")
+    overran, flagged = real > scheduled, F.coalesce(is_late(), F.lit(False))
+    counted = {
+        "lines": F.lit(True),
+        "late": flagged,
+        "checked": overran.isNotNull(),
+        "wrongly_flagged": flagged & ~overran,
+        "unflagged": overran & ~flagged,
+        "with_profit_ratio": F.isnotnull("order_item_profit_ratio"),
+    }
+    counts = {name: F.when(holds, 1).otherwise(0) for name, holds in counted.items()}
+    return counts | {"delay": (real - scheduled).cast("double")}
+
+
+def _tallied(lines: DataFrame, tallies: DataFrame | None, *needed: str) -> DataFrame:
+    """``tallies``, or else each line as a tally of ``lines``, ``late`` and what is ``needed``."""
+    if tallies is not None:
+        return tallies
+    measures = _measures()
+    return lines.withColumns({name: measures[name] for name in ("lines", "late", *needed)})
+
+
+def _line_counts(tallied: bool) -> tuple[Column, Column]:
+    """The aggregates for all lines and for the late ones."""
+    return (F.sum("lines"), F.sum("late")) if tallied else (F.count("*"), F.count_if(is_late()))
+
+
+def _late_share(tallied: bool) -> Column:
+    total, late = _line_counts(tallied)
+    return percent(late, total)

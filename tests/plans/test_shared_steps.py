@@ -15,6 +15,8 @@ from tallyworks.commerce.report import COMMERCE_REPORT
 from tallyworks.operators import joins
 from tallyworks.plans import report as plans
 from tallyworks.plans.report import Step
+from tallyworks.supply.report import SUPPLY_REPORT
+from tallyworks.supply.tables import SUPPLY_ORDERS
 from tests.support import arrow_table, assert_same_rows, records, tuples
 
 JANUARY, MARCH = datetime(2018, 1, 5, 9), datetime(2018, 3, 7, 9)
@@ -56,6 +58,19 @@ ODD_SHOP = {
     ),
 }
 
+# These are made up too: repeated lines, a region in two markets, and null or empty cells.
+ODD_LEDGER = {
+    SUPPLY_ORDERS.name: records(
+        "shipping_mode order_region market late_delivery_risk days_for_shipping_real "
+        "days_for_shipment_scheduled order_item_profit_ratio product_name category_name",
+        *[("Air", "East", "A", 1, 5, 2, 0.1, "tent", "Camping")] * 30,
+        *[("Air", "East", "B", None, 3, 2, None, "tent", None)] * 20,
+        ("Air", None, "A", 1, None, 2, 3.2, None, "Rare"),
+        (None, "", None, 1, 0, 4, -0.0005, "", ""),
+        ("", "West", "A", 2, 1, None, None, "tent", "Camping"),
+    )
+}
+
 
 def store(folder, tables, rows):
     """A warehouse of ``rows``, in which each table also has a column that is not declared."""
@@ -125,3 +140,25 @@ def test_one_shop_analysis_needs_only_its_own_tables(spark, tmp_path):
     warehouse = store(tmp_path, [shop.ORDERS, shop.CUSTOMERS, shop.PAYMENTS], ODD_SHOP)
     results = COMMERCE_REPORT.run(spark, warehouse, f"{tmp_path}/results", analysis="kpi_summary")
     assert tuples(results["kpi_summary"]) == [(6, 2, 29.7, 4.95)]
+
+
+def test_the_supply_report_tallies_deliveries_and_products_once(spark, tmp_path, readers):
+    SUPPLY_REPORT.run(spark, store(tmp_path, [SUPPLY_ORDERS], ODD_LEDGER), f"{tmp_path}/results")
+    assert readers["supply_orders"] == 6
+
+
+def test_shared_supply_steps_keep_null_empty_and_repeated_lines(spark, tmp_path):
+    warehouse = store(tmp_path, [SUPPLY_ORDERS], ODD_LEDGER)
+    results = assert_reuse_changes_nothing(spark, SUPPLY_REPORT, warehouse)
+    modes = [("Air", 51, 31, 60.8, 2.2), (None, 1, 1, 100.0, -4.0), ("", 1, 0, 0.0, None)]
+    assert_same_rows(tuples(results["late_shipment_by_mode"]), modes)
+    markets = [("A", 32, 3.1, 0.2, 2), ("B", 20, 100.0, None, 1), (None, 1, 0.0, -0.001, 1)]
+    assert_same_rows(tuples(results["market_reliability"]), markets)
+    audit = [("Air", 50, 0, 20, 40.0), (None, 1, 1, 0, 100.0), ("", 0, 0, 0, None)]
+    assert_same_rows(tuples(results["late_flag_audit"]), audit)
+    assert_same_rows(tuples(results["shipping_mode_counts"]), [("Air", 51), ("", 1)])
+    assert_same_rows(tuples(results["category_options"]), [("",), ("Camping",), ("Rare",), (None,)])
+
+
+def test_shared_supply_steps_take_an_empty_ledger(spark, tmp_path):
+    assert_reuse_changes_nothing(spark, SUPPLY_REPORT, store(tmp_path, [SUPPLY_ORDERS], {}))
