@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import quoted
+from tallyworks.session import materialize
 from tallyworks.sources import csv_lines, files
 from tallyworks.sources.conversion import SOURCE_FILE, convert, infer_types, refusal, try_convert
 from tallyworks.sources.errors import SourceError
@@ -58,7 +59,8 @@ class CsvExport:
         dropped: Columns that must be in the files and must not be loaded. Their absence is an
             error, because it suggests that they have been renamed.
         keep_extra: Keep undeclared columns too, typed by their values. If there are any, this
-            costs one more pass over the files.
+            costs one more pass over the files, or a copy in the shared folder of those whose
+            fields hold line breaks.
         infer: Like ``keep_extra``, but type the declared columns by their values as well.
     """
 
@@ -85,9 +87,10 @@ class CsvExport:
 
     def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """Like :meth:`read`, for one or more paths in the form of ``files.plain_path``."""
-        records, refused = self._records(spark, paths)
+        outlines, refused = self._outlines(spark, paths)
         if refused:
             raise SourceError(" ".join(min(refused.items())))
+        records = self._records(spark, outlines)
         records = records.where(F.when(F.isnull(FAULT), True).otherwise(refusal(F.col(FAULT))))
         return records.select(
             [convert(*column).alias(name) for name, column in self._columns(records).items()]
@@ -101,30 +104,41 @@ class CsvExport:
         Returns the records, each with its source file and ``FAULT``, and the fault of each file
         that could not be read at all.
         """
-        records, refused = self._records(spark, paths)
+        outlines, refused = self._outlines(spark, paths)
+        records = self._records(spark, outlines)
         tried = {name: try_convert(*column) for name, column in self._columns(records).items()}
         values = (value.alias(name) for name, (value, _) in tried.items())
         fault = F.coalesce(FAULT, *(fault for _, fault in tried.values()))
         return records.select(*values, SOURCE_FILE, fault.alias(FAULT)), refused
 
-    def _records(
+    def _outlines(
         self, spark: SparkSession, paths: Sequence[str]
-    ) -> tuple[DataFrame, dict[str, str]]:
-        """The wanted fields as text, from one scan for each header, and the refused files."""
-        refused, scans = dict.fromkeys(paths, "is empty"), []
+    ) -> tuple[list[Row], dict[str, str]]:
+        """The outlines of the files that can be read, and the fault of each refused file."""
+        refused, readable = dict.fromkeys(paths, "is empty"), []
         outlines = csv_lines.outline_files(spark, paths).collect()
         for outline in sorted(outlines, key=lambda outline: min(outline.files)):
-            alike = sorted(map(files.plain_path, outline.files))
             fault = self._file_fault(outline)
-            refused |= dict.fromkeys(alike, fault)
+            refused |= dict.fromkeys(map(files.plain_path, outline.files), fault)
             if not fault:
-                records = csv_lines.read_records(spark, alike, outline.has_line_breaks)
-                scans.append(self._fields(outline.header, records))
+                readable.append(outline)
+        return readable, {path: fault for path, fault in refused.items() if fault}
+
+    def _records(self, spark: SparkSession, outlines: Sequence[Row]) -> DataFrame:
+        """The wanted fields as text, from one scan for each outline."""
+        scans = []
+        for outline in outlines:
+            alike = sorted(map(files.plain_path, outline.files))
+            records = csv_lines.read_records(spark, alike, outline.has_line_breaks)
+            fields = self._fields(outline.header, records)
+            if outline.has_line_breaks and self._untyped(fields):
+                # Inferring types and converting would each shuffle the lines to rejoin them.
+                fields = materialize(fields)
+            scans.append(fields)
         if not scans:
             blanks = dict.fromkeys([*self.table.columns, SOURCE_FILE, FAULT], F.lit(""))
             scans.append(spark.range(0).select().withColumns(blanks))
-        records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
-        return records, {path: fault for path, fault in refused.items() if fault}
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
     def _headers(self, line: bytes) -> list[str]:
         return next(csv.reader([line.decode(self.encoding, errors="replace")]))
@@ -173,12 +187,20 @@ class CsvExport:
             .toDF(*wanted, SOURCE_FILE, FAULT)
         )
 
+    def _untyped(self, records: DataFrame) -> list[str]:
+        """The columns that are typed by their values."""
+        return [name for name in _loaded(records) if self.infer or name not in self.table.columns]
+
     def _columns(self, records: DataFrame) -> dict[str, tuple[Column, str, str]]:
         """The text, the type and the header of each column."""
-        names = [name for name in records.columns if name not in (SOURCE_FILE, FAULT)]
-        untyped = [name for name in names if self.infer or name not in self.table.columns]
+        names, untyped = _loaded(records), self._untyped(records)
         kinds = {**self.table.columns, **(infer_types(records, untyped) if untyped else {})}
         return {
             name: (F.col(quoted(name)), kinds.get(name, "string"), self.header(name))
             for name in names
         }
+
+
+def _loaded(records: DataFrame) -> list[str]:
+    """The columns that come from the files' own fields."""
+    return [name for name in records.columns if name not in (SOURCE_FILE, FAULT)]

@@ -66,10 +66,13 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     placed = lines.join(_split_starts(lines), [SOURCE_FILE, "split"], "left")
     placed = placed.withColumns({"before": before, "since_odd": since_odd})
     begins_record = F.col("before") % 2 == 0
+    # With the limit applied here, both branches below need the same columns and share their scans.
+    lines_before = F.when(begins_record, 0).otherwise(F.col("since_odd"))
+    placed = placed.where(lines_before < MOST_RECORD_LINES)
     is_whole = begins_record & (F.col("odd") == 0)
     pieces = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
     rejoined = (
-        placed.where(~is_whole & (begins_record | (F.col("since_odd") < MOST_RECORD_LINES)))
+        placed.where(~is_whole)
         .groupBy(SOURCE_FILE, F.shiftright("before", 1))
         .agg(F.array_join(pieces, "\n").alias("line"))
     )

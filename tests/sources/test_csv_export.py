@@ -138,6 +138,33 @@ def test_extra_columns_can_be_kept_beside_the_declared_types(spark, tmp_path):
     assert sorted(tuples(loaded)) == [(1, "7", 2, None, None), (2, "8", None, None, "01000")]
 
 
+def test_rejoining_lines_scans_a_file_only_twice(spark, tmp_path, capsys):
+    write_csv(tmp_path / "notes.csv", [("id", "note"), (1, "two\nlines"), (2, "one line")])
+    loaded = NOTES.read(spark, str(tmp_path))
+    assert sorted(tuples(loaded)) == [(1, "two\nlines"), (2, "one line")]
+    loaded.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("FileScan text") == 2
+
+
+def test_lines_are_rejoined_once_for_inferring_and_loading(spark, tmp_path):
+    # These records are made up for the test, with repeated and empty ones on purpose.
+    header, repeated = ("id", "note", "weight"), (1, "two\nlines", 2)
+    write_csv(tmp_path / "spanning.csv", [header, repeated, repeated, (), ("", "", ""), header])
+    write_csv(tmp_path / "plain.csv", [header, (1, " ", 0.5)])
+    loaded = replace(NOTES, keep_extra=True).read(spark, str(tmp_path))
+    expected = [*[(1, "two\nlines", 2.0)] * 2, (None, None, None), (1, " ", 0.5)]
+    assert_same_rows(tuples(loaded), expected)
+    assert [path.rpartition("/")[2] for path in loaded.inputFiles()] == ["plain.csv"]
+
+
+# These records are made up for the test, and broken on purpose.
+@pytest.mark.parametrize("record", ["1,a", "1.5,a,3"])
+def test_a_fault_among_rejoined_records_of_inferred_types_names_its_file(spark, tmp_path, record):
+    (tmp_path / "broken.csv").write_text(f'id,note,weight\n7,"two\nlines",2\n{record}\n')
+    with pytest.raises(SourceError, match="broken.csv"), naming_bad_input():
+        replace(NOTES, keep_extra=True).read(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("name", ["absent.csv", "*.csv", ""])
 def test_missing_files_are_named(spark, tmp_path, name):
     with pytest.raises(SourceError, match=f"No files for table notes at {tmp_path}"):
